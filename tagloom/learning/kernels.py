@@ -1,0 +1,136 @@
+"""The arithmetic that runs inside tasks, on one Arrow batch at a time.
+
+This is the only Python that executors run. It needs nothing but NumPy and PyArrow and travels with
+the tasks, so the library does not have to be installed on the cluster.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CELLS_IN_CACHE = 1 << 16
+_CELLS_PER_SLICE = 1 << 12
+
+SLICES_SCHEMA = "slice int, cells binary"
+
+
+class SparseRows:
+    """A matrix in compressed row form, which is how Arrow lays out a column of lists."""
+
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
+        self.lengths = lengths
+        self.columns = columns
+        self.values = values
+
+    @classmethod
+    def from_arrow(cls, indices: pa.Array, values: pa.Array) -> SparseRows:
+        parts = indices.value_lengths(), indices.flatten(), values.flatten()
+        return cls(*(part.to_numpy() for part in parts))
+
+    def transposed(self, n_columns: int) -> SparseRows:
+        order = np.argsort(self.columns.astype(np.min_scalar_type(n_columns)), kind="stable")
+        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        lengths = np.bincount(self.columns, minlength=n_columns)
+        return SparseRows(lengths, rows[order], self.values[order])
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        """Rows of equal length are stacked, which turns the product into a few dense ones."""
+        product = np.zeros((len(self.lengths), dense.shape[1]))
+        starts = np.cumsum(self.lengths) - self.lengths
+        for length in np.unique(self.lengths[self.lengths > 0]).tolist():
+            alike = np.flatnonzero(self.lengths == length)
+            step = 1 + _CELLS_IN_CACHE // (length * max(1, dense.shape[1]))
+            for first in range(0, len(alike), step):
+                rows = alike[first : first + step]
+                entries = starts[rows, None] + np.arange(length)
+                gathered = dense.take(self.columns[entries], axis=0)
+                product[rows] = (self.values[entries][:, None, :] @ gathered)[:, 0]
+        return product
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
+    n_rows, n_columns = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * n_columns, matrix.ravel())
+
+
+def _label_matrix(batch: pa.RecordBatch, n_labels: int) -> np.ndarray:
+    labels = batch["labels"]
+    matrix = np.zeros((batch.num_rows, n_labels), dtype=bool)
+    matrix[labels.value_parent_indices().to_numpy(), labels.flatten().to_numpy()] = True
+    return matrix
+
+
+def census(batch: pa.RecordBatch, n_terms: int, n_labels: int, n_folds: int) -> np.ndarray:
+    """Each feature's sum, each feature's sum of squares, and per fold the label and row counts."""
+    features = SparseRows.from_arrow(batch["indices"], batch["values"])
+    parts = [np.bincount(features.columns, features.values**power, n_terms) for power in (1, 2)]
+    labels, folds = _label_matrix(batch, n_labels), batch["fold"].to_numpy()
+    for fold in range(n_folds):
+        parts += [labels[folds == fold].sum(axis=0), [np.count_nonzero(folds == fold)]]
+    return np.concatenate(parts, dtype=np.float64)
+
+
+def logistic_sums(
+    batch: pa.RecordBatch,
+    parameters: np.ndarray,
+    label_index: np.ndarray,
+    held_out_fold: np.ndarray,
+    n_labels: int,
+) -> np.ndarray:
+    """The log loss of a batch under many models, each a column of ``parameters``.
+
+    A column holds the weights and then the intercept. A column of the result holds the gradient
+    in the same order, the loss, and its second derivative by the intercept.
+    """
+    features = SparseRows.from_arrow(batch["indices"], batch["values"])
+    sign = np.where(_label_matrix(batch, n_labels)[:, label_index], -1.0, 1.0)
+    counted = batch["fold"].to_numpy()[:, None] != held_out_fold
+
+    towards_error = sign * (features @ parameters[:-1] + parameters[-1])
+    loss = np.logaddexp(0.0, towards_error)
+    error_probability = np.exp(towards_error - loss) * counted
+    slope = np.ascontiguousarray(sign * error_probability)
+    return np.vstack(
+        [
+            features.transposed(len(parameters) - 1) @ slope,
+            slope.sum(axis=0),
+            (loss * counted).sum(axis=0),
+            (error_probability * (1.0 - error_probability)).sum(axis=0),
+        ]
+    )
+
+
+def to_slices(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sum of the arrays, cut into numbered slices that different tasks can add up further."""
+    total = None
+    for array in arrays:
+        total = array.ravel() if total is None else total + array.ravel()
+    if total is not None:
+        cuts = range(_CELLS_PER_SLICE, len(total), _CELLS_PER_SLICE)
+        yield _slice_batch(dict(enumerate(np.split(total, cuts))))
+
+
+def add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """The sum of the slices that have the same number."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
+            totals[number] = totals.get(number, 0.0) + np.frombuffer(cells.as_buffer())
+    return totals
+
+
+def merge_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _slice_batch(add_slices(batches))
+
+
+def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
+    cells = pa.array([values.tobytes() for values in slices.values()], pa.binary())
+    return pa.record_batch({"slice": pa.array(list(slices), pa.int32()), "cells": cells})

@@ -1,0 +1,95 @@
+"""The declared schema of every table that the library reads or writes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
+Schema = Mapping[str, str]
+
+_QUESTION_VALUES = {
+    "title": "string",
+    "body": "string",
+    "tags": "string",
+    "answer_count": "bigint",
+    "score": "bigint",
+    "creation_date": "timestamp",
+}
+QUESTIONS = {"id": "bigint", **_QUESTION_VALUES}
+QUESTION_UPDATES = {
+    "update_id": "bigint",
+    "question_id": "bigint",
+    "updated_at": "timestamp",
+    "is_deleted": "boolean",
+    **_QUESTION_VALUES,
+}
+# The columns of a question in the order of the staged CSV files.
+EXTRACT = {
+    name: QUESTIONS[name]
+    for name in ("id", "body", "answer_count", "creation_date", "tags", "score", "title")
+}
+TAG_REQUESTS = {"request_id": "bigint", "received_at": "timestamp", "payload": "string"}
+ANSWERS = {
+    "request_id": "bigint",
+    "received_at": "timestamp",
+    "status": "string",
+    "model_version": "string",
+    "tags": "string",
+    "response": "string",
+    "top_probability": "double",
+}
+
+MODEL_VOCABULARY = {
+    "model_version": "string",
+    "term_index": "bigint",
+    "term": "string",
+    "doc_freq": "bigint",
+    "idf": "double",
+}
+MODEL_LABELS = {
+    "model_version": "string",
+    "label_index": "bigint",
+    "tag": "string",
+    "intercept": "double",
+}
+MODEL_WEIGHTS = {"model_version": "string", "label_index": "bigint", "weights": "array<double>"}
+
+TABLES: Mapping[str, Schema] = {
+    "questions": QUESTIONS,
+    "question_updates": QUESTION_UPDATES,
+    "tag_requests": TAG_REQUESTS,
+    "extract_files": {"file_name": "string", "file_text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "stop_words": {"word": "string"},
+    "verbs": {"lemma": "string"},
+    "irregular_verbs": {"form": "string", "lemma": "string"},
+    "model_vocabulary": MODEL_VOCABULARY,
+    "model_labels": MODEL_LABELS,
+    "model_weights": MODEL_WEIGHTS,
+}
+
+
+class SchemaError(ValueError):
+    """A table lacks a needed column or has it with another type."""
+
+
+def ddl(schema: Schema) -> str:
+    """The schema as Spark's readers take it."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def conform(table: DataFrame, schema: Schema) -> DataFrame:
+    """The columns of ``schema``, with integers widened. Raises one error naming every mismatch."""
+    found = {field.name.lower(): field.dataType for field in table.schema}
+    problems = []
+    for name, kind in schema.items():
+        if name not in found:
+            problems.append(f"{name} is missing")
+        elif found[name].simpleString() != kind:
+            if not (kind == "bigint" and isinstance(found[name], IntegralType)):
+                problems.append(f"{name} is {found[name].simpleString()}, not {kind}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+    return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
