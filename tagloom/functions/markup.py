@@ -19,7 +19,7 @@ _COMMENT = r"!--.*?-->"
 _SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>]).*?</\1(?=[\s/>])[^>]*>"
 _TAG = r"""[/!?]?[a-z](?:[^>=]+|=\s*(?:"[^"]*+"|'[^']*+')?)*+>"""
 # Once no ">" is left the rest is text. Taking it in one piece keeps "a<b a<b ..." linear.
-_TEXT_TO_THE_END = r"(?<=(<))([^>]*+\z)"
+_TEXT_TO_THE_END = r"(?=[^>]*+\z)(?<=(<))(.*)"
 _MARKUP = rf"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG}|{_TEXT_TO_THE_END})"
 
 # Spark searches a map from its start, so the names that escaped code is full of come first.

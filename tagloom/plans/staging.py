@@ -25,14 +25,15 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selected raw questions, written as CSV and read the way training reads a folder."""
+    """The selected raw questions, written as CSV and read as training does: empty text is null."""
     records = staged_files.folder_records(spark, _stage(Dataset(spark, data_dir).selected()))
     return staged_files.good_records(staged_files.parse_records(records)).drop("file_name")
 
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected raw questions, written as CSV and read back with inferred types."""
-    return csv_folder.read_csv(spark, _stage(Dataset(spark, data_dir).selected()))
+    inferred = csv_folder.read_csv(spark, _stage(Dataset(spark, data_dir).selected()))
+    return schemas.conform(inferred, schemas.EXTRACT)
 
 
 def scan_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
