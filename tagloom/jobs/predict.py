@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tagloom.functions.lemmas import Lexicon
-from tagloom.operators.requests import IS_VALID, answers, drop_copies, parse_requests
-from tagloom.operators.scoring import tag_questions
+from tagloom.functions.tags import join_tags
+from tagloom.model import TagModel
+from tagloom.operators import requests as request_operators
+from tagloom.operators.scoring import merge_decisions, tag_questions
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.tables import replace_table
+from tagloom.sources.scratch import materialize
+from tagloom.sources.tables import replace_table, union_parts
+
+
+def _decide(
+    store: ModelStore, version: str | None, decide: Callable[[TagModel], DataFrame]
+) -> DataFrame:
+    """The decisions of a stored model. One too large to broadcast makes a pass per part."""
+    parts = store.load_in_parts(version)
+    if len(parts) == 1:
+        return decide(parts[0]())
+    return merge_decisions(union_parts(materialize(decide(load())) for load in parts))
 
 
 def run_prediction(
@@ -23,8 +38,12 @@ def run_prediction(
 
     The model is ``version`` or else the newest complete one. Without it nothing is written.
     """
-    model = store.load(version)
-    return replace_table(drop_copies(answers(requests, lexicon, model, clean_markup)), output)
+
+    def decide(model: TagModel) -> DataFrame:
+        return request_operators.tag_requests(requests, lexicon, model, clean_markup)
+
+    decisions = request_operators.drop_copies(_decide(store, version, decide))
+    return replace_table(request_operators.format_answers(decisions), output)
 
 
 def run_tagging(
@@ -35,7 +54,8 @@ def run_tagging(
     version: str | None = None,
 ) -> DataFrame:
     """Replace the table ``output`` with the predicted tags of every question."""
-    return replace_table(tag_questions(questions, lexicon, store.load(version), "id"), output)
+    tagged = _decide(store, version, lambda model: tag_questions(questions, lexicon, model, "id"))
+    return replace_table(tagged.withColumn("predicted_tags", join_tags("predicted_tags")), output)
 
 
 def run_request_triage(requests: DataFrame, output: str) -> DataFrame:
@@ -43,7 +63,7 @@ def run_request_triage(requests: DataFrame, output: str) -> DataFrame:
 
     Valid requests keep their question, and rejected ones their payload.
     """
-    parsed = parse_requests(requests).selectExpr(
-        "request_id", "received_at", "question", f"IF({IS_VALID}, NULL, payload) AS payload", "status"
-    )
-    return replace_table(drop_copies(parsed), output, partition_by=["status"])
+    payload = f"IF({request_operators.IS_VALID}, NULL, payload) AS payload"
+    parsed = request_operators.parse_requests(requests)
+    kept = parsed.selectExpr("request_id", "received_at", "question", payload, "status")
+    return replace_table(request_operators.drop_copies(kept), output, partition_by=["status"])

@@ -84,28 +84,29 @@ def logistic_sums(
     label_index: np.ndarray,
     held_out_fold: np.ndarray,
     n_labels: int,
+    with_moments: bool,
 ) -> np.ndarray:
     """The log loss of a batch under many models, each a column of ``parameters``.
 
-    A column holds the weights and then the intercept. A column of the result holds the gradient
-    in the same order, the loss, and its second derivative by the intercept.
+    A column holds the weights and then the intercept. A column of the result holds the loss, its
+    curvature (the second derivative by the intercept) and the gradient. ``with_moments`` appends
+    the sums and the sums of squares of the features, each row weighted by its curvature.
     """
     features = SparseRows.from_arrow(batch["indices"], batch["values"])
-    sign = np.where(_label_matrix(batch, n_labels)[:, label_index], -1.0, 1.0)
+    by_term = features.transposed(len(parameters) - 1)
+    sign = np.where(_label_matrix(batch, n_labels).take(label_index, axis=1), -1.0, 1.0)
     counted = batch["fold"].to_numpy()[:, None] != held_out_fold
 
     towards_error = sign * (features @ parameters[:-1] + parameters[-1])
     loss = np.logaddexp(0.0, towards_error)
     error_probability = np.exp(towards_error - loss) * counted
-    slope = np.ascontiguousarray(sign * error_probability)
-    return np.vstack(
-        [
-            features.transposed(len(parameters) - 1) @ slope,
-            slope.sum(axis=0),
-            (loss * counted).sum(axis=0),
-            (error_probability * (1.0 - error_probability)).sum(axis=0),
-        ]
-    )
+    slope = sign * error_probability
+    curvature = error_probability * (1.0 - error_probability)
+    sums = [(loss * counted).sum(axis=0), curvature.sum(axis=0), by_term @ slope, slope.sum(axis=0)]
+    if with_moments:
+        squared = SparseRows(by_term.lengths, by_term.columns, by_term.values**2)
+        sums += [by_term @ curvature, squared @ curvature]
+    return np.vstack(sums)
 
 
 def to_slices(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ Preconditioner = Callable[[np.ndarray], np.ndarray]
 # A search ends when what is left to gain is estimated below this share of the objective.
 TOLERANCE = 1e-7
 
-_MEMORY = 10
+_MEMORY = 8
 _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_MOVE = 1e-12
 # A logistic loss is far from quadratic, so no parameter moves by more than this in one step, or

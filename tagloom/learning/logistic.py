@@ -7,6 +7,7 @@ then the intercept.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,12 @@ import numpy as np
 from tagloom.learning.lbfgs import Preconditioner, Search
 from tagloom.learning.training_set import LogLoss, Problem, TrainingSet
 
-_LEAST_CURVATURE = 1e-9
+logger = logging.getLogger(__name__)
+
+# Measuring each label's own feature moments triples what a pass sends back. Near zero weights the
+# moments of the whole table do as well, so they are measured only further on, and not every time.
+_FIRST_MEASURING_PASS = 8
+_MEASURE_EVERY = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,17 +72,24 @@ def fit_logistic(
     def results() -> list[Fit]:
         return [_result(data, problem, searches.get(i)) for i, problem in enumerate(problems)]
 
+    moments = dict.fromkeys(searches, data.moments)
     n_passes = 0
     while running := [i for i, search in searches.items() if not search.done]:
         if after_pass and n_passes:
             after_pass(n_passes, results())
         trials = [searches[i].trial for i in running]
-        losses = data.log_losses([problems[i] for i in running], trials)
+        is_far_on = starts is not None or n_passes >= _FIRST_MEASURING_PASS
+        measuring = is_far_on and n_passes % _MEASURE_EVERY == 0
+        losses = data.log_losses([problems[i] for i in running], trials, measuring)
         for i, trial, loss in zip(running, trials, losses):
+            if measuring:
+                moments[i] = loss.moments
             anchor = starts[i].parameters if anchored else None
             value, gradient = _objective(problems[i], trial, loss, anchor)
-            searches[i].tell(value, gradient, _preconditioner(data, problems[i], loss, anchored))
+            curvature = problems[i].c * loss.curvature
+            searches[i].tell(value, gradient, _preconditioner(curvature, moments[i], anchored))
         n_passes += 1
+        logger.info("pass %d worked on %d of %d fits", n_passes, len(running), len(problems))
     return results()
 
 
@@ -103,18 +116,16 @@ def _objective(
     return float(value), problem.c * loss.gradient + penalized
 
 
-def _preconditioner(
-    data: TrainingSet, problem: Problem, loss: LogLoss, anchored: bool
-) -> Preconditioner:
-    """The inverse Hessian as it would be with uncorrelated features and equal curvature per row.
+def _preconditioner(curvature: float, moments: np.ndarray, anchored: bool) -> Preconditioner:
+    """The inverse Hessian as it would be if the features were uncorrelated.
 
-    It costs no extra pass, and by evening out frequent and rare terms and untying the weights
-    from the intercept it saves more than half of the iterations.
+    By evening out frequent and rare terms, and untying the weights from the intercept, it saves
+    more than half of the iterations.
     """
-    curvature = max(problem.c * loss.curvature, _LEAST_CURVATURE)
+    mean, mean_square = moments
     intercept_curvature = curvature + anchored
-    weight_curvature = curvature * data.feature_variance + 1.0
-    coupling = data.feature_mean * (curvature / intercept_curvature)
+    weight_curvature = curvature * np.maximum(mean_square - mean**2, 0.0) + 1.0
+    coupling = mean * (curvature / intercept_curvature)
 
     def solve(vector: np.ndarray) -> np.ndarray:
         weights = (vector[:-1] - coupling * vector[-1]) / weight_curvature

@@ -22,6 +22,7 @@ NO_FOLD = -1
 # cluster first, so that what is collected does not grow with the number of tasks.
 MAX_COLLECTED_BYTES = 64 << 20
 _MAX_ROWS_PER_TASK = 1_000_000
+_LEAST_CURVATURE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,16 @@ class Problem:
 
 
 class LogLoss(NamedTuple):
-    """A summed log loss with its gradient, and its second derivative by the intercept."""
+    """A summed log loss, its second derivative by the intercept, and its gradient.
+
+    ``moments`` has two rows, the mean and the mean square of each feature, with rows weighted by
+    their share of that curvature.
+    """
 
     value: float
-    gradient: np.ndarray
     curvature: float
+    gradient: np.ndarray
+    moments: np.ndarray | None
 
 
 class TrainingSet:
@@ -90,29 +96,38 @@ class TrainingSet:
         return int(self._counts_for(problem)[problem.label_index])
 
     def log_losses(
-        self, problems: Sequence[Problem], parameters: Sequence[np.ndarray]
+        self,
+        problems: Sequence[Problem],
+        parameters: Sequence[np.ndarray],
+        with_moments: bool = False,
     ) -> list[LogLoss]:
         """The loss of each problem at its weights and intercept, all in one pass over the rows."""
         if not problems:
             return []
         sums = self._sum(
             kernels.logistic_sums,
-            (self.n_terms + 3, len(problems)),
+            (3 + self.n_terms * (3 if with_moments else 1), len(problems)),
             np.column_stack(parameters),
             np.array([problem.label_index for problem in problems]),
             np.array([problem.held_out_fold for problem in problems]),
             self.n_labels,
+            with_moments,
         )
-        return [LogLoss(row[-2], row[:-2], row[-1]) for row in np.ascontiguousarray(sums.T)]
+        losses = []
+        for column in np.ascontiguousarray(sums.T):
+            (value, curvature), gradient, moments = np.split(column, [2, 3 + self.n_terms])
+            curvature = max(curvature, _LEAST_CURVATURE)
+            moments = moments.reshape(2, self.n_terms) / curvature if with_moments else None
+            losses.append(LogLoss(value, curvature, gradient, moments))
+        return losses
 
     def _take_census(self) -> None:
+        """Count rows and labels, and find ``moments``: each feature's mean and mean square."""
         size = 2 * self.n_terms + self._n_folds * (self.n_labels + 1)
         totals = self._sum(kernels.census, (size,), self.n_terms, self.n_labels, self._n_folds)
-        sums, squares, counts = np.split(totals, [self.n_terms, 2 * self.n_terms])
+        moments, counts = np.split(totals, [2 * self.n_terms])
+        self.moments = moments.reshape(2, self.n_terms) / max(1, self.n_rows)
         self._counts = counts.reshape(self._n_folds, self.n_labels + 1)
-        n_rows = max(1.0, self._counts[:, -1].sum())
-        self.feature_mean = sums / n_rows
-        self.feature_variance = np.maximum(squares / n_rows - self.feature_mean**2, 0.0)
 
     def _counts_for(self, problem: Problem) -> np.ndarray:
         return self._counts[np.arange(self._n_folds) != problem.held_out_fold].sum(axis=0)

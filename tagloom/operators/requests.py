@@ -13,12 +13,13 @@ from tagloom.functions.arrays import drop_listed
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.markup import clean_html
 from tagloom.functions.messages import OK, format_response, parse_request
-from tagloom.functions.scores import predicted_tags, probability
+from tagloom.functions.scores import predicted_tags
 from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel, Vocabulary
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.ranking import item_counts, top_k
-from tagloom.operators.scoring import score_terms
+from tagloom.operators.scoring import decisions, score_terms
+from tagloom.sources import schemas
 from tagloom.sources.tables import small_table
 
 IS_VALID = f"status = '{OK}'"
@@ -57,24 +58,19 @@ def score_requests(
     return scored.withColumn("margins", F.expr(f"IF({IS_VALID}, margins, NULL)"))
 
 
-def answers(
+def tag_requests(
     requests: DataFrame, lexicon: Lexicon, model: TagModel, clean_markup: bool = False
 ) -> DataFrame:
-    """The answer to every row, copies included. An invalid request keeps its row, with nulls."""
-    return (
-        score_requests(requests, lexicon, model, clean_markup)
-        .withColumn("tags", predicted_tags("margins", model.labels))
-        .withColumn("tags", F.expr(f"IF({IS_VALID}, tags, NULL)"))
-        .select(
-            "request_id",
-            "received_at",
-            "status",
-            F.lit(model.version).alias("model_version"),
-            join_tags("tags").alias("tags"),
-            format_response("tags").alias("response"),
-            probability(F.array_max("margins")).alias("top_probability"),
-        )
-    )
+    """The ``decisions`` for every row, with its time and status."""
+    scored = score_requests(requests, lexicon, model, clean_markup)
+    return decisions(scored, model, "request_id", "received_at", "status")
+
+
+def format_answers(tagged: DataFrame) -> DataFrame:
+    """Decisions as ``tags`` and a JSON ``response``. Both are null for an invalid request."""
+    tags = F.expr(f"IF({IS_VALID}, predicted_tags, NULL)")
+    formatted = tagged.withColumns({"tags": join_tags(tags), "response": format_response(tags)})
+    return formatted.select(*schemas.ANSWERS)
 
 
 def serving_skew(requests: DataFrame, lexicon: Lexicon, model: TagModel) -> DataFrame:

@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.scores import best_labels, predicted_tags, probability
-from tagloom.functions.tags import join_tags
 from tagloom.learning.kernels import SparseRows, as_lists
-from tagloom.model import ModelTables, TagModel
+from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
-from tagloom.operators.features import (
-    document_term_counts,
-    explode_vectors,
-    vector_indices,
-    vector_values,
-    vectorize,
-)
+from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize
 
 
 def add_margins(vectors: DataFrame, model: TagModel) -> DataFrame:
@@ -51,16 +44,29 @@ def score_questions(questions: DataFrame, lexicon: Lexicon, model: TagModel) ->
     return score_terms(prepare_text(questions, lexicon), model)
 
 
-def tag_questions(questions: DataFrame, lexicon: Lexicon, model: TagModel, *kept: str) -> DataFrame:
-    """The ``kept`` columns with ``model_version``, ``predicted_tags`` and ``top_probability``."""
-    return score_questions(questions, lexicon, model).select(
+def decisions(scored: DataFrame, model: TagModel, *kept: str) -> DataFrame:
+    """The ``kept`` columns, ``model_version``, the ``predicted_tags`` and ``top_probability``."""
+    return scored.select(
         *kept,
         F.lit(model.version).alias("model_version"),
-        join_tags(predicted_tags("margins", model.labels)).alias("predicted_tags"),
+        predicted_tags("margins", model.labels).alias("predicted_tags"),
         probability(F.array_max("margins")).alias("top_probability"),
     )
 
 
+def merge_decisions(parts: DataFrame) -> DataFrame:
+    """Combine the stacked ``decisions`` of models that each had some of the labels."""
+    return parts.groupBy(*parts.drop("predicted_tags", "top_probability").columns).agg(
+        F.sort_array(F.flatten(F.collect_set("predicted_tags"))).alias("predicted_tags"),
+        F.max("top_probability").alias("top_probability"),
+    )
+
+
+def tag_questions(questions: DataFrame, lexicon: Lexicon, model: TagModel, *kept: str) -> DataFrame:
+    """The ``decisions`` for raw questions."""
+    return decisions(score_questions(questions, lexicon, model), model, *kept)
+
+
 def suggest_tags(scored: DataFrame, model: TagModel, k: int, key: str) -> DataFrame:
     """The ``k`` likeliest labels of each row, whether or not they pass the threshold."""
     best = F.posexplode(best_labels("margins", model.labels, k)).alias("position", "best")

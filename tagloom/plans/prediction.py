@@ -61,8 +61,8 @@ def predict_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON response to every request."""
     data = Dataset(spark, data_dir)
-    answers = requests.answers(data.texts("tag_requests"), data.lexicon, data.model)
-    return requests.drop_copies(answers.select("request_id", "response"))
+    tagged = requests.tag_requests(data.texts("tag_requests"), data.lexicon, data.model)
+    return requests.drop_copies(requests.format_answers(tagged).select("request_id", "response"))
 
 
 def _request_vectors(data: Dataset) -> DataFrame:

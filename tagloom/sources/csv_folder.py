@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +61,3 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
     from elsewhere and may be untidy, see ``staged_files``.
     """
     return spark.read.options(**csv_read_options()).csv(path, schema=schema and ddl(schema))
-
-
-def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeats. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

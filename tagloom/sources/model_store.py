@@ -8,30 +8,33 @@ Saving a version again replaces it only at the moment when the new attempt is co
 
 from __future__ import annotations
 
+import logging
 import re
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import sql_is_in
 from tagloom.model import ModelTables, TagModel, Vocabulary
 from tagloom.parallel import run_concurrently
 from tagloom.sources import schemas
-from tagloom.sources.csv_folder import union_parts
 from tagloom.sources.folders import Folder, marked_writer
 from tagloom.sources.snapshots import committed_numbers, numbered
-from tagloom.sources.tables import read_table, small_table, table_path
+from tagloom.sources.tables import read_table, small_table, table_path, union_parts
 
-# The most labels times terms that a process loads and broadcasts: 400 MB of weights.
+logger = logging.getLogger(__name__)
+
+# The most labels times terms that are loaded and broadcast at once: 400 MB of weights.
 MAX_LOADED_WEIGHTS = 50_000_000
 
-_TABLE_NAMES = ModelTables("model_vocabulary", "model_labels", "model_weights")
+_TABLE_NAMES = _VOCABULARY, _LABELS, _WEIGHTS = "model_vocabulary", "model_labels", "model_weights"
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
 
 
 class ModelError(RuntimeError):
-    """The store cannot supply the model that was asked for."""
+    """The store cannot supply or accept the model."""
 
 
 def version_sizes(tables: ModelTables) -> DataFrame:
@@ -39,14 +42,11 @@ def version_sizes(tables: ModelTables) -> DataFrame:
     rows = union_parts(
         table.selectExpr("model_version", f"{part} AS part") for part, table in enumerate(tables)
     )
-    return (
-        rows.groupBy("model_version")
-        .agg(
-            F.expr("count_if(part = 0) AS n_terms"),
-            F.expr("count_if(part = 1) AS n_labels"),
-            F.expr("count_if(part = 2) AS n_weight_rows"),
-        )
-        .selectExpr("*", "least(n_terms, n_labels, n_weight_rows) > 0 AS is_complete")
+    return rows.groupBy("model_version").agg(
+        F.expr("count_if(part = 0) AS n_terms"),
+        F.expr("count_if(part = 1) AS n_labels"),
+        F.expr("count_if(part = 2) AS n_weight_rows"),
+        F.expr("any(part = 0) AND any(part = 1) AND any(part = 2) AS is_complete"),
     )
 
 
@@ -59,127 +59,157 @@ def version_inventory(tables: ModelTables) -> DataFrame:
     return ranked.withColumn("role", F.expr(role)).drop("age", "is_complete")
 
 
+class _TableSet:
+    """The three model tables of one folder, as they are when first used."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._spark = folder.spark
+        self._path = folder.path
+
+    @cached_property
+    def tables(self) -> ModelTables:
+        return ModelTables(*map(self._read, _TABLE_NAMES))
+
+    @cached_property
+    def complete(self) -> dict[str, Row]:
+        """The sizes of the versions that are in all three tables."""
+        if not self._has(_LABELS):
+            return {}
+        return {row.model_version: row for row in version_sizes(self.tables).collect() if row[-1]}
+
+    def write(self, tables: ModelTables) -> None:
+        first = {_VOCABULARY: tables.vocabulary, _WEIGHTS: tables.weights}
+        run_concurrently(self._spark, [partial(self._write, *entry) for entry in first.items()])
+        self._write(_LABELS, tables.labels)
+
+    def load(self, version: str, label_range: range) -> TagModel:
+        """The model that consists of a range of the version's labels."""
+        in_range = f"label_index >= {label_range.start} AND label_index < {label_range.stop}"
+        vocabulary, *per_label = self.tables.only(version)
+        wanted = [vocabulary, *(table.where(in_range) for table in per_label)]
+        terms, labels, weights = run_concurrently(self._spark, [table.toArrow for table in wanted])
+        labels, weights = labels.sort_by("label_index"), weights.sort_by("label_index")
+        rows = weights["weights"].combine_chunks()
+        if not (
+            sorted(terms["term_index"].to_pylist()) == list(range(len(terms)))
+            and labels["label_index"].to_pylist() == list(label_range)
+            and weights["label_index"].to_pylist() == list(label_range)
+            and set(rows.value_lengths().to_pylist()) == {len(terms)}
+        ):
+            raise ModelError(f"the tables of version {version} do not fit together")
+        return TagModel(
+            version,
+            Vocabulary.from_arrow(terms),
+            labels["tag"].to_pylist(),
+            rows.flatten().to_numpy().reshape(len(labels), len(terms)),
+            labels["intercept"].to_numpy(),
+        )
+
+    def _has(self, name: str) -> bool:
+        return Folder(self._spark, table_path(self._path, name)).exists()
+
+    def _read(self, name: str) -> DataFrame:
+        if self._has(name):
+            return read_table(self._spark, self._path, name)
+        return small_table(self._spark, [], schemas.TABLES[name])
+
+    def _write(self, name: str, table: DataFrame) -> None:
+        """As one file, so that the table appears wholly or not at all."""
+        marked_writer(table.coalesce(1)).parquet(table_path(self._path, name))
+
+
 class ModelStore:
     """Saves and loads models. A greater version string is a newer version."""
 
     def __init__(self, spark: SparkSession, path: str, max_weights: int = MAX_LOADED_WEIGHTS):
         self.spark = spark
         self.path = path
-        self._root = Folder(spark, path)
-        self._sizes: dict[str, dict[str, Row]] = {}
         self._max_weights = max_weights
+        self._saves = Folder(spark, path) / "versions"
+        self._imported = _TableSet(Folder(spark, path))
 
     def import_tables(self, tables: ModelTables) -> None:
         """Start a store as a copy of three model tables."""
-        self._write(tables, self._root)
+        self._imported = _TableSet(Folder(self.spark, self.path))
+        self._imported.write(tables)
 
     def save(self, model: TagModel) -> None:
         """Publish the model under its version. Other versions are not touched."""
         if not (model.labels and model.vocabulary.terms):
             raise ModelError("a model without labels or without terms cannot be saved")
-        self._write(model.to_tables(self.spark), self.begin_attempt(model.version))
+        _TableSet(self.begin_attempt(model.version)).write(model.to_tables(self.spark))
+        logger.info("published version %s in %s", model.version, self.path)
 
     def begin_attempt(self, version: str) -> Folder:
         """A new folder for the tables of a save."""
         if not _VERSION_NAME.fullmatch(version):
-            raise ValueError(f"a version may hold only letters, digits and _.+-, not {version!r}")
-        folder = self._root / "versions" / version
-        used = [int(name) for name in folder.names() if name.isdecimal()]
-        return numbered(folder, max(used, default=0) + 1).create()
+            raise ModelError(f"a version may hold only letters, digits and _.+-, not {version!r}")
+        used = [int(name) for name in (self._saves / version).names() if name.isdecimal()]
+        return numbered(self._saves / version, max(used, default=0) + 1).create()
 
     def versions(self) -> list[str]:
         """The complete versions, oldest first."""
-        return sorted({*self._complete_in(self._root), *self._saved()})
-
-    def tables(self) -> ModelTables:
-        """The three tables over all versions, including what an unfinished save has written."""
-        saved = self._saved()
-        imported = self._read(self._root)
-        parts = [ModelTables(*(t.where(~F.col("model_version").isin(*saved)) for t in imported))]
-        parts += [self._read(folder) for folder in saved.values()]
-        for version in set((self._root / "versions").names()) - set(self.versions()):
-            folder = self._root / "versions" / version
-            parts += [self._read(folder / attempt) for attempt in folder.names()[-1:]]
-        return ModelTables(*map(union_parts, zip(*parts)))
+        return sorted(self._newest_first())
 
     def newest_version(self, before: str | None = None) -> str:
         """The newest complete version, or the newest that is older than ``before``."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
-            limit = f" before {before}" if before else ""
-            raise ModelError(f"{self.path} has no complete model version{limit}")
-        return versions[-1]
+        for version in self._newest_first():
+            if before is None or version < before:
+                return version
+        limit = f" before {before}" if before else ""
+        raise ModelError(f"{self.path} has no complete model version{limit}")
 
     def load(self, version: str | None = None, before: str | None = None) -> TagModel:
         """The given version, or else ``newest_version``. Its size is checked before it is read."""
         version = version or self.newest_version(before)
-        folder = self._saved().get(version, self._root)
-        size = self._complete_in(folder).get(version)
-        if size is None:
-            raise ModelError(f"{self.path} has no complete model version {version}")
-        if size.n_terms * size.n_weight_rows > self._max_weights:
+        tables, (labels, *further) = self._parts(version)
+        if further:
             raise ModelError(f"version {version} has more than {self._max_weights} weights")
-        return _collect(version, self._read(folder).only(version))
+        return tables.load(version, labels)
+
+    def load_in_parts(self, version: str | None = None) -> list[partial[TagModel]]:
+        """Loaders for a model of any size: each gives a model with some of the labels."""
+        version = version or self.newest_version()
+        tables, ranges = self._parts(version)
+        return [partial(tables.load, version, labels) for labels in ranges]
 
     def load_all(self) -> list[TagModel]:
         """Every complete version, oldest first."""
         return run_concurrently(self.spark, [partial(self.load, v) for v in self.versions()])
 
-    def _saved(self) -> dict[str, Folder]:
-        """The folder of each saved version's last finished attempt."""
-        folders = {}
-        for version in (self._root / "versions").names():
-            folder = self._root / "versions" / version
-            attempt = next(committed_numbers(folder, f"{_TABLE_NAMES.labels}.parquet"), None)
-            if attempt is not None:
-                folders[version] = numbered(folder, attempt)
-        return folders
-
-    def _complete_in(self, folder: Folder) -> dict[str, Row]:
-        """The sizes of a folder's complete versions. Its tables never change once it has any."""
-        if not self._sizes.get(folder.path) and self._has(folder, _TABLE_NAMES.labels):
-            sizes = version_sizes(self._read(folder)).where("is_complete")
-            self._sizes[folder.path] = {row.model_version: row for row in sizes.collect()}
-        return self._sizes.get(folder.path, {})
-
-    def _has(self, folder: Folder, name: str) -> bool:
-        return Folder(self.spark, table_path(folder.path, name)).exists()
-
-    def _read(self, folder: Folder) -> ModelTables:
-        return ModelTables(
-            *(
-                read_table(self.spark, folder.path, name)
-                if self._has(folder, name)
-                else small_table(self.spark, [], schemas.TABLES[name])
-                for name in _TABLE_NAMES
-            )
-        )
-
-    def _write(self, tables: ModelTables, folder: Folder) -> None:
-        def write(name: str, table: DataFrame) -> None:
-            marked_writer(table.coalesce(1)).parquet(table_path(folder.path, name))
-
-        vocabulary, labels, weights = map(partial, [write] * 3, _TABLE_NAMES, tables)
-        run_concurrently(self.spark, [vocabulary, weights])
-        labels()
-
-
-def _collect(version: str, tables: ModelTables) -> TagModel:
-    spark = tables.labels.sparkSession
-    terms, labels, weights = run_concurrently(spark, [table.toArrow for table in tables])
-    labels, weights = labels.sort_by("label_index"), weights.sort_by("label_index")
-    rows = weights["weights"].combine_chunks()
-    if not (
-        sorted(terms["term_index"].to_pylist()) == list(range(len(terms)))
-        and labels["label_index"].to_pylist() == list(range(len(labels)))
-        and weights["label_index"].to_pylist() == list(range(len(labels)))
-        and set(rows.value_lengths().to_pylist()) == {len(terms)}
-    ):
-        raise ModelError(f"the terms, labels and weights of version {version} do not fit together")
-    return TagModel(
-        version,
-        Vocabulary.from_arrow(terms),
-        labels["tag"].to_pylist(),
-        rows.flatten().to_numpy().reshape(len(labels), len(terms)),
-        labels["intercept"].to_numpy(),
-    )
+    def tables(self) -> ModelTables:
+        """The three tables over all versions, including what an unfinished save has written."""
+        saved = {}
+        for version in self._saves.names():
+            attempts = (self._saves / version).names()
+            if finished := self._finished_save(version):
+                saved[version] = finished.tables
+            elif attempts and version not in self._imported.complete:
+                begun = _TableSet(self._saves / version / attempts[-1]).tables
+                saved[version] = begun._replace(labels=begun.labels.where("false"))
+        not_replaced = f"NOT {sql_is_in('model_version', saved)}"
+        imported = [table.where(not_replaced) for table in self._imported.tables]
+        return ModelTables(*map(union_parts, zip(imported, *saved.values())))
+
+    def _newest_first(self) -> Iterator[str]:
+        imported = self._imported.complete
+        for version in sorted({*imported, *self._saves.names()}, reverse=True):
+            if version in imported or self._finished_save(version):
+                yield version
+
+    def _finished_save(self, version: str) -> _TableSet | None:
+        for attempt in committed_numbers(self._saves / version, f"{_LABELS}.parquet"):
+            return _TableSet(numbered(self._saves / version, attempt))
+        return None
+
+    def _parts(self, version: str) -> tuple[_TableSet, list[range]]:
+        """Where a version is, and its labels in ranges whose weights fit the limit."""
+        tables = self._finished_save(version) or self._imported
+        if version not in tables.complete:
+            raise ModelError(f"{self.path} has no complete model version {version}")
+        size = tables.complete[version]
+        step = self._max_weights // size.n_terms
+        if step == 0:
+            raise ModelError(f"version {version} has more than {self._max_weights} terms")
+        labels = range(size.n_labels)
+        return tables, [labels[first : first + step] for first in labels[::step]]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,11 @@ def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping repeats. A column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: schemas.Schema) -> DataFrame:
     """A few rows, such as one per label, as a table whose exact size Catalyst knows."""
     struct = StructType.fromDDL(schemas.ddl(schema))

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.refit import labelled_terms, nudge, training_set_for
 from tagloom.operators.changes import winning_updates
-from tagloom.sources.csv_folder import union_parts
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import Snapshots
-from tagloom.sources.tables import small_table
+from tagloom.sources.tables import small_table, union_parts
 from tagloom.streaming import runtime
 
 _STEP = "+step-"

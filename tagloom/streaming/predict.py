@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.messages import MALFORMED, NO_QUESTION
 from tagloom.functions.scores import predictions
-from tagloom.operators.requests import answers, drop_copies, score_requests
+from tagloom.operators.requests import drop_copies, format_answers, score_requests, tag_requests
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import KeyedTable
 from tagloom.streaming import runtime
@@ -59,7 +59,8 @@ def start_prediction_stream(
     The newest complete model is loaded once, here. To switch to a newer one, stop the query and
     call this again with the same checkpoint: earlier answers stay as they are.
     """
-    answered = _once_per_request(answers(requests, lexicon, store.load(), clean_markup), max_delay)
+    tagged = tag_requests(requests, lexicon, store.load(), clean_markup)
+    answered = format_answers(_once_per_request(tagged, max_delay))
     writer = answered.writeStream.format("parquet").option("path", output)
     return runtime.start(requests.sparkSession, writer, checkpoint, interval)
 

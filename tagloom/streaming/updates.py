@@ -26,7 +26,7 @@ _UPDATE_KEYS = ("question_id", "update_id", "updated_at")
 
 
 def predictions_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = {"id": "bigint", "update_id": "bigint", "predicted_tags": "string"}
+    schema = {"id": "bigint", "update_id": "bigint", "predicted_tags": "array<string>"}
     return KeyedTable(spark, f"{folder}/predictions", schema)
 
 

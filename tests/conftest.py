@@ -6,7 +6,9 @@ import pytest
 
 from tagloom.session import build_session
 from tagloom.sources import schemas
+from tagloom.sources.model_store import ModelStore
 from tagloom.sources.tables import table_path
+from tests import samples
 
 
 def pytest_addoption(parser):
@@ -42,3 +44,11 @@ def duck(data_dir):
         for name in schemas.TABLES:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         yield connection
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """A model store that holds the sample model."""
+    store = ModelStore(spark, str(tmp_path / "models"))
+    store.save(samples.model())
+    return store

@@ -9,6 +9,7 @@ import pytest
 from tagloom.functions.dates import parse_iso_timestamp
 from tagloom.jobs.train import load_staged
 from tagloom.sources import csv_folder, schemas, staged_files
+from tagloom.sources.tables import union_parts
 from tests import samples
 from tests.comparing import assert_same_table, rows_of
 from tests.samples import question, utc
@@ -69,7 +70,7 @@ def test_awkward_values_survive_a_write_and_a_read(spark, tmp_path):
 def test_union_parts_matches_columns_by_name(spark):
     first = samples.table(spark, [(1, "a"), (1, "a")], {"id": "int", "title": "string"})
     second = samples.table(spark, [("sql", 2)], {"tags": "string", "id": "int"})
-    stacked = csv_folder.union_parts([first, second])
+    stacked = union_parts([first, second])
     assert rows_of(stacked) == [(1, "a", None), (1, "a", None), (2, None, "sql")]
 
 
