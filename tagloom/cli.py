@@ -17,9 +17,8 @@ from tagloom.plans.catalog import named_queries
 from tagloom.session import build_session
 from tagloom.settings import Selection, TrainingSettings
 from tagloom.sources import schemas
-from tagloom.sources.lexicons import load_lexicon
+from tagloom.sources.lexicons import import_english_lexicon, load_lexicon
 from tagloom.sources.model_store import ModelError, ModelStore, version_inventory
-from tagloom.sources.staged_files import folder_records
 from tagloom.sources.tables import Source, replace_table, spread
 from tagloom.streaming import predict as predict_streams
 from tagloom.streaming import updates as update_streams
@@ -102,6 +101,12 @@ def _command(name: str, options: dict[str, dict]):
     return register
 
 
+@_command("import-lexicon", {"wordnet": _required("WordNet's dict folder")} | _LEXICON)
+def _import_lexicon(run: Invocation) -> None:
+    """Make the stop word and verb tables for English."""
+    import_english_lexicon(run.spark, run.wordnet, run.lexicon)
+
+
 @_command("extract", _QUESTIONS | _OUTPUT | _SELECTION)
 def _extract(run: Invocation) -> None:
     """Stage the recent, answered, well-scored questions as cleaned CSV."""
@@ -129,10 +134,11 @@ def _validate(run: Invocation) -> None:
 )
 def _train(run: Invocation) -> None:
     """Train on staged CSV files and publish the model."""
-    records = folder_records(run.spark, run.staging, run.prefix)
+    if run.rejects:
+        Source(run.staging, "csv").check_outside(run.spark, run.rejects)
     settings = run.settings(TrainingSettings)
     training = train.run_training(
-        records, *run.lexicon_and_store(), run.version, settings, run.rejects
+        run.staging, run.prefix, *run.lexicon_and_store(), run.version, settings, run.rejects
     )
     training.report(run.spark).drop("c", "fold").show(settings.n_labels)
 

@@ -55,8 +55,11 @@ def drop_listed(items: ColumnOrName, values: Iterable[str]) -> Column:
     return filter_sql(items, f"item -> NOT {sql_is_in('item', values)}")
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` refers to it."""
+def evaluate_once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` refers to it.
+
+    Catalyst would otherwise inline the value into a lambda and compute it for every element.
+    """
     return F.get(F.transform(F.array(value), use), 0)
 
 

@@ -108,11 +108,14 @@ def remove_stop_words(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column
     return drop_listed(tokens, stop_words)
 
 
-def normalize(text: ColumnOrName, lexicon: Lexicon) -> Column:
+def normalize(text: ColumnOrName, lexicon: Lexicon, has_punctuation: bool = True) -> Column:
     """The words of a text: lower case, no punctuation tokens, verb lemmas, no stop words.
 
     Stop words go last, so ``done`` becomes ``do`` and is then dropped. Null gives no words.
+    For text that has just lost its punctuation, ``has_punctuation=False`` saves a step.
     """
     lowered = lower_case(F.coalesce(text, F.lit("")))
-    tokens = drop_punct_tokens(tokenize(lowered, without=lexicon.evident_stop_forms()))
+    tokens = tokenize(lowered, without=lexicon.evident_stop_forms())
+    if has_punctuation:
+        tokens = drop_punct_tokens(tokens)
     return remove_stop_words(lemmatize(tokens, lexicon), lexicon.stop_words)

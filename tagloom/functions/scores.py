@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import ColumnOrName, string_array
+from tagloom.functions.tags import decode_labels
 
 
 def probability(margin: ColumnOrName) -> Column:
@@ -17,7 +18,7 @@ def probability(margin: ColumnOrName) -> Column:
 
 def predicted_tags(margins: ColumnOrName, labels: Sequence[str]) -> Column:
     """The labels whose margin is above 0, in code point order. There may be none."""
-    return F.sort_array(F.filter(string_array(labels), lambda _, index: F.get(margins, index) > 0))
+    return F.sort_array(decode_labels(margins, labels))
 
 
 def predictions(margins: ColumnOrName, labels: Sequence[str]) -> Column:

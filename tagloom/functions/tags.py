@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import ColumnOrName, keep_listed, string_array
+from tagloom.functions.arrays import ColumnOrName, evaluate_once, keep_listed, string_array
 
 SEPARATOR = "|"
 
@@ -38,9 +38,13 @@ def label_indexes(tags: ColumnOrName, labels: Sequence[str]) -> Column:
 
 def binarize_labels(tags: ColumnOrName, labels: Sequence[str]) -> Column:
     """One flag per label, in the order of ``labels``: 1 if it is among the tags, else 0."""
-    return F.transform(string_array(labels), lambda tag: F.array_contains(tags, tag).cast("int"))
+    known = string_array(labels)
+    return evaluate_once(
+        tags, lambda own: F.transform(known, lambda tag: F.array_contains(own, tag).cast("int"))
+    )
 
 
 def decode_labels(flags: ColumnOrName, labels: Sequence[str]) -> Column:
-    """The labels whose flag is 1, in the order of ``labels``."""
-    return F.filter(string_array(labels), lambda _, index: F.get(flags, index) == 1)
+    """The labels whose flag is above 0, in the order of ``labels``."""
+    known = string_array(labels)
+    return evaluate_once(flags, lambda own: F.filter(known, lambda _, index: F.get(own, index) > 0))

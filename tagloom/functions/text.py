@@ -89,7 +89,8 @@ def combine_text(title: ColumnOrName, body: ColumnOrName) -> Column:
 
 def keep_terms(tokens: ColumnOrName) -> Column:
     """The tokens that are long enough to be features: two code points or more."""
-    return filter_sql(tokens, "token -> length(token) >= 2")
+    # No code point has more than four bytes, and bytes need no counting.
+    return filter_sql(tokens, "token -> octet_length(token) > 4 OR length(token) >= 2")
 
 
 def extract_terms(text: ColumnOrName) -> Column:

@@ -11,7 +11,6 @@ from tagloom.learning.trainer import Training
 from tagloom.settings import Selection, TrainingSettings
 from tagloom.sources.folders import Folder
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.staged_files import folder_records
 from tagloom.sources.tables import Source
 
 
@@ -33,5 +32,4 @@ def run_refresh(
     run_extract(spark, source, staging, selection)
     if not Folder(spark, staging).is_committed():
         raise RuntimeError(f"the extract in {staging} is unfinished; is another job writing it?")
-    version = selection.as_of.isoformat()
-    return run_training(folder_records(spark, staging), lexicon, store, version, settings)
+    return run_training(staging, "", lexicon, store, selection.as_of.isoformat(), settings)

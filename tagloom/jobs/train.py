@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,38 +14,53 @@ from tagloom.learning.logistic import Fit, Start
 from tagloom.learning.refit import labelled_terms, refit, training_set_for
 from tagloom.learning.trainer import Training, build_examples, fit_one_vs_rest
 from tagloom.settings import TrainingSettings
+from tagloom.sources import staged_files
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.scratch import materialize
+from tagloom.sources.scratch import materialize, temporary_folder
 from tagloom.sources.snapshots import Snapshots
-from tagloom.sources.staged_files import bad_records, good_records, parse_records
 from tagloom.sources.tables import replace_table, small_table
 
 _PROGRESS = {"label_index": "bigint", "n_iterations": "int", "parameters": "array<double>"}
 
 
-def load_staged(records: DataFrame, rejects: str | None = None) -> DataFrame:
-    """Parse staged records once and return the good ones. Bad ones go to the table ``rejects``.
+def load_staged(
+    spark: SparkSession,
+    staged: DataFrame | str,
+    prefix: str = "",
+    rejects: str | None = None,
+    scratch: str | None = None,
+) -> DataFrame:
+    """The good records of the staged CSV files under a prefix. Bad ones go to the table ``rejects``.
 
-    ``records`` comes from ``staged_files.folder_records`` or ``staged_files.listing_records``.
+    ``staged`` is a folder, or a table of ``file_name, file_text``. The files are parsed once.
     """
-    parsed = materialize(parse_records(records))
+    if isinstance(staged, DataFrame):
+        records = staged_files.listing_records(staged, prefix)
+    else:
+        records = staged_files.folder_records(spark, staged, prefix)
+    parsed = materialize(staged_files.parse_records(records), scratch)
     if rejects:
-        replace_table(bad_records(parsed), rejects)
-    return good_records(parsed)
+        replace_table(staged_files.bad_records(parsed), rejects)
+    return staged_files.good_records(parsed)
 
 
 def run_training(
-    records: DataFrame,
+    staged: DataFrame | str,
+    prefix: str,
     lexicon: Lexicon,
     store: ModelStore,
     version: str,
     settings: TrainingSettings = TrainingSettings(),
     rejects: str | None = None,
 ) -> Training:
-    """Train on staged records, which are not filtered or cleaned again, and publish the model."""
-    examples = build_examples(load_staged(records, rejects), lexicon, settings, clean_markup=False)
-    training = fit_one_vs_rest(examples, settings, version)
-    store.save(training.model)
+    """Train on staged CSV files, which are not filtered or cleaned again, and publish the model."""
+    spark = store.spark
+    with temporary_folder(spark, "training") as scratch:
+        records = load_staged(spark, staged, prefix, rejects, scratch)
+        examples = build_examples(records, lexicon, settings, clean_markup=False, scratch=scratch)
+        training = fit_one_vs_rest(examples, settings, version)
+    described = training.report(spark).withColumn("settings", F.lit(json.dumps(asdict(settings))))
+    store.save(training.model, described)
     return training
 
 
@@ -87,11 +105,12 @@ def run_refit(
     spark = questions.sparkSession
     model = store.load(before=version)
     progress = Progress(spark, f"{progress_folder}/{model.version}/{version}", save_every)
-    documents = materialize(labelled_terms(questions, lexicon, model))
-    with training_set_for(documents, model) as data:
-        training, at_start = refit(data, model, version, settings, progress.load(), progress.save)
-    store.save(training.model)
-    return training.report(spark).select(
+    with temporary_folder(spark, "refit") as scratch:
+        documents = materialize(labelled_terms(questions, lexicon, model), scratch)
+        with training_set_for(documents, model) as data:
+            resumed = progress.load()
+            training, at_start = refit(data, model, version, settings, resumed, progress.save)
+    report = training.report(spark).select(
         "tag",
         "n_train",
         "n_positive",
@@ -99,3 +118,5 @@ def run_refit(
         F.col("objective").alias("final_objective"),
         "n_iterations",
     )
+    store.save(training.model, report)
+    return report

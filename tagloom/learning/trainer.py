@@ -20,7 +20,7 @@ from tagloom.operators.splits import in_exact_test_set
 from tagloom.parallel import run_concurrently
 from tagloom.settings import TrainingSettings
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import small_table, spread
+from tagloom.sources.tables import small_table
 
 UNSAVED = "unsaved"
 
@@ -84,16 +84,20 @@ class Training:
 
 
 def build_examples(
-    questions: DataFrame, lexicon: Lexicon, settings: TrainingSettings, clean_markup: bool = True
+    questions: DataFrame,
+    lexicon: Lexicon,
+    settings: TrainingSettings,
+    clean_markup: bool = True,
+    scratch: str | None = None,
 ) -> Examples:
     """Choose the labels, drop the questions without one, and turn the rest into vectors.
 
-    The text is normalized once. Its terms are stored, and every later pass starts from them.
+    The text is normalized once. Its terms are stored, under the folder ``scratch`` if one is
+    given, and every later pass starts from them.
     """
     labels = choose_labels(questions, settings.n_labels)
-    labelled = spread(keep_top_tags(questions, labels))
-    documents = prepare_text(labelled, lexicon, clean_markup=clean_markup)
-    return featurize(materialize(documents.select("id", "tags", "terms")), labels, settings)
+    documents = prepare_text(keep_top_tags(questions, labels), lexicon, clean_markup=clean_markup)
+    return featurize(materialize(documents.select("id", "tags", "terms"), scratch), labels, settings)
 
 
 def featurize(documents: DataFrame, labels: list[str], settings: TrainingSettings) -> Examples:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom import kernels
 from tagloom.functions.tags import label_indexes
-from tagloom.learning import kernels
 from tagloom.operators.features import vector_indices, vector_values
 
 NO_FOLD = -1
@@ -70,24 +71,26 @@ class TrainingSet:
         self._max_collected_bytes = max_collected_bytes
         self._context = vectors.sparkSession.sparkContext
         self._n_tasks = _task_count(self.n_rows, n_terms, self._context.defaultParallelism)
-        self._rows = vectors.select(
+        rows = vectors.select(
             vector_indices().alias("indices"),
             vector_values().alias("values"),
             label_indexes("tags", labels).alias("labels"),
             (F.lit(0) if fold is None else fold).alias("fold"),
-        ).repartition(self._n_tasks)
+        )
+        pack = partial(kernels.pack_blocks, n_terms=n_terms)
+        self._blocks = rows.repartition(self._n_tasks).mapInArrow(pack, kernels.BLOCKS_SCHEMA)
 
     def __enter__(self) -> TrainingSet:
-        self._rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             self._take_census()
         except BaseException:
-            self._rows.unpersist()
+            self._blocks.unpersist()
             raise
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     def n_train(self, problem: Problem) -> int:
         return int(self._counts_for(problem)[-1])
@@ -124,7 +127,7 @@ class TrainingSet:
     def _take_census(self) -> None:
         """Count rows and labels, and find ``moments``: each feature's mean and mean square."""
         size = 2 * self.n_terms + self._n_folds * (self.n_labels + 1)
-        totals = self._sum(kernels.census, (size,), self.n_terms, self.n_labels, self._n_folds)
+        totals = self._sum(kernels.census, (size,), self.n_labels, self._n_folds)
         moments, counts = np.split(totals, [2 * self.n_terms])
         self.moments = moments.reshape(2, self.n_terms) / max(1, self.n_rows)
         self._counts = counts.reshape(self._n_folds, self.n_labels + 1)
@@ -133,13 +136,14 @@ class TrainingSet:
         return self._counts[np.arange(self._n_folds) != problem.held_out_fold].sum(axis=0)
 
     def _sum(self, kernel: Callable[..., np.ndarray], shape: tuple, *arguments) -> np.ndarray:
-        """The sum of ``kernel(batch, *arguments)`` over all batches of rows."""
+        """The sum of ``kernel(block, *arguments)`` over all blocks."""
         shared = self._context.broadcast(arguments)
 
         def sum_task(batches):
-            return kernels.to_slices(kernel(batch, *shared.value) for batch in batches)
+            blocks = kernels.unpack_blocks(batches)
+            return kernels.to_slices(kernel(block, *shared.value) for block in blocks)
 
-        slices = self._rows.mapInArrow(sum_task, kernels.SLICES_SCHEMA)
+        slices = self._blocks.mapInArrow(sum_task, kernels.SLICES_SCHEMA)
         if self._n_tasks * math.prod(shape) * 8 > self._max_collected_bytes:
             by_number = slices.repartition(self._context.defaultParallelism, "slice")
             slices = by_number.mapInArrow(kernels.merge_slices, kernels.SLICES_SCHEMA)

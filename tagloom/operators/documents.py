@@ -36,7 +36,10 @@ def prepare_text(
     Each column is normalized by itself and ``text`` has one space between them, also when one is
     empty. Pass ``clean_markup=False`` for text that an extract has cleaned already.
     """
-    words = F.transform(_texts(columns, clean_markup), lambda text: normalize(text, lexicon))
+    words = F.transform(
+        _texts(columns, clean_markup),
+        lambda text: normalize(text, lexicon, has_punctuation=not clean_markup),
+    )
     return (
         table.withColumn("_words", words)
         .drop(*columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.scores import best_labels, predicted_tags, probability
-from tagloom.learning.kernels import SparseRows, as_lists
+from tagloom.kernels import SparseRows, as_lists
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize

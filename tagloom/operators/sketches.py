@@ -30,16 +30,20 @@ def frequent_items(
     one sketch. They are merged in two steps, so no task has to merge the sketches of all others.
     """
     tracked = max(k, math.ceil(2 * _ERROR_FACTOR / relative_error))
-    found, n_occurrences = (
-        table.select(F.explode(items).alias("item"))
+    # Spark cannot combine zero sketches, so a null item, which is not counted, ensures there is one.
+    placeholder = small_table(table.sparkSession, [(None,)], {"item": "string"})
+    sketch = f"approx_top_k_accumulate(item, {tracked}) FILTER (WHERE item IS NOT NULL) AS sketch"
+    [(found, n_occurrences)] = (
+        table.select(F.explode_outer(items).alias("item"))
+        .union(placeholder)
         .select("item", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(F.expr(sketch), F.expr("count(item) AS n"))
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-        .selectExpr(f"approx_top_k_estimate(sketch, {k})", "coalesce(n, 0)")
-        .first()
+        .selectExpr(f"approx_top_k_estimate(sketch, {k})", "n")
+        .collect()
     )
-    estimates = {item: count for item, count in found or ()}
+    estimates = dict(found)
     if len(estimates) < k and sum(estimates.values()) != n_occurrences:
         # The sketch withholds items that it cannot tell from noise. All of those are rarer than
         # the allowed error, so any of them is as good as another to fill the list.

@@ -30,12 +30,6 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_files.good_records(staged_files.parse_records(records)).drop("file_name")
 
 
-def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selected raw questions, written as CSV and read back with inferred types."""
-    inferred = csv_folder.read_csv(spark, _stage(Dataset(spark, data_dir).selected()))
-    return schemas.conform(inferred, schemas.EXTRACT)
-
-
 def scan_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the staging store that training reads, with their size."""
     files = Dataset(spark, data_dir).table("extract_files")
@@ -43,19 +37,17 @@ def scan_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.select("file_name", F.octet_length("file_text").cast("long").alias("n_bytes"))
 
 
-def staged_records(data: Dataset) -> DataFrame:
-    return staged_files.listing_records(data.table("extract_files"), STAGING_PREFIX)
-
-
 def union_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files stacked into one table by column name, repeats included."""
-    parsed = staged_files.parse_records(staged_records(Dataset(spark, data_dir)))
+    files = Dataset(spark, data_dir).table("extract_files")
+    parsed = staged_files.parse_records(staged_files.listing_records(files, STAGING_PREFIX))
     return staged_files.good_records(parsed).drop("file_name")
 
 
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all staged files with their file name. Bad ones are set aside."""
-    return load_staged(staged_records(Dataset(spark, data_dir)), scratch_folder(spark, "rejects"))
+    files = Dataset(spark, data_dir).table("extract_files")
+    return load_staged(spark, files, STAGING_PREFIX, scratch_folder(spark, "rejects"))
 
 
 def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:

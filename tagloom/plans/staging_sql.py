@@ -41,7 +41,6 @@ _CSV_STEPS = {
 }
 
 CSV_ROUND_TRIP = statement(f"SELECT {EXTRACT_COLUMNS} FROM question_rows")
-READ_CSV = statement("SELECT * FROM selected")
 WRITE_CSV = statement("""
     SELECT * REPLACE (nullif(body, '') AS body, nullif(tags, '') AS tags, nullif(title, '') AS title)
     FROM selected""")

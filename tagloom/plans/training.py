@@ -14,8 +14,7 @@ from tagloom.jobs.train import run_refit, run_training
 from tagloom.learning import experiments, trainer
 from tagloom.learning.training_set import Problem
 from tagloom.operators.labels import choose_labels
-from tagloom.plans.dataset import SELECTION, SETTINGS, VERSION, Dataset
-from tagloom.plans.staging import staged_records
+from tagloom.plans.dataset import SELECTION, SETTINGS, STAGING_PREFIX, VERSION, Dataset
 from tagloom.settings import TrainingSettings
 from tagloom.sources.scratch import scratch_folder
 
@@ -24,7 +23,7 @@ _FITTED = ("n_train", "n_positive", "weight", "intercept")
 
 
 def _examples(data: Dataset, settings: TrainingSettings = SETTINGS) -> trainer.Examples:
-    return trainer.build_examples(data.selected(), data.lexicon, settings)
+    return trainer.build_examples(data.selected_texts(), data.lexicon, settings)
 
 
 def fit_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +88,9 @@ def fit_wide_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: from staged CSV files to a saved model, which is loaded and listed."""
     data = Dataset(spark, data_dir)
-    store, rejects = data.new_store(), scratch_folder(spark, "rejects")
-    training = run_training(staged_records(data), data.lexicon, store, VERSION, SETTINGS, rejects)
+    files, store = data.table("extract_files"), data.new_store()
+    rejects = scratch_folder(spark, "rejects")
+    training = run_training(files, STAGING_PREFIX, data.lexicon, store, VERSION, SETTINGS, rejects)
     reloaded = replace(training, model=store.load()).weight_rows(spark)
     return reloaded.select("tag", "term", "label_index", "term_index", "idf", *_FITTED)
 

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

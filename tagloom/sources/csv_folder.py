@@ -60,4 +60,5 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
     A header that differs from the schema, or a broken record, is an error. For files that come
     from elsewhere and may be untidy, see ``staged_files``.
     """
-    return spark.read.options(**csv_read_options()).csv(path, schema=schema and ddl(schema))
+    reader = spark.read.options(**csv_read_options())
+    return reader.csv(path, ddl(schema)) if schema else reader.csv(path, inferSchema=True)

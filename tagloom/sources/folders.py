@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -62,14 +63,22 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def create_temporary_child(self, name: str) -> Folder:
-        """Make a new folder inside this one that goes away when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        child.create()._file_system.deleteOnExit(child._location)
-        return child
-
     def move_to(self, target: Folder) -> None:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder that goes away after its ``with`` block, or else when the application ends."""
+
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,15 +1,22 @@
-"""Loading the stop words and verb lists."""
+"""The stop word and verb tables: making them for English, and loading them."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.lemmas import Lexicon
-from tagloom.sources.tables import read_table
+from tagloom.sources import schemas
+from tagloom.sources.tables import read_table, small_table, table_path
 
 # Several times a full English lexicon. The lists describe a language and do not grow with the data.
 MAX_LEXICON_ROWS = 100_000
 
+# The pieces that English contractions leave once they are split at the apostrophe.
+_CONTRACTION_PIECES = """
+    d ll m o re ve y ain aren couldn didn doesn hadn hasn haven isn ma
+    mightn mustn needn shan shouldn wasn weren won wouldn""".split()
+
 
 def collect_lexicon(
     stop_words: DataFrame,
@@ -38,3 +45,29 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """The lexicon in the ``stop_words``, ``verbs`` and ``irregular_verbs`` tables of a folder."""
     names = ("stop_words", "verbs", "irregular_verbs")
     return collect_lexicon(*(read_table(spark, folder, name) for name in names))
+
+
+def english_stop_words() -> list[str]:
+    """MLlib's English stop words, with the pieces of contractions in place of whole ones."""
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return words[: words.index("now") + 1] + _CONTRACTION_PIECES
+
+
+def import_english_lexicon(spark: SparkSession, wordnet: str, folder: str) -> None:
+    """Write the three word tables, taking the verbs from WordNet's ``index.verb`` and ``verb.exc``."""
+
+    def entries(file: str) -> DataFrame:
+        # A line that starts with a space belongs to the licence.
+        lines = spark.read.text(f"{wordnet}/{file}").where("value RLIKE '^[^ ]'")
+        return lines.selectExpr("split(trim(value), ' +') AS words")
+
+    stop_words = [(word,) for word in english_stop_words()]
+    tables = {
+        "stop_words": small_table(spark, stop_words, schemas.TABLES["stop_words"]),
+        "verbs": entries("index.verb").selectExpr("words[0] AS lemma"),
+        "irregular_verbs": entries("verb.exc").selectExpr(
+            "words[0] AS form", "explode(slice(words, 2, size(words))) AS lemma"
+        ),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(table_path(folder, name))

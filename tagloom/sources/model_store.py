@@ -21,7 +21,7 @@ from tagloom.model import ModelTables, TagModel, Vocabulary
 from tagloom.parallel import run_concurrently
 from tagloom.sources import schemas
 from tagloom.sources.folders import Folder, marked_writer
-from tagloom.sources.snapshots import committed_numbers, numbered
+from tagloom.sources.snapshots import NumberedFolders
 from tagloom.sources.tables import read_table, small_table, table_path, union_parts
 
 logger = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 MAX_LOADED_WEIGHTS = 50_000_000
 
 _TABLE_NAMES = _VOCABULARY, _LABELS, _WEIGHTS = "model_vocabulary", "model_labels", "model_weights"
+_REPORT = "training_report"
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
 
 
@@ -77,8 +78,14 @@ class _TableSet:
             return {}
         return {row.model_version: row for row in version_sizes(self.tables).collect() if row[-1]}
 
-    def write(self, tables: ModelTables) -> None:
+    def report(self) -> DataFrame | None:
+        path = table_path(self._path, _REPORT)
+        return self._spark.read.parquet(path) if self._has(_REPORT) else None
+
+    def write(self, tables: ModelTables, report: DataFrame | None = None) -> None:
         first = {_VOCABULARY: tables.vocabulary, _WEIGHTS: tables.weights}
+        if report is not None:
+            first[_REPORT] = report
         run_concurrently(self._spark, [partial(self._write, *entry) for entry in first.items()])
         self._write(_LABELS, tables.labels)
 
@@ -133,19 +140,19 @@ class ModelStore:
         self._imported = _TableSet(Folder(self.spark, self.path))
         self._imported.write(tables)
 
-    def save(self, model: TagModel) -> None:
-        """Publish the model under its version. Other versions are not touched."""
+    def save(self, model: TagModel, report: DataFrame | None = None) -> None:
+        """Publish the model under its version, with a ``report`` of how it was trained."""
         if not (model.labels and model.vocabulary.terms):
             raise ModelError("a model without labels or without terms cannot be saved")
-        _TableSet(self.begin_attempt(model.version)).write(model.to_tables(self.spark))
+        _TableSet(self.begin_attempt(model.version)).write(model.to_tables(self.spark), report)
         logger.info("published version %s in %s", model.version, self.path)
 
     def begin_attempt(self, version: str) -> Folder:
         """A new folder for the tables of a save."""
         if not _VERSION_NAME.fullmatch(version):
             raise ModelError(f"a version may hold only letters, digits and _.+-, not {version!r}")
-        used = [int(name) for name in (self._saves / version).names() if name.isdecimal()]
-        return numbered(self._saves / version, max(used, default=0) + 1).create()
+        attempts = self._attempts(version)
+        return attempts.new(1 + max((number for number, _ in attempts.begun()), default=0))
 
     def versions(self) -> list[str]:
         """The complete versions, oldest first."""
@@ -177,15 +184,20 @@ class ModelStore:
         """Every complete version, oldest first."""
         return run_concurrently(self.spark, [partial(self.load, v) for v in self.versions()])
 
+    def report(self, version: str) -> DataFrame | None:
+        """The training report that was saved with a version, if any."""
+        saved = self._finished_save(version)
+        return saved and saved.report()
+
     def tables(self) -> ModelTables:
         """The three tables over all versions, including what an unfinished save has written."""
         saved = {}
         for version in self._saves.names():
-            attempts = (self._saves / version).names()
+            attempts = [folder for _, folder in self._attempts(version).begun()]
             if finished := self._finished_save(version):
                 saved[version] = finished.tables
             elif attempts and version not in self._imported.complete:
-                begun = _TableSet(self._saves / version / attempts[-1]).tables
+                begun = _TableSet(attempts[0]).tables
                 saved[version] = begun._replace(labels=begun.labels.where("false"))
         not_replaced = f"NOT {sql_is_in('model_version', saved)}"
         imported = [table.where(not_replaced) for table in self._imported.tables]
@@ -197,10 +209,11 @@ class ModelStore:
             if version in imported or self._finished_save(version):
                 yield version
 
+    def _attempts(self, version: str) -> NumberedFolders:
+        return NumberedFolders(self._saves / version, f"{_LABELS}.parquet")
+
     def _finished_save(self, version: str) -> _TableSet | None:
-        for attempt in committed_numbers(self._saves / version, f"{_LABELS}.parquet"):
-            return _TableSet(numbered(self._saves / version, attempt))
-        return None
+        return next((_TableSet(folder) for _, folder in self._attempts(version).finished()), None)
 
     def _parts(self, version: str) -> tuple[_TableSet, list[range]]:
         """Where a version is, and its labels in ranges whose weights fit the limit."""

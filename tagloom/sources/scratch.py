@@ -10,29 +10,44 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.sources.folders import Folder
-from tagloom.sources.tables import replace_table
+from tagloom.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under the shared one. Only a local session may leave it unset."""
+    """The shared folder. Only a local session may leave it unset, and then gets a temporary one."""
     context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None):
+        return shared
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tagloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagloom-"))
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty shared folder for the length of a ``with`` block."""
+    return TemporaryFolder(Folder(spark, checkpoint_root(spark)), f"tagloom-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    root = Folder(spark, checkpoint_root(spark))
-    return root.create_temporary_child(f"{purpose}-{uuid.uuid4().hex}").path
+    return temporary_folder(spark, purpose).path
+
 
+def materialize(table: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a table once and cut its lineage. Later passes read only the columns they need.
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage. Later passes read only the columns they need."""
-    return replace_table(table, f"{scratch_folder(table.sparkSession, 'table')}/rows")
+    It is written under ``folder``, or else under a scratch folder of its own.
+    """
+    spark = table.sparkSession
+    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

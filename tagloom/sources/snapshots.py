@@ -8,8 +8,8 @@ expects one writer at a time. Superseded folders are left for the owner's retent
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +23,26 @@ from tagloom.sources.tables import small_table
 MAX_PENDING_CHANGES = 16
 
 
-def committed_numbers(folder: Folder, marked: str = "") -> Iterator[int]:
-    """The numbers of the finished subfolders, highest first. The marker is inside ``marked``."""
-    for name in reversed(folder.names()):
-        if re.fullmatch("[0-9]+", name) and (folder / name / marked).is_committed():
-            yield int(name)
+class NumberedFolders:
+    """Subfolders named by a number and a random suffix, so that no two writes ever share one."""
 
+    def __init__(self, parent: Folder, last_table: str = ".") -> None:
+        self._parent = parent
+        self._last_table = last_table
 
-def numbered(folder: Folder, number: int) -> Folder:
-    return folder / f"{number:010d}"
+    def begun(self) -> list[tuple[int, Folder]]:
+        """All of them with their numbers, highest first."""
+        names = (re.fullmatch("([0-9]+)-[0-9a-f]+", name) for name in reversed(self._parent.names()))
+        return [(int(name[1]), self._parent / name[0]) for name in names if name]
+
+    def finished(self, up_to: int | None = None) -> Iterator[tuple[int, Folder]]:
+        """Those in which the write of the last table ran to its end."""
+        for number, folder in self.begun():
+            if (up_to is None or number <= up_to) and (folder / self._last_table).is_committed():
+                yield number, folder
+
+    def new(self, number: int) -> Folder:
+        return self._parent / f"{number:010d}-{secrets.token_hex(4)}"
 
 
 class Snapshots:
@@ -39,15 +50,13 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._path = path
         self._schema = schema
-
-    def numbers(self, up_to: int | None = None) -> Iterator[int]:
-        """The numbers of the finished snapshots, highest first."""
-        return (n for n in committed_numbers(self._folder) if up_to is None or n <= up_to)
+        self._folders = NumberedFolders(Folder(spark, path))
 
     def latest(self, up_to: int | None = None) -> int | None:
-        return next(self.numbers(up_to), None)
+        """The highest number of a finished snapshot, or the highest that is at most ``up_to``."""
+        return next((number for number, _ in self._folders.finished(up_to)), None)
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store a snapshot, unless one with that number is there already.
@@ -55,20 +64,32 @@ class Snapshots:
         The rows are computed in either case: a replayed batch of a stream commits its state only
         when it is read to the end.
         """
-        target = numbered(self._folder, number)
-        writer = marked_writer(conform(rows, self._schema)).mode("overwrite")
-        writer.format("noop" if target.is_committed() else "parquet").save(target.path)
+        writer = marked_writer(conform(rows, self._schema))
+        if self.latest(number) == number:
+            writer.format("noop").mode("append").save()
+        else:
+            writer.parquet(self._folders.new(number).path)
 
     def read(self, up_to: int | None = None) -> DataFrame:
-        """The latest snapshot, or the latest whose number is at most ``up_to``."""
-        number = self.latest(up_to)
-        if number is None:
-            raise FileNotFoundError(f"{self._folder.path} holds no finished snapshot")
-        return self.read_exactly(number)
+        """The snapshot that ``latest`` names."""
+        for _, folder in self._folders.finished(up_to):
+            return self._scan([folder])
+        raise FileNotFoundError(f"{self._path} holds no finished snapshot")
+
+    def between(self, after: int, up_to: int | None = None) -> list[Folder]:
+        """The folders of the snapshots above ``after`` and at most ``up_to``, one per number."""
+        found = takewhile(lambda entry: entry[0] > after, self._folders.finished(up_to))
+        return list(dict(found).values())
+
+    def read_all(self, after: int = -1, up_to: int | None = None) -> DataFrame:
+        """The rows of those snapshots in one scan. ``_source`` sorts in the order of the numbers."""
+        if folders := self.between(after, up_to):
+            return self._scan(folders).selectExpr("*", "_metadata.file_path AS _source")
+        return small_table(self._spark, [], {**self._schema, "_source": "string"})
 
-    def read_exactly(self, number: int) -> DataFrame:
-        path = numbered(self._folder, number).path
-        return self._spark.read.schema(ddl(self._schema)).parquet(path)
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
 
 class KeyedTable:
@@ -112,39 +133,27 @@ class KeyedTable:
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
         self._changes.write(number, changes)
-        if len(self._pending(self._bases.latest(), number)) >= self._max_pending:
+        if len(self._changes.between(self._bases.latest(), number)) >= self._max_pending:
             self._bases.write(number, self.read(number))
 
     def read(self, state: int | None = None) -> DataFrame:
         """The rows now, or as they were after the change numbered ``state``."""
-        base = self._bases.read(state)
-        pending = self._pending(self._bases.latest(state), state)
-        if not pending:
+        base, folded = self._bases.read(state), self._bases.latest(state)
+        if not self._changes.between(folded, state):
             return base
-        untouched = base.join(self._keys(pending), self._key, "left_anti")
-        return untouched.unionByName(self._upserts(pending)).select(*self._schema)
+        keys, upserts = self._net_changes(folded, state)
+        return base.join(keys, self._key, "left_anti").select(*self._schema).union(upserts)
 
     def changes_since(self, state: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The rows untouched since ``state``, and the touched ones as they were and as they are."""
-        old, pending = self.read(state), self._pending(state, None)
-        if not pending:
-            return old, old.where("false"), old.where("false")
-        keys = self._keys(pending)
-        untouched, before = (old.join(keys, self._key, how) for how in ("left_anti", "left_semi"))
-        return untouched, before, self._upserts(pending)
-
-    def _pending(self, after: int | None, up_to: int | None) -> list[int]:
-        return list(takewhile(lambda number: number > (after or 0), self._changes.numbers(up_to)))
-
-    def _stacked(self, numbers: list[int]) -> DataFrame:
-        parts = (self._changes.read_exactly(n).withColumn("_number", F.lit(n)) for n in numbers)
-        return reduce(DataFrame.union, parts)
-
-    def _keys(self, numbers: list[int]) -> DataFrame:
-        return self._stacked(numbers).select(*self._key)
-
-    def _upserts(self, numbers: list[int]) -> DataFrame:
-        changes = self._stacked(numbers)
-        if len(numbers) > 1:
-            changes = latest_rows(changes, self._key, ["_number"])
-        return changes.where("NOT is_deleted").select(*self._schema)
+        old = self.read(state)
+        keys, upserts = self._net_changes(state, None)
+        return old.join(keys, self._key, "left_anti"), old.join(keys, self._key, "left_semi"), upserts
+
+    def _net_changes(self, after: int, up_to: int | None) -> tuple[DataFrame, DataFrame]:
+        """The keys that a range of changes touches, and the rows that it leaves for them."""
+        changes = self._changes.read_all(after, up_to)
+        keys = changes.select(*self._key)
+        if len(self._changes.between(after, up_to)) > 1:
+            changes = latest_rows(changes, self._key, ["_source"])
+        return keys, changes.where("NOT is_deleted").select(*self._schema)

@@ -15,6 +15,7 @@ from tagloom.functions.dates import parse_iso_timestamp
 from tagloom.sources import schemas
 from tagloom.sources.folders import Folder
 from tagloom.sources.scratch import materialize
+from tagloom.sources.tables import spread
 
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]+|\r(?!\n|\z))*+'
@@ -71,7 +72,7 @@ def folder_records(
     """The records of the staged files in a real folder, at any depth."""
     size = F.col("_metadata.file_size")
     whole = _scan_folder(spark, path, prefix, size <= max_whole_bytes, wholetext="true")
-    records = split_records(whole.selectExpr("file_name", "value AS file_text"))
+    records = spread(split_records(whole.selectExpr("file_name", "value AS file_text")))
     lines = _scan_folder(spark, path, prefix, size > max_whole_bytes, lineSep="\n")
     if lines.rdd.getNumPartitions() == 0:
         return records

@@ -15,8 +15,7 @@ from tagloom.sources import schemas
 from tagloom.sources.csv_folder import csv_read_options
 from tagloom.sources.folders import Folder, marked_writer
 
-_UNTYPED_FORMATS = {"csv", "json"}
-_FILE_FORMATS = {"parquet", "orc", "avro", *_UNTYPED_FORMATS}
+_FILE_FORMATS = {"parquet", "orc", "avro", "csv", "json"}
 _CATALOG = "table"
 
 
@@ -35,8 +34,11 @@ class Source:
         a missing column into nulls, and a job would then replace its output with nothing.
         """
         reader = spark.read
-        if self.format in _UNTYPED_FORMATS:
+        if self.format == "json":
             reader = reader.schema(schemas.ddl(schema))
+        elif self.format == "csv":
+            header = self._load(spark.read).columns
+            reader = reader.schema(schemas.ddl({name: schema.get(name, "string") for name in header}))
         return schemas.conform(self._load(reader), schema)
 
     def read_stream(self, spark: SparkSession, schema: schemas.Schema) -> DataFrame:
@@ -72,7 +74,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    marked_writer(table).parquet(path, "overwrite", list(partition_by) or None)
+    writer = marked_writer(table).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from tagloom.learning.refit import labelled_terms, nudge, training_set_for
 from tagloom.operators.changes import winning_updates
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import Snapshots
-from tagloom.sources.tables import small_table, union_parts
+from tagloom.sources.tables import small_table
 from tagloom.streaming import runtime
 
 _STEP = "+step-"
@@ -45,17 +45,14 @@ class OnlineTrainer:
 
         The loss before is taken on examples that the model has not seen.
         """
-        batches = map(self._history.read_exactly, self._history.numbers())
-        return union_parts([small_table(self._store.spark, [], _HISTORY), *batches])
+        return self._history.read_all().select(*_HISTORY)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the updates. A question teaches once per text and tags, not once per vote."""
         self._store.newest_version()
-        lessons = (
-            updates.where("NOT is_deleted AND tags != ''")
-            .selectExpr("*", "xxhash64(title, body, tags) AS content")
-            .dropDuplicates(["question_id", "content"])
-        )
+        tagged = updates.where("NOT is_deleted AND tags != ''")
+        hashed = tagged.selectExpr("*", "xxhash64(title, body, tags) AS content")
+        lessons = runtime.drop_duplicates(hashed, ["question_id", "content"])
         writer = lessons.writeStream.foreachBatch(self._learn)
         return runtime.start(self._store.spark, writer, f"{self._folder}/checkpoint", interval)
 

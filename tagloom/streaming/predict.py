@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.messages import MALFORMED, NO_QUESTION
 from tagloom.functions.scores import predictions
-from tagloom.operators.requests import drop_copies, format_answers, score_requests, tag_requests
+from tagloom.operators.requests import format_answers, score_requests, tag_requests
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import KeyedTable
 from tagloom.streaming import runtime
@@ -39,9 +39,9 @@ def _once_per_request(rows: DataFrame, max_delay: str | None) -> DataFrame:
     ``"7 days"``, bounds the state at the price of ignoring requests that are logged later.
     """
     if max_delay is None:
-        return drop_copies(rows)
+        return runtime.drop_duplicates(rows, ["request_id"])
     bounded = rows.withWatermark("received_at", max_delay)
-    return bounded.dropDuplicates(["request_id", "received_at"])
+    return runtime.drop_duplicates(bounded, ["request_id"], "received_at")
 
 
 def start_prediction_stream(

@@ -1,12 +1,17 @@
-"""How the streams of this package are started."""
+"""What the streams of this package share: how they start and how they drop duplicates."""
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tagloom.kernels import is_first_occurrence
+from tagloom.sources.scratch import is_local
+
 # State grows with the number of requests or updated questions, so it is kept on disk, and a batch
 # uploads only what it changed. A session that has chosen a state store keeps its choice.
 _STATE_ON_DISK = {
@@ -24,13 +29,27 @@ def start(
     """Start a query that runs a batch every ``interval``, or that ends when the backlog is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 stores would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so they are needed for that moment only.
     with _starting:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_ON_DISK[key])
+                spark.conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:
                 spark.conf.unset(key)
+
+
+def drop_duplicates(stream: DataFrame, keys: Sequence[str], *event_time: str) -> DataFrame:
+    """Keep the first row with each value of the integer ``keys``, across batches.
+
+    On a stream ``dropDuplicates`` does no partial aggregation and would send a flood of copies to
+    one task. So copies within an Arrow batch go first; only the keys leave the JVM for that.
+    """
+    is_first = F.arrow_udf(is_first_occurrence, "boolean").asNondeterministic()
+    return stream.where(is_first(*keys)).dropDuplicates([*keys, *event_time])

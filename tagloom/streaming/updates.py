@@ -102,5 +102,5 @@ class TagRanking:
 
     def _publish(self, state: int, counts: DataFrame) -> None:
         self._counts.write(state, counts)
-        stored = self._counts.read_exactly(state)
+        stored = self._counts.read(state)
         self._rankings.write(state, top_k(stored, self._n_labels, "n_occurrences", "tag"))

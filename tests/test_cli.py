@@ -4,6 +4,7 @@ import pytest
 
 from tagloom.cli import main
 from tagloom.jobs import upkeep
+from tagloom.sources.lexicons import load_lexicon
 from tagloom.sources.model_store import ModelStore
 from tagloom.streaming import predict, updates
 from tests import samples
@@ -80,6 +81,18 @@ def test_streams_of_questions_and_updates(spark, run, store, tmp_path):
     assert len(store.versions()) == 2
 
 
+def test_importing_an_english_lexicon(spark, run, tmp_path):
+    # Made-up lines in the format of WordNet.
+    (tmp_path / "index.verb").write_text("  1 licence text\nrun v 1 0 1 0 001  \ntry v 1 0 1 0 002  \n")
+    (tmp_path / "verb.exc").write_text("ran run\nlay lie lay\n")
+    run("import-lexicon --wordnet @ --lexicon @english")
+    lexicon = load_lexicon(spark, str(tmp_path / "english"))
+    assert lexicon.verbs == {"run", "try"}
+    assert lexicon.irregular_verbs == {("ran", "run"), ("lay", "lie"), ("lay", "lay")}
+    assert len(lexicon.stop_words) == 153
+    assert {"the", "re", "ll"} <= lexicon.stop_words and "would" not in lexicon.stop_words
+
+
 def test_a_named_query(spark, run, tmp_path):
     run("query --name top_tags --data @lexicon --output @top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 50

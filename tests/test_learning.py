@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from tagloom.learning import kernels
+from tagloom import kernels
 from tagloom.learning.logistic import Start, fit_logistic
 from tagloom.learning.training_set import Problem, TrainingSet
 from tests import brute_force

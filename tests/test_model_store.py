@@ -97,6 +97,7 @@ def test_a_stopped_refresh_leaves_the_old_model_and_a_rerun_finishes(
 
     assert {fit.n_train for fit in refresh().fits} == {160}
     assert store.versions() == ["2023-10-31", "2024-01-31"]
+    assert rows_of(store.report("2024-01-31"), "tag") == [("c#",), ("java",), ("sql",)]
 
     unseen = samples.corpus(100, seed=1)
     tagged = run_tagging(samples.questions(spark, *unseen), LEXICON, store, str(tmp_path / "tagged"))

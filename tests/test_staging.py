@@ -67,6 +67,12 @@ def test_awkward_values_survive_a_write_and_a_read(spark, tmp_path):
     assert len(stored.inputFiles()) >= 6
 
 
+def test_types_are_inferred_without_a_schema(spark, tmp_path):
+    csv_folder.write_csv(samples.questions(spark, question(2**40, body="a\nb")), str(tmp_path))
+    types = dict(csv_folder.read_csv(spark, str(tmp_path)).dtypes)
+    assert types == {**schemas.QUESTIONS, "answer_count": "int", "score": "int"}
+
+
 def test_union_parts_matches_columns_by_name(spark):
     first = samples.table(spark, [(1, "a"), (1, "a")], {"id": "int", "title": "string"})
     second = samples.table(spark, [("sql", 2)], {"tags": "string", "id": "int"})
@@ -83,9 +89,9 @@ def test_good_and_bad_records(spark, tmp_path, form):
         limit = 1000 if form == "small files" else 20
         records = staged_files.folder_records(spark, f"{tmp_path}/the store/", "query-result", limit)
 
-    good = load_staged(records, str(tmp_path / "rejects"))
+    parsed = staged_files.parse_records(records)
+    good, rejects = staged_files.good_records(parsed), staged_files.bad_records(parsed)
     assert rows_of(good, "id", "file_name", "title", "tags", "score") == GOOD
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert {row.file_name for row in rejects.collect()} == {"query-result-2/c.csv"}
     assert [(why, record.strip()) for why, record in rows_of(rejects, "problem", "record")] == [
         ("bad_id", ",a"),
@@ -97,6 +103,11 @@ def test_good_and_bad_records(spark, tmp_path, form):
     ]
 
 
+def test_loading_sets_bad_records_aside(spark, tmp_path):
+    assert load_staged(spark, listing(spark), "query-result", str(tmp_path)).count() == len(GOOD)
+    assert spark.read.parquet(str(tmp_path)).count() == 6
+
+
 @pytest.mark.parametrize("max_whole_bytes", [100, 10**6])
 def test_a_file_cut_into_many_blocks_gives_the_same_records(spark, tmp_path, max_whole_bytes):
     bodies = random_texts(400, seed=2) + ["line\n" * 500]
