@@ -83,6 +83,10 @@ class Invocation(argparse.Namespace):
     def read_stream(self, location: str, schema: schemas.Schema) -> DataFrame:
         return self.source(location).read_stream(self.spark, schema)
 
+    def unapplied_updates(self):
+        feed = self.read(self.updates, schemas.QUESTION_UPDATES)
+        return upkeep.unapplied_updates(feed, f"{self.state}/applied")
+
     def settings(self, kind):
         return kind(**{field.name: getattr(self, field.name) for field in fields(kind)})
 
@@ -189,9 +193,10 @@ def _tag(run: Invocation) -> None:
 @_command("merge", _QUESTIONS | _UPDATES | _STATE)
 def _merge(run: Invocation) -> None:
     """Merge a feed of updates into a stored copy of the questions, which the first run makes."""
-    table = upkeep.question_table(run.spark, run.state)
+    table = upkeep.question_table(run.spark, f"{run.state}/questions")
     table.create(run.read(run.questions, schemas.QUESTIONS))
-    upkeep.merge_updates(table, run.read(run.updates, schemas.QUESTION_UPDATES))
+    with run.unapplied_updates() as updates:
+        upkeep.merge_updates(table, updates)
 
 
 @_command(
@@ -203,7 +208,8 @@ def _advance(run: Invocation) -> None:
     selection = run.settings(Selection)
     table = upkeep.extract_table(run.spark, f"{run.state}/extract")
     table.create(extract_rows(run.read(run.questions, schemas.QUESTIONS), selection))
-    upkeep.advance_extract(table, run.read(run.updates, schemas.QUESTION_UPDATES), selection)
+    with run.unapplied_updates() as updates:
+        upkeep.advance_extract(table, updates, selection)
     if run.lexicon:
         stats = upkeep.term_stats_table(run.spark, f"{run.state}/term_stats")
         upkeep.update_term_stats(stats, table, load_lexicon(run.spark, run.lexicon))

@@ -11,9 +11,14 @@ OK = "ok"
 MALFORMED = "malformed"
 NO_QUESTION = "no_question"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _JSON_STRING = r'(?s)"((?:[^"\\]+|\\.)*+"?)'
 _MARK = "_"
+_SEALED_SCHEMA = f"items array<struct<{_MARK}question: string, seal: string>>, error string"
 
 
 def parse_request(payload: ColumnOrName) -> Column:
@@ -22,27 +27,32 @@ def parse_request(payload: ColumnOrName) -> Column:
     The status is ``malformed`` unless the payload is exactly one strict JSON object,
     ``no_question`` unless that object's ``question`` is a string, and otherwise ``ok``.
 
-    ``from_json`` alone is too forgiving in two ways. It reads ``42`` as the string ``"42"``, so
-    every real string, member names included, is first given a mark. And it ignores what follows
-    the first value, so the payload is read as part of an array that must end in a seal. The seal
-    is a hash of the payload, which therefore cannot supply it itself.
+    ``from_json`` alone is too forgiving. It reads ``42`` as the string ``"42"``, so every real
+    string, member names included, is first given a mark. It ignores what follows the first value,
+    so the payload is read as part of an array that must end in a seal: a hash of the payload,
+    which the payload cannot supply itself. And it reads on after an error, so that is asked for.
     """
-    seal = F.md5(payload)
+    payload = F.coalesce(payload, F.lit(""))
+    seal = F.xxhash64(payload).cast("string")
     marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{_MARK}question: string, seal: string>>", _STRICT)
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     opens_object = F.regexp_like(payload, F.lit(r"^[ \t\r\n]*\{"))
 
-    def judge(values: Column) -> Column:
-        well_formed = opens_object & F.equal_null(F.get(values, 1)["seal"], seal)
-        question = F.get(values, 0)[f"{_MARK}question"]
-        valid = well_formed & F.startswith(question, F.lit(_MARK))
-        status = F.coalesce(F.when(valid, OK), F.when(well_formed, NO_QUESTION), F.lit(MALFORMED))
-        return F.named_struct(
-            F.lit("status"), status, F.lit("question"), F.when(valid, F.substr(question, F.lit(2)))
+    def judge(parsed: Column) -> Column:
+        is_sealed = F.equal_null(F.get(parsed["items"], 1)["seal"], seal)
+        well_formed = opens_object & F.isnull(parsed["error"]) & is_sealed
+        question = F.get(parsed["items"], 0)[f"{_MARK}question"]
+        return (
+            F.when(~well_formed, _outcome(MALFORMED))
+            .when(F.startswith(question, F.lit(_MARK)), _outcome(OK, F.substr(question, F.lit(2))))
+            .otherwise(_outcome(NO_QUESTION))
         )
 
-    return evaluate_once(parsed, judge)
+    return evaluate_once(F.from_json(sealed, _SEALED_SCHEMA, _STRICT), judge)
+
+
+def _outcome(status: str, question: Column | None = None) -> Column:
+    return F.named_struct(F.lit("status"), F.lit(status), F.lit("question"), F.lit(question))
 
 
 def format_response(tags: ColumnOrName) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tagloom.settings import Selection
 from tagloom.sources import schemas
 from tagloom.sources.snapshots import KeyedTable, Snapshots
 
+_APPLIED = {"id": "bigint", "updated_at": "timestamp", "update_id": "bigint"}
 _TERM_STATS = {"term": "string", "n_occurrences": "bigint", "doc_freq": "bigint"}
 
 
@@ -28,10 +32,25 @@ def term_stats_table(spark: SparkSession, path: str) -> Snapshots:
     return Snapshots(spark, path, _TERM_STATS)
 
 
+@contextmanager
+def unapplied_updates(updates: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The updates that are newer than what earlier feeds held for their question.
+
+    Feeds that follow one another need this, since a row that is days late arrives in a later feed
+    than the rows that supersede it. The table at ``path`` notes the feed when the block succeeds.
+    """
+    applied = KeyedTable(updates.sparkSession, path, _APPLIED)
+    applied.create()
+    newer = changes.newer_updates(updates, applied.read())
+    yield newer
+    applied.apply(newer.selectExpr("question_id AS id", "updated_at", "update_id"))
+
+
 def merge_updates(questions: KeyedTable, updates: DataFrame) -> DataFrame:
     """Apply each question's last update to the stored questions, and return the stored table.
 
-    Every update must be newer than the table. Merging the same feed again changes nothing.
+    Every update must be newer than the table; see ``unapplied_updates``. Merging the same feed
+    again changes nothing.
     """
     questions.apply(changes.winning_updates(updates))
     return questions.read()

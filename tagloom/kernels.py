@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_IN_CACHE = 1 << 16
-_CELLS_PER_SLICE = 1 << 12
+_N_SLICES = 128
 
 BLOCKS_SCHEMA = "block binary"
 SLICES_SCHEMA = "slice int, cells binary"
@@ -175,8 +175,7 @@ def to_slices(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for array in arrays:
         total = array.ravel() if total is None else total + array.ravel()
     if total is not None:
-        cuts = range(_CELLS_PER_SLICE, len(total), _CELLS_PER_SLICE)
-        yield _slice_batch(dict(enumerate(np.split(total, cuts))))
+        yield _slice_batch(dict(enumerate(np.array_split(total, min(_N_SLICES, len(total))))))
 
 
 def add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:

@@ -35,6 +35,14 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest_rows(by_id, ["id"], ["updated_at", "update_id"])
 
 
+def newer_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The winning updates that come after the ``updated_at, update_id`` noted for their ``id``."""
+    noted = applied.selectExpr("id AS noted_id", "(updated_at, update_id) AS noted")
+    is_outdated = F.expr("id = noted_id AND (updated_at, update_id) <= noted")
+    newer = winning_updates(updates).join(noted, is_outdated, "left_anti")
+    return newer.withColumnRenamed("id", "question_id")
+
+
 def extract_changes(stored: DataFrame, updates: DataFrame, selection: Selection) -> DataFrame:
     """The changes that take a stored extract to the later date of ``selection``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import keep_listed, string_array
@@ -20,7 +20,7 @@ from tagloom.functions.tags import split_tags
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.labels import drop_untagged, restrict_tags
-from tagloom.operators.scoring import score_questions, score_terms
+from tagloom.operators.scoring import add_predictions_of_each, score_questions
 from tagloom.sources.tables import small_table
 
 _LEAST_PROBABILITY = 1e-15
@@ -200,15 +200,11 @@ def precision_at_k(questions: DataFrame, lexicon: Lexicon, model: TagModel, max_
     return ks.join(F.broadcast(sums), "k", "left").fillna({"n_questions": 0})
 
 
-def _label_sets(labels: Sequence[str], tags: Column) -> Column:
-    """``struct<truth, predicted>``: two short arrays in place of a row per label."""
-    return F.struct(
-        F.array_distinct(tags).alias("truth"), predicted_tags("margins", labels).alias("predicted")
-    )
-
-
 def _with_label_sets(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return scored.select("*", F.inline(F.array(_label_sets(labels, F.col("tags")))))
+    """Add ``truth`` and ``predicted``: two short arrays in place of a row per label."""
+    return scored.withColumns(
+        {"truth": F.array_distinct("tags"), "predicted": predicted_tags("margins", labels)}
+    )
 
 
 def tag_confusion(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -247,13 +243,12 @@ def monthly_quality(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def compare_quality(questions: DataFrame, lexicon: Lexicon, models: Sequence[TagModel]) -> DataFrame:
     """Overall multi-label quality of each model. The text is read and normalized once for all."""
-    judged = prepare_text(questions, lexicon).select(split_tags("tags").alias("tags"), "terms")
-    for index, model in enumerate(models):
-        sets = _label_sets(model.labels, keep_listed("tags", model.labels)).alias(f"sets_{index}")
-        judged = score_terms(judged, model).select(*judged.columns, sets)
+    truths = F.array(*(keep_listed(split_tags("tags"), model.labels) for model in models))
     totals = (
-        judged.select(F.posexplode(F.array(*judged.columns[2:])).alias("model_index", "sets"))
-        .select("model_index", "sets.*")
+        add_predictions_of_each(prepare_text(questions, lexicon), models)
+        .withColumn("truths", truths.cast("array<array<string>>"))
+        .selectExpr("truths", "posexplode(predictions) AS (model_index, predicted)")
+        .selectExpr("model_index", "predicted", "array_distinct(truths[model_index]) AS truth")
         # The null tag stands for the question as a whole.
         .selectExpr("*", "explode(array_append(array_union(truth, predicted), NULL)) AS tag")
         .groupBy("model_index", "tag")

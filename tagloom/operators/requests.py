@@ -18,7 +18,7 @@ from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel, Vocabulary
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.ranking import item_counts, top_k
-from tagloom.operators.scoring import decisions, score_terms
+from tagloom.operators.scoring import add_predictions_of_each, decisions, score_terms
 from tagloom.sources import schemas
 from tagloom.sources.tables import small_table
 
@@ -95,15 +95,11 @@ def compare_models(
     requests: DataFrame, lexicon: Lexicon, previous: TagModel | None, current: TagModel
 ) -> DataFrame:
     """Per tag, the requests for which both models or only one of them predict it."""
-    replayed = request_terms(valid_requests(requests), lexicon).select("request_id", "terms")
-    for name, model in (("old", previous), ("new", current)):
-        if model is None:
-            replayed = replayed.withColumn(name, F.array().cast("array<string>"))
-        else:
-            tags = predicted_tags("margins", model.labels).alias(name)
-            replayed = score_terms(replayed, model).select(*replayed.columns, tags)
+    models = [current, previous] if previous else [current]
+    replayed = add_predictions_of_each(request_terms(valid_requests(requests), lexicon), models)
     counts = (
-        drop_copies(replayed.drop("terms"))
+        drop_copies(replayed.select("request_id", "predictions"))
+        .selectExpr("predictions[0] AS new", "coalesce(get(predictions, 1), array()) AS old")
         .selectExpr("old", "new", "explode(array_union(old, new)) AS tag")
         .selectExpr("tag", "array_contains(old, tag) AS was", "array_contains(new, tag) AS now")
         .groupBy("tag")

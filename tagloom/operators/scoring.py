@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.lemmas import Lexicon
@@ -15,15 +17,8 @@ from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize
 
 
-def add_margins(vectors: DataFrame, model: TagModel) -> DataFrame:
-    """Add ``margins``, the array of ``w.x + b`` for each label, to a frame with ``features``.
-
-    The weights are broadcast and each Arrow batch takes one sparse matrix product. A join would
-    make a row for every term and label and shuffle the sums; this needs no shuffle at all.
-    """
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (np.ascontiguousarray(model.weights.T), model.intercepts)
-    )
+def _margins(spark: SparkSession, model: TagModel, features: str) -> Column:
+    shared = spark.sparkContext.broadcast((np.ascontiguousarray(model.weights.T), model.intercepts))
 
     def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
         weights, intercepts = shared.value
@@ -31,7 +26,28 @@ def add_margins(vectors: DataFrame, model: TagModel) -> DataFrame:
 
     # Marked nondeterministic only so that Catalyst never copies it into a filter.
     product = F.arrow_udf(margins, "array<double>").asNondeterministic()
-    return vectors.withColumn("margins", product(vector_indices(), vector_values()))
+    return product(vector_indices(features), vector_values(features))
+
+
+def add_margins(vectors: DataFrame, model: TagModel) -> DataFrame:
+    """Add ``margins``, the array of ``w.x + b`` for each label, to a frame with ``features``.
+
+    The weights are broadcast and each Arrow batch takes one sparse matrix product. A join would
+    make a row for every term and label and shuffle the sums; this needs no shuffle at all.
+    """
+    return vectors.withColumn("margins", _margins(vectors.sparkSession, model, "features"))
+
+
+def add_predictions_of_each(documents: DataFrame, models: Sequence[TagModel]) -> DataFrame:
+    """Add ``predictions`` to a frame with ``terms``: for each model, the array of its tags."""
+    scored, margins = documents, {}
+    for index, model in enumerate(models):
+        features = f"_features_{index}"
+        scored = vectorize(scored, model.vocabulary).withColumnRenamed("features", features)
+        margins[f"_margins_{index}"] = _margins(documents.sparkSession, model, features)
+    each = F.array(*(predicted_tags(name, model.labels) for name, model in zip(margins, models)))
+    predictions = each.cast("array<array<string>>").alias("predictions")
+    return scored.withColumns(margins).select(*documents.columns, predictions)
 
 
 def score_terms(documents: DataFrame, model: TagModel) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
@@ -22,10 +22,12 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session. ``settings`` and ``spark-submit`` options win over the defaults."""
-    conf = SparkConf().setAppName(app_name)
+    chosen = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     if master:
-        conf.setMaster(master)
-    conf.setAll(list((settings or {}).items()))
+        chosen.setMaster(master)
+    # Only with the JVM attached does a SparkConf show what spark-submit was given.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

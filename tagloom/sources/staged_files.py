@@ -69,7 +69,10 @@ def listing_records(files: DataFrame, prefix: str) -> DataFrame:
 def folder_records(
     spark: SparkSession, path: str, prefix: str = "", max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the staged files in a real folder, at any depth."""
+    """The records of the staged files in a real folder, at any depth.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    """
     size = F.col("_metadata.file_size")
     whole = _scan_folder(spark, path, prefix, size <= max_whole_bytes, wholetext="true")
     records = spread(split_records(whole.selectExpr("file_name", "value AS file_text")))

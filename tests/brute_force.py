@@ -13,6 +13,31 @@ SYMBOLS = "()[]{}\"'`‘’“”«»;!%|©®…–—"
 RULES = [("s", ""), ("ies", "y")] + [(old, new) for old in ("es", "ed", "ing") for new in ("", "e")]
 
 
+def strip_markup(text):
+    """Raises ValueError where a comment, script or attribute quote never closes."""
+    kept, i = "", 0
+    while i < len(text):
+        name = text[i + 1 :]
+        first = name[1:2] if name.startswith(("/", "!", "?")) else name[:1]
+        if text.startswith("<!--", i):
+            i = text.index("-->", i + 4) + 3
+        elif text.lower().startswith(("<script>", "<script "), i):
+            i = text.lower().index("</script>", i) + 9
+        elif text[i] == "<" and first.isascii() and first.isalpha() and (end := _tag_end(text, i)):
+            i = end
+        else:
+            kept, i = kept + text[i], i + 1
+    return kept
+
+
+def _tag_end(text, i):
+    while i < len(text) and text[i] != ">":
+        if text[i] in "'\"" and text[:i].rstrip().endswith("="):
+            i = text.index(text[i], i + 1)
+        i += 1
+    return i + 1 if i < len(text) else None
+
+
 def tokenize(text):
     spaced, i = "", 0
     while i < len(text):

@@ -56,7 +56,7 @@ def test_refresh_and_tag(spark, run, tmp_path):
 def test_merge_and_advance(spark, run, tmp_path):
     run("merge --questions @questions --updates @updates --state @merged")
     run(f"advance {SELECTED} --updates @updates --state @kept --lexicon @lexicon")
-    assert upkeep.question_table(spark, str(tmp_path / "merged")).read().count() == 61
+    assert upkeep.question_table(spark, str(tmp_path / "merged" / "questions")).read().count() == 61
     counts = upkeep.term_stats_table(spark, str(tmp_path / "kept" / "term_stats")).read()
     assert ("title", 1, 1) in rows_of(counts)
 

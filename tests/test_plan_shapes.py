@@ -7,8 +7,9 @@ import pytest
 
 from tagloom.operators import changes, extract, features, labels, requests, scoring
 from tagloom.operators.documents import prepare_text
+from tagloom.sources.folders import Folder
 from tagloom.sources.lexicons import collect_lexicon
-from tagloom.sources.scratch import checkpoint_root, materialize
+from tagloom.sources.scratch import checkpoint_root, materialize, temporary_folder
 from tagloom.sources.tables import read_table, spread
 from tests import samples
 from tests.samples import LEXICON, SELECTION
@@ -94,6 +95,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in checkpoint_root(spark)
 
 
+def test_a_temporary_folder_is_removed_but_not_the_shared_one(spark):
+    with temporary_folder(spark, "test") as path:
+        assert materialize(spark.range(3), path).count() == 3
+    assert not Folder(spark, path).exists() and Folder(spark, checkpoint_root(spark)).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

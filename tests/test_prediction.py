@@ -49,6 +49,18 @@ def test_parsing_is_as_strict_as_the_json_standard(spark):
     assert parsed == {payload: brute_force.parse_request(payload) for payload in payloads}
 
 
+def test_parsing_never_recovers_from_an_error_inside_a_payload(spark):
+    chance = random.Random(6)
+    starts = ["{", '{"question":', '{"question":"a', '{"question":[', '{"other":']
+    pieces = ['"question"', '"question":"b"', '"a"', "null", *':",{}[]1x-\n\\ ']
+    payloads = [
+        chance.choice(starts) + "".join(chance.choices(pieces, k=chance.randrange(5))) + "}"
+        for _ in range(20_000)
+    ]
+    parsed = samples.apply(spark, parse_request, payloads)
+    assert list(map(tuple, parsed)) == list(map(brute_force.parse_request, payloads))
+
+
 def test_rejected_requests_are_kept_with_their_payload(spark, tmp_path):
     run_request_triage(samples.requests(spark, *REQUESTS), str(tmp_path))
     aside = spark.read.parquet(str(tmp_path / "status=no_question"))

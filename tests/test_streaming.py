@@ -3,13 +3,15 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom import kernels
 from tagloom.operators.scoring import tag_questions
 from tagloom.sources import schemas
 from tagloom.sources.model_store import ModelError, ModelStore
-from tagloom.streaming import predict, updates
+from tagloom.streaming import predict, runtime, updates
 from tagloom.streaming.extract import start_extract_stream
 from tagloom.streaming.learn import OnlineTrainer
 from tagloom.streaming.replay import Inbox
@@ -79,6 +81,13 @@ def test_a_delay_limit_ignores_only_later_requests(spark, store, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "request_id") == [(1,), (2,)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, numPartitions=3).selectExpr("IF(id < 10, id, 7) AS request_id")
+    assert rows_of(runtime.drop_duplicates(flood, ["request_id"])) == list(zip(range(10)))
+    first = kernels.is_first_occurrence(pa.array([7, 7, 8, 7]), pa.array([1, 1, 1, 2]))
+    assert first.to_pylist() == [True, False, True, True]
+
+
 def test_the_stream_refuses_to_start_without_a_model(spark, tmp_path):
     with pytest.raises(ModelError):
         prediction_feed(spark, ModelStore(spark, str(tmp_path)), tmp_path).deliver(request(1, ""))

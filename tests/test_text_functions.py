@@ -1,6 +1,7 @@
 """Markup, tokens and lemmas. The broken HTML and the nonsense text are made up for the tests."""
 
 import html
+from contextlib import suppress
 from html.entities import html5
 
 import pandas as pd
@@ -47,6 +48,16 @@ def test_html_to_text(spark):
     assert dict(zip(cases, apply(spark, markup.html_to_text, list(cases)))) == cases
 
 
+@few_large_examples
+@given(texts_from([*"<<>>/!?aé ='\"", "<a b=", "'>'", "<!--", "-->", "<SCRIPT>", "</script>", "&lt"]))
+def test_html_to_text_matches_brute_force(spark, values):
+    expected = {}
+    for value in values:
+        with suppress(ValueError):
+            expected[value] = html.unescape(brute_force.strip_markup(value))
+    assert dict(zip(expected, apply(spark, markup.html_to_text, list(expected)))) == expected
+
+
 def test_every_named_entity_is_decoded(spark):
     entities = [f"x&{name}y" for name in html5]
     assert apply(spark, markup.decode_entities, entities) == list(map(html.unescape, entities))

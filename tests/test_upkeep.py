@@ -73,6 +73,17 @@ def test_a_stopped_merge_leaves_the_old_table_and_merging_twice_changes_nothing(
         ]
 
 
+def test_a_late_row_in_a_later_feed_overrides_nothing(spark, tmp_path):
+    table = upkeep.question_table(spark, str(tmp_path / "questions"))
+    table.create(samples.questions(spark, *QUESTIONS[:3]))
+    first = [update(1, 1, 5, body="newest"), update(2, 2, 5, is_deleted=True), update(3, 3, 5)]
+    second = [update(4, 1, 1, body="late"), update(5, 2, 1), update(6, 3, 5, body="same instant")]
+    for feed in (first, second):
+        with upkeep.unapplied_updates(samples.updates(spark, *feed), str(tmp_path / "log")) as newer:
+            upkeep.merge_updates(table, newer)
+    assert rows_of(table.read(), "id", "body") == [(1, "newest"), (3, "same instant")]
+
+
 def test_extract_and_term_counts_follow_the_feed_once(spark, tmp_path):
     stored = upkeep.extract_table(spark, str(tmp_path / "extract"))
     stored.create(extract(samples.questions(spark, *QUESTIONS), SELECTION))
