@@ -15,7 +15,9 @@ from tagloom.sources.tables import small_table
 
 # A frequent-items sketch that tracks m items is off by at most this many N / m.
 _ERROR_FACTOR = 3.5 * 0.75
-_MERGE_GROUPS = 256
+# A sketch is large whatever its task has read, so a huge table is read by fewer, longer tasks.
+_MAX_TASKS = 10_000
+_MERGE_GROUPS = 100
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 10_000
@@ -34,7 +36,8 @@ def frequent_items(
     placeholder = small_table(table.sparkSession, [(None,)], {"item": "string"})
     sketch = f"approx_top_k_accumulate(item, {tracked}) FILTER (WHERE item IS NOT NULL) AS sketch"
     [(found, n_occurrences)] = (
-        table.select(F.explode_outer(items).alias("item"))
+        table.coalesce(_MAX_TASKS)
+        .select(F.explode_outer(items).alias("item"))
         .union(placeholder)
         .select("item", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
@@ -58,7 +61,8 @@ def distinct_terms_per_label(examples: DataFrame) -> DataFrame:
     """Per label, its number of examples and a HyperLogLog estimate of their distinct terms."""
     sketch = F.hll_sketch_agg("term", _HLL_REGISTER_BITS)
     return (
-        examples.selectExpr("terms", "explode(array_distinct(tags)) AS tag")
+        examples.coalesce(_MAX_TASKS)
+        .selectExpr("terms", "explode(array_distinct(tags)) AS tag")
         .selectExpr("tag", "posexplode_outer(terms) AS (position, term)")
         .groupBy("tag")
         .agg(
@@ -74,7 +78,7 @@ def probability_quantiles(
     """Per label, a column for each named quantile of its probabilities, to 0.01% in rank."""
     estimates = F.percentile_approx("probability", list(quantiles.values()), _QUANTILE_ACCURACY)
     figures = (
-        label_scores(scored, labels)
+        label_scores(scored.coalesce(_MAX_TASKS), labels)
         .groupBy("tag")
         .agg(F.count("*").alias("n_questions"), estimates.alias("estimates"))
         .select(

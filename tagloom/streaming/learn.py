@@ -33,7 +33,7 @@ class OnlineTrainer:
     published, and learning goes on from there. A store takes one such stream.
     """
 
-    def __init__(self, lexicon: Lexicon, store: ModelStore, folder: str, c: float = 0.3) -> None:
+    def __init__(self, lexicon: Lexicon, store: ModelStore, folder: str, c: float = 1.0) -> None:
         self._lexicon = lexicon
         self._store = store
         self._folder = folder
