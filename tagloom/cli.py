@@ -10,18 +10,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom import schemas
+from tagloom.frames import spread
 from tagloom.jobs import extract, predict, refresh, train, upkeep
 from tagloom.operators.extract import extract as extract_rows
 from tagloom.operators.extract import is_selected
 from tagloom.plans.catalog import named_queries
 from tagloom.session import build_session
 from tagloom.settings import Selection, TrainingSettings
-from tagloom.sources import schemas
 from tagloom.sources.lexicons import import_english_lexicon, load_lexicon
 from tagloom.sources.model_store import ModelError, ModelStore, version_inventory
-from tagloom.sources.tables import Source, replace_table, spread
-from tagloom.streaming import predict as predict_streams
-from tagloom.streaming import updates as update_streams
+from tagloom.sources.tables import Source, write_table
+from tagloom.streaming import predict as predict_streams, updates as update_streams
 from tagloom.streaming.extract import start_extract_stream
 from tagloom.streaming.learn import OnlineTrainer
 
@@ -76,8 +76,6 @@ class Invocation(argparse.Namespace):
         return Source(location, self.format, dict(self.option))
 
     def read(self, location: str, schema: schemas.Schema) -> DataFrame:
-        if "output" in self:
-            self.source(location).check_outside(self.spark, self.output)
         return spread(self.source(location).read(self.spark, schema))
 
     def read_stream(self, location: str, schema: schemas.Schema) -> DataFrame:
@@ -138,8 +136,6 @@ def _validate(run: Invocation) -> None:
 )
 def _train(run: Invocation) -> None:
     """Train on staged CSV files and publish the model."""
-    if run.rejects:
-        Source(run.staging, "csv").check_outside(run.spark, run.rejects)
     settings = run.settings(TrainingSettings)
     training = train.run_training(
         run.staging, run.prefix, *run.lexicon_and_store(), run.version, settings, run.rejects
@@ -185,7 +181,8 @@ def _predict(run: Invocation) -> None:
 
 @_command("tag", _QUESTIONS | _MODEL | _OUTPUT | _USE_VERSION)
 def _tag(run: Invocation) -> None:
-    """Predict the tags of a whole question table."""
+    """Replace a table with the predicted tags of all questions."""
+    run.source(run.questions).check_outside(run.spark, run.output)
     questions = run.read(run.questions, schemas.QUESTIONS)
     predict.run_tagging(questions, *run.lexicon_and_store(), run.output, run.version)
 
@@ -293,8 +290,7 @@ def _query(run: Invocation) -> None:
     """Run one of the named queries over a data folder."""
     result = named_queries()[run.name](run.spark, run.data)
     if run.output:
-        Source(run.data).check_outside(run.spark, run.output)
-        replace_table(result, run.output)
+        write_table(result, run.output)
     else:
         result.show()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import json
 import string
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -29,6 +30,14 @@ _NAMES_WITHOUT_SEMICOLON = sorted((n for n in html5 if not n.endswith(";")), key
 # HTML5 reads the numbers 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(html.unescape(f"&#{number};") for number in range(128, 160))
 
+# "#233;" or "#xE9" to its number, which is null if it is too long to be a code point.
+_NUMBER_OF_ENTITY = """
+    entity -> try_cast(
+        IF(entity ILIKE '#x%',
+           conv(regexp_extract(entity, '^#.0*([^;]{1,6});?$'), 16, 10),
+           regexp_extract(entity, '([0-9]+)'))
+        AS INT)"""
+# Spark's chr stops at 255, so the character is decoded from UTF-32, after a byte order mark.
 _CHARACTER_OF_NUMBER = f"""
     number -> CASE
         WHEN number IS NULL OR number = 0 OR number > {0x10FFFF}
@@ -36,12 +45,6 @@ _CHARACTER_OF_NUMBER = f"""
         WHEN number BETWEEN 128 AND 159 THEN substr({sql_string(_WINDOWS_1252)}, number - 127, 1)
         ELSE decode(unhex(concat('0000FEFF', lpad(hex(number), 8, '0'))), 'UTF-32')
     END"""
-_NUMBER_OF_ENTITY = """
-    entity -> try_cast(
-        IF(entity ILIKE '#x%',
-           conv(regexp_extract(entity, '^#.0*([^;]{1,6});?$'), 16, 10),
-           regexp_extract(entity, '([0-9]+)'))
-        AS INT)"""
 
 
 def strip_markup(text: ColumnOrName) -> Column:
@@ -64,7 +67,8 @@ def decode_entities(text: ColumnOrName) -> Column:
         numbers = transform_sql(F.array(entity), _NUMBER_OF_ENTITY)
         return F.get(transform_sql(numbers, _CHARACTER_OF_NUMBER), 0)
 
-    def decode_start(piece: Column, pattern: str, character) -> Column:
+    def decode_start(piece: Column, pattern: str, character: Callable[[Column], Column]) -> Column:
+        """The piece with its leading entity decoded; null if it starts with none that is known."""
         found = F.get(F.regexp_extract_all(piece, F.lit(f"^(?:{pattern})"), 0), 0)
         return evaluate_once(
             found,

@@ -1 +1 @@
-"""Batch entry points: each reads from paths, writes its result, and can be run again safely."""
+"""Batch entry points: each reads its input, stores its result and returns it."""

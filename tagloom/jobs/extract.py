@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom import schemas
+from tagloom.frames import spread
 from tagloom.operators.extract import extract, find_problems, is_selected
 from tagloom.settings import Selection
-from tagloom.sources import schemas
 from tagloom.sources.csv_folder import read_csv, write_csv
-from tagloom.sources.tables import Source, replace_table, spread
+from tagloom.sources.tables import Source, write_table
 
 
-def run_extract(spark: SparkSession, source: Source, output: str, selection: Selection) -> DataFrame:
-    """Replace the CSV folder ``output`` with the selected, cleaned questions; return them as stored."""
+def run_extract(
+    spark: SparkSession, source: Source, output: str, selection: Selection
+) -> DataFrame:
+    """Replace the CSV folder ``output`` with the selected, cleaned questions, and return them."""
     source.check_outside(spark, output)
     write_csv(extract(spread(source.read(spark, schemas.QUESTIONS)), selection), output)
     return read_csv(spark, output, schemas.EXTRACT)
@@ -22,6 +25,5 @@ def run_validation(
     spark: SparkSession, source: Source, output: str, selection: Selection
 ) -> DataFrame:
     """Check the source's columns, and store the problems of the selected questions as a table."""
-    source.check_outside(spark, output)
     selected = spread(source.read(spark, schemas.QUESTIONS)).where(is_selected(selection))
-    return replace_table(find_problems(selected), output)
+    return write_table(find_problems(selected), output)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tagloom.frames import union_parts
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel
@@ -13,7 +14,7 @@ from tagloom.operators import requests as request_operators
 from tagloom.operators.scoring import merge_decisions, tag_questions
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import replace_table, union_parts
+from tagloom.sources.tables import write_table
 
 
 def _decide(
@@ -34,7 +35,7 @@ def run_prediction(
     version: str | None = None,
     clean_markup: bool = False,
 ) -> DataFrame:
-    """Replace the table ``output`` with one answer per request, and return it as stored.
+    """Write one answer per request to the new table ``output``, and return it as stored.
 
     The model is ``version`` or else the newest complete one. Without it nothing is written.
     """
@@ -43,7 +44,7 @@ def run_prediction(
         return request_operators.tag_requests(requests, lexicon, model, clean_markup)
 
     decisions = request_operators.drop_copies(_decide(store, version, decide))
-    return replace_table(request_operators.format_answers(decisions), output)
+    return write_table(request_operators.format_answers(decisions), output)
 
 
 def run_tagging(
@@ -55,7 +56,8 @@ def run_tagging(
 ) -> DataFrame:
     """Replace the table ``output`` with the predicted tags of every question."""
     tagged = _decide(store, version, lambda model: tag_questions(questions, lexicon, model, "id"))
-    return replace_table(tagged.withColumn("predicted_tags", join_tags("predicted_tags")), output)
+    listed = tagged.withColumn("predicted_tags", join_tags("predicted_tags"))
+    return write_table(listed, output, mode="overwrite")
 
 
 def run_request_triage(requests: DataFrame, output: str) -> DataFrame:
@@ -66,4 +68,4 @@ def run_request_triage(requests: DataFrame, output: str) -> DataFrame:
     payload = f"IF({request_operators.IS_VALID}, NULL, payload) AS payload"
     parsed = request_operators.parse_requests(requests)
     kept = parsed.selectExpr("request_id", "received_at", "question", payload, "status")
-    return replace_table(request_operators.drop_copies(kept), output, partition_by=["status"])
+    return write_table(request_operators.drop_copies(kept), output, partition_by="status")

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import Fit, Start
 from tagloom.learning.refit import labelled_terms, refit, training_set_for
@@ -18,11 +19,15 @@ from tagloom.sources import staged_files
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.scratch import materialize, temporary_folder
 from tagloom.sources.snapshots import Snapshots
-from tagloom.sources.tables import replace_table, small_table
 
 _PROGRESS = {"label_index": "bigint", "n_iterations": "int", "parameters": "array<double>"}
 
 
+def rejects_table(spark: SparkSession, path: str) -> Snapshots:
+    """The bad records that were set aside, with one snapshot for each run."""
+    return Snapshots(spark, path, {"file_name": "string", "problem": "string", "record": "string"})
+
+
 def load_staged(
     spark: SparkSession,
     staged: DataFrame | str,
@@ -30,9 +35,10 @@ def load_staged(
     rejects: str | None = None,
     scratch: str | None = None,
 ) -> DataFrame:
-    """The good records of the staged CSV files under a prefix. Bad ones go to the table ``rejects``.
+    """The good records of the staged CSV files under a prefix. The files are parsed once.
 
-    ``staged`` is a folder, or a table of ``file_name, file_text``. The files are parsed once.
+    ``staged`` is a folder, or a table of ``file_name, file_text``. Bad records go to the
+    ``rejects_table`` at the path ``rejects``.
     """
     if isinstance(staged, DataFrame):
         records = staged_files.listing_records(staged, prefix)
@@ -40,7 +46,7 @@ def load_staged(
         records = staged_files.folder_records(spark, staged, prefix)
     parsed = materialize(staged_files.parse_records(records), scratch)
     if rejects:
-        replace_table(staged_files.bad_records(parsed), rejects)
+        rejects_table(spark, rejects).append(staged_files.bad_records(parsed))
     return staged_files.good_records(parsed)
 
 
@@ -84,8 +90,7 @@ class Progress:
                 (index, fit.n_iterations, np.nan_to_num(fit.parameters, posinf=0.0, neginf=0.0))
                 for index, fit in enumerate(fits)
             ]
-            number = (self._snapshots.latest() or 0) + 1
-            self._snapshots.write(number, small_table(self._spark, rows, _PROGRESS).coalesce(1))
+            self._snapshots.append(small_table(self._spark, rows, _PROGRESS).coalesce(1))
 
 
 def run_refit(

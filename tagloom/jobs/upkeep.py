@@ -8,12 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.functions.lemmas import Lexicon
 from tagloom.operators import changes
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import term_stats
 from tagloom.settings import Selection
-from tagloom.sources import schemas
 from tagloom.sources.snapshots import KeyedTable, Snapshots
 
 _APPLIED = {"id": "bigint", "updated_at": "timestamp", "update_id": "bigint"}

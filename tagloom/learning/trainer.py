@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import Fit, fit_logistic
 from tagloom.learning.training_set import Problem, TrainingSet
@@ -20,7 +21,6 @@ from tagloom.operators.splits import in_exact_test_set
 from tagloom.parallel import run_concurrently
 from tagloom.settings import TrainingSettings
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import small_table
 
 UNSAVED = "unsaved"
 

@@ -1 +1 @@
-"""DataFrame transformations. They take no paths; reading and writing is left to the callers."""
+"""DataFrame transformations. They take no paths and leave the inputs and outputs to their callers."""

@@ -5,28 +5,16 @@ A set of changes has one row per key, with ``is_deleted`` and the columns of the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom import schemas
+from tagloom.frames import latest_rows
 from tagloom.functions.lemmas import Lexicon
 from tagloom.operators import extract
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import term_stats
 from tagloom.settings import Selection
-from tagloom.sources import schemas
-
-
-def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order`` for each key.
-
-    Unlike a window, ``max_by`` merges within each task first, so a key with a third of all rows
-    sends one row per task. On a stream the same aggregation is the state that rejects late rows.
-    """
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    latest = F.max_by(values, F.struct(*order)).alias("_latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.frames import small_table
 from tagloom.functions.arrays import sql_is_in
 from tagloom.model import Vocabulary
 from tagloom.operators.features import smoothed_idf, term_stats
 from tagloom.operators.labels import tag_counts
 from tagloom.operators.ranking import top_k
-from tagloom.sources.tables import small_table
 
 _CHANGE = "CASE WHEN {old} IS NULL THEN 'added' WHEN is_new THEN 'kept' ELSE 'dropped' END AS change"
 

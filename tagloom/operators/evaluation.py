@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.frames import small_table
 from tagloom.functions.arrays import keep_listed, string_array
 from tagloom.functions.dates import utc_month
 from tagloom.functions.lemmas import Lexicon
@@ -21,7 +22,6 @@ from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.labels import drop_untagged, restrict_tags
 from tagloom.operators.scoring import add_predictions_of_each, score_questions
-from tagloom.sources.tables import small_table
 
 _LEAST_PROBABILITY = 1e-15
 _F1 = "try_divide(2 * tp, 2 * tp + fp + fn)"

@@ -8,12 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.functions.dates import utc_month
 from tagloom.functions.markup import PUNCTUATION, clean_html
 from tagloom.functions.tags import split_tags
 from tagloom.functions.text import is_blank
 from tagloom.settings import Selection, utc_midnight
-from tagloom.sources import schemas
 
 TEXT_COLUMNS = ("title", "body")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom import schemas
+from tagloom.frames import small_table
 from tagloom.functions.arrays import drop_listed
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.markup import clean_html
@@ -19,8 +21,6 @@ from tagloom.model import TagModel, Vocabulary
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.ranking import item_counts, top_k
 from tagloom.operators.scoring import add_predictions_of_each, decisions, score_terms
-from tagloom.sources import schemas
-from tagloom.sources.tables import small_table
 
 IS_VALID = f"status = '{OK}'"
 

@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.frames import small_table
 from tagloom.functions.arrays import ColumnOrName, drop_listed
 from tagloom.operators.evaluation import for_every_label, label_scores
 from tagloom.operators.ranking import top_k
-from tagloom.sources.tables import small_table
 
 # A frequent-items sketch that tracks m items is off by at most this many N / m.
 _ERROR_FACTOR = 3.5 * 0.75
@@ -32,7 +32,8 @@ def frequent_items(
     one sketch. They are merged in two steps, so no task has to merge the sketches of all others.
     """
     tracked = max(k, math.ceil(2 * _ERROR_FACTOR / relative_error))
-    # Spark cannot combine zero sketches, so a null item, which is not counted, ensures there is one.
+    # approx_top_k_combine fails on an empty partition. So the sketches of the groups meet in one,
+    # and a null item, which is not counted, ensures that there is a sketch.
     placeholder = small_table(table.sparkSession, [(None,)], {"item": "string"})
     sketch = f"approx_top_k_accumulate(item, {tracked}) FILTER (WHERE item IS NOT NULL) AS sketch"
     [(found, n_occurrences)] = (
@@ -42,6 +43,7 @@ def frequent_items(
         .select("item", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(sketch), F.expr("count(item) AS n"))
+        .repartition(1)
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
         .selectExpr(f"approx_top_k_estimate(sketch, {k})", "n")
         .collect()

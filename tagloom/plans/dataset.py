@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.frames import spread
 from tagloom.functions.lemmas import Lexicon
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
@@ -16,7 +17,7 @@ from tagloom.settings import Selection, TrainingSettings, utc_midnight
 from tagloom.sources.lexicons import load_lexicon
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.scratch import scratch_folder
-from tagloom.sources.tables import Source, read_table, spread, table_path
+from tagloom.sources.tables import Source, read_table, table_path
 
 # The question table is a snapshot of this day, and the update feed runs to the later one.
 SELECTION = Selection(as_of=date(2024, 1, 31))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.functions import dates
 from tagloom.jobs.extract import run_extract, run_validation
 from tagloom.operators import extract
 from tagloom.plans.dataset import SELECTION, Dataset
-from tagloom.sources import schemas
-from tagloom.sources.scratch import scratch_folder
+from tagloom.sources.scratch import scratch_table
 
 
 def scan_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract job: selected, cleaned questions, staged as CSV and read back."""
     source = Dataset(spark, data_dir).source("questions")
-    return run_extract(spark, source, scratch_folder(spark, "extract"), SELECTION)
+    return run_extract(spark, source, scratch_table(spark, "extract"), SELECTION)
 
 
 def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected questions whose missing text or odd tags would mislead training, and why."""
     source = Dataset(spark, data_dir).source("questions")
-    return run_validation(spark, source, scratch_folder(spark, "problems"), SELECTION)
+    return run_validation(spark, source, scratch_table(spark, "problems"), SELECTION)

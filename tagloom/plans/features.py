@@ -10,8 +10,8 @@ from tagloom.functions.tags import join_tags
 from tagloom.model import Vocabulary
 from tagloom.operators import drift, features, sketches, splits
 from tagloom.plans.dataset import SETTINGS, Dataset
-from tagloom.sources.scratch import materialize, scratch_folder
-from tagloom.sources.tables import replace_table
+from tagloom.sources.scratch import materialize, scratch_table
+from tagloom.sources.tables import write_table
 
 
 def select_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def select_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples, stored as a table."""
-    return replace_table(select_examples(spark, data_dir), scratch_folder(spark, "examples"))
+    return write_table(select_examples(spark, data_dir), scratch_table(spark, "examples"))
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tagloom.operators.documents import prepare_text
 from tagloom.operators.evaluation import label_scores
 from tagloom.plans.dataset import Dataset
 from tagloom.sources.model_store import version_inventory
-from tagloom.sources.scratch import scratch_folder
+from tagloom.sources.scratch import scratch_table
 
 MODEL_COLUMNS = (
     "tag",
@@ -46,14 +46,14 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's question, or why it has none. Rejected payloads are kept aside."""
     raw = Dataset(spark, data_dir).texts("tag_requests")
-    stored = run_request_triage(raw, scratch_folder(spark, "requests"))
+    stored = run_request_triage(raw, scratch_table(spark, "requests"))
     return stored.select("request_id", "received_at", "status", "question")
 
 
 def predict_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction job: the tags and the JSON response for every request."""
     data = Dataset(spark, data_dir)
-    output = scratch_folder(spark, "answers")
+    output = scratch_table(spark, "answers")
     stored = run_prediction(data.texts("tag_requests"), data.lexicon, data.store, output)
     return stored.select("request_id", "model_version", "tags", "response")
 
@@ -137,5 +137,5 @@ def unknown_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted tags of the whole question table, stored as a table."""
     data = Dataset(spark, data_dir)
-    output = scratch_folder(spark, "predictions")
+    output = scratch_table(spark, "predictions")
     return run_tagging(data.texts("questions"), data.lexicon, data.store, output)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.jobs.train import load_staged
 from tagloom.operators.extract import project_questions
 from tagloom.plans.dataset import STAGING_PREFIX, Dataset
-from tagloom.sources import csv_folder, schemas, staged_files
+from tagloom.sources import csv_folder, staged_files
 from tagloom.sources.scratch import scratch_folder
 
 

@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.schemas import Schema, ddl
 from tagloom.sources.folders import marked_writer
-from tagloom.sources.schemas import Schema, ddl
 
 # RFC 4180, with times in UTC and nothing trimmed. A fixed line separator keeps the parser from
 # rewriting the line breaks inside quoted fields.
@@ -22,7 +22,7 @@ _DIALECT = {
 }
 
 # A file with quoted line breaks is read by one task, so files are kept small.
-RECORDS_PER_FILE = 50_000
+RECORDS_PER_FILE = 25_000
 
 
 def write_csv(table: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:

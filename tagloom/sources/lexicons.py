@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom import schemas
+from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
-from tagloom.sources import schemas
-from tagloom.sources.tables import read_table, small_table, table_path
+from tagloom.sources.tables import read_table, table_path
 
 # Several times a full English lexicon. The lists describe a language and do not grow with the data.
 MAX_LEXICON_ROWS = 100_000

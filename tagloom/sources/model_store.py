@@ -16,13 +16,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
+from tagloom.frames import small_table, union_parts
 from tagloom.functions.arrays import sql_is_in
 from tagloom.model import ModelTables, TagModel, Vocabulary
 from tagloom.parallel import run_concurrently
-from tagloom.sources import schemas
 from tagloom.sources.folders import Folder, marked_writer
 from tagloom.sources.snapshots import NumberedFolders
-from tagloom.sources.tables import read_table, small_table, table_path, union_parts
+from tagloom.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources.folders import Folder, TemporaryFolder
+from tagloom.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,12 +43,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return temporary_folder(spark, purpose).path
 
 
+def scratch_table(spark: SparkSession, purpose: str) -> str:
+    """An unused path for a table that lasts until the application ends."""
+    return f"{scratch_folder(spark, purpose)}/rows"
+
+
 def materialize(table: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a table once and cut its lineage. Later passes read only the columns they need.
 
     It is written under ``folder``, or else under a scratch folder of its own.
     """
-    spark = table.sparkSession
-    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = folder or scratch_folder(table.sparkSession, "table")
+    return write_table(table, f"{folder}/{uuid.uuid4().hex}")

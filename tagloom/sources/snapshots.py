@@ -15,10 +15,9 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.changes import latest_rows
+from tagloom.frames import latest_rows, small_table
+from tagloom.schemas import Schema, conform, ddl
 from tagloom.sources.folders import Folder, marked_writer
-from tagloom.sources.schemas import Schema, conform, ddl
-from tagloom.sources.tables import small_table
 
 MAX_PENDING_CHANGES = 16
 
@@ -70,6 +69,10 @@ class Snapshots:
         else:
             writer.parquet(self._folders.new(number).path)
 
+    def append(self, rows: DataFrame) -> None:
+        """Store a snapshot under the next number."""
+        self.write((self.latest() or 0) + 1, rows)
+
     def read(self, up_to: int | None = None) -> DataFrame:
         """The snapshot that ``latest`` names."""
         for _, folder in self._folders.finished(up_to):
@@ -109,6 +112,7 @@ class KeyedTable:
         max_pending: int = MAX_PENDING_CHANGES,
     ) -> None:
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._key = list(key)
         self._max_pending = max_pending
@@ -121,11 +125,11 @@ class KeyedTable:
     def create(self, rows: DataFrame | None = None) -> None:
         """Store the first rows, or none, as state 0. An existing table is left as it is."""
         if not self.exists():
-            self._bases.write(0, rows or small_table(self._spark, [], self._schema))
+            self._bases.write(0, small_table(self._spark, [], self._schema) if rows is None else rows)
 
     def state(self) -> int:
         """The number of the last change; 0 for a new table."""
-        return max(self._changes.latest() or 0, self._bases.latest() or 0)
+        return max(self._changes.latest() or 0, self._folded())
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Upsert, or delete where ``is_deleted``, one row per key. A used ``number`` is a no-op."""
@@ -133,12 +137,12 @@ class KeyedTable:
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
         self._changes.write(number, changes)
-        if len(self._changes.between(self._bases.latest(), number)) >= self._max_pending:
+        if len(self._changes.between(self._folded(), number)) >= self._max_pending:
             self._bases.write(number, self.read(number))
 
     def read(self, state: int | None = None) -> DataFrame:
         """The rows now, or as they were after the change numbered ``state``."""
-        base, folded = self._bases.read(state), self._bases.latest(state)
+        base, folded = self._bases.read(state), self._folded(state)
         if not self._changes.between(folded, state):
             return base
         keys, upserts = self._net_changes(folded, state)
@@ -150,6 +154,13 @@ class KeyedTable:
         keys, upserts = self._net_changes(state, None)
         return old.join(keys, self._key, "left_anti"), old.join(keys, self._key, "left_semi"), upserts
 
+    def _folded(self, state: int | None = None) -> int:
+        """The number of the last change that the base of a state includes."""
+        number = self._bases.latest(state)
+        if number is None:
+            raise FileNotFoundError(f"the table {self._path} has not been created")
+        return number
+
     def _net_changes(self, after: int, up_to: int | None) -> tuple[DataFrame, DataFrame]:
         """The keys that a range of changes touches, and the rows that it leaves for them."""
         changes = self._changes.read_all(after, up_to)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
+from tagloom.frames import spread
 from tagloom.functions.arrays import ColumnOrName, string_array, transform_sql
 from tagloom.functions.dates import parse_iso_timestamp
-from tagloom.sources import schemas
 from tagloom.sources.folders import Folder
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import spread
 
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]+|\r(?!\n|\z))*+'

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tagloom.sources import schemas
+from tagloom import schemas
 from tagloom.sources.csv_folder import csv_read_options
 from tagloom.sources.folders import Folder, marked_writer
 
@@ -72,32 +68,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(folder, name))
 
 
-def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    writer = marked_writer(table).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+def write_table(
+    table: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
+) -> DataFrame:
+    """Write a Parquet table, by default only to a new path, and return it as stored."""
+    marked_writer(table).parquet(path, mode=mode, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
-def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeats. A column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: schemas.Schema) -> DataFrame:
-    """A few rows, such as one per label, as a table whose exact size Catalyst knows."""
-    struct = StructType.fromDDL(schemas.ddl(schema))
-    records = [dict(zip(schema, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core an equal share of a scan that has few splits, ahead of heavy text work.
-
-    A large table has many splits per core, which even out by themselves. It is returned as it is
-    and never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= 2 * cores:
-        return scan
-    return scan.repartition(max(cores, scan.rdd.getNumPartitions()))

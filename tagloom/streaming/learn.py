@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.refit import labelled_terms, nudge, training_set_for
 from tagloom.operators.changes import winning_updates
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import Snapshots
-from tagloom.sources.tables import small_table
 from tagloom.streaming import runtime
 
 _STEP = "+step-"

@@ -4,8 +4,8 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tagloom import schemas
 from tagloom.session import build_session
-from tagloom.sources import schemas
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.tables import table_path
 from tests import samples
@@ -13,10 +13,12 @@ from tests import samples
 
 def pytest_addoption(parser):
     parser.addoption("--data-set", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
+    parser.addoption("--spark-conf", action="append", default=[], help="a KEY=VALUE Spark setting")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
+    extra = dict(setting.split("=", 1) for setting in request.config.getoption("--spark-conf", []))
     session = build_session(
         "tagloom-tests",
         "local[*]",
@@ -25,6 +27,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and not a whole hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Australia/Eucla",
+            **extra,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 
+from tagloom import schemas
+from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.model import TagModel, Vocabulary
 from tagloom.settings import Selection
-from tagloom.sources import schemas
-from tagloom.sources.tables import small_table
 
 SELECTION = Selection(as_of=date(2024, 1, 31))
 LEXICON = Lexicon(

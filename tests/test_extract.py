@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
+from tagloom import schemas
 from tagloom.jobs.extract import run_extract, run_validation
 from tagloom.operators import extract
 from tagloom.settings import Selection
-from tagloom.sources import csv_folder, schemas
+from tagloom.sources import csv_folder
 from tagloom.sources.tables import Source
 from tests import samples
 from tests.comparing import rows_of

@@ -159,6 +159,14 @@ def test_frequent_items_hold_their_bound_when_the_sketch_overflows(spark):
     assert [n for _, _, n in found] == pytest.approx([10_000, 3000, 1, 1, 1], abs=600)
 
 
+@pytest.mark.parametrize("texts, expected", [((), []), (("aa bb aa",), [("aa", 2), ("bb", 1)])])
+def test_frequent_items_with_empty_partitions(spark, texts, expected):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.enabled", "false")
+    found = sketches.frequent_items(documents(uncoalesced, *texts), "terms", 5, 0.01, "term")
+    assert rows_of(found, "term", "estimate") == expected
+
+
 @pytest.mark.parametrize("bad", [{"n_labels": 0}, {"min_df": 0.6, "max_df": 0.5}, {"c": 0}])
 def test_senseless_settings_are_refused(bad):
     with pytest.raises(ValueError):

@@ -106,8 +106,8 @@ def test_sparse_products_match_dense_ones(noisy):
 def test_kernels_run_where_the_library_is_not_installed(tmp_path):
     program = (
         "import pickle, sys, numpy; sys.modules['tagloom'] = None;"
-        "print(next(pickle.load(sys.stdin.buffer)([numpy.ones(3)])).num_rows)"
+        "print((pickle.load(sys.stdin.buffer) @ numpy.ones((2, 1))).item())"
     )
-    shipped = cloudpickle.dumps(kernels.to_slices)
+    shipped = cloudpickle.dumps(kernels.SparseRows(*map(np.array, ([2], [0, 1], [1.5, 2.0]))))
     output = subprocess.check_output([sys.executable, "-c", program], input=shipped, cwd=tmp_path)
-    assert output.strip() == b"1"
+    assert output.strip() == b"3.5"

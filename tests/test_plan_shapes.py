@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from tagloom.frames import spread
 from tagloom.operators import changes, extract, features, labels, requests, scoring
 from tagloom.operators.documents import prepare_text
 from tagloom.sources.folders import Folder
 from tagloom.sources.lexicons import collect_lexicon
 from tagloom.sources.scratch import checkpoint_root, materialize, temporary_folder
-from tagloom.sources.tables import read_table, spread
+from tagloom.sources.tables import read_table
 from tests import samples
 from tests.samples import LEXICON, SELECTION
 

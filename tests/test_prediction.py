@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tagloom.functions.messages import parse_request
 from tagloom.jobs.predict import run_prediction, run_request_triage, run_tagging
@@ -62,8 +63,8 @@ def test_parsing_never_recovers_from_an_error_inside_a_payload(spark):
 
 
 def test_rejected_requests_are_kept_with_their_payload(spark, tmp_path):
-    run_request_triage(samples.requests(spark, *REQUESTS), str(tmp_path))
-    aside = spark.read.parquet(str(tmp_path / "status=no_question"))
+    run_request_triage(samples.requests(spark, *REQUESTS), str(tmp_path / "out"))
+    aside = spark.read.parquet(str(tmp_path / "out" / "status=no_question"))
     assert rows_of(aside, "request_id", "payload") == [(4, '{"question": 1}')]
 
 
@@ -95,6 +96,11 @@ def test_nothing_is_written_without_a_model(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_earlier_answers_are_never_overwritten(spark, store, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run_prediction(samples.requests(spark, *REQUESTS), LEXICON, store, str(tmp_path))
+
+
 def test_tagging_again_replaces_the_table(spark, store, tmp_path):
     for rows in ([question(1), question(2)], [question(2, title=None, body="<p>Table!</p>")]):
         tagged = run_tagging(samples.questions(spark, *rows), LEXICON, store, str(tmp_path / "out"))

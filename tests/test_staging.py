@@ -6,10 +6,11 @@ import random
 
 import pytest
 
+from tagloom import schemas
+from tagloom.frames import union_parts
 from tagloom.functions.dates import parse_iso_timestamp
-from tagloom.jobs.train import load_staged
-from tagloom.sources import csv_folder, schemas, staged_files
-from tagloom.sources.tables import union_parts
+from tagloom.jobs.train import load_staged, rejects_table
+from tagloom.sources import csv_folder, staged_files
 from tests import samples
 from tests.comparing import assert_same_table, rows_of
 from tests.samples import question, utc
@@ -105,7 +106,7 @@ def test_good_and_bad_records(spark, tmp_path, form):
 
 def test_loading_sets_bad_records_aside(spark, tmp_path):
     assert load_staged(spark, listing(spark), "query-result", str(tmp_path)).count() == len(GOOD)
-    assert spark.read.parquet(str(tmp_path)).count() == 6
+    assert rejects_table(spark, str(tmp_path)).read().count() == 6
 
 
 @pytest.mark.parametrize("max_whole_bytes", [100, 10**6])

@@ -7,9 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom import kernels
+from tagloom import kernels, schemas
 from tagloom.operators.scoring import tag_questions
-from tagloom.sources import schemas
 from tagloom.sources.model_store import ModelError, ModelStore
 from tagloom.streaming import predict, runtime, updates
 from tagloom.streaming.extract import start_extract_stream

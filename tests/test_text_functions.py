@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.functions import arrays, lemmas, markup, text
 from tagloom.functions.lemmas import Lexicon
 from tagloom.operators.documents import join_lemmas, prepare_text
 from tagloom.operators.extract import clean_html_columns, map_columns
-from tagloom.sources import schemas
 from tests import brute_force, samples
 from tests.comparing import rows_of
 from tests.samples import LEXICON, apply
