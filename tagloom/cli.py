@@ -55,6 +55,9 @@ _REQUESTS = {"requests": _required("where the requests are"), **_INPUT}
 _LEXICON = {"lexicon": _required("the folder of the stop word and verb tables")}
 _STORE = {"models": _required("the folder of the model store")}
 _MODEL = _LEXICON | _STORE
+_STAGING = {"staging": _required("the folder of the staged CSV files")}
+_PREFIX = {"prefix": {"default": "", "help": "read only files whose relative path starts with it"}}
+_REJECTS = {"rejects": {"help": "a folder for the bad records"}}
 _OUTPUT = {"output": _required("the folder of the result")}
 _STATE = {"state": _required("the folder of the job's tables and checkpoint")}
 _CHECKPOINT = {"checkpoint": _required("the folder of the stream's checkpoint")}
@@ -123,17 +126,7 @@ def _validate(run: Invocation) -> None:
     problems.groupBy("problem").count().orderBy("problem").show()
 
 
-@_command(
-    "train",
-    {
-        "staging": _required("the folder of the staged CSV files"),
-        "prefix": {"default": "", "help": "read only files whose relative path starts with it"},
-        "rejects": {"help": "a folder for the bad records"},
-    }
-    | _MODEL
-    | _NEW_VERSION
-    | _TRAINING,
-)
+@_command("train", _STAGING | _PREFIX | _REJECTS | _MODEL | _NEW_VERSION | _TRAINING)
 def _train(run: Invocation) -> None:
     """Train on staged CSV files and publish the model."""
     settings = run.settings(TrainingSettings)
@@ -143,10 +136,7 @@ def _train(run: Invocation) -> None:
     training.report(run.spark).drop("c", "fold").show(settings.n_labels)
 
 
-@_command(
-    "refresh",
-    _QUESTIONS | {"staging": _required("the CSV folder to replace")} | _MODEL | _SELECTION | _TRAINING,
-)
+@_command("refresh", _QUESTIONS | _STAGING | _MODEL | _SELECTION | _TRAINING)
 def _refresh(run: Invocation) -> None:
     """Extract, train from scratch, and publish the model under the as-of date."""
     settings = run.settings(Selection), run.settings(TrainingSettings)
@@ -221,7 +211,9 @@ def _stream_extract(run: Invocation) -> None:
     ).awaitTermination()
 
 
-@_command("stream-predict", _REQUESTS | _MODEL | _OUTPUT | _CHECKPOINT | _INTERVAL | _DELAY | _CLEAN)
+@_command(
+    "stream-predict", _REQUESTS | _MODEL | _OUTPUT | _CHECKPOINT | _INTERVAL | _DELAY | _CLEAN
+)
 def _stream_predict(run: Invocation) -> None:
     """Answer requests as they arrive, with the newest model at the time of the start."""
     inputs = run.read_stream(run.requests, schemas.TAG_REQUESTS), *run.lexicon_and_store()

@@ -56,10 +56,11 @@ def _one_step_sql(word: str) -> str:
     """SQL for the results of every rule that fits ``word``, shortest first, and then the word."""
     branches = []
     for suffix in sorted(dict(SUFFIX_RULES), key=len, reverse=True):
-        tails = {suffix.removesuffix(old) + new for old, new in SUFFIX_RULES if suffix.endswith(old)}
+        fitting = [(old, new) for old, new in SUFFIX_RULES if suffix.endswith(old)]
+        tails = _shortest_first({suffix.removesuffix(old) + new for old, new in fitting})
         stem = f"substr({word}, 1, length({word}) - {len(suffix)})"
-        results = [f"concat({stem}, '{tail}')" if tail else stem for tail in _shortest_first(tails)]
-        branches.append(f"WHEN endswith({word}, '{suffix}') THEN array({', '.join(results)}, {word})")
+        results = ", ".join(f"concat({stem}, '{tail}')" if tail else stem for tail in tails)
+        branches.append(f"WHEN endswith({word}, '{suffix}') THEN array({results}, {word})")
     return f"CASE {' '.join(branches)} ELSE array({word}) END"
 
 

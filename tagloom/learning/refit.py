@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +20,16 @@ from tagloom.operators.labels import keep_top_tags
 from tagloom.settings import TrainingSettings
 
 
+class Step(NamedTuple):
+    """What one batch did to one label: its mean log loss on that batch before and after."""
+
+    tag: str
+    n_examples: int
+    n_positive: int
+    log_loss_before: float
+    log_loss_after: float
+
+
 def labelled_terms(questions: DataFrame, lexicon: Lexicon, model: TagModel) -> DataFrame:
     """``tags, terms`` of the questions that have one of the model's labels."""
     return prepare_text(keep_top_tags(questions, model.labels), lexicon).select("tags", "terms")
@@ -49,7 +60,7 @@ def refit(
 
 def nudge(
     data: TrainingSet, model: TagModel, version: str, c: float, max_iterations: int
-) -> tuple[TagModel, list[tuple]]:
+) -> tuple[TagModel, list[Step]]:
     """Move the model towards a batch of new examples without forgetting what it knows.
 
     This is a proximal step: it minimizes ``c`` times the loss on the batch plus half the squared
@@ -57,8 +68,7 @@ def nudge(
     high, and a batch weighs in with its size. A constant label stays constant until an example
     contradicts it.
 
-    Also returns ``(tag, n_examples, n_positive, mean loss before, mean loss after)`` for each
-    label that was trained.
+    Also returns a ``Step`` for each label that was trained.
     """
     parameters = np.column_stack([model.weights, model.intercepts])
     problems, starts = [], []
@@ -79,7 +89,7 @@ def nudge(
     for fit, start, loss in zip(fits, starts, before):
         parameters[fit.problem.label_index] = fit.parameters
         loss_after = (fit.objective - np.sum((fit.parameters - start.parameters) ** 2) / 2) / c
-        means = loss.value / fit.n_train, loss_after / fit.n_train
-        log.append((model.labels[fit.problem.label_index], fit.n_train, fit.n_positive, *means))
-    moved = replace(model, version=version, weights=parameters[:, :-1], intercepts=parameters[:, -1])
-    return moved, log
+        tag, n = model.labels[fit.problem.label_index], fit.n_train
+        log.append(Step(tag, n, fit.n_positive, loss.value / n, loss_after / n))
+    weights, intercepts = parameters[:, :-1], parameters[:, -1]
+    return replace(model, version=version, weights=weights, intercepts=intercepts), log

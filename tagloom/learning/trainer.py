@@ -97,7 +97,8 @@ def build_examples(
     """
     labels = choose_labels(questions, settings.n_labels)
     documents = prepare_text(keep_top_tags(questions, labels), lexicon, clean_markup=clean_markup)
-    return featurize(materialize(documents.select("id", "tags", "terms"), scratch), labels, settings)
+    stored = materialize(documents.select("id", "tags", "terms"), scratch)
+    return featurize(stored, labels, settings)
 
 
 def featurize(documents: DataFrame, labels: list[str], settings: TrainingSettings) -> Examples:

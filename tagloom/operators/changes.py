@@ -49,7 +49,7 @@ def extract_changes(stored: DataFrame, updates: DataFrame, selection: Selection)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
-    """Per key, the ``change`` (added, removed, changed or kept) and the values that it has after."""
+    """Per key, the ``change`` (added, removed, changed or kept) and the values after it."""
     values = [name for name in after.columns if name != key]
     old = before.select(key, F.struct(*values).alias("old"))
     new = after.select(key, F.struct(*values).alias("new"))

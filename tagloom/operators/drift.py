@@ -14,7 +14,7 @@ from tagloom.operators.features import smoothed_idf, term_stats
 from tagloom.operators.labels import tag_counts
 from tagloom.operators.ranking import top_k
 
-_CHANGE = "CASE WHEN {old} IS NULL THEN 'added' WHEN is_new THEN 'kept' ELSE 'dropped' END AS change"
+_CHANGE = "IF({old} IS NULL, 'added', IF(is_new, 'kept', 'dropped')) AS change"
 
 
 def _old_or_top(counts: DataFrame, name: str, old: Sequence[str], k: int) -> DataFrame:
@@ -32,7 +32,7 @@ def _old_or_top(counts: DataFrame, name: str, old: Sequence[str], k: int) -> Dat
 def label_churn(questions: DataFrame, old_labels: Sequence[str], n_labels: int) -> DataFrame:
     """The labels that a new model would gain, lose and keep, with their index on each side."""
     old = small_table(
-        questions.sparkSession, list(enumerate(old_labels)), {"old_index": "bigint", "tag": "string"}
+        questions.sparkSession, enumerate(old_labels), {"old_index": "bigint", "tag": "string"}
     )
     return (
         _old_or_top(tag_counts(questions), "tag", old_labels, n_labels)

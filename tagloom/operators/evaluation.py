@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.frames import small_table
@@ -48,9 +48,13 @@ def label_outcomes(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     return label_scores(scored, labels).withColumn("actual", F.expr("array_contains(tags, tag)"))
 
 
+def _label_table(spark: SparkSession, labels: Sequence[str]) -> DataFrame:
+    return small_table(spark, zip(labels), {"tag": "string"})
+
+
 def for_every_label(figures: DataFrame, labels: Sequence[str], **defaults) -> DataFrame:
     """Complete a table with at most one row per ``tag`` by default rows for the other labels."""
-    tags = small_table(figures.sparkSession, [(tag,) for tag in labels], {"tag": "string"})
+    tags = _label_table(figures.sparkSession, labels)
     return tags.join(F.broadcast(figures), "tag", "left").fillna(defaults)
 
 
@@ -89,24 +93,21 @@ def tag_auc(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     a thousandth. Equal margins are merged first, which leaves a band a million rows at most
     however many questions there are. Pairs are counted within each band, then between bands.
     """
-    negatives_up_to_half = "sum(n_negative) OVER (PARTITION BY {} ORDER BY {}) - n_negative / 2"
-    totals = [
-        F.expr("sum(n_positive) AS n_positive"),
-        F.expr("sum(n_negative) AS n_negative"),
-    ]
+    in_band = "OVER (PARTITION BY band, label_index ORDER BY level ROWS UNBOUNDED PRECEDING)"
+    across_bands = "OVER (PARTITION BY label_index ORDER BY band ROWS UNBOUNDED PRECEDING)"
+    totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
     areas = (
         label_outcomes(scored, labels)
         .groupBy("label_index", F.expr("rint(margin * 1e9) AS level"))
         .agg(F.expr("count_if(actual) AS n_positive"), F.expr("count_if(NOT actual) AS n_negative"))
         .selectExpr("*", "rint(level / 1e6) AS band")
-        .selectExpr("*", negatives_up_to_half.format("label_index, band", "level") + " AS beaten")
-        .groupBy("label_index", "band")
+        # A positive beats the negatives below its level, and half of those at its level.
+        .selectExpr("*", f"sum(n_negative) {in_band} - n_negative / 2 AS beaten")
+        .groupBy("band", "label_index")
         .agg(*totals, F.expr("sum(n_positive * beaten) AS wins_within"))
-        .selectExpr(
-            "*", "sum(n_negative) OVER (PARTITION BY label_index ORDER BY band) - n_negative AS lower"
-        )
+        .selectExpr("*", f"sum(n_negative) {across_bands} - n_negative AS beaten")
         .groupBy("label_index")
-        .agg(*totals, F.expr("sum(wins_within + double(n_positive) * lower) AS wins"))
+        .agg(*totals, F.expr("sum(wins_within + double(n_positive) * beaten) AS wins"))
         .select(
             F.get(string_array(labels), "label_index").alias("tag"),
             "n_positive",
@@ -130,9 +131,9 @@ def tune_thresholds(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
         .groupBy("tag", F.expr(f"{highest_passed} AS threshold_pct"))
         .agg(F.expr("count_if(actual) AS n_true"), F.expr("count_if(NOT actual) AS n_false"))
     )
-    all_thresholds = small_table(
-        scored.sparkSession, [(tag,) for tag in labels], {"tag": "string"}
-    ).selectExpr("tag", "explode(sequence(1, 99)) AS threshold_pct", "0L AS n_true", "0L AS n_false")
+    all_thresholds = _label_table(scored.sparkSession, labels).selectExpr(
+        "tag", "explode(sequence(1, 99)) AS threshold_pct", "0L AS n_true", "0L AS n_false"
+    )
     passing = "OVER (PARTITION BY tag ORDER BY threshold_pct DESC)"
     return (
         histogram.union(all_thresholds)
@@ -179,7 +180,9 @@ def retag_candidates(
     return outcomes.selectExpr("id", "tag", action, "probability").where("action IS NOT NULL")
 
 
-def precision_at_k(questions: DataFrame, lexicon: Lexicon, model: TagModel, max_k: int) -> DataFrame:
+def precision_at_k(
+    questions: DataFrame, lexicon: Lexicon, model: TagModel, max_k: int
+) -> DataFrame:
     """Precision, recall and hit rate of the first k suggestions, over questions with a label."""
     labelled = drop_untagged(restrict_tags(questions, model.labels))
     suggested = best_labels("margins", model.labels, max_k)["tag"]
@@ -208,7 +211,10 @@ def _with_label_sets(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def tag_confusion(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """How often each wrong label is given where each true one is missed: a label-by-label matrix."""
+    """How often each wrong label is given where each true one is missed.
+
+    Each task adds its questions to one label-by-label matrix, and only that is shuffled.
+    """
     return (
         _with_label_sets(scored, labels)
         .selectExpr("*", "explode(array_except(truth, predicted)) AS missed_tag")
@@ -241,7 +247,9 @@ def monthly_quality(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_quality(questions: DataFrame, lexicon: Lexicon, models: Sequence[TagModel]) -> DataFrame:
+def compare_quality(
+    questions: DataFrame, lexicon: Lexicon, models: Sequence[TagModel]
+) -> DataFrame:
     """Overall multi-label quality of each model. The text is read and normalized once for all."""
     truths = F.array(*(keep_listed(split_tags("tags"), model.labels) for model in models))
     totals = (

@@ -34,7 +34,7 @@ def item_counts(
 
 
 def top_k(table: DataFrame, k: int, count: str, name: str, index: str | None = None) -> DataFrame:
-    """The ``k`` rows with the greatest ``count``, ties to the smaller ``name``, with their ``rank``.
+    """The ``k`` rows with the greatest ``count``, ties to the smaller ``name``, with a ``rank``.
 
     With ``index``, a column of that name numbers them from 0 in the order of ``name``. Each task
     keeps its own best ``k``, and the windows see only the final ``k`` rows.

@@ -66,7 +66,8 @@ def format_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_vectors(data: Dataset) -> DataFrame:
-    terms = requests.request_terms(requests.valid_requests(data.texts("tag_requests")), data.lexicon)
+    valid = requests.valid_requests(data.texts("tag_requests"))
+    terms = requests.request_terms(valid, data.lexicon)
     vectors = features.vectorize(terms, data.model.vocabulary)
     return requests.drop_copies(vectors.select("request_id", "features"))
 
@@ -91,8 +92,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's decisions as 0/1 flags in label order."""
-    flags = F.expr("array_join(transform(margins, margin -> IF(margin > 0, '1', '0')), '') AS flags")
-    return _scored_requests(Dataset(spark, data_dir)).select("request_id", flags)
+    flags = F.expr("array_join(transform(margins, margin -> IF(margin > 0, '1', '0')), '')")
+    return _scored_requests(Dataset(spark, data_dir)).select("request_id", flags.alias("flags"))
 
 
 def tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def drop_untagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, labelled questions with the capitalized columns ``Body``, ``Title``, ``Tags``."""
+    """The cleaned, labelled questions with the columns ``Body``, ``Title`` and ``Tags``."""
     cleaned = clean_html_columns(Dataset(spark, data_dir).labelled())
     chosen = cleaned.select("id", "body", "title", tags.join_tags("tags").alias("tags"))
     return chosen.withColumnsRenamed({"body": "Body", "title": "Title", "tags": "Tags"})
@@ -68,7 +68,9 @@ def keep_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     counted = data.selected().withColumn("n_tags", F.size(tags.split_tags("tags")))
     return labels.keep_top_tags(counted, data.labels).select(
-        "id", tags.join_tags("tags").alias("tags"), F.expr("bigint(n_tags - size(tags)) AS n_dropped")
+        "id",
+        tags.join_tags("tags").alias("tags"),
+        F.expr("bigint(n_tags - size(tags)) AS n_dropped"),
     )
 
 
@@ -128,4 +130,5 @@ def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most used tags of the source table, counted to a thousandth in fixed memory."""
     questions = Dataset(spark, data_dir).table("questions")
     all_tags = tags.split_tags("tags")
-    return sketches.frequent_items(questions, all_tags, SETTINGS.n_labels, 1e-3, "tag").drop("index")
+    found = sketches.frequent_items(questions, all_tags, SETTINGS.n_labels, 1e-3, "tag")
+    return found.drop("index")

@@ -75,7 +75,7 @@ def backtest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_wide_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model of 200 labels and 10,000 terms, and report how each label converged."""
+    """Train and save a model of 200 labels and 10,000 terms, and report on each label."""
     data = Dataset(spark, data_dir)
     settings = replace(SETTINGS, n_labels=200, max_terms=10_000)
     training = trainer.fit_one_vs_rest(_examples(data, settings), settings, VERSION)

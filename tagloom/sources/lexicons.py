@@ -55,7 +55,7 @@ def english_stop_words() -> list[str]:
 
 
 def import_english_lexicon(spark: SparkSession, wordnet: str, folder: str) -> None:
-    """Write the three word tables, taking the verbs from WordNet's ``index.verb`` and ``verb.exc``."""
+    """Write the three word tables, with the verbs of WordNet's ``index.verb`` and ``verb.exc``."""
 
     def entries(file: str) -> DataFrame:
         # A line that starts with a space belongs to the licence.

@@ -21,6 +21,8 @@ from tagloom.sources.folders import Folder, marked_writer
 
 MAX_PENDING_CHANGES = 16
 
+_NUMBERED = re.compile("([0-9]+)-[0-9a-f]+")
+
 
 class NumberedFolders:
     """Subfolders named by a number and a random suffix, so that no two writes ever share one."""
@@ -31,8 +33,8 @@ class NumberedFolders:
 
     def begun(self) -> list[tuple[int, Folder]]:
         """All of them with their numbers, highest first."""
-        names = (re.fullmatch("([0-9]+)-[0-9a-f]+", name) for name in reversed(self._parent.names()))
-        return [(int(name[1]), self._parent / name[0]) for name in names if name]
+        matches = map(_NUMBERED.fullmatch, reversed(self._parent.names()))
+        return [(int(match[1]), self._parent / match[0]) for match in matches if match]
 
     def finished(self, up_to: int | None = None) -> Iterator[tuple[int, Folder]]:
         """Those in which the write of the last table ran to its end."""
@@ -85,7 +87,7 @@ class Snapshots:
         return list(dict(found).values())
 
     def read_all(self, after: int = -1, up_to: int | None = None) -> DataFrame:
-        """The rows of those snapshots in one scan. ``_source`` sorts in the order of the numbers."""
+        """The rows of those snapshots in one scan. ``_source`` sorts as their numbers do."""
         if folders := self.between(after, up_to):
             return self._scan(folders).selectExpr("*", "_metadata.file_path AS _source")
         return small_table(self._spark, [], {**self._schema, "_source": "string"})
@@ -152,7 +154,8 @@ class KeyedTable:
         """The rows untouched since ``state``, and the touched ones as they were and as they are."""
         old = self.read(state)
         keys, upserts = self._net_changes(state, None)
-        return old.join(keys, self._key, "left_anti"), old.join(keys, self._key, "left_semi"), upserts
+        untouched = old.join(keys, self._key, "left_anti")
+        return untouched, old.join(keys, self._key, "left_semi"), upserts
 
     def _folded(self, state: int | None = None) -> int:
         """The number of the last change that the base of a state includes."""

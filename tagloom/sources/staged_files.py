@@ -85,14 +85,14 @@ def folder_records(
 def _scan_folder(
     spark: SparkSession, path: str, prefix: str, wanted: Column, **options: str
 ) -> DataFrame:
-    """``file_name, block, value``. Conditions on file metadata prune files before they are read."""
+    """``value, file_name, block``. Conditions on file metadata prune files before they are read."""
     absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     file_name = F.substr(absolute, F.lit(len(Folder(spark, path).absolute()) + 2))
     return (
         spark.read.format("text")
         .load(path, recursiveFileLookup="true", pathGlobFilter="*.csv", **options)
         .where(wanted & is_staged_csv(file_name, prefix))
-        .select(file_name.alias("file_name"), F.expr("_metadata.file_block_start AS block"), "value")
+        .withColumns({"file_name": file_name, "block": F.col("_metadata.file_block_start")})
     )
 
 

@@ -17,7 +17,7 @@ _CATALOG = "table"
 
 @dataclass(frozen=True)
 class Source:
-    """Where a table is: a path with a file format, a catalog ``table``, or a connector's address."""
+    """Where a table is: a path with a file format, a catalog ``table``, or a connector's name."""
 
     location: str
     format: str = "parquet"
@@ -33,8 +33,8 @@ class Source:
         if self.format == "json":
             reader = reader.schema(schemas.ddl(schema))
         elif self.format == "csv":
-            header = self._load(spark.read).columns
-            reader = reader.schema(schemas.ddl({name: schema.get(name, "string") for name in header}))
+            header = {name: schema.get(name, "string") for name in self._load(spark.read).columns}
+            reader = reader.schema(schemas.ddl(header))
         return schemas.conform(self._load(reader), schema)
 
     def read_stream(self, spark: SparkSession, schema: schemas.Schema) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -28,21 +30,33 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs a batch every ``interval``, or that ends when the backlog is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    defaults = dict(_STATE_ON_DISK)
-    if is_local(spark):
-        # State partitions are never coalesced, and 200 stores would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so they are needed for that moment only.
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            return writer.start()
-        finally:
-            for key in unset:
+    with _starting, _changed_settings(spark, _state_settings(spark)):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for more than its cores.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    return settings
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def drop_duplicates(stream: DataFrame, keys: Sequence[str], *event_time: str) -> DataFrame:
