@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,7 @@ def _options_of(settings) -> dict[str, dict]:
     return options
 
 
+# Groups of options, as arguments of add_argument by option name. A command is a union of groups.
 _INPUT = {
     "format": {"default": "parquet", "help": "a Spark data source, or 'table' for the catalog"},
     "option": {"action": "append", "type": _key_value, "default": [], "metavar": "KEY=VALUE"},
@@ -73,7 +75,9 @@ _TRAINING = _options_of(TrainingSettings())
 class Invocation(argparse.Namespace):
     """The parsed options, and the objects that they stand for."""
 
-    spark: SparkSession
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
 
     def source(self, location: str) -> Source:
         return Source(location, self.format, dict(self.option))
@@ -270,10 +274,17 @@ def _stream_learn(run: Invocation) -> None:
     learner.start(updates, run.interval).awaitTermination()
 
 
+@_command("queries", {})
+def _queries(_: Invocation) -> None:
+    """List the named queries and what each returns."""
+    for name, query in named_queries().items():
+        print(f"{name:30}{query.__doc__}")
+
+
 @_command(
     "query",
     {
-        "name": {**_required("%(choices)s"), "choices": named_queries(), "metavar": "NAME"},
+        "name": {**_required("see 'queries'"), "choices": named_queries(), "metavar": "NAME"},
         "data": _required("the data folder, with one Parquet table per name"),
         "output": {"help": "a folder for the whole result; default: show the first rows"},
     },
@@ -303,7 +314,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = build_parser().parse_args(arguments, Invocation())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
-    run.spark = SparkSession.getActiveSession() or build_session()
     try:
         run.command(run)
     except (ModelError, schemas.SchemaError) as error:

@@ -1 +1 @@
-"""DataFrame transformations. They take no paths and leave the inputs and outputs to their callers."""
+"""DataFrame transformations. They take no paths and leave input and output to their callers."""

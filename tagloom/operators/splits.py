@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,25 +39,27 @@ def in_exact_test_set(
 
     They are the ids with the smallest hashes. The last of them is found without sorting the
     table: counts per leading hash digits narrow the search 4,096-fold with each pass, until at
-    most ``max_sorted`` ids are left.
+    most ``max_sorted`` ids are left. The windows see those 4,096 counts only.
     """
+    share = as_fraction(test_fraction)
+    # The place of the last test id among the candidates.
+    place = f"ceil(CAST(sum(n) OVER () AS DECIMAL(20)) * {share.numerator} / {share.denominator})"
     candidates = table.select("id").distinct().withColumn("hash", id_hash(seed))
-    wanted = None
     for digits in range(_DIGITS_PER_PASS, 32, _DIGITS_PER_PASS):
-        leading = F.substring("hash", 1, digits)
-        buckets = sorted(candidates.groupBy(leading).count().collect())
-        totals = list(accumulate((size for _, size in buckets), initial=0))
-        if wanted is None:
-            wanted = math.ceil(as_fraction(test_fraction) * totals[-1])
-            if wanted == 0:
-                return F.lit(False)
-        position = bisect_left(totals, wanted) - 1
-        bucket, size = buckets[position]
-        wanted -= totals[position]
-        candidates = candidates.where(leading == bucket)
-        if size <= max_sorted:
+        bucket = (
+            candidates.groupBy(F.substring("hash", 1, digits).alias("digits"))
+            .agg(F.count("*").alias("n"))
+            .selectExpr("*", f"bigint({place}) - (sum(n) OVER (ORDER BY digits) - n) AS place")
+            .where("place BETWEEN 1 AND n")
+            .first()
+        )
+        if bucket is None:
+            return F.lit(False)
+        candidates = candidates.where(F.startswith("hash", F.lit(bucket.digits)))
+        place = bucket.place
+        if bucket.n <= max_sorted:
             break
-    last_hash, last_id = sorted(candidates.select("hash", "id").collect())[wanted - 1]
+    last_id, last_hash = candidates.orderBy("hash", "id").offset(place - 1).first()
     return F.when(id_hash(seed) < last_hash, True).otherwise(
         (F.col("id") <= last_id) & (id_hash(seed) == last_hash)
     )

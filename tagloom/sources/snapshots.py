@@ -127,7 +127,8 @@ class KeyedTable:
     def create(self, rows: DataFrame | None = None) -> None:
         """Store the first rows, or none, as state 0. An existing table is left as it is."""
         if not self.exists():
-            self._bases.write(0, small_table(self._spark, [], self._schema) if rows is None else rows)
+            first = small_table(self._spark, [], self._schema) if rows is None else rows
+            self._bases.write(0, first)
 
     def state(self) -> int:
         """The number of the last change; 0 for a new table."""

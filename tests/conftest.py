@@ -21,7 +21,8 @@ def spark(request):
     extra = dict(setting.split("=", 1) for setting in request.config.getoption("--spark-conf", []))
     session = build_session(
         "tagloom-tests",
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

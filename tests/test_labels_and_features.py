@@ -142,6 +142,12 @@ def test_exact_split_takes_the_smallest_hashes_of_distinct_ids(spark, n_ids, max
     assert {row.id for row in test_rows.collect()} == brute_force.held_out_ids(range(-5, n_ids - 5))
 
 
+@pytest.mark.parametrize("fraction, n_test", [(0, 0), (0.07, 7), (1 / 3, 34), (1e-9, 1)])
+def test_exact_split_rounds_the_test_size_up(spark, fraction, n_test):
+    ids = spark.range(100)
+    assert ids.where(splits.in_exact_test_set(ids, fraction, 3)).count() == n_test
+
+
 def test_the_seed_changes_the_stable_split_but_not_its_share(spark):
     first, second = (
         set(rows_of(spark.range(5000).where(splits.in_stable_test_set(0.2, seed)))) for seed in (0, 1)

@@ -5,12 +5,12 @@ import sys
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from tagloom import kernels
-from tagloom.learning.logistic import Start, fit_logistic
+from tagloom.learning.logistic import Start, fit_logistic, objectives_at
 from tagloom.learning.training_set import Problem, TrainingSet
 from tests import brute_force
 
@@ -90,6 +90,22 @@ def test_a_fit_survives_a_bad_start_and_the_loss_of_its_cache(spark, noisy, nois
     assert [fit.objective, again.objective] == pytest.approx([minimum, minimum], rel=1e-5)
 
 
+def test_a_task_that_fails_after_its_work_is_not_counted_twice(noisy, noisy_vectors, monkeypatch):
+    to_slices = kernels.to_slices
+
+    def failing_once(arrays):
+        yield from to_slices(arrays)
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (0, 0):
+            raise RuntimeError("a failure made up for the test")
+
+    monkeypatch.setattr(kernels, "to_slices", failing_once)
+    with TrainingSet(noisy_vectors, ["a"], 40) as data:
+        [objective] = objectives_at(data, [Problem(0)], [np.ones(41)])
+        assert data.n_train(Problem(0)) == 600
+    assert objective == pytest.approx(brute_force.objective(*noisy, np.ones(41)))
+
+
 def test_iterations_are_limited(noisy_vectors):
     with TrainingSet(noisy_vectors, ["a"], 40) as data:
         assert fit_logistic(data, [Problem(0, 1e3)], max_iterations=2)[0].n_iterations == 2

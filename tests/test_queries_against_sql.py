@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,10 +20,23 @@ def sql_of(query):
 STATED = {name: query for name, query in named_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The chosen queries, a few at a time, since on small data each mostly waits for planning."""
+    chosen = [item for item in request.session.items if item.obj is test_query_matches_its_sql]
+
+    def run(name):
+        return STATED[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in chosen)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, duck, data_dir, name):
+def test_query_matches_its_sql(results, duck, name):
     expected = duck.sql(sql_of(STATED[name])).to_arrow_table()
-    assert_same_table(STATED[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 def test_only_fits_and_estimates_lack_sql():
