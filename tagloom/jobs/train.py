@@ -14,6 +14,7 @@ from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import Fit, Start
 from tagloom.learning.refit import labelled_terms, refit, training_set_for
 from tagloom.learning.trainer import Training, build_examples, fit_one_vs_rest
+from tagloom.model import TagModel
 from tagloom.settings import TrainingSettings
 from tagloom.sources import staged_files
 from tagloom.sources.model_store import ModelStore
@@ -78,10 +79,13 @@ class Progress:
         self._snapshots = Snapshots(spark, path, _PROGRESS)
         self._every = every
 
-    def load(self) -> list[Start] | None:
+    def load(self, model: TagModel) -> list[Start] | None:
+        """Where to go on from; None if nothing was saved for a model of this shape."""
         if self._snapshots.latest() is None:
             return None
         rows = self._snapshots.read().toArrow().sort_by("label_index").to_pylist()
+        if [len(row["parameters"]) - 1 for row in rows] != list(map(len, model.weights)):
+            return None
         return [Start(np.array(row["parameters"]), row["n_iterations"]) for row in rows]
 
     def save(self, n_passes: int, fits: list[Fit]) -> None:
@@ -113,7 +117,7 @@ def run_refit(
     with temporary_folder(spark, "refit") as scratch:
         documents = materialize(labelled_terms(questions, lexicon, model), scratch)
         with training_set_for(documents, model) as data:
-            resumed = progress.load()
+            resumed = progress.load(model)
             training, at_start = refit(data, model, version, settings, resumed, progress.save)
     report = training.report(spark).select(
         "tag",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.frames import union_parts
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import fit_logistic
 from tagloom.learning.trainer import Examples, Training, featurize, fit_one_vs_rest
@@ -36,7 +37,7 @@ def _measured(training: Training, outcomes: DataFrame) -> DataFrame:
     report = training.report(outcomes.sparkSession)
     return (
         report.withColumnRenamed("n_positive", "n_train_positive")
-        .join(F.broadcast(outcome_summary(outcomes, "label_index")), "label_index", "left")
+        .join(outcome_summary(outcomes, "label_index"), "label_index", "left")
         .fillna(0, ["tp", "fp", "fn", "tn"])
         .selectExpr("*", "tp + fp + fn + tn AS n_test", "tp + fn AS n_positive")
     )
@@ -117,4 +118,4 @@ def backtest(
         )
 
     replays = run_concurrently(questions.sparkSession, [partial(replay, day) for day in dates])
-    return reduce(DataFrame.union, replays)
+    return union_parts(replays)

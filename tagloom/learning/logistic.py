@@ -90,6 +90,8 @@ def fit_logistic(
             searches[i].tell(value, gradient, _preconditioner(curvature, moments[i], anchored))
         n_passes += 1
         logger.info("pass %d worked on %d of %d fits", n_passes, len(running), len(problems))
+    if n_cut_off := sum(search.n_iterations >= max_iterations for search in searches.values()):
+        logger.warning("%d fits stopped at the limit of %d iterations", n_cut_off, max_iterations)
     return results()
 
 

@@ -55,7 +55,7 @@ def _label_table(spark: SparkSession, labels: Sequence[str]) -> DataFrame:
 def for_every_label(figures: DataFrame, labels: Sequence[str], **defaults) -> DataFrame:
     """Complete a table with at most one row per ``tag`` by default rows for the other labels."""
     tags = _label_table(figures.sparkSession, labels)
-    return tags.join(F.broadcast(figures), "tag", "left").fillna(defaults)
+    return tags.join(figures, "tag", "left").fillna(defaults)
 
 
 def outcome_summary(outcomes: DataFrame, *keys: str) -> DataFrame:
@@ -200,7 +200,7 @@ def precision_at_k(
         )
     )
     ks = small_table(questions.sparkSession, [(k + 1,) for k in range(max_k)], {"k": "int"})
-    return ks.join(F.broadcast(sums), "k", "left").fillna({"n_questions": 0})
+    return ks.join(sums, "k", "left").fillna({"n_questions": 0})
 
 
 def _with_label_sets(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -277,7 +277,7 @@ def compare_quality(
         {"model_index": "int", "model_version": "string", "n_labels": "bigint"},
     )
     return (
-        versions.join(F.broadcast(totals), "model_index", "left")
+        versions.join(totals, "model_index", "left")
         .fillna(0)
         .selectExpr(
             "model_version",

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import count_items, string_array
+from tagloom.functions.arrays import count_items, string_array, transform_sql
 from tagloom.model import Vocabulary
 from tagloom.operators.ranking import item_counts, top_k
 from tagloom.settings import TrainingSettings, as_fraction
@@ -74,12 +74,13 @@ def vectorize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def vector_indices(vector: str = "features") -> Column:
-    """The positions of the stored entries of a sparse vector column."""
-    return F.coalesce(F.unwrap_udt(vector)["indices"], F.array())
+    """The positions of the stored entries of a vector column; a dense vector stores them all."""
+    every_position = transform_sql(vector_values(vector), "(value, i) -> i")
+    return F.coalesce(F.unwrap_udt(vector)["indices"], every_position)
 
 
 def vector_values(vector: str = "features") -> Column:
-    """The stored entries of a sparse vector column."""
+    """The stored entries of a vector column."""
     return F.unwrap_udt(vector)["values"]
 
 
@@ -109,23 +110,21 @@ def tag_term_profiles(
     """
     grouped = vectors.selectExpr("features", "explode(array_union(tags, array(NULL))) AS tag")
     sizes = grouped.groupBy("tag").agg(F.count("*").alias("n"))
-    cells = (
-        vocabulary.to_frame(vectors.sparkSession)
-        .select("term_index", "term", F.explode(string_array(labels)).alias("tag"))
-        .withColumn("weight", F.lit(0.0))
-    )
+    terms = vocabulary.to_frame(vectors.sparkSession)
+    # A term that a label never has still takes part in that label's ranking.
+    zeros = terms.select(F.explode(string_array(labels)).alias("tag"), "term_index", F.lit(0.0))
     mean_without = "coalesce(try_divide(total_of_all - total, n_of_all - n), 0D)"
     by_gap = Window.partitionBy("tag").orderBy(F.desc(F.round("gap", 9)), "term")
     return (
         explode_vectors(grouped, "tag")
-        .unionByName(cells, allowMissingColumns=True)
+        .union(zeros)
         .groupBy("tag", "term_index")
         .agg(F.sum("weight").alias("total"))
         .selectExpr(
             "*", "max(IF(tag IS NULL, total, 0D)) OVER (PARTITION BY term_index) AS total_of_all"
         )
-        .join(F.broadcast(sizes.selectExpr("*", "max(n) OVER () AS n_of_all")), "tag")
-        .join(F.broadcast(vocabulary.to_frame(vectors.sparkSession)), "term_index")
+        .join(sizes.selectExpr("*", "max(n) OVER () AS n_of_all"), "tag")
+        .join(F.broadcast(terms), "term_index")
         .selectExpr("tag", "term", "total / n AS mean_with", f"total / n - {mean_without} AS gap")
         .select("tag", "term", F.row_number().over(by_gap).alias("rank"), "mean_with", "gap")
         .where(F.col("rank") <= n_terms)

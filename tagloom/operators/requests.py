@@ -115,7 +115,7 @@ def compare_models(
         [(tag, tag in old, tag in new) for tag in sorted(old | new)],
         {"tag": "string", "in_previous": "boolean", "in_current": "boolean"},
     )
-    return labels.join(F.broadcast(counts), "tag", "left").fillna(0)
+    return labels.join(counts, "tag", "left").fillna(0)
 
 
 def unknown_terms(

@@ -16,6 +16,9 @@ from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize
 
+# With a row per weight a model is many times larger than as a matrix. Above this it is shuffled.
+_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def _margins(spark: SparkSession, model: TagModel, features: str) -> Column:
     shared = spark.sparkContext.broadcast((np.ascontiguousarray(model.weights.T), model.intercepts))
@@ -102,11 +105,13 @@ def explain_predictions(scored: DataFrame, model: TagModel, n_terms: int, key: s
         .where("weight > 0")
         .selectExpr("label_index", "term_index", "tag", "term", "weight AS label_weight")
     )
+    if model.weights.size <= _MAX_BROADCAST_ROWS:
+        supporting = F.broadcast(supporting)
     predictions = scored.selectExpr(key, "features", "posexplode(margins) AS (label_index, margin)")
     strongest = Window.partitionBy(key, "tag").orderBy(F.desc("contribution"), "term")
     return (
         explode_vectors(predictions.where("margin > 0"), key, "label_index")
-        .join(F.broadcast(supporting), ["label_index", "term_index"])
+        .join(supporting, ["label_index", "term_index"])
         .withColumn("contribution", F.expr("weight * label_weight"))
         .select(key, "tag", F.row_number().over(strongest).alias("rank"), "term", "contribution")
         .where(F.col("rank") <= n_terms)

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta, timezone
 from fractions import Fraction
 
+# The most labels times terms that are held in memory and broadcast at once: 400 MB of weights.
+MAX_WEIGHTS = 50_000_000
+
 
 def utc_today() -> date:
     return datetime.now(timezone.utc).date()
@@ -58,6 +61,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if min(self.n_labels, self.max_terms, self.max_iterations) < 1:
             raise ValueError("n_labels, max_terms and max_iterations must be at least 1")
+        if self.n_labels * self.max_terms > MAX_WEIGHTS:
+            raise ValueError(f"n_labels times max_terms must be at most {MAX_WEIGHTS}")
         if not 0 <= self.min_df <= self.max_df <= 1:
             raise ValueError("min_df and max_df must satisfy 0 <= min_df <= max_df <= 1")
         if not 0 <= self.test_fraction < 1:

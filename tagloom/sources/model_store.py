@@ -21,15 +21,13 @@ from tagloom.frames import small_table, union_parts
 from tagloom.functions.arrays import sql_is_in
 from tagloom.model import ModelTables, TagModel, Vocabulary
 from tagloom.parallel import run_concurrently
+from tagloom.settings import MAX_WEIGHTS
 from tagloom.sources.folders import Folder, marked_writer
 from tagloom.sources.snapshots import NumberedFolders
 from tagloom.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-# The most labels times terms that are loaded and broadcast at once: 400 MB of weights.
-MAX_LOADED_WEIGHTS = 50_000_000
-
 _TABLE_NAMES = _VOCABULARY, _LABELS, _WEIGHTS = "model_vocabulary", "model_labels", "model_weights"
 _REPORT = "training_report"
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
@@ -77,7 +75,8 @@ class _TableSet:
         """The sizes of the versions that are in all three tables."""
         if not self._has(_LABELS):
             return {}
-        return {row.model_version: row for row in version_sizes(self.tables).collect() if row[-1]}
+        sizes = version_sizes(self.tables).where("is_complete")
+        return {row.model_version: row for row in sizes.collect()}
 
     def report(self) -> DataFrame | None:
         path = table_path(self._path, _REPORT)
@@ -129,7 +128,7 @@ class _TableSet:
 class ModelStore:
     """Saves and loads models. A greater version string is a newer version."""
 
-    def __init__(self, spark: SparkSession, path: str, max_weights: int = MAX_LOADED_WEIGHTS):
+    def __init__(self, spark: SparkSession, path: str, max_weights: int = MAX_WEIGHTS) -> None:
         self.spark = spark
         self.path = path
         self._max_weights = max_weights

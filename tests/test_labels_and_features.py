@@ -173,7 +173,9 @@ def test_frequent_items_with_empty_partitions(spark, texts, expected):
     assert rows_of(found, "term", "estimate") == expected
 
 
-@pytest.mark.parametrize("bad", [{"n_labels": 0}, {"min_df": 0.6, "max_df": 0.5}, {"c": 0}])
+@pytest.mark.parametrize(
+    "bad", [{"n_labels": 0}, {"max_terms": 10**7}, {"min_df": 0.6, "max_df": 0.5}, {"c": 0}]
+)
 def test_senseless_settings_are_refused(bad):
     with pytest.raises(ValueError):
         TrainingSettings(**bad)

@@ -1,10 +1,12 @@
 """Parsing and answering requests. The broken payloads are made up for the tests."""
 
 import json
+import math
 import random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.linalg import Vectors
 
 from tagloom.functions.messages import parse_request
 from tagloom.jobs.predict import run_prediction, run_request_triage, run_tagging
@@ -117,6 +119,12 @@ def test_suggestions_and_explanations_break_ties_by_name(spark):
     assert [row[:4] for row in explained] == [(2, "java", 1, "jvm"), (2, "sql", 1, "join")]
 
 
+def test_dense_and_sparse_vectors_score_alike(spark):
+    both = [(Vectors.dense([0, 1, 0, 0]),), (Vectors.sparse(4, {1: 1.0}),)]
+    scored = scoring.add_margins(spark.createDataFrame(both, ["features"]), samples.model())
+    assert rows_of(scored, "margins") == [([3.0, -2.0, -math.inf],)] * 2
+
+
 def test_comparison_without_a_previous_model(spark):
     raw = samples.requests(spark, *REQUESTS)
     assert rows_of(requests.compare_models(raw, LEXICON, None, samples.model())) == [
