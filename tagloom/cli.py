@@ -140,6 +140,16 @@ def _train(run: Invocation) -> None:
     training.report(run.spark).drop("c", "fold").show(settings.n_labels)
 
 
+@_command(
+    "train-table",
+    {"extract": _required("where the extract is"), **_INPUT} | _MODEL | _NEW_VERSION | _TRAINING,
+)
+def _train_table(run: Invocation) -> None:
+    """Train on an extract in any format, such as that of stream-extract, and publish the model."""
+    rows, settings = run.read(run.extract, schemas.EXTRACT), run.settings(TrainingSettings)
+    train.train_on_extract(rows, *run.lexicon_and_store(), run.version, settings)
+
+
 @_command("refresh", _QUESTIONS | _STAGING | _MODEL | _SELECTION | _TRAINING)
 def _refresh(run: Invocation) -> None:
     """Extract, train from scratch, and publish the model under the as-of date."""
@@ -216,13 +226,20 @@ def _stream_extract(run: Invocation) -> None:
 
 
 @_command(
-    "stream-predict", _REQUESTS | _MODEL | _OUTPUT | _CHECKPOINT | _INTERVAL | _DELAY | _CLEAN
+    "stream-predict",
+    _REQUESTS | _MODEL | _OUTPUT | _CHECKPOINT | _INTERVAL | _DELAY | _CLEAN | _USE_VERSION,
 )
 def _stream_predict(run: Invocation) -> None:
-    """Answer requests as they arrive, with the newest model at the time of the start."""
+    """Answer requests as they arrive, with a model that is loaded at the start."""
     inputs = run.read_stream(run.requests, schemas.TAG_REQUESTS), *run.lexicon_and_store()
     predict_streams.start_prediction_stream(
-        *inputs, run.output, run.checkpoint, run.interval, run.max_delay, run.clean_markup
+        *inputs,
+        run.output,
+        run.checkpoint,
+        interval=run.interval,
+        max_delay=run.max_delay,
+        clean_markup=run.clean_markup,
+        version=run.version,
     ).awaitTermination()
 
 

@@ -60,14 +60,25 @@ def run_training(
     settings: TrainingSettings = TrainingSettings(),
     rejects: str | None = None,
 ) -> Training:
-    """Train on staged CSV files, which are not filtered or cleaned again, and publish the model."""
-    spark = store.spark
-    with temporary_folder(spark, "training") as scratch:
-        records = load_staged(spark, staged, prefix, rejects, scratch)
-        examples = build_examples(records, lexicon, settings, clean_markup=False, scratch=scratch)
+    """Train on the good records of staged CSV files, and publish the model."""
+    with temporary_folder(store.spark, "records") as scratch:
+        records = load_staged(store.spark, staged, prefix, rejects, scratch)
+        return train_on_extract(records, lexicon, store, version, settings)
+
+
+def train_on_extract(
+    extract: DataFrame,
+    lexicon: Lexicon,
+    store: ModelStore,
+    version: str,
+    settings: TrainingSettings = TrainingSettings(),
+) -> Training:
+    """Train on the rows of an extract, which are not filtered or cleaned again, and publish."""
+    with temporary_folder(store.spark, "examples") as scratch:
+        examples = build_examples(extract, lexicon, settings, clean_markup=False, scratch=scratch)
         training = fit_one_vs_rest(examples, settings, version)
-    described = training.report(spark).withColumn("settings", F.lit(json.dumps(asdict(settings))))
-    store.save(training.model, described)
+    as_json = F.lit(json.dumps(asdict(settings)))
+    store.save(training.model, training.report(store.spark).withColumn("settings", as_json))
     return training
 
 

@@ -1,6 +1,6 @@
 """Named queries over one data folder, each a function of ``(spark, data_dir)``.
 
 They run the operators and jobs with the standard parameters. A query that writes does so in a new
-folder under ``spark.checkpoint.dir`` and returns what it reads back. Beside each module, a
-``*_sql`` module states the same results in DuckDB SQL, which the tests compare them with.
+folder under ``spark.checkpoint.dir`` and returns what it reads back. Where SQL can state a
+result, the ``*_sql`` module beside the query does so for DuckDB, and the tests compare the two.
 """

@@ -53,13 +53,14 @@ def start_prediction_stream(
     interval: str | None = None,
     max_delay: str | None = None,
     clean_markup: bool = False,
+    version: str | None = None,
 ) -> StreamingQuery:
     """Append one answer per request to the Parquet table ``output``.
 
-    The newest complete model is loaded once, here. To switch to a newer one, stop the query and
-    call this again with the same checkpoint: earlier answers stay as they are.
+    The model, ``version`` or else the newest complete one, is loaded once, here. To switch or roll
+    back, stop the query and call this again with the same checkpoint: earlier answers stay.
     """
-    tagged = tag_requests(requests, lexicon, store.load(), clean_markup)
+    tagged = tag_requests(requests, lexicon, store.load(version), clean_markup)
     answered = format_answers(_once_per_request(tagged, max_delay))
     writer = answered.writeStream.format("parquet").option("path", output)
     return runtime.start(requests.sparkSession, writer, checkpoint, interval)

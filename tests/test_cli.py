@@ -62,9 +62,10 @@ def test_merge_and_advance(spark, run, tmp_path):
 
 
 def test_streams_of_requests(spark, run, store, tmp_path):
-    run(f"stream-predict {REQUESTS} {MODEL} --output @answers --checkpoint @checkpoint")
     run(f"stream-hourly-tags {REQUESTS} {MODEL} --state @hourly")
     run(f"stream-health {REQUESTS} {MODEL} --state @health")
+    store.save(samples.model("2024-01-31", strength=0.0))
+    run(f"stream-predict {REQUESTS} {MODEL} --output @answers --checkpoint @done --version 2023-10-31")
     assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "tags") == [("java",)]
     assert predict.hourly_tags_table(spark, str(tmp_path / "hourly")).read().count() == 1
     assert predict.request_health_table(spark, str(tmp_path / "health")).read().count() == 6
@@ -80,6 +81,9 @@ def test_streams_of_questions_and_updates(spark, run, store, tmp_path):
     assert updates.predictions_table(spark, str(tmp_path / "retag")).read().count() == 61
     assert len(store.versions()) == 2
 
+    run(f"train-table --extract @staged {MODEL} --version 2024-02-01")
+    assert store.load().labels == ["c#", "java", "sql"]
+
 
 def test_importing_an_english_lexicon(spark, run, tmp_path):
     # Made-up lines in the format of WordNet.
