@@ -1,4 +1,4 @@
-"""The arithmetic that runs inside tasks, on one Arrow batch at a time.
+"""The array work that runs inside tasks, on one Arrow batch at a time.
 
 This is the only Python that executors run. It needs nothing but NumPy and PyArrow and travels with
 the tasks, so the library does not have to be installed on the cluster.
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CELLS_IN_CACHE = 1 << 16
 _N_SLICES = 128
 
+CHUNKS_SCHEMA = "file_path string, block bigint, part bigint, text string"
 BLOCKS_SCHEMA = "block binary"
 SLICES_SCHEMA = "slice int, cells binary"
 
@@ -76,6 +78,17 @@ def is_first_occurrence(*keys: pa.Array) -> pa.Array:
     return pa.array(is_first)
 
 
+def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``file_path, block, value`` lines of each batch as one text per block of a file."""
+    for part, batch in enumerate(batches):
+        runs = (pc.run_end_encode(batch[name]).run_ends for name in ("file_path", "block"))
+        offsets = np.append(0, np.union1d(*runs))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["value"]), "\n")
+        chunks = batch.drop_columns("value").take(offsets[:-1])
+        chunks = chunks.append_column("part", pa.repeat(part, len(chunks)))
+        yield chunks.append_column("text", pc.binary_join_element_wise(joined, "", "\n"))
+
+
 class Block(NamedTuple):
     """A batch of examples as one cached value, so that a pass has no rows to convert.
 

@@ -51,13 +51,16 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def absolute(self) -> str:
-        """The path with its scheme and authority."""
-        return self._file_system.makeQualified(self._location).toString().rstrip("/")
+    def uri(self, start: str = "") -> str:
+        """What the URI of every entry begins with whose relative path begins with ``start``."""
+        # Hadoop drops a final slash or dot from a path, so a letter shields it.
+        inner = self / f"{start}x"
+        absolute = Folder(self.spark, self._file_system.makeQualified(inner._location).toString())
+        return absolute._location.toUri().toString()[:-1]
 
     def contains(self, other: Folder) -> bool:
         """Whether ``other`` is this folder or lies inside it."""
-        return f"{other.absolute()}/".startswith(f"{self.absolute()}/")
+        return other.uri().startswith(self.uri())
 
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom import schemas
+from tagloom import kernels, schemas
 from tagloom.frames import spread
 from tagloom.functions.arrays import ColumnOrName, string_array, transform_sql
 from tagloom.functions.dates import parse_iso_timestamp
 from tagloom.sources.folders import Folder
 from tagloom.sources.scratch import materialize
 
+# A field may be quoted, and its quote may never close. A record is not a blank line.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]+|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\A\ufeff|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
@@ -30,6 +31,10 @@ def is_staged_csv(file_name: ColumnOrName, prefix: str) -> Column:
     return F.startswith(file_name, F.lit(prefix)) & F.endswith(file_name, F.lit(".csv"))
 
 
+def _records(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
 def _raw_fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD}\\r?)"))
 
@@ -47,12 +52,11 @@ def header_names(file_text: ColumnOrName) -> Column:
 
 def split_records(files: DataFrame) -> DataFrame:
     """``file_name, header, record`` for each record of ``file_name, file_text`` rows."""
-    records = F.regexp_extract_all("file_text", F.lit(_RECORD), 0)
     return (
         files.select("file_name", "file_text", header_names("file_text").alias("header"))
-        .select("file_name", "header", F.posexplode(records).alias("position", "record"))
+        .select("*", F.posexplode(_records("file_text")).alias("position", "record"))
         .where("position > 0")
-        .drop("position")
+        .select("file_name", "header", "record")
     )
 
 
@@ -73,81 +77,70 @@ def folder_records(
 
     As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
-    size = F.col("_metadata.file_size")
-    whole = _scan_folder(spark, path, prefix, size <= max_whole_bytes, wholetext="true")
-    records = spread(split_records(whole.selectExpr("file_name", "value AS file_text")))
-    lines = _scan_folder(spark, path, prefix, size > max_whole_bytes, lineSep="\n")
+    root = Folder(spark, path)
+    file_path = F.col("_metadata.file_path")
+    is_staged = file_path.startswith(root.uri(prefix))
+    is_small = F.col("_metadata.file_size") <= max_whole_bytes
+    relative = F.substr("file_path", F.lit(len(root.uri()) + 1))
+    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+
+    def scan(wanted: Column, **options: str) -> DataFrame:
+        """Conditions on file metadata prune the files before they are read."""
+        reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv", **options)
+        staged = reader.format("text").load(path).where(is_staged & wanted)
+        return staged.select(file_path, F.expr("_metadata.file_block_start AS block"), "value")
+
+    small = scan(is_small, wholetext="true").withColumnRenamed("value", "file_text")
+    records = spread(split_records(small.withColumn("file_name", file_name)))
+    lines = scan(~is_small, lineSep="\n")
     if lines.rdd.getNumPartitions() == 0:
         return records
-    return records.unionByName(_records_from_lines(lines))
-
-
-def _scan_folder(
-    spark: SparkSession, path: str, prefix: str, wanted: Column, **options: str
-) -> DataFrame:
-    """``value, file_name, block``. Conditions on file metadata prune files before they are read."""
-    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    file_name = F.substr(absolute, F.lit(len(Folder(spark, path).absolute()) + 2))
-    return (
-        spark.read.format("text")
-        .load(path, recursiveFileLookup="true", pathGlobFilter="*.csv", **options)
-        .where(wanted & is_staged_csv(file_name, prefix))
-        .withColumns({"file_name": file_name, "block": F.col("_metadata.file_block_start")})
-    )
+    chunks = lines.mapInArrow(kernels.join_lines, kernels.CHUNKS_SCHEMA)
+    return records.unionByName(_records_from_chunks(chunks.withColumn("file_name", file_name)))
 
 
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from the lines of files that several tasks have read, a block each.
+def _records_from_chunks(chunks: DataFrame) -> DataFrame:
+    """The records of files that several tasks have read as chunks of whole lines.
 
-    In RFC 4180 a line starts a record if an even number of quotes precedes it. A task cannot know
-    that of its first line, so it notes each line's record start for both cases. A table with one
-    row per block then settles the case, and names the record that runs into the block.
+    In RFC 4180 a chunk opens inside a quote if an odd number of quotes precedes it. A running
+    total over one small row per chunk settles that. The start of such a chunk is then moved to
+    the chunk in which its record began, after which every chunk holds whole records.
     """
-    in_block = "OVER (PARTITION BY file_name, block ORDER BY line)"
-    earlier_blocks = (
-        "OVER (PARTITION BY file_name ORDER BY block"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    start = "IF(opens_in_quote, start_if_open, start_if_closed)"
-    lines = materialize(
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("quotes", F.regexp_count("value", F.lit('"')))
-        .selectExpr("*", f"(sum(quotes) {in_block} - quotes) & 1 = 1 AS after_odd")
-        .selectExpr(
-            "*",
-            f"max(IF(after_odd, (block, line), NULL)) {in_block} AS start_if_open",
-            f"max(IF(after_odd, NULL, (block, line))) {in_block} AS start_if_closed",
-        )
-    )
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("start_if_open").alias("start_if_open"),
-            F.max("start_if_closed").alias("start_if_closed"),
-        )
-        .selectExpr("*", f"coalesce(sum(quotes) {earlier_blocks}, 0) & 1 = 1 AS opens_in_quote")
-        .selectExpr(
-            "file_name", "block", "opens_in_quote", f"max({start}) {earlier_blocks} AS carried"
+    rest_of_record = F.regexp_extract("text", r'^[^"]*+"(?:[^"\n]+|"[^"]*+")*+\n', 0)
+    has_header = F.expr("block = 0") & F.regexp_like("text", F.lit(_RECORD))
+    chunks = materialize(
+        chunks.select(
+            "file_name",
+            F.struct("block", "part").alias("chunk"),
+            "text",
+            F.expr("""octet_length(text) - octet_length(replace(text, '"')) AS n_quotes"""),
+            F.nullif(F.length(rest_of_record), F.lit(0)).alias("rest_length"),
+            F.when(has_header, header_names("text")).alias("first_record"),
         )
     )
-    joined = F.expr(r"array_join(sort_array(collect_list((block, line, value))).value, '\n')")
-    records = materialize(
-        lines.join(blocks, ["file_name", "block"])
-        .groupBy("file_name", F.expr(f"coalesce({start}, carried) AS start"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-        .where("record != ''")
+    so_far = "PARTITION BY file_name ORDER BY chunk"
+    earlier = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    positions = chunks.selectExpr(
+        "*", f"coalesce(sum(n_quotes) OVER ({earlier}), 0) & 1 = 1 AS in_quote"
+    ).selectExpr(
+        "file_name",
+        "chunk",
+        "in_quote",
+        f"max(IF(in_quote AND rest_length IS NULL, NULL, chunk)) OVER ({earlier}) AS began_in",
+        f"first(first_record, true) OVER ({so_far}) AS header",
+        f"min(IF(first_record IS NULL, NULL, chunk)) OVER ({so_far}) AS header_chunk",
     )
-    # The header is joined by block, so that a large file is not one hot key.
-    records = records.withColumn("block", F.col("start.block"))
-    headers = (
-        records.groupBy("file_name", "block")
-        .agg(F.expr("min((start, record)) AS first"))
-        .selectExpr("file_name", "block", "min(first) OVER (PARTITION BY file_name) AS first")
-        .withColumn("header", header_names("first.record"))
+    moved_and_kept = "stack(2, began_in, left(text, cut), chunk, substr(text, cut + 1))"
+    return (
+        chunks.join(positions, ["file_name", "chunk"])
+        .withColumn("cut", F.expr("IF(in_quote, coalesce(rest_length, length(text)), 0)"))
+        .selectExpr("*", f"{moved_and_kept} AS (owner, piece)")
+        .groupBy("file_name", "owner", "header", "header_chunk")
+        .agg(F.expr("array_join(sort_array(collect_list((chunk, piece))).piece, '') AS text"))
+        .select("*", F.posexplode(_records("text")).alias("position", "record"))
+        .where("position > 0 OR owner != header_chunk")
+        .select("file_name", "header", "record")
     )
-    with_header = records.join(headers, ["file_name", "block"])
-    return with_header.where("start > first.start").select("file_name", "header", "record")
 
 
 def _typed(text: Column, kind: str) -> Column:
