@@ -77,10 +77,9 @@ def lemma_candidates_sql(token: str, longest_verb: int) -> str:
     too_long = f".{{{longest_verb + len(dropped[0]) + 1}}}"
     step = rf"(?s)\G(?:(?={too_long}){ending})*+(?!{too_long})(?=(.*)){ending}"
     path = f"transform(regexp_extract_all(reverse({token}), r'{step}'), word -> reverse(word))"
-    return f"""IF(
-        reverse({token}) RLIKE '^{ending}{ending}',
-        flatten(transform({path}, word -> {_one_step_sql("word")})),
-        {_one_step_sql(token)})"""
+    several_endings = f"reverse({token}) RLIKE '^{ending}{ending}'"
+    every_step = f"flatten(transform({path}, word -> {_one_step_sql('word')}))"
+    return f"IF({several_endings}, {every_step}, {_one_step_sql(token)})"
 
 
 def lemmatize(tokens: ColumnOrName, lexicon: Lexicon) -> Column:

@@ -13,6 +13,7 @@ from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.extract import is_selected
 from tagloom.operators.labels import choose_labels, keep_top_tags
+from tagloom.parallel import run_concurrently
 from tagloom.settings import Selection, TrainingSettings, utc_midnight
 from tagloom.sources.lexicons import load_lexicon
 from tagloom.sources.model_store import ModelStore
@@ -59,7 +60,13 @@ class Dataset:
 
     def examples(self) -> DataFrame:
         """The labelled questions with their normalized ``text`` and ``terms``."""
-        return prepare_text(spread(self.labelled()), self.lexicon)
+        labelled, lexicon = run_concurrently(self.spark, [self.labelled, lambda: self.lexicon])
+        return prepare_text(spread(labelled), lexicon)
+
+    def lexicon_and_model(self) -> tuple[Lexicon, TagModel]:
+        """What scoring needs, loaded side by side."""
+        lexicon, model = run_concurrently(self.spark, [lambda: self.lexicon, lambda: self.model])
+        return lexicon, model
 
     def new_store(self) -> ModelStore:
         """An empty model store in a scratch folder."""

@@ -61,14 +61,14 @@ def predict_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON response to every request."""
     data = Dataset(spark, data_dir)
-    tagged = requests.tag_requests(data.texts("tag_requests"), data.lexicon, data.model)
+    tagged = requests.tag_requests(data.texts("tag_requests"), *data.lexicon_and_model())
     return requests.drop_copies(requests.format_answers(tagged).select("request_id", "response"))
 
 
 def _request_vectors(data: Dataset) -> DataFrame:
+    lexicon, model = data.lexicon_and_model()
     valid = requests.valid_requests(data.texts("tag_requests"))
-    terms = requests.request_terms(valid, data.lexicon)
-    vectors = features.vectorize(terms, data.model.vocabulary)
+    vectors = features.vectorize(requests.request_terms(valid, lexicon), model.vocabulary)
     return requests.drop_copies(vectors.select("request_id", "features"))
 
 
@@ -118,7 +118,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers change when requests get the cleaning that training text gets."""
     data = Dataset(spark, data_dir)
-    return requests.serving_skew(data.texts("tag_requests"), data.lexicon, data.model)
+    return requests.serving_skew(data.texts("tag_requests"), *data.lexicon_and_model())
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 terms that most requests use but the deployed vocabulary lacks."""
     data = Dataset(spark, data_dir)
-    raw = data.texts("tag_requests")
-    return requests.unknown_terms(raw, data.lexicon, data.model.vocabulary, 200)
+    lexicon, model = data.lexicon_and_model()
+    return requests.unknown_terms(data.texts("tag_requests"), lexicon, model.vocabulary, 200)
 
 
 def tag_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:

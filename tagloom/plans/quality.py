@@ -13,7 +13,8 @@ def _scored(
 ) -> tuple[DataFrame, list[str]]:
     data = Dataset(spark, data_dir)
     questions = data.selected_texts() if selected_only else data.texts("questions")
-    return evaluation.score_against_truth(questions, data.lexicon, data.model), data.model.labels
+    lexicon, model = data.lexicon_and_model()
+    return evaluation.score_against_truth(questions, lexicon, model), model.labels
 
 
 def evaluate_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good the first one to five suggestions are."""
     data = Dataset(spark, data_dir)
-    return evaluation.precision_at_k(data.selected_texts(), data.lexicon, data.model, 5)
+    return evaluation.precision_at_k(data.selected_texts(), *data.lexicon_and_model(), 5)
 
 
 def tag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

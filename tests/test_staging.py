@@ -20,7 +20,7 @@ AWKWARD += ['""', '\\"', "\\", "#", "\t", " ", "\x00", "\ufeffé🙂", ",", "\n\
 
 FILES = {
     "query-result/a.csv": 'id,title,tags\n1,"two\n\nlines, ""quoted""",sql\n\n2,null,\n1, x ,""\n',
-    "query-result/deep/b +%20.csv": '"tags",remark,"id",score\r\njava,x,3,n/a\r\n\r\nc#,y,4,-7',
+    "query-result/deep/é +%20.csv": '"tags",remark,"id",score\r\njava,x,3,n/a\r\n\r\nc#,y,4,-7',
     "query-result-2/c.csv": 'id,title\n5\n5,a,b\n1x,a\n,a\n9223372036854775808,a\n6,ok\n7,"cut\n8,x\n',
     "query-result/bom.csv": "\ufeffid\n9\n",
     "query-result/header.csv": "id,body,answer_count,creation_date,tags,score,title\n",
@@ -33,8 +33,8 @@ GOOD = [
     (1, "query-result/a.csv", " x ", None, None),
     (1, "query-result/a.csv", 'two\n\nlines, "quoted"', "sql", None),
     (2, "query-result/a.csv", "null", None, None),
-    (3, "query-result/deep/b +%20.csv", None, "java", None),
-    (4, "query-result/deep/b +%20.csv", None, "c#", -7),
+    (3, "query-result/deep/é +%20.csv", None, "java", None),
+    (4, "query-result/deep/é +%20.csv", None, "c#", -7),
     (6, "query-result-2/c.csv", "ok", None, None),
     (9, "query-result/bom.csv", None, None, None),
 ]
