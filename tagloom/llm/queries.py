@@ -6,19 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.frames import spread
-from tagloom.llm import exact_dedup, line_dedup, near_dedup, packing, token_files
+from tagloom.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+)
+from tagloom.llm.labels import is_held_out
 from tagloom.llm.minhash import NearDuplicateSettings
 from tagloom.llm.tokenizing import TextEncoder
 from tagloom.sources.scratch import scratch_table
 from tagloom.sources.tables import table_path
 
 SEQUENCE_LENGTH = 2048
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(~is_held_out())
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decontamination.split_answers(read(spark, data_dir, "benchmark"))
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     encoder = TextEncoder.from_file("word_bpe_49k.json", end_id=0, folder=tokenizer_dir)
@@ -55,3 +76,35 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """All documents without the lines that ten or more sources have."""
     cleaned = line_dedup.remove_boilerplate(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    return _predictions(quality.score_quality(spread(docs), model), MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir))
+    return _predictions(toxicity.score_toxicity(spread(docs), model), MIN_TOXICITY)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model counted from all documents."""
+    model = language.fit_language_model(read(spark, data_dir, "documents"))
+    return language.identify_languages(read(spark, data_dir, "pages"), model)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    docs = read(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(spread(docs), benchmark_items(spark, data_dir))
+    return decontamination.flag_contaminated(docs, leaks)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
