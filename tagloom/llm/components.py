@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.tables import look_up
 from tagloom.sources.scratch import materialize
 
+LINKS_AT_ONCE = 1_000_000
+
+_LINKS = "node long, root long"
 
-def connected_components(links: DataFrame, folder: str) -> DataFrame:
+
+def connected_components(links: DataFrame, folder: str, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``node, root`` for every linked node but the smallest of its component, which is the root.
 
-    ``links`` is a stored table of ``node, root`` with ``node > root``. The number of links never
-    grows, and that of steps is polylogarithmic. Each step is written under ``folder``.
+    ``links`` is a stored table of ``node, root`` with ``node > root``. Each task first turns its own
+    links into stars, about ``links_at_once`` at a time, which saves most of the shuffled steps. The
+    number of links never grows, and that of steps is polylogarithmic. Each is written under ``folder``.
     """
+    shares = links.coalesce(1 + links.count() // links_at_once)
+    links = materialize(shares.mapInArrow(lambda batches: _contract(batches, links_at_once), _LINKS), folder)
     while not _is_forest_of_stars(links):
         # Larger neighbours move to the smallest node around each node, and then the smaller ones do.
         hubs = _smallest_neighbours(links, folder).withColumnRenamed("hub", "root")
         links = look_up(links, hubs, "root", "inner", weight="degree")
         links = materialize(links.select("node", F.col("smallest").alias("root")).distinct(), folder)
-        if _is_forest_of_stars(links):
-            break
         hubs = _smallest_neighbours(links, folder).withColumnRenamed("hub", "node")
         moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
         links = look_up(links, hubs, "node", "inner", weight="degree")
@@ -29,6 +38,31 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     return links
 
 
+def _contract(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= links_at_once:
+            yield _stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Links from each node to the smallest that these links lead to, by hooking and pointer jumping."""
+    nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while ((higher := parents[parents]) != parents).any():
+            parents = higher
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    linked = nodes[parents] != nodes
+    return pa.record_batch({"node": nodes[linked], "root": nodes[parents[linked]]})
+
+
 def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("node", "root")).alias("hub"), "root")
 

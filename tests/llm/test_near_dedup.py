@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tagloom.llm import minhash, queries
 from tagloom.llm.components import connected_components
@@ -93,10 +94,12 @@ def test_pruning_drops_a_distant_pair_and_keeps_a_close_one():
     assert survivors.select(["node", "partners"]).to_pydict() == {"node": [0, 1], "partners": [[1], []]}
 
 
-def test_components_of_a_long_path_and_a_random_graph(spark, tmp_path):
+@pytest.mark.parametrize("links_at_once", [10, 1000])
+def test_components_of_a_long_path_and_a_random_graph(spark, tmp_path, links_at_once):
     chooser = random.Random(3)
     links = [(i + 1, i) for i in range(60)]
     links += [tuple(sorted(chooser.sample(range(100, 400), 2), reverse=True)) for _ in range(200)]
-    roots = connected_components(spark.createDataFrame(links, "node long, root long"), str(tmp_path))
+    chooser.shuffle(links)
+    roots = connected_components(spark.createDataFrame(links, "node long, root long"), str(tmp_path), links_at_once)
     expected = smallest_reachable(range(400), links)
     assert tuples(roots) == ordered((node, root) for node, root in expected.items() if node != root)
