@@ -73,12 +73,15 @@ def _group_rows(docs: DataFrame, settings: NearDuplicateSettings, folder: str) -
     has_words = F.col("n_shingles") > 0
     copies = rows.where(has_words).groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n_copies"))
     copies = materialize(copies.where(F.col("n_copies") > 1), folder)
-    merged = look_up(rows, copies, "digest", "left", weight="n_copies").withColumn("first", F.coalesce("first", "node"))
+    firsts = look_up(rows.where(has_words), copies, "digest", "left", weight="n_copies")
+    roots = _link(firsts.where(F.col("node") == F.coalesce("first", "node")), rows, docs, settings, folder)
 
-    roots = _link(merged.where(has_words & (F.col("node") == F.col("first"))), rows, docs, settings, folder)
-    rooted = look_up(merged, roots.withColumnRenamed("node", "first"), "first", "left")
-    rooted = rooted.select("node", "doc_id", "row_key", "n_shingles", F.coalesce("root", "first").alias("root"))
-    rooted = materialize(rooted, folder)
+    # Copies find their root by their digest, for which the counts tell which keys are hot.
+    copies = look_up(copies.withColumnRenamed("first", "node"), roots, "node", "left")
+    copies = copies.select("digest", "n_copies", F.coalesce("root", "node").alias("copy_root"))
+    rooted = look_up(look_up(rows, roots, "node", "left"), copies, "digest", "left", weight="n_copies")
+    root = F.coalesce("copy_root", "root", "node").alias("root")
+    rooted = materialize(rooted.select("node", "doc_id", "row_key", "n_shingles", root), folder)
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", "node")
     groups = rooted.groupBy("root").agg(F.min(rank).alias("keeper"), F.count("*").alias("component_size"))
@@ -87,7 +90,9 @@ def _group_rows(docs: DataFrame, settings: NearDuplicateSettings, folder: str) -
     return grouped.withColumn("keeper", F.coalesce("keeper", rank)).fillna(1, ["component_size"])
 
 
-def _link(nodes: DataFrame, rows: DataFrame, docs: DataFrame, settings: NearDuplicateSettings, folder: str) -> DataFrame:
+def _link(
+    nodes: DataFrame, rows: DataFrame, docs: DataFrame, settings: NearDuplicateSettings, folder: str
+) -> DataFrame:
     """``node, root`` for the nodes that are linked to a smaller one."""
     members = _shared_buckets(nodes, settings, folder)
     comparison = _Comparison.of(members, rows, docs, settings, folder)
