@@ -50,6 +50,11 @@ class MerkleTree:
     def level(self, depth: int) -> DataFrame:
         return self.spark.read.schema(_RECORDS if depth == RECORD_DEPTH else _NODES).parquet(self._folder(depth))
 
+    def children(self, parents: DataFrame, depth: int) -> DataFrame:
+        """The nodes right below some nodes of a level, given as a stored table of ``parent`` paths."""
+        nodes = self.level(depth + 1).withColumn("parent", F.slice("path", 1, depth))
+        return look_up(nodes, parents, "parent", "left_semi")
+
     def root(self) -> bytes | None:
         """One digest for the whole replica; None if it holds no bytes."""
         return next((bytes(row.digest) for row in self.level(0).collect()), None)
@@ -73,8 +78,7 @@ def locate_corruption(expected: MerkleTree, actual: MerkleTree) -> DataFrame:
         for depth in range(1, RECORD_DEPTH):
             unmatched = ours.unionByName(theirs).groupBy("path", "digest").count().where(F.col("count") == 1)
             parents = materialize(unmatched.select(F.col("path").alias("parent")).distinct(), folder)
-            children = (tree.level(depth + 1).withColumn("parent", F.slice("path", 1, depth)) for tree in (expected, actual))
-            ours, theirs = (look_up(level, parents, "parent", "left_semi") for level in children)
+            ours, theirs = expected.children(parents, depth), actual.children(parents, depth)
 
         same = ["path", "length", "digest"]
         return materialize(_classify(ours.join(theirs, same, "left_anti"), theirs.join(ours, same, "left_anti")))
@@ -99,5 +103,8 @@ def _classify(expected: DataFrame, actual: DataFrame) -> DataFrame:
         F.nullif("record_id", F.lit("")).alias("record_id"),
         F.coalesce("expected.target_uri", "actual.target_uri").alias("target_uri"),
         status.alias("status"),
-        *(F.col(f"{name}.{part}").alias(f"{name}_{part}") for name in ("expected", "actual") for part in ("offset", "length")),
+        F.col("expected.offset").alias("expected_offset"),
+        F.col("expected.length").alias("expected_length"),
+        F.col("actual.offset").alias("actual_offset"),
+        F.col("actual.length").alias("actual_length"),
     )

@@ -37,7 +37,8 @@ def plain_score(query, entry, frequencies, n_entries, mean_length):
 @given(st.integers(0, 10**6), st.integers(1, 70), st.sampled_from([1, 4, 32]), st.sampled_from([0.05, 0.3, 0.6, 1]))
 def test_search_equals_scoring_every_entry(seed, n_entries, block_entries, threshold):
     chooser = np.random.default_rng(seed)
-    entries, asked = ([(chooser.zipf(1.2, chooser.integers(1, 40)) % 900).tolist() for _ in range(n)] for n in (n_entries, 20))
+    texts = [(chooser.zipf(1.2, chooser.integers(1, 40)) % 900).tolist() for _ in range(n_entries + 20)]
+    entries, asked = texts[:n_entries], texts[n_entries:]
     asked.append(entries[-1] + asked[0])
     index = Bm25Index([np.array(entry, np.uint64) for entry in entries], block_entries)
     terms = index.term_numbers(np.concatenate(asked).astype(np.uint64))
@@ -45,7 +46,7 @@ def test_search_equals_scoring_every_entry(seed, n_entries, block_entries, thres
     found = {(q, e): score for q, e, score in zip(*index.search(query[terms >= 0], terms[terms >= 0], threshold))}
 
     corpus = Counter(term for entry in entries for term in set(entry)), n_entries, np.mean(list(map(len, entries)))
-    scores = {(q, e): plain_score(words, entry, *corpus) for q, words in enumerate(asked) for e, entry in enumerate(entries)}
+    scores = {(q, e): plain_score(asked[q], entries[e], *corpus) for q, e in np.ndindex(len(asked), n_entries)}
     assert found == pytest.approx({pair: score for pair, score in scores.items() if score >= threshold - 1e-9})
 
 
@@ -72,9 +73,15 @@ def test_leaks_are_found_wherever_they_lie(spark, max_index_bytes):
         (11, long),
         (11, long),
     ]
-    clean = [*odd_rows(), (11, "yes or no? no"), (12, " ".join(reversed(words))), (13, " ".join(words[:7]) + " x " + answer)]
+    clean = [
+        *odd_rows(),
+        (11, "yes or no? no"),
+        (12, " ".join(reversed(words))),
+        (13, " ".join([*words[:7], "x", answer])),
+    ]
     docs = documents(spark, [*leaking, *clean], clashing=True)
-    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS), DecontaminationSettings(max_index_bytes=max_index_bytes))
+    sharding = DecontaminationSettings(max_index_bytes=max_index_bytes)
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS), sharding)
 
     assert tuples(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap", "first_word") == ordered(
         [
@@ -97,5 +104,6 @@ def test_empty_tables(spark):
 
 
 def test_the_last_sentence_is_the_answer(spark):
-    items = spark.createDataFrame([(1, "One. Is it 2.5? It is. "), (2, "No stop."), (3, None)], "item_id long, text string")
+    texts = [(1, "One. Is it 2.5? It is. "), (2, "No stop."), (3, None)]
+    items = spark.createDataFrame(texts, "item_id long, text string")
     assert tuples(split_answers(items)) == [(1, "One. Is it 2.5?", " It is. "), (2, "No stop.", ""), (3, None, None)]

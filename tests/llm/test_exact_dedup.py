@@ -40,6 +40,7 @@ def test_odd_tables(spark, rows):
 
 def test_hot_groups_and_colliding_digests(spark, no_small_tables, monkeypatch):
     monkeypatch.setattr("tagloom.llm.exact_dedup.MAX_HOT_KEYS", 2)
-    rows = [(i, "hot" if i % 3 else str(i % 200)) for i in range(900)] + [(900, "on its own"), (901, "pair"), (902, "PAIR")]
+    rows = [(i, "hot" if i % 3 else str(i % 200)) for i in range(900)]
+    rows += [(900, "on its own"), (901, "pair"), (902, "PAIR")]
     found = find_exact_duplicates(documents(spark, rows), digest=F.length, n_salts=2)
     assert tuples(found, *DECISION) == brute_force(rows)

@@ -46,9 +46,10 @@ def test_records_tile_their_file_however_it_is_split(spark, tmp_path, small_spli
     found = read_records(spark, archive(tmp_path / "a", files)).orderBy("offset").collect()
 
     assert {row.file for row in found} == {"d/x.warc", "x.warc.gz"}
+    names = [None, *(f"a{i}" for i in range(200)), "binary", "empty", "nest", "last"]
     for rows in (found[::2], found[1::2]):
         assert [row.offset + row.length for row in rows] == list(accumulate(map(len, parts)))
-        assert [row.record_id for row in rows] == [None, *(f"a{i}" for i in range(200)), "binary", "empty", "nest", "last"]
+        assert [row.record_id for row in rows] == names
         assert [row.digest for row in rows[1:-2]] == [hashlib.sha256(part).digest() for part in parts[1:-2]]
 
 

@@ -18,11 +18,15 @@ def model(spark):
 
 
 def test_the_text_alone_agrees_with_the_declared_language(spark, data_dir, corpus_db):
-    declared = {i: re.search('lang="(..)"', html)[1] for i, html in corpus_db.sql("SELECT page_id, html FROM pages").fetchall() if html}
+    markup = corpus_db.sql("SELECT page_id, html FROM pages WHERE html <> ''").fetchall()
+    declared = {page_id: re.search('lang="(..)"', html)[1] for page_id, html in markup}
     pages = [page for page in queries.page_languages(spark, data_dir).collect() if page.page_id in declared]
-    assert len(pages) == len(declared) and all(page.declared_language == declared[page.page_id] for page in pages)
-    by_text, fused = (sum(page[name] == declared[page.page_id] for page in pages) for name in ("text_language", "language"))
-    assert fused >= by_text > 0.95 * len(pages)
+
+    def n_agreeing(column):
+        return sum(page[column] == declared[page.page_id] for page in pages)
+
+    assert n_agreeing("declared_language") == len(pages) == len(declared)
+    assert n_agreeing("language") >= n_agreeing("text_language") > 0.95 * len(pages)
 
 
 def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model):
