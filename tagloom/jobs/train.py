@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import Fit, Start
@@ -21,6 +24,9 @@ from tagloom.sources.model_store import ModelStore
 from tagloom.sources.scratch import materialize, temporary_folder
 from tagloom.sources.snapshots import Snapshots
 
+logger = logging.getLogger(__name__)
+
+_LEARNED_FROM = ("id", "title", "body", "tags")
 _PROGRESS = {"label_index": "bigint", "n_iterations": "int", "parameters": "array<double>"}
 
 
@@ -35,17 +41,23 @@ def load_staged(
     prefix: str = "",
     rejects: str | None = None,
     scratch: str | None = None,
+    columns: Sequence[str] = tuple(schemas.EXTRACT),
 ) -> DataFrame:
     """The good records of the staged CSV files under a prefix. The files are parsed once.
 
-    ``staged`` is a folder, or a table of ``file_name, file_text``. Bad records go to the
-    ``rejects_table`` at the path ``rejects``.
+    ``staged`` is a folder, or a table of ``file_name, file_text``. The number of bad records is
+    logged, and they go to the ``rejects_table`` at the path ``rejects``. Only ``columns`` are kept.
     """
     if isinstance(staged, DataFrame):
         records = staged_files.listing_records(staged, prefix)
     else:
-        records = staged_files.folder_records(spark, staged, prefix)
-    parsed = materialize(staged_files.parse_records(records), scratch)
+        records = staged_files.folder_records(spark, staged, prefix, scratch=scratch)
+    counts = Observation()
+    parsed = staged_files.parse_records(records).select("file_name", *columns, "record", "problem")
+    parsed = parsed.observe(counts, F.count("problem").alias("bad"), F.count("*").alias("all"))
+    parsed = materialize(parsed, scratch)
+    level = logging.WARNING if counts.get["bad"] else logging.INFO
+    logger.log(level, "%(bad)d of %(all)d staged records are bad", counts.get)
     if rejects:
         rejects_table(spark, rejects).append(staged_files.bad_records(parsed))
     return staged_files.good_records(parsed)
@@ -62,7 +74,7 @@ def run_training(
 ) -> Training:
     """Train on the good records of staged CSV files, and publish the model."""
     with temporary_folder(store.spark, "records") as scratch:
-        records = load_staged(store.spark, staged, prefix, rejects, scratch)
+        records = load_staged(store.spark, staged, prefix, rejects, scratch, _LEARNED_FROM)
         return train_on_extract(records, lexicon, store, version, settings)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -51,6 +53,25 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def hidden_files(self) -> Iterator[str]:
+        """The relative paths that Spark's readers skip, as a name in them starts with _ or a dot."""
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        root = self._file_system.makeQualified(self._location).toString().rstrip("/")
+        while self._glob(f"{level}/*"):
+            for entry in self._glob(f"{level}/[_.]*"):
+                *parents, _ = entry.getPath().toString()[len(root) + 1 :].split("/")
+                if not any(name.startswith(("_", ".")) for name in parents):
+                    files = self._file_system.listFiles(entry.getPath(), True)
+                    while files.hasNext():
+                        yield files.next().getPath().toString()[len(root) + 1 :]
+            level += "/*"
+
+    def _glob(self, pattern: str):
+        return self._file_system.globStatus(Folder(self.spark, pattern)._location) or []
+
+    def n_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def uri(self, start: str = "") -> str:
         """What the URI of every entry begins with whose relative path begins with ``start``."""
         # Hadoop drops a final slash or dot from a path, so a letter shields it.
@@ -70,6 +91,16 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_to(self, target: Folder) -> None:
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._file_system,
+            self._location,
+            target._file_system,
+            target._location,
+            False,
+            self.spark._jsc.hadoopConfiguration(),
+        )
+
 
 class TemporaryFolder(Folder):
     """A new folder that goes away after its ``with`` block, or else when the application ends."""

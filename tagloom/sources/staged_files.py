@@ -7,6 +7,8 @@ files to ``file_name, header, record`` rows, and those to typed rows with a ``pr
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,21 @@ from tagloom.frames import spread
 from tagloom.functions.arrays import ColumnOrName, string_array, transform_sql
 from tagloom.functions.dates import parse_iso_timestamp
 from tagloom.sources.folders import Folder
-from tagloom.sources.scratch import materialize
+from tagloom.sources.scratch import materialize, scratch_folder
 
 # A field may be quoted, and its quote may never close. A record is not a blank line.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]+|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\A\ufeff|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_WHOLE_LINE = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
 
 # Files up to this size are read in one piece. Larger ones are split among tasks.
 MAX_WHOLE_FILE_BYTES = 64 << 20
+# The records of a larger row of a listing are dealt out to all tasks.
+_MAX_UNSHARED_BYTES = 4 << 20
+# Where a Spark job keeps the files that it has not committed.
+_UNFINISHED = "_temporary"
 
 
 def is_staged_csv(file_name: ColumnOrName, prefix: str) -> Column:
@@ -63,21 +71,44 @@ def split_records(files: DataFrame) -> DataFrame:
 def listing_records(files: DataFrame, prefix: str) -> DataFrame:
     """The records of the staged files in a ``file_name, file_text`` table.
 
-    They are dealt out to all tasks, since a single row of such a table may hold most of them.
+    A single row of such a table may hold most of them, so those of large files are shuffled.
     """
     staged = files.where(is_staged_csv("file_name", prefix))
-    n_tasks = max(staged.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return split_records(staged).repartition(n_tasks)
+    is_large = F.octet_length("file_text") > _MAX_UNSHARED_BYTES
+    shared = split_records(staged.where(is_large)).hint("rebalance")
+    return split_records(spread(staged.where(~is_large))).unionByName(shared)
 
 
 def folder_records(
-    spark: SparkSession, path: str, prefix: str = "", max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    prefix: str = "",
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    scratch: str | None = None,
 ) -> DataFrame:
-    """The records of the staged files in a real folder, at any depth.
+    """The records of the staged files in a real folder, at any depth and of any size.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    Only files in a ``_temporary`` folder, which a writer has not finished, are left out. Spark's
+    readers cannot open names that start with a dot or an underscore, so such files are read from
+    copies under ``scratch``.
     """
     root = Folder(spark, path)
+    records = _visible_records(root, prefix, max_whole_bytes, scratch)
+    hidden = [
+        name
+        for name in root.hidden_files()
+        if name.startswith(prefix) and name.endswith(".csv") and _UNFINISHED not in name.split("/")
+    ]
+    if not hidden:
+        return records
+    copies = Folder(spark, scratch or scratch_folder(spark, "hidden-files")) / uuid.uuid4().hex
+    for name in hidden:
+        (root / name).copy_to(copies / f"x{name.replace('/', '/x')}")
+    copied = _visible_records(copies, "", max_whole_bytes, scratch)
+    return records.unionByName(copied.withColumn("file_name", F.regexp_replace("file_name", "(^|/)x", "$1")))
+
+
+def _visible_records(root: Folder, prefix: str, max_whole_bytes: int, scratch: str | None) -> DataFrame:
     file_path = F.col("_metadata.file_path")
     is_staged = file_path.startswith(root.uri(prefix))
     is_small = F.col("_metadata.file_size") <= max_whole_bytes
@@ -86,8 +117,8 @@ def folder_records(
 
     def scan(wanted: Column, **options: str) -> DataFrame:
         """Conditions on file metadata prune the files before they are read."""
-        reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv", **options)
-        staged = reader.format("text").load(path).where(is_staged & wanted)
+        reader = root.spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv", **options)
+        staged = reader.format("text").load(root.path).where(is_staged & wanted)
         return staged.select(file_path, F.expr("_metadata.file_block_start AS block"), "value")
 
     small = scan(is_small, wholetext="true").withColumnRenamed("value", "file_text")
@@ -96,33 +127,40 @@ def folder_records(
     if lines.rdd.getNumPartitions() == 0:
         return records
     chunks = lines.mapInArrow(kernels.join_lines, kernels.CHUNKS_SCHEMA)
-    return records.unionByName(_records_from_chunks(chunks.withColumn("file_name", file_name)))
+    return records.unionByName(_records_from_chunks(chunks.withColumn("file_name", file_name), scratch))
 
 
-def _records_from_chunks(chunks: DataFrame) -> DataFrame:
+def _records_from_chunks(chunks: DataFrame, scratch: str | None) -> DataFrame:
     """The records of files that several tasks have read as chunks of whole lines.
 
-    In RFC 4180 a chunk opens inside a quote if an odd number of quotes precedes it. A running
-    total over one small row per chunk settles that. The start of such a chunk is then moved to
-    the chunk in which its record began, after which every chunk holds whole records.
+    A chunk opens either at the start of a record or inside a quoted field. It is parsed both ways,
+    with the grammar of whole files, to see how it would end. It thus either settles the state,
+    whatever came before, or passes it on, perhaps flipped. Windows over one small row per chunk
+    chain these. The start of a chunk that opens inside a quote is then moved to the chunk in which
+    its record began, after which every chunk holds whole records.
     """
-    rest_of_record = F.regexp_extract("text", r'^[^"]*+"(?:[^"\n]+|"[^"]*+")*+\n', 0)
-    has_header = F.expr("block = 0") & F.regexp_like("text", F.lit(_RECORD))
-    chunks = materialize(
-        chunks.select(
-            "file_name",
-            F.struct("block", "part").alias("chunk"),
-            "text",
-            F.expr("""octet_length(text) - octet_length(replace(text, '"')) AS n_quotes"""),
-            F.nullif(F.length(rest_of_record), F.lit(0)).alias("rest_length"),
-            F.when(has_header, header_names("text")).alias("first_record"),
-        )
+
+    def ends_in_quote(text: Column) -> Column:
+        return ~F.regexp_like(text, F.lit(rf"\A(?:{_WHOLE_LINE})*+\z"))
+
+    reopened = F.concat(F.lit('"'), "text")
+    rest_of_record = F.regexp_extract(reopened, rf"\A{_WHOLE_LINE}", 0)
+    chunks = chunks.select(
+        "file_name",
+        F.struct("block", "part").alias("chunk"),
+        "text",
+        ends_in_quote(F.col("text")).alias("opens"),
+        ends_in_quote(reopened).alias("stays_open"),
+        F.nullif(F.length(rest_of_record) - 1, F.lit(-1)).alias("rest_length"),
+        F.when(F.regexp_like("text", F.lit(_RECORD)), header_names("text")).alias("first_record"),
     )
+    chunks = materialize(chunks, scratch)
     so_far = "PARTITION BY file_name ORDER BY chunk"
     earlier = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    positions = chunks.selectExpr(
-        "*", f"coalesce(sum(n_quotes) OVER ({earlier}), 0) & 1 = 1 AS in_quote"
-    ).selectExpr(
+    flipped = f"count_if(opens AND NOT stays_open) OVER ({earlier}) % 2 = 1 AS flipped"
+    settled = f"last(IF(opens = stays_open, opens != flipped, NULL), true) OVER ({earlier})"
+    states = chunks.selectExpr("*", flipped).selectExpr("*", f"coalesce({settled}, false) != flipped AS in_quote")
+    positions = states.selectExpr(
         "file_name",
         "chunk",
         "in_quote",
@@ -137,7 +175,8 @@ def _records_from_chunks(chunks: DataFrame) -> DataFrame:
         .selectExpr("*", f"{moved_and_kept} AS (owner, piece)")
         .groupBy("file_name", "owner", "header", "header_chunk")
         .agg(F.expr("array_join(sort_array(collect_list((chunk, piece))).piece, '') AS text"))
-        .select("*", F.posexplode(_records("text")).alias("position", "record"))
+        # After a line feed, a byte order mark in the middle of a file is not taken for the file's own.
+        .select("*", F.posexplode(_records(F.concat(F.lit("\n"), "text"))).alias("position", "record"))
         .where("position > 0 OR owner != header_chunk")
         .select("file_name", "header", "record")
     )

@@ -104,9 +104,10 @@ def test_good_and_bad_records(spark, tmp_path, form):
     ]
 
 
-def test_loading_sets_bad_records_aside(spark, tmp_path):
+def test_loading_sets_bad_records_aside(spark, tmp_path, caplog):
     assert load_staged(spark, listing(spark), "query-result", str(tmp_path)).count() == len(GOOD)
     assert rejects_table(spark, str(tmp_path)).read().count() == 6
+    assert "6 of 13 staged records are bad" in caplog.text
 
 
 @pytest.mark.parametrize("max_whole_bytes", [100, 10**6])
@@ -123,6 +124,31 @@ def test_a_file_cut_into_many_blocks_gives_the_same_records(spark, tmp_path, max
     assert rows_of(parsed, "id", "body", "problem") == [(*row, None) for row in enumerate(bodies)]
 
 
+@pytest.mark.parametrize("max_whole_bytes, block_bytes", [(10**6, 10**6), (0, 300), (0, 1100)])
+def test_stray_quotes_and_hidden_names_read_alike_at_every_size(spark, tmp_path, max_whole_bytes, block_bytes):
+    stray = 'id,title\n0,a 5" disk\n' + "".join(f'{i},"two\nlines"\n' for i in range(1, 80))
+    noise = "id,title\n" + "".join(random_texts(300, seed=3)) + "\n"
+    files = {
+        "q/stray.csv": stray,
+        "q/_noise.csv": noise,
+        "q/.d.csv": 'id\n1\n"open\n2\n',
+        "q/_old/_é 1/c.csv": "id\n3\n",
+    }
+    write_files(tmp_path, {**files, "q/_temporary/0/unfinished.csv": "id\n4\n", "_q/other.csv": "id\n5\n"})
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1 + block_bytes // 500)
+    from_folder = rows_of(staged_files.folder_records(session, str(tmp_path), "q", max_whole_bytes))
+    assert from_folder == rows_of(staged_files.listing_records(listing(spark, files), "q"))
+    assert sum(name == "q/stray.csv" for name, *_ in from_folder) == 80
+
+
+def test_a_large_row_of_a_listing_keeps_all_its_records(spark):
+    files = listing(spark, {"large.csv": "id,body\n" + f"1,{'x' * 1000}\n" * 5000, "small.csv": "id\n2\n"})
+    assert staged_files.listing_records(files, "").count() == 5001
+
+
 def test_audit(spark):
     audit = {row[0]: row[1:] for row in rows_of(staged_files.audit_files(listing(spark), "query-"))}
     assert len(audit) == len(FILES)
