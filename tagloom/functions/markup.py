@@ -17,11 +17,18 @@ from tagloom.functions.arrays import ColumnOrName, evaluate_once, sql_string, tr
 PUNCTUATION = string.punctuation.replace("-", "")
 
 _COMMENT = r"!--.*?-->"
-_SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>]).*?</\1(?=[\s/>])[^>]*>"
-_TAG = r"""[/!?]?[a-z](?:[^>=]+|=\s*(?:"[^"]*+"|'[^']*+')?)*+>"""
-# Once no ">" is left the rest is text. Taking it in one piece keeps "a<b a<b ..." linear.
-_TEXT_TO_THE_END = r"(?=[^>]*+\z)(?<=(<))(.*)"
-_MARKUP = rf"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG}|{_TEXT_TO_THE_END})"
+_SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>])(?>.*?</\1(?=[\s/>]))[^>]*+>"
+_OPENER = r"!--|(?:script|style)[\s/>]"
+_TAG_START = r"[/!?]?[a-z]"
+_TAG = rf"""(?!{_OPENER}){_TAG_START}(?:[^>=]+|=\s*(?:"[^"]*+"|'[^']*+')?)*+>"""
+
+# Markup that never closes is text. Finding that out takes a scan to the end, so the same match also
+# takes what follows, in which the next "<" would only scan in vain again. After a cut-off tag that
+# is everything up to a comment, a script, or a quoted value with markup of its own.
+_PLAIN_VALUE = "|".join(rf"{quote}(?:[^{quote}<]+|<(?![/!?a-z]))*+{quote}" for quote in "\"'")
+_CUT_OFF_TAG = rf"""{_TAG_START}(?:[^<=]+|=\s*+(?:{_PLAIN_VALUE}|(?!["']))|<(?!{_OPENER}))*+"""
+_UNCLOSED = rf"(?=!--|{_TAG_START})(?<=(<))((?={_OPENER}).*|[^>]*+\z|{_CUT_OFF_TAG})"
+_MARKUP = rf"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_TAG}|{_UNCLOSED})"
 
 # Spark searches a map from its start, so the names that escaped code is full of come first.
 _NAMED_CHARACTERS = {name: html5[name] for name in ("quot;", "gt;", "lt;", "amp;", "nbsp;")} | html5
@@ -48,7 +55,10 @@ _CHARACTER_OF_NUMBER = f"""
 
 
 def strip_markup(text: ColumnOrName) -> Column:
-    """Remove comments, scripts and styles with their content, and tags, leaving no gap."""
+    """Remove comments, scripts and styles with their content, and tags, leaving no gap.
+
+    From a comment, script or style that never closes, the rest of the text stays as it is.
+    """
     return F.regexp_replace(text, _MARKUP, "$2$3")
 
 

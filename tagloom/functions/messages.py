@@ -15,7 +15,10 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+# No shorter payload can reach the parser's other limits, which have no option.
+_SAFE_LENGTH = 1000
 _JSON_STRING = r'(?s)"((?:[^"\\]+|\\.)*+"?)'
 _MARK = "_"
 _SEALED_SCHEMA = f"items array<struct<{_MARK}question: string, seal: string>>, error string"
@@ -34,7 +37,7 @@ def parse_request(payload: ColumnOrName) -> Column:
     """
     payload = F.coalesce(payload, F.lit(""))
     seal = F.xxhash64(payload).cast("string")
-    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(_within_parser_limits(payload), _JSON_STRING, f'"{_MARK}$1')
     sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     opens_object = F.regexp_like(payload, F.lit(r"^[ \t\r\n]*\{"))
 
@@ -51,6 +54,24 @@ def parse_request(payload: ColumnOrName) -> Column:
     return evaluate_once(F.from_json(sealed, _SEALED_SCHEMA, _STRICT), judge)
 
 
+def _within_parser_limits(payload: Column) -> Column:
+    """A payload that is as valid and has the same question, but that the parser never gives up on.
+
+    It refuses very long member names, so those are emptied. It cannot turn a deeply nested value
+    into a string, so each array or object moves to a nameless member and leaves a 0 in its place.
+    """
+    string = r'"(?:[^"\\]+|\\.)*+"'
+    long_name = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){100,}+"(?=\s*+:)'
+    nesting_name = rf"{string}(?=\s*+:\s*+[\[{{])"
+
+    def up_to(name: str) -> str:
+        return rf'(?s)\G((?:[^"]+|(?!{name}){string})*+)({name})'
+
+    renamed = F.regexp_replace(payload, up_to(long_name), '$1""')
+    unnested = F.regexp_replace(renamed, up_to(nesting_name), '$1$2:0,""')
+    return F.when(F.octet_length(payload) > _SAFE_LENGTH, unnested).otherwise(payload)
+
+
 def _outcome(status: str, question: Column | None = None) -> Column:
     return F.named_struct(F.lit("status"), F.lit(status), F.lit("question"), F.lit(question))
 

@@ -33,6 +33,22 @@ ANSWERS = [
 ]
 
 
+def test_no_size_or_depth_makes_a_request_malformed(spark):
+    deep, name = '[{"a":' * 1100 + "1" + "}]" * 1100, '"' + "n" * 60_000 + '"'
+    cases = {
+        f'{{"other":{deep},"question":"q"}}': ("ok", "q"),
+        f'{{"other":{"9" * 1200},"question":"q"}}': ("ok", "q"),
+        f'{{{name} : [1],"question":"a\\":[b"}}': ("ok", 'a":[b'),
+        f'{{"question":{deep},"question":{name}}}': ("ok", name[1:-1]),
+        f'{{"question":"q","question":{deep}}}': ("no_question", None),
+        f'{{"question":{"9" * 1200}}}': ("no_question", None),
+        f'{{"other":{deep}],"question":"q"}}': ("malformed", None),
+        f'{{{name[:-1]}\n":1,"question":"q"}}': ("malformed", None),
+        f'{{"other":["a":{deep}],"question":"q"}}': ("malformed", None),
+    }
+    assert list(map(tuple, samples.apply(spark, parse_request, list(cases)))) == list(cases.values())
+
+
 def test_parsing_is_as_strict_as_the_json_standard(spark):
     whole = json.dumps({"a": [1.5, {"question": "no"}], "question": 'é "x" \\ 🙂', "b": None})
     payloads = [None, "", "null", "[]", '"a"', f"[{whole}]", f" \n{whole}\t", whole * 2]

@@ -1,6 +1,7 @@
 """Markup, tokens and lemmas. The broken HTML and the nonsense text are made up for the tests."""
 
 import html
+import time
 from contextlib import suppress
 from html.entities import html5
 
@@ -70,6 +71,23 @@ def test_numeric_and_unknown_entities(spark):
     assert apply(spark, markup.decode_entities, entities) == list(map(html.unescape, entities))
 
 
+def test_markup_that_never_closes_takes_linear_time(spark):
+    unclosed = [piece * (10**6 // len(piece)) for piece in ("<!-- > ", "<script>", '<a b=">" ', "< ")]
+    unclosed.append("<style>" + "</style " * 125_000)
+    apply(spark, markup.html_to_text, ["<p>warm</p>"])
+    started = time.monotonic()
+    plain = apply(spark, markup.html_to_text, [f"<b>x</b>{rest}" for rest in unclosed])
+    assert plain == [f"x{rest}" for rest in unclosed]
+    assert time.monotonic() - started < 30
+
+
+def test_a_full_size_list_of_irregular_verbs(spark):
+    pairs = {(f"förm{i}", f"v{i % 7}") for i in range(2400)}
+    lexicon = Lexicon(verbs=frozenset(lemma for _, lemma in pairs), irregular_verbs=frozenset(pairs))
+    forms, expected = map(list, zip(*pairs))
+    assert apply(spark, lambda tokens: lemmas.lemmatize(tokens, lexicon), [forms], "array<string>") == [expected]
+
+
 def test_long_awkward_texts_are_processed_whole(spark):
     bare, attributes = "a<b " * 50_000, "<a " + "x='y' " * 50_000 + ">z"
     assert apply(spark, markup.html_to_text, [bare, attributes]) == [bare, "z"]
