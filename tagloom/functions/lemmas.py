@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import ColumnOrName, drop_listed, sql_is_in, sql_string, transform_sql
@@ -24,6 +26,7 @@ SUFFIX_RULES = (
     ("ing", ""),
 )
 _ENDINGS = ("s", "ed", "ing")
+_ENTRIES_PER_MAP = 8
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,14 @@ class Lexicon:
         return {form for form, lemma in lemmas.items() if lemma in self.stop_words}
 
 
+class WordTables(NamedTuple):
+    """The word lists as tables. They stand in for a ``Lexicon`` that is too large for every task."""
+
+    stop_words: DataFrame
+    verbs: DataFrame
+    irregular_verbs: DataFrame
+
+
 def _shortest_first(words: Iterable[str]) -> list[str]:
     return sorted(words, key=lambda word: (len(word), word))
 
@@ -82,6 +93,17 @@ def lemma_candidates_sql(token: str, longest_verb: int) -> str:
     return f"IF({several_endings}, {every_step}, {_one_step_sql(token)})"
 
 
+def _look_up_sql(key: str, table: Mapping[str, str]) -> str:
+    """SQL for a key's value. Spark searches a map from its start, so a hash picks a short one."""
+    n_maps = 1 + len(table) // _ENTRIES_PER_MAP
+    maps = [["'', ''"] for _ in range(n_maps)]
+    for word, value in table.items():
+        if word:
+            maps[zlib.crc32(word.encode()) % n_maps] += [sql_string(word), sql_string(value)]
+    listed = ", ".join(f"map({', '.join(entries)})" for entries in maps)
+    return f"array({listed})[int(crc32({key}) % {n_maps})][{key}]"
+
+
 def lemmatize(tokens: ColumnOrName, lexicon: Lexicon) -> Column:
     """Replace each token by its verb lemma, if it has one.
 
@@ -89,14 +111,13 @@ def lemmatize(tokens: ColumnOrName, lexicon: Lexicon) -> Column:
     a known verb turns up; the shortest wins.
     """
     irregular = lexicon.irregular_lemmas()
-    entries = ", ".join(sql_string(word) for pair in irregular.items() for word in pair) or "'', ''"
     has_ending = " OR ".join(f"endswith(token, '{ending}')" for ending in _ENDINGS)
     candidates = lemma_candidates_sql("token", max(map(len, lexicon.verbs), default=0))
     known = f"filter({candidates}, candidate -> {sql_is_in('candidate', lexicon.verbs)})"
     return transform_sql(
         tokens,
         f"""token -> CASE
-            WHEN {sql_is_in("token", irregular)} THEN map({entries})[token]
+            WHEN {sql_is_in("token", irregular)} THEN {_look_up_sql("token", irregular)}
             WHEN {has_ending} THEN coalesce(get({known}, 0), token)
             ELSE token
         END""",

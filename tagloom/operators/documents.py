@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.lemmas import (
     Lexicon,
+    WordTables,
     lemma_candidates_sql,
     lemmatize,
     normalize,
@@ -17,6 +18,10 @@ from tagloom.functions.lemmas import (
 from tagloom.functions.markup import clean_html
 from tagloom.functions.text import drop_punct_tokens, join_tokens, keep_terms, lower_case, tokenize
 from tagloom.operators.extract import TEXT_COLUMNS
+from tagloom.sources.scratch import materialize, temporary_folder
+
+# The most frequent tokens are a large share of any text, so their lemmas are broadcast.
+_HOT_TOKENS = 10_000
 
 
 def _texts(columns: Sequence[str], clean_markup: bool) -> Column:
@@ -27,22 +32,24 @@ def _texts(columns: Sequence[str], clean_markup: bool) -> Column:
 
 def prepare_text(
     table: DataFrame,
-    lexicon: Lexicon,
+    lexicon: Lexicon | WordTables,
     columns: Sequence[str] = TEXT_COLUMNS,
     clean_markup: bool = True,
 ) -> DataFrame:
-    """Replace the text columns by their normalized ``text`` and its ``terms``, without a shuffle.
+    """Replace the text columns by their normalized ``text`` and its ``terms``.
 
     Each column is normalized by itself and ``text`` has one space between them, also when one is
     empty. Pass ``clean_markup=False`` for text that an extract has cleaned already.
+    A ``Lexicon`` needs no shuffle. ``WordTables`` give the same by joins, but not on a stream.
     """
-    words = F.transform(
-        _texts(columns, clean_markup),
-        lambda text: normalize(text, lexicon, has_punctuation=not clean_markup),
-    )
+    texts = _texts(columns, clean_markup)
+    if isinstance(lexicon, WordTables):
+        worded = _words_by_joins(table, texts, lexicon)
+    else:
+        words = F.transform(texts, lambda text: normalize(text, lexicon, has_punctuation=not clean_markup))
+        worded = table.withColumn("_words", words)
     return (
-        table.withColumn("_words", words)
-        .drop(*columns)
+        worded.drop(*columns)
         .withColumns(
             {
                 "text": join_tokens(F.transform("_words", lambda part: join_tokens(part))),
@@ -53,6 +60,28 @@ def prepare_text(
     )
 
 
+def _words_by_joins(table: DataFrame, texts: Column, tables: WordTables) -> DataFrame:
+    """Add ``_words``: for each of the texts, the array that ``normalize`` would give."""
+    if table.isStreaming:
+        raise ValueError("a stream needs a lexicon that is small enough for every task to hold")
+    split = F.transform(texts, lambda text: drop_punct_tokens(tokenize(lower_case(text))))
+    with temporary_folder(table.sparkSession, "words") as scratch:
+        rows = materialize(table.withColumns({"_words": split, "_row": F.monotonically_increasing_id()}), scratch)
+        tokens = rows.selectExpr("_row", "posexplode(_words) AS (part, tokens)")
+        tokens = tokens.selectExpr("_row", "part", "posexplode(tokens) AS (place, token)")
+
+        known = join_lemmas(tokens.groupBy("token").count(), tables.verbs, tables.irregular_verbs)
+        stops = tables.stop_words.selectExpr("word AS lemma", "true AS is_stop").distinct()
+        known = materialize(known.join(stops, "lemma", "left"), scratch)
+        hot = F.broadcast(known.orderBy(F.desc("count"), "token").limit(_HOT_TOKENS))
+        lemmas = tokens.join(hot, "token").unionByName(tokens.join(hot, "token", "left_anti").join(known, "token"))
+
+        kept = lemmas.where("is_stop IS NULL").groupBy("_row")
+        kept = kept.agg(F.expr("sort_array(collect_list((part, place, lemma))) AS _kept"))
+        words = F.expr("transform(_words, (_, i) -> coalesce(filter(_kept, word -> word.part = i).lemma, array()))")
+        return materialize(rows.join(kept, "_row", "left").withColumn("_words", words).drop("_row", "_kept"))
+
+
 def _cleaned_tokens() -> Column:
     texts = _texts(TEXT_COLUMNS, clean_markup=True)
     return F.flatten(F.transform(texts, lambda text: tokenize(lower_case(text))))

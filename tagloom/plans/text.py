@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import lemmas, markup, text
 from tagloom.operators import documents
 from tagloom.operators.extract import TEXT_COLUMNS, map_columns
-from tagloom.operators.requests import drop_copies, valid_requests
+from tagloom.operators.requests import drop_copies, request_terms, valid_requests
 from tagloom.plans.dataset import Dataset
 
 
@@ -40,9 +42,9 @@ def map_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lower_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles in lower case without padding spaces. Null stays null."""
-    questions = Dataset(spark, data_dir).table("questions")
-    return questions.select("id", text.lower_trim("title").alias("title"))
+    """Titles and bodies in lower case without padding spaces. Null stays null."""
+    questions = Dataset(spark, data_dir).table("questions").select("id", *TEXT_COLUMNS)
+    return map_columns(questions, TEXT_COLUMNS, text.lower_trim)
 
 
 def coerce_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,50 +67,55 @@ def _joined(table: DataFrame, key: str, tokens: Column, name: str = "tokens") ->
     )
 
 
-def _body_tokens() -> Column:
-    return text.tokenize(text.lower_case(markup.html_to_text(text.coerce_text("body"))))
+def _of_title_and_body(items: Callable[[Column], Column]) -> Column:
+    """The items of the title, then those of the body."""
+    return F.flatten(F.transform(F.array(*map(text.coerce_text, TEXT_COLUMNS)), lambda raw: items(raw)))
+
+
+def _plain_tokens() -> Column:
+    return _of_title_and_body(lambda raw: text.tokenize(text.lower_case(markup.html_to_text(raw))))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per token of each title."""
-    tokens = F.posexplode(text.tokenize("title")).alias("position", "token")
-    return Dataset(spark, data_dir).table("questions").select("id", tokens)
+    """One row per token of each raw title and body."""
+    tokens = F.posexplode_outer(_of_title_and_body(text.tokenize)).alias("position", "token")
+    return Dataset(spark, data_dir).texts("questions").select("id", tokens).where("position IS NOT NULL")
 
 
 def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lower-case tokens of each plain body, joined by single spaces."""
-    return _joined(Dataset(spark, data_dir).texts("questions"), "id", _body_tokens())
+    """The lower-case tokens of each plain title and body, joined by single spaces."""
+    return _joined(Dataset(spark, data_dir).texts("questions"), "id", _plain_tokens())
 
 
 def drop_punct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each body that do not start with punctuation."""
-    kept = text.drop_punct_tokens(_body_tokens())
+    """The tokens of each title and body that do not start with punctuation."""
+    kept = text.drop_punct_tokens(_plain_tokens())
     return _joined(Dataset(spark, data_dir).texts("questions"), "id", kept)
 
 
 def compact_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each raw body, stripped of white space and without the empty ones."""
-    lines = text.compact_tokens(F.split(text.coerce_text("body"), "\n"))
+    """The lines of each raw title and body, stripped of white space and without the empty ones."""
+    lines = text.compact_tokens(_of_title_and_body(lambda raw: F.split(raw, "\n")))
     return _joined(Dataset(spark, data_dir).texts("questions"), "id", lines)
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each body, replaced by their verb lemmas."""
+    """The tokens of each title and body, replaced by their verb lemmas."""
     data = Dataset(spark, data_dir)
-    return _joined(data.texts("questions"), "id", lemmas.lemmatize(_body_tokens(), data.lexicon))
+    return _joined(data.texts("questions"), "id", lemmas.lemmatize(_plain_tokens(), data.lexicon))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each body that are not stop words."""
+    """The tokens of each title and body that are not stop words."""
     data = Dataset(spark, data_dir)
-    kept = lemmas.remove_stop_words(_body_tokens(), data.lexicon.stop_words)
+    kept = lemmas.remove_stop_words(_plain_tokens(), data.lexicon.stop_words)
     return _joined(data.texts("questions"), "id", kept)
 
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms of each raw title: lower-case runs of two or more characters."""
-    terms = text.extract_terms(text.coerce_text("title"))
-    return _joined(Dataset(spark, data_dir).table("questions"), "id", terms)
+    """The terms of each raw title and body: lower-case runs of two or more characters."""
+    terms = _of_title_and_body(text.extract_terms)
+    return _joined(Dataset(spark, data_dir).texts("questions"), "id", terms)
 
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +127,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request after the normalization that training and prediction share."""
     data = Dataset(spark, data_dir)
-    words = lemmas.normalize("question", data.lexicon)
-    requests = valid_requests(data.texts("tag_requests"))
-    return drop_copies(_joined(requests, "request_id", words, "text"))
+    requests = request_terms(valid_requests(data.texts("tag_requests")), data.lexicon)
+    return drop_copies(_joined(requests, "request_id", F.array_remove(F.split("text", " "), ""), "text"))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from tagloom.plans.dataset_sql import (
     WHITE_SPACE,
     plain_text,
     statement,
+    title_and_body,
     tokens,
     without_punctuation,
 )
@@ -21,13 +22,17 @@ def _listed(key: str, items: str, table: str) -> str:
         FROM (SELECT {key}, {items} AS items FROM {table})""")
 
 
-def _body_tokens(value: str, condition: str = "true") -> str:
+def _of_title_and_body(items_of_raw: str) -> str:
+    return f"flatten([{items_of_raw} FOR raw IN [coalesce(title, ''), coalesce(body, '')]])"
+
+
+def _plain_tokens(value: str, condition: str = "true") -> str:
     return statement(
         f"""
-        SELECT doc AS id, coalesce(string_agg({value}, ' ' ORDER BY place), '') AS tokens,
+        SELECT doc AS id, coalesce(string_agg({value}, ' ' ORDER BY part, place), '') AS tokens,
             count(token) AS n_tokens
         FROM docs LEFT JOIN (SELECT * FROM lemma_rows WHERE {condition}) USING (doc) GROUP BY doc""",
-        texts=f"SELECT id AS doc, 1 AS part, body AS text FROM ({_PLAIN})",
+        texts=title_and_body(f"({_PLAIN})"),
     )
 
 
@@ -43,26 +48,26 @@ MAP_TEXT_COLUMNS = """
     SELECT id, trim(lower(coalesce(title, '')), ' ') AS title,
         trim(lower(coalesce(body, '')), ' ') AS body, tags
     FROM questions"""
-LOWER_TRIM = "SELECT id, trim(lower(title), ' ') AS title FROM questions"
+LOWER_TRIM = "SELECT id, trim(lower(title), ' ') AS title, trim(lower(body), ' ') AS body FROM questions"
 COERCE_TITLE = "SELECT id, coalesce(title, '') AS title FROM questions"
 COMBINE_TEXT = "SELECT id, concat(title, ' ', body) AS text FROM questions"
 
 TOKENIZE = f"""
     SELECT id, (generate_subscripts(items, 1) - 1)::INT AS position, unnest(items) AS token
-    FROM (SELECT id, {tokens("title")} AS items FROM questions)"""
+    FROM (SELECT id, {_of_title_and_body(tokens("raw"))} AS items FROM questions)"""
 TOKENIZE_TEXT = _listed("request_id", tokens("question"), "parsed WHERE status = 'ok'")
 COMPACT_TOKENS = _listed(
     "id",
-    f"regexp_extract_all(coalesce(body, ''), '[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?')",
+    _of_title_and_body(f"regexp_extract_all(raw, '[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?')"),
     "questions",
 )
 EXTRACT_TERMS = _listed(
-    "id", f"regexp_extract_all(lower(coalesce(title, '')), '[^{WHITE_SPACE}]{{2,}}')", "questions"
+    "id", _of_title_and_body(f"regexp_extract_all(lower(raw), '[^{WHITE_SPACE}]{{2,}}')"), "questions"
 )
-JOIN_TOKENS = _body_tokens("token")
-DROP_PUNCT_TOKENS = _body_tokens("token", f"NOT regexp_matches(token, '^{PUNCTUATION}')")
-LEMMATIZE = _body_tokens("lemma")
-REMOVE_STOP_WORDS = _body_tokens("token", "token NOT IN (SELECT word FROM stop_words)")
+JOIN_TOKENS = _plain_tokens("token")
+DROP_PUNCT_TOKENS = _plain_tokens("token", f"NOT regexp_matches(token, '^{PUNCTUATION}')")
+LEMMATIZE = _plain_tokens("lemma")
+REMOVE_STOP_WORDS = _plain_tokens("token", "token NOT IN (SELECT word FROM stop_words)")
 NORMALIZE_TEXT = statement("SELECT doc AS request_id, text, n_tokens FROM normalized")
 
 LEMMATIZE_TOKENS = statement(

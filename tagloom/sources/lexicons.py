@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
 from tagloom.frames import small_table
-from tagloom.functions.lemmas import Lexicon
+from tagloom.functions.lemmas import Lexicon, WordTables
 from tagloom.sources.tables import read_table, table_path
 
 # Several times a full English lexicon. The lists describe a language and do not grow with the data.
@@ -24,17 +24,20 @@ def collect_lexicon(
     verbs: DataFrame,
     irregular_verbs: DataFrame,
     max_rows: int = MAX_LEXICON_ROWS,
-) -> Lexicon:
-    """The three word tables as sets that every task can hold."""
+) -> Lexicon | WordTables:
+    """The three word tables as sets that every task can hold.
+
+    With more than ``max_rows`` distinct rows they stay tables, and text is normalized by joins.
+    """
     entries = (
         stop_words.selectExpr("'stop' AS kind", "word", "'' AS lemma")
         .union(verbs.selectExpr("'verb'", "lemma", "''"))
         .union(irregular_verbs.selectExpr("'irregular'", "form", "lemma"))
-        .coalesce(1)
+        .distinct()
         .take(max_rows + 1)
     )
     if len(entries) > max_rows:
-        raise ValueError(f"the lexicon has more than {max_rows} rows")
+        return WordTables(stop_words, verbs, irregular_verbs)
     return Lexicon(
         stop_words=frozenset(word for kind, word, _ in entries if kind == "stop"),
         verbs=frozenset(word for kind, word, _ in entries if kind == "verb"),
@@ -42,7 +45,7 @@ def collect_lexicon(
     )
 
 
-def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+def load_lexicon(spark: SparkSession, folder: str) -> Lexicon | WordTables:
     """The lexicon in the ``stop_words``, ``verbs`` and ``irregular_verbs`` tables of a folder."""
     names = ("stop_words", "verbs", "irregular_verbs")
     return collect_lexicon(*(read_table(spark, folder, name) for name in names))
@@ -54,10 +57,15 @@ def english_stop_words() -> list[str]:
     return words[: words.index("now") + 1] + _CONTRACTION_PIECES
 
 
-def import_english_lexicon(spark: SparkSession, wordnet: str, folder: str) -> None:
-    """Write the three word tables, with the verbs of WordNet's ``index.verb`` and ``verb.exc``."""
+def import_english_lexicon(spark: SparkSession, wordnet: str | None, folder: str) -> None:
+    """Write the three word tables, with the verbs of WordNet's ``index.verb`` and ``verb.exc``.
+
+    Without ``wordnet`` there are only the stop words, and no token is lemmatized.
+    """
 
     def entries(file: str) -> DataFrame:
+        if wordnet is None:
+            return small_table(spark, [], {"words": "array<string>"})
         # A line that starts with a space belongs to the licence.
         lines = spark.read.text(f"{wordnet}/{file}").where("value RLIKE '^[^ ]'")
         return lines.selectExpr("split(trim(value), ' +') AS words")
