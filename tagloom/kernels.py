@@ -1,7 +1,7 @@
 """The array work that runs inside tasks, on one Arrow batch at a time.
 
-This is the only Python that executors run. It needs nothing but NumPy and PyArrow and travels with
-the tasks, so the library does not have to be installed on the cluster.
+This is the only Python that the tagger runs on executors. It needs nothing but NumPy and PyArrow
+and travels with the tasks, so the library does not have to be installed on the cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ _CELLS_IN_CACHE = 1 << 16
 _N_SLICES = 128
 
 CHUNKS_SCHEMA = "file_path string, block bigint, part bigint, text string"
+ITEMS_SCHEMA = "item string, seen bigint"
+LEVELS_SCHEMA = "label_index int, level double, n_positive bigint, n_negative bigint"
 BLOCKS_SCHEMA = "block binary"
 SLICES_SCHEMA = "slice int, cells binary"
 
@@ -89,6 +91,42 @@ def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunks.append_column("text", pc.binary_join_element_wise(joined, "", "\n"))
 
 
+def summarize_items(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """At most ``size`` items of a column of lists, with how often each was seen while it was kept.
+
+    When there are too many, all give up as much credit as the best of those that must go has left.
+    """
+    summary = pa.schema({"item": pa.string(), "seen": pa.int64(), "credit": pa.int64()}).empty_table()
+    for batch in batches:
+        items, counts = batch.column(0).flatten().cast(pa.string()).value_counts().flatten()
+        both = pa.concat_tables([summary, pa.table([items, counts, counts], schema=summary.schema)])
+        merged = both.group_by("item", use_threads=False).aggregate([("seen", "sum"), ("credit", "sum")])
+        summary = merged.select(["item", "seen_sum", "credit_sum"]).rename_columns(summary.column_names)
+        if len(summary) > size:
+            summary = summary.sort_by([("credit", "descending"), ("seen", "descending")])
+            credit = pc.subtract(summary["credit"], summary["credit"][size])
+            summary = summary.set_column(2, "credit", credit)[:size]
+    yield from summary.drop_columns("credit").to_batches()
+
+
+def count_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each label and margin in billionths, the rows of a batch that have the label and lack it."""
+    for batch in filter(len, batches):
+        levels = np.rint(batch["margins"].flatten().to_numpy().reshape(len(batch), -1) * 1e9)
+        actual = np.zeros(levels.shape, dtype=bool)
+        actual[batch["labels"].value_parent_indices(), batch["labels"].flatten()] = True
+        for label, (column, has) in enumerate(zip(levels.T, actual.T, strict=True)):
+            distinct, level_of = np.unique(column, return_inverse=True)
+            yield pa.record_batch(
+                {
+                    "label_index": np.full(len(distinct), label, np.int32),
+                    "level": distinct,
+                    "n_positive": np.bincount(level_of[has], minlength=len(distinct)),
+                    "n_negative": np.bincount(level_of[~has], minlength=len(distinct)),
+                }
+            )
+
+
 class Block(NamedTuple):
     """A batch of examples as one cached value, so that a pass has no rows to convert.
 

@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.frames import small_table
-from tagloom.functions.arrays import ColumnOrName, drop_listed
+from tagloom import kernels
+from tagloom.functions.arrays import ColumnOrName
 from tagloom.operators.evaluation import for_every_label, label_scores
 from tagloom.operators.ranking import top_k
 
-# A frequent-items sketch that tracks m items is off by at most this many N / m.
-_ERROR_FACTOR = 3.5 * 0.75
-# A sketch is large whatever its task has read, so a huge table is read by fewer, longer tasks.
-_MAX_TASKS = 10_000
-_MERGE_GROUPS = 100
+_MERGE_GROUPS = 1000
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is within 0.04% in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def frequent_items(
@@ -28,48 +26,36 @@ def frequent_items(
 ) -> DataFrame:
     """``name, estimate, rank, index`` of the ``k`` most frequent items of an array column.
 
-    An estimate is within ``relative_error`` times the number of all occurrences. Each task fills
-    one sketch. They are merged in two steps, so no task has to merge the sketches of all others.
+    Each task keeps a Misra-Gries summary of bounded size, and the summaries are added up by item.
+    An estimate counts occurrences that were really seen. It falls short of the true count by at
+    most ``relative_error`` times the number of all occurrences.
     """
-    tracked = max(k, math.ceil(2 * _ERROR_FACTOR / relative_error))
-    # approx_top_k_combine fails on an empty partition. So the sketches of the groups meet in one,
-    # and a null item, which is not counted, ensures that there is a sketch.
-    placeholder = small_table(table.sparkSession, [(None,)], {"item": "string"})
-    sketch = f"approx_top_k_accumulate(item, {tracked}) FILTER (WHERE item IS NOT NULL) AS sketch"
-    [(found, n_occurrences)] = (
-        table.coalesce(_MAX_TASKS)
-        .select(F.explode_outer(items).alias("item"))
-        .union(placeholder)
-        .select("item", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(sketch), F.expr("count(item) AS n"))
-        .repartition(1)
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
-        .selectExpr(f"approx_top_k_estimate(sketch, {k})", "n")
-        .collect()
-    )
-    estimates = dict(found)
-    if len(estimates) < k and sum(estimates.values()) != n_occurrences:
-        # The sketch withholds items that it cannot tell from noise. All of those are rarer than
-        # the allowed error, so any of them is as good as another to fill the list.
-        others = table.select(F.explode(drop_listed(items, estimates))).distinct()
-        estimates |= {item: 1 for (item,) in others.take(k - len(estimates))}
-    schema = {name: "string", "estimate": "bigint"}
-    listed = small_table(table.sparkSession, list(estimates.items()), schema)
-    return top_k(listed, k, "estimate", name, index="index")
+    summarize = partial(kernels.summarize_items, size=max(k, math.ceil(1 / relative_error)))
+    summaries = table.select(F.array_compact(items)).mapInArrow(summarize, kernels.ITEMS_SCHEMA)
+    estimates = summaries.groupBy(F.col("item").alias(name)).agg(F.sum("seen").alias("estimate"))
+    return top_k(estimates, k, "estimate", name, index="index")
+
+
+def _merge_group() -> Column:
+    """Sketches merge within these groups first, so that no task merges those of all others."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
 
 
 def distinct_terms_per_label(examples: DataFrame) -> DataFrame:
     """Per label, its number of examples and a HyperLogLog estimate of their distinct terms."""
-    sketch = F.hll_sketch_agg("term", _HLL_REGISTER_BITS)
     return (
-        examples.coalesce(_MAX_TASKS)
-        .selectExpr("terms", "explode(array_distinct(tags)) AS tag")
+        examples.selectExpr("terms", "explode(array_distinct(tags)) AS tag")
         .selectExpr("tag", "posexplode_outer(terms) AS (position, term)")
+        .withColumn("merge_group", _merge_group())
+        .groupBy("tag", "merge_group")
+        .agg(
+            F.expr("count_if(coalesce(position, 0) = 0) AS n"),
+            F.hll_sketch_agg("term", _HLL_REGISTER_BITS).alias("sketch"),
+        )
         .groupBy("tag")
         .agg(
-            F.expr("count_if(coalesce(position, 0) = 0) AS n_examples"),
-            F.hll_sketch_estimate(sketch).alias("distinct_terms"),
+            F.sum("n").alias("n_examples"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_terms"),
         )
     )
 
@@ -77,16 +63,24 @@ def distinct_terms_per_label(examples: DataFrame) -> DataFrame:
 def probability_quantiles(
     scored: DataFrame, labels: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per label, a column for each named quantile of its probabilities, to 0.01% in rank."""
-    estimates = F.percentile_approx("probability", list(quantiles.values()), _QUANTILE_ACCURACY)
+    """Per label, a column for each named quantile of its probabilities, to 0.1% in rank."""
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in quantiles.items()
+    )
     figures = (
-        label_scores(scored.coalesce(_MAX_TASKS), labels)
+        label_scores(scored, labels)
+        .withColumn("merge_group", _merge_group())
+        .groupBy("tag", "merge_group")
+        .agg(
+            F.count("*").alias("n"),
+            F.kll_sketch_agg_double("probability", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("tag")
-        .agg(F.count("*").alias("n_questions"), estimates.alias("estimates"))
-        .select(
-            "tag",
-            "n_questions",
-            *(F.get("estimates", i).alias(name) for i, name in enumerate(quantiles)),
+        .agg(
+            F.sum("n").alias("n_questions"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select("tag", "n_questions", *estimates)
     )
     return for_every_label(figures, labels, n_questions=0)

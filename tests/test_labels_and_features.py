@@ -165,6 +165,11 @@ def test_frequent_items_hold_their_bound_when_the_sketch_overflows(spark):
     assert [n for _, _, n in found] == pytest.approx([10_000, 3000, 1, 1, 1], abs=600)
 
 
+def test_frequent_items_below_the_error_bound_still_have_their_counts(spark):
+    items = spark.range(0, 90_000, numPartitions=1).selectExpr("array(string(id DIV 18)) AS items")
+    assert rows_of(sketches.frequent_items(items, "items", 50, 0.001, "item"), "estimate") == [(18,)] * 50
+
+
 @pytest.mark.parametrize("texts, expected", [((), []), (("aa bb aa",), [("aa", 2), ("bb", 1)])])
 def test_frequent_items_with_empty_partitions(spark, texts, expected):
     uncoalesced = spark.newSession()
