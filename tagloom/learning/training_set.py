@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagloom import kernels
 from tagloom.functions.tags import label_indexes
 from tagloom.operators.features import vector_indices, vector_values
+from tagloom.settings import MAX_WEIGHTS
 
 NO_FOLD = -1
 
@@ -63,12 +64,14 @@ class TrainingSet:
         fold: Column | None = None,
         n_folds: int = 1,
         max_collected_bytes: int = MAX_COLLECTED_BYTES,
+        max_weights: int = MAX_WEIGHTS,
     ) -> None:
         self.n_rows = vectors.count()
         self.n_terms = n_terms
         self.n_labels = len(labels)
         self._n_folds = n_folds
         self._max_collected_bytes = max_collected_bytes
+        self._problems_per_pass = max(1, max_weights // max(1, n_terms))
         self._context = vectors.sparkSession.sparkContext
         self._n_tasks = _task_count(self.n_rows, n_terms, self._context.defaultParallelism)
         rows = vectors.select(
@@ -78,7 +81,9 @@ class TrainingSet:
             (F.lit(0) if fold is None else fold).alias("fold"),
         )
         pack = partial(kernels.pack_blocks, n_terms=n_terms)
-        self._blocks = rows.repartition(self._n_tasks).mapInArrow(pack, kernels.BLOCKS_SCHEMA)
+        has_enough = vectors.rdd.getNumPartitions() >= self._n_tasks
+        rows = rows.coalesce(self._n_tasks) if has_enough else rows.repartition(self._n_tasks)
+        self._blocks = rows.mapInArrow(pack, kernels.BLOCKS_SCHEMA)
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -104,9 +109,19 @@ class TrainingSet:
         parameters: Sequence[np.ndarray],
         with_moments: bool = False,
     ) -> list[LogLoss]:
-        """The loss of each problem at its weights and intercept, all in one pass over the rows."""
-        if not problems:
-            return []
+        """The loss of each problem at its weights and intercept.
+
+        As many problems share a pass over the rows as ``max_weights`` lets one broadcast hold.
+        """
+        losses = []
+        for first in range(0, len(problems), self._problems_per_pass):
+            some = slice(first, first + self._problems_per_pass)
+            losses += self._one_pass(problems[some], parameters[some], with_moments)
+        return losses
+
+    def _one_pass(
+        self, problems: Sequence[Problem], parameters: Sequence[np.ndarray], with_moments: bool
+    ) -> list[LogLoss]:
         sums = self._sum(
             kernels.logistic_sums,
             (3 + self.n_terms * (3 if with_moments else 1), len(problems)),

@@ -25,6 +25,15 @@ class ModelTables(NamedTuple):
         is_wanted = F.col("model_version") == version
         return ModelTables(*(table.where(is_wanted) for table in self))
 
+    def to_frame(self) -> DataFrame:
+        """One row per version, label and term, with the ``weight`` and all that is stored about them."""
+        return (
+            self.weights.join(self.labels, ["model_version", "label_index"])
+            .selectExpr("* EXCEPT (weights)", "posexplode(weights) AS (term_index, weight)")
+            .withColumn("term_index", F.col("term_index").cast("long"))
+            .join(self.vocabulary, ["model_version", "term_index"])
+        )
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -90,10 +99,4 @@ class TagModel:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per label and term, with the ``weight`` and all that is stored about the two."""
-        vocabulary, labels, weights = self.to_tables(spark)
-        return (
-            weights.selectExpr("label_index", "posexplode(weights) AS (position, weight)")
-            .selectExpr("label_index", "bigint(position) AS term_index", "weight")
-            .join(F.broadcast(labels), "label_index")
-            .join(F.broadcast(vocabulary.drop("model_version")), "term_index")
-        )
+        return self.to_tables(spark).to_frame()

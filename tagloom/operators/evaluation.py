@@ -7,21 +7,24 @@ that makes them, so only the area under the ROC curve shuffles more than a few r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.frames import small_table
+from tagloom import kernels
+from tagloom.frames import small_table, union_parts
 from tagloom.functions.arrays import keep_listed, string_array
 from tagloom.functions.dates import utc_month
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.scores import best_labels, predicted_tags, probability
-from tagloom.functions.tags import split_tags
+from tagloom.functions.tags import label_indexes, split_tags
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.labels import drop_untagged, restrict_tags
-from tagloom.operators.scoring import add_predictions_of_each, score_questions
+from tagloom.operators.scoring import add_predictions_of_each, score_in_parts, score_questions
+from tagloom.sources.scratch import materialize, temporary_folder
 
 _LEAST_PROBABILITY = 1e-15
 _F1 = "try_divide(2 * tp, 2 * tp + fp + fn)"
@@ -32,6 +35,14 @@ def score_against_truth(questions: DataFrame, lexicon: Lexicon, model: TagModel)
     return score_questions(restrict_tags(questions, model.labels), lexicon, model)
 
 
+def score_parts_against_truth(
+    questions: DataFrame, lexicon: Lexicon, parts: Sequence[Callable[[], TagModel]]
+) -> tuple[DataFrame, list[str]]:
+    """The same for a model of any size, given as loaders of its parts. Also returns its labels."""
+    scored, labels = score_in_parts(prepare_text(questions, lexicon).drop("text"), parts)
+    return restrict_tags(scored, labels), labels
+
+
 def label_scores(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per label, adding ``label_index, margin, tag, probability, predicted``."""
     return scored.selectExpr("*", "posexplode(margins) AS (label_index, margin)").withColumns(
@@ -90,17 +101,19 @@ def tag_auc(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     It is the share of positive and negative pairs in the right order, counted by running totals.
     One window per label would put the whole corpus in one task, so margins are cut into bands of
-    a thousandth. Equal margins are merged first, which leaves a band a million rows at most
-    however many questions there are. Pairs are counted within each band, then between bands.
+    a thousandth. Each task merges its equal margins before the one large shuffle, after which a
+    band has a million rows at most. Pairs are counted within each band, then between bands.
     """
     in_band = "OVER (PARTITION BY band, label_index ORDER BY level ROWS UNBOUNDED PRECEDING)"
     across_bands = "OVER (PARTITION BY label_index ORDER BY band ROWS UNBOUNDED PRECEDING)"
     totals = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
     areas = (
-        label_outcomes(scored, labels)
-        .groupBy("label_index", F.expr("rint(margin * 1e9) AS level"))
-        .agg(F.expr("count_if(actual) AS n_positive"), F.expr("count_if(NOT actual) AS n_negative"))
-        .selectExpr("*", "rint(level / 1e6) AS band")
+        scored.select("margins", label_indexes("tags", labels).alias("labels"))
+        .mapInArrow(kernels.count_levels, kernels.LEVELS_SCHEMA)
+        .selectExpr("*", "floor(level / 1e6) AS band")
+        .repartition("band", "label_index")
+        .groupBy("band", "label_index", "level")
+        .agg(*totals)
         # A positive beats the negatives below its level, and half of those at its level.
         .selectExpr("*", f"sum(n_negative) {in_band} - n_negative / 2 AS beaten")
         .groupBy("band", "label_index")
@@ -180,14 +193,11 @@ def retag_candidates(
     return outcomes.selectExpr("id", "tag", action, "probability").where("action IS NOT NULL")
 
 
-def precision_at_k(
-    questions: DataFrame, lexicon: Lexicon, model: TagModel, max_k: int
-) -> DataFrame:
+def precision_at_k(scored: DataFrame, labels: Sequence[str], max_k: int) -> DataFrame:
     """Precision, recall and hit rate of the first k suggestions, over questions with a label."""
-    labelled = drop_untagged(restrict_tags(questions, model.labels))
-    suggested = best_labels("margins", model.labels, max_k)["tag"]
+    suggested = best_labels("margins", labels, max_k)["tag"]
     sums = (
-        score_questions(labelled, lexicon, model)
+        drop_untagged(scored)
         .select("tags", suggested.alias("suggested"))
         .selectExpr("*", f"explode(sequence(1, {max_k})) AS k")
         .selectExpr("*", "size(array_intersect(slice(suggested, 1, k), tags)) AS hits")
@@ -199,7 +209,7 @@ def precision_at_k(
             F.expr("avg(int(hits > 0)) AS hit_rate"),
         )
     )
-    ks = small_table(questions.sparkSession, [(k + 1,) for k in range(max_k)], {"k": "int"})
+    ks = small_table(scored.sparkSession, [(k + 1,) for k in range(max_k)], {"k": "int"})
     return ks.join(sums, "k", "left").fillna({"n_questions": 0})
 
 
@@ -251,15 +261,51 @@ def compare_quality(
     questions: DataFrame, lexicon: Lexicon, models: Sequence[TagModel]
 ) -> DataFrame:
     """Overall multi-label quality of each model. The text is read and normalized once for all."""
+    label_sets = _label_sets_of_each(prepare_text(questions, lexicon), models)
+    return _summarize_label_sets(label_sets, {model.version: len(model.labels) for model in models})
+
+
+def compare_quality_in_groups(
+    questions: DataFrame, lexicon: Lexicon, groups: Sequence[Callable[[], Sequence[TagModel]]]
+) -> DataFrame:
+    """The same for any number of models of any size, given as loaders of groups of their parts.
+
+    The normalized text is stored, and one group at a time is loaded, broadcast and applied to it.
+    """
+    if len(groups) == 1:
+        return compare_quality(questions, lexicon, groups[0]())
+    with temporary_folder(questions.sparkSession, "evaluation") as scratch:
+        documents = prepare_text(questions, lexicon).withColumn("row", F.monotonically_increasing_id())
+        documents = materialize(documents.select("row", "tags", "terms"), scratch)
+        parts, n_labels = [], Counter()
+        for load in groups:
+            models = load()
+            parts.append(materialize(_label_sets_of_each(documents, models, "row"), scratch))
+            for model in models:
+                n_labels[model.version] += len(model.labels)
+        joined = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("predicted", "truth"))
+        label_sets = union_parts(parts).groupBy("row", "model_version").agg(*joined)
+        return materialize(_summarize_label_sets(label_sets, n_labels))
+
+
+def _label_sets_of_each(documents: DataFrame, models: Sequence[TagModel], *kept: str) -> DataFrame:
+    """``model_version, predicted, truth`` for each document and model."""
     truths = F.array(*(keep_listed(split_tags("tags"), model.labels) for model in models))
-    totals = (
-        add_predictions_of_each(prepare_text(questions, lexicon), models)
+    return (
+        add_predictions_of_each(documents, models)
         .withColumn("truths", truths.cast("array<array<string>>"))
-        .selectExpr("truths", "posexplode(predictions) AS (model_index, predicted)")
-        .selectExpr("model_index", "predicted", "array_distinct(truths[model_index]) AS truth")
+        .selectExpr(*kept, "truths", "posexplode(predictions) AS (model_index, predicted)")
+        .withColumn("model_version", F.get(string_array(model.version for model in models), "model_index"))
+        .selectExpr(*kept, "model_version", "predicted", "array_distinct(truths[model_index]) AS truth")
+    )
+
+
+def _summarize_label_sets(label_sets: DataFrame, n_labels: Mapping[str, int]) -> DataFrame:
+    totals = (
+        label_sets
         # The null tag stands for the question as a whole.
         .selectExpr("*", "explode(array_append(array_union(truth, predicted), NULL)) AS tag")
-        .groupBy("model_index", "tag")
+        .groupBy("model_version", "tag")
         .agg(
             F.expr("count_if(array_contains(truth, tag) AND array_contains(predicted, tag)) AS tp"),
             F.expr("count_if(NOT array_contains(truth, tag)) AS fp"),
@@ -268,16 +314,13 @@ def compare_quality(
             F.expr("count_if(tag IS NULL AND sort_array(truth) = predicted) AS n_exact"),
         )
         .selectExpr("*", f"{_F1} AS f1")
-        .groupBy("model_index")
+        .groupBy("model_version")
         .agg(*(F.sum(n).alias(n) for n in ("tp", "fp", "fn", "f1", "n_questions", "n_exact")))
     )
-    versions = small_table(
-        questions.sparkSession,
-        [(index, model.version, len(model.labels)) for index, model in enumerate(models)],
-        {"model_index": "int", "model_version": "string", "n_labels": "bigint"},
-    )
+    sizes = {"model_version": "string", "n_labels": "bigint"}
     return (
-        versions.join(totals, "model_index", "left")
+        small_table(label_sets.sparkSession, n_labels.items(), sizes)
+        .join(totals, "model_version", "left")
         .fillna(0)
         .selectExpr(
             "model_version",

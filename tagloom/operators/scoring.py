@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from tagloom.kernels import SparseRows, as_lists
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize
+from tagloom.sources.scratch import materialize, temporary_folder
 
 # With a row per weight a model is many times larger than as a matrix. Above this it is shuffled.
 _MAX_BROADCAST_ROWS = 1_000_000
@@ -58,6 +59,22 @@ def score_terms(documents: DataFrame, model: TagModel) -> DataFrame:
     return add_margins(vectorize(documents, model.vocabulary), model)
 
 
+def score_in_parts(documents: DataFrame, parts: Sequence[Callable[[], TagModel]]) -> tuple[DataFrame, list[str]]:
+    """Add the ``margins`` of a model that is loaded one part at a time. Also returns its labels."""
+    if len(parts) == 1:
+        model = parts[0]()
+        return score_terms(documents, model), model.labels
+    scored, labels = documents.withColumn("margins", F.array().cast("array<double>")), []
+    with temporary_folder(documents.sparkSession, "margins") as scratch:
+        for load in parts:
+            model = load()
+            both = score_terms(scored.withColumnRenamed("margins", "_earlier"), model)
+            scored = both.select(*documents.columns, F.concat("_earlier", "margins").alias("margins"))
+            scored = materialize(scored, None if load is parts[-1] else scratch)
+            labels += model.labels
+    return scored, labels
+
+
 def score_questions(questions: DataFrame, lexicon: Lexicon, model: TagModel) -> DataFrame:
     """Score raw questions, preparing title and body exactly as training does."""
     return score_terms(prepare_text(questions, lexicon), model)

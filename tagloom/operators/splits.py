@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.settings import as_fraction
+from tagloom.sources.scratch import materialize
 
 _DIGITS_PER_PASS = 3
 _MAX_SORTED_IDS = 10_000
@@ -59,6 +60,8 @@ def in_exact_test_set(
         place = bucket.place
         if bucket.n <= max_sorted:
             break
+        # Only a 4,096th of the ids is left, so later passes need not scan and hash them all again.
+        candidates = materialize(candidates)
     last_id, last_hash = candidates.orderBy("hash", "id").offset(place - 1).first()
     return F.when(id_hash(seed) < last_hash, True).otherwise(
         (F.col("id") <= last_id) & (id_hash(seed) == last_hash)

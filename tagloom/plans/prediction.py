@@ -32,15 +32,15 @@ def check_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model, one row per label and term."""
-    return Dataset(spark, data_dir).model.to_frame(spark).select(*MODEL_COLUMNS)
+    return Dataset(spark, data_dir).store.version_tables().to_frame().select(*MODEL_COLUMNS)
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model after it was saved to a new store and loaded from there."""
     data = Dataset(spark, data_dir)
     store = data.new_store()
-    store.save(data.model)
-    return store.load().to_frame(spark).select(*MODEL_COLUMNS)
+    store.copy_version(data.store)
+    return store.version_tables().to_frame().select(*MODEL_COLUMNS)
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:

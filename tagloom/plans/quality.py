@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import evaluation, sketches
+from tagloom.parallel import run_concurrently
 from tagloom.plans.dataset import Dataset
 
 
@@ -13,8 +14,8 @@ def _scored(
 ) -> tuple[DataFrame, list[str]]:
     data = Dataset(spark, data_dir)
     questions = data.selected_texts() if selected_only else data.texts("questions")
-    lexicon, model = data.lexicon_and_model()
-    return evaluation.score_against_truth(questions, lexicon, model), model.labels
+    lexicon, parts = run_concurrently(spark, [lambda: data.lexicon, data.store.load_in_parts])
+    return evaluation.score_parts_against_truth(questions, lexicon, parts)
 
 
 def evaluate_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def evaluate_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall quality of every complete version, to decide on promotion or rollback."""
     data = Dataset(spark, data_dir)
-    return evaluation.compare_quality(data.selected_texts(), data.lexicon, data.store.load_all())
+    return evaluation.compare_quality_in_groups(data.selected_texts(), data.lexicon, data.store.load_in_groups())
 
 
 def tag_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good the first one to five suggestions are."""
-    data = Dataset(spark, data_dir)
-    return evaluation.precision_at_k(data.selected_texts(), *data.lexicon_and_model(), 5)
+    return evaluation.precision_at_k(*_scored(spark, data_dir), 5)
 
 
 def tag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

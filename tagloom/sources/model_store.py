@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 _TABLE_NAMES = _VOCABULARY, _LABELS, _WEIGHTS = "model_vocabulary", "model_labels", "model_weights"
 _REPORT = "training_report"
+# Each model lengthens the plan that applies it.
+_MAX_MODELS_AT_ONCE = 8
 _VERSION_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
 
 
@@ -87,7 +89,8 @@ class _TableSet:
         if report is not None:
             first[_REPORT] = report
         run_concurrently(self._spark, [partial(self._write, *entry) for entry in first.items()])
-        self._write(_LABELS, tables.labels)
+        # One row per label, as one file, so that the table appears wholly or not at all.
+        self._write(_LABELS, tables.labels.coalesce(1))
 
     def load(self, version: str, label_range: range) -> TagModel:
         """The model that consists of a range of the version's labels."""
@@ -121,8 +124,7 @@ class _TableSet:
         return small_table(self._spark, [], schemas.TABLES[name])
 
     def _write(self, name: str, table: DataFrame) -> None:
-        """As one file, so that the table appears wholly or not at all."""
-        marked_writer(table.coalesce(1)).parquet(table_path(self._path, name))
+        marked_writer(table).parquet(table_path(self._path, name))
 
 
 class ModelStore:
@@ -144,8 +146,17 @@ class ModelStore:
         """Publish the model under its version, with a ``report`` of how it was trained."""
         if not (model.labels and model.vocabulary.terms):
             raise ModelError("a model without labels or without terms cannot be saved")
-        _TableSet(self.begin_attempt(model.version)).write(model.to_tables(self.spark), report)
-        logger.info("published version %s in %s", model.version, self.path)
+        tables = ModelTables(*(table.coalesce(1) for table in model.to_tables(self.spark)))
+        self._publish(model.version, tables, None if report is None else report.coalesce(1))
+
+    def copy_version(self, source: ModelStore, version: str | None = None) -> None:
+        """Publish a version of another store, by default its newest. Executors copy the tables."""
+        version = version or source.newest_version()
+        self._publish(version, source.version_tables(version))
+
+    def _publish(self, version: str, tables: ModelTables, report: DataFrame | None = None) -> None:
+        _TableSet(self.begin_attempt(version)).write(tables, report)
+        logger.info("published version %s in %s", version, self.path)
 
     def begin_attempt(self, version: str) -> Folder:
         """A new folder for the tables of a save."""
@@ -180,9 +191,24 @@ class ModelStore:
         tables, ranges = self._parts(version)
         return [partial(tables.load, version, labels) for labels in ranges]
 
-    def load_all(self) -> list[TagModel]:
-        """Every complete version, oldest first."""
-        return run_concurrently(self.spark, [partial(self.load, v) for v in self.versions()])
+    def load_in_groups(self) -> list[partial[list[TagModel]]]:
+        """Loaders for all complete versions: each gives as many models or parts as fit the limit."""
+        groups, room = [[]], self._max_weights
+        for version in self.versions():
+            tables, ranges = self._parts(version)
+            for labels in ranges:
+                n_weights = len(labels) * tables.complete[version].n_terms
+                if n_weights > room or len(groups[-1]) == _MAX_MODELS_AT_ONCE:
+                    groups.append([])
+                    room = self._max_weights
+                groups[-1].append(partial(tables.load, version, labels))
+                room -= n_weights
+        return [partial(run_concurrently, self.spark, loaders) for loaders in groups]
+
+    def version_tables(self, version: str | None = None) -> ModelTables:
+        """The tables of a complete version of any size, by default of the newest."""
+        version = version or self.newest_version()
+        return self._holding(version).tables.only(version)
 
     def report(self, version: str) -> DataFrame | None:
         """The training report that was saved with a version, if any."""
@@ -215,11 +241,15 @@ class ModelStore:
     def _finished_save(self, version: str) -> _TableSet | None:
         return next((_TableSet(folder) for _, folder in self._attempts(version).finished()), None)
 
-    def _parts(self, version: str) -> tuple[_TableSet, list[range]]:
-        """Where a version is, and its labels in ranges whose weights fit the limit."""
+    def _holding(self, version: str) -> _TableSet:
         tables = self._finished_save(version) or self._imported
         if version not in tables.complete:
             raise ModelError(f"{self.path} has no complete model version {version}")
+        return tables
+
+    def _parts(self, version: str) -> tuple[_TableSet, list[range]]:
+        """Where a version is, and its labels in ranges whose weights fit the limit."""
+        tables = self._holding(version)
         size = tables.complete[version]
         step = self._max_weights // size.n_terms
         if step == 0:

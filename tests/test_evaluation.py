@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tagloom.operators import evaluation
+from tagloom.sources.model_store import ModelStore
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import LEXICON, question
@@ -62,7 +63,7 @@ def test_every_label_keeps_its_row_without_questions(spark):
         (evaluation.tune_thresholds, (1, 0, 0, 0, 0.0, 0.0)),
     ):
         assert rows_of(measure(scored, model.labels)) == [(t, *figures) for t in sorted(model.labels)]
-    at_k = evaluation.precision_at_k(nothing, LEXICON, model, 2)
+    at_k = evaluation.precision_at_k(scored, model.labels, 2)
     assert rows_of(at_k) == [(k, 0, None, None, None) for k in (1, 2)]
     overall = evaluation.compare_quality(nothing, LEXICON, [model])
     assert rows_of(overall) == [(model.version, 0, 3, None, None, None, 0.0, None, None)]
@@ -77,3 +78,20 @@ def test_overall_quality_worked_out_by_hand(spark):
     )
     [overall] = rows_of(evaluation.compare_quality(questions, LEXICON, [samples.model()]))
     assert overall[1:] == pytest.approx((3, 3, 1 / 2, 1 / 2, 1 / 2, 2 / 9, 2 / 9, 2 / 3))
+
+
+def test_models_beyond_the_size_limit_give_the_same_figures(spark, store, tmp_path):
+    store.save(samples.model("2024-01-31", strength=2.5))
+    tight = ModelStore(spark, store.path, max_weights=8)
+    questions = samples.questions(spark, *samples.corpus(60))
+    assert [len(some.load_in_groups()) for some in (store, tight)] == [1, 4]
+
+    def figures(some):
+        overall = evaluation.compare_quality_in_groups(questions, LEXICON, some.load_in_groups())
+        scored = evaluation.score_parts_against_truth(questions, LEXICON, some.load_in_parts())
+        return rows_of(overall), rows_of(evaluation.per_tag_quality(*scored))
+
+    assert figures(tight) == figures(store)
+    copy = ModelStore(spark, str(tmp_path / "copy"), max_weights=1)
+    copy.copy_version(ModelStore(spark, store.path, max_weights=1))
+    assert rows_of(copy.version_tables().to_frame()) == rows_of(store.load().to_frame(spark))

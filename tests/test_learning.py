@@ -70,8 +70,8 @@ def test_fit_agrees_with_mllib(noisy_vectors):
 def test_sums_are_the_same_when_added_up_on_the_cluster(noisy_vectors):
     problems, points = [Problem(0)] * 300, list(np.random.default_rng(1).normal(size=(300, 41)))
     gradients = []
-    for limit in (0, 1 << 30):
-        with TrainingSet(noisy_vectors, ["a"], 40, max_collected_bytes=limit) as data:
+    for limits in ({"max_collected_bytes": 0, "max_weights": 40 * 200}, {}):
+        with TrainingSet(noisy_vectors, ["a"], 40, **limits) as data:
             gradients.append([loss.gradient for loss in data.log_losses(problems, points)])
     np.testing.assert_allclose(*gradients, atol=1e-9)
 

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import pytest
 
 from tagloom.frames import spread
-from tagloom.operators import changes, extract, features, labels, requests, scoring
+from tagloom.functions.lemmas import WordTables
+from tagloom.operators import changes, evaluation, extract, features, labels, requests, scoring
 from tagloom.operators.documents import prepare_text
 from tagloom.sources.folders import Folder
 from tagloom.sources.lexicons import collect_lexicon
 from tagloom.sources.scratch import checkpoint_root, materialize, temporary_folder
 from tagloom.sources.tables import read_table
 from tests import samples
+from tests.comparing import rows_of
 from tests.samples import LEXICON, SELECTION
 
 
@@ -84,10 +86,19 @@ def test_only_scans_with_few_splits_are_spread(spark):
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
-def test_an_oversized_lexicon_is_refused(spark, data_dir):
-    tables = (read_table(spark, data_dir, name) for name in ("stop_words", "verbs", "irregular_verbs"))
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        collect_lexicon(*tables, max_rows=10)
+def test_a_lexicon_too_large_to_hold_gives_the_same_words_by_joins(spark, data_dir, questions):
+    tables = [read_table(spark, data_dir, name) for name in ("stop_words", "verbs", "irregular_verbs")]
+    held, joined = collect_lexicon(*tables), collect_lexicon(*tables, max_rows=10)
+    assert isinstance(joined, WordTables)
+    assert rows_of(prepare_text(questions, joined)) == rows_of(prepare_text(questions, held))
+    repeated = spark.range(200_000).selectExpr("'the' AS word")
+    assert collect_lexicon(repeated, *tables[1:]).stop_words == {"the"}
+
+
+def test_auc_shuffles_the_margins_once(spark, plan_of):
+    scored = spark.range(9).selectExpr("array(id / 9) AS margins", "array('sql') AS tags")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(evaluation.tag_auc(scored, ["sql"])))
+    assert sum("level" in columns for columns in shuffled) == 1
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
