@@ -67,7 +67,7 @@ _NEW_VERSION = {"version": _required("the version to publish")}
 _USE_VERSION = {"version": {"help": "default: the newest complete version"}}
 _CLEAN = {"clean-markup": {"action": "store_true", "help": "clean requests like training text"}}
 _INTERVAL = {"interval": {"help": "such as '30 seconds'; default: work off the backlog and end"}}
-_DELAY = {"max-delay": {"help": "such as '7 days': ignore later requests, to bound the state"}}
+_DELAY = {"max-delay": {"help": "such as '7 days': forget older request ids, to bound the state"}}
 _SELECTION = _options_of(Selection())
 _TRAINING = _options_of(TrainingSettings())
 
@@ -110,7 +110,7 @@ def _command(name: str, options: dict[str, dict]):
     return register
 
 
-@_command("import-lexicon", {"wordnet": _required("WordNet's dict folder")} | _LEXICON)
+@_command("import-lexicon", {"wordnet": {"help": "WordNet's dict folder; default: no verbs"}} | _LEXICON)
 def _import_lexicon(run: Invocation) -> None:
     """Make the stop word and verb tables for English."""
     import_english_lexicon(run.spark, run.wordnet, run.lexicon)
@@ -283,11 +283,14 @@ def _stream_top_tags(run: Invocation) -> None:
     ranking.start(questions, updates, run.interval).awaitTermination()
 
 
-@_command("stream-learn", _UPDATES | _MODEL | _STATE | _INTERVAL)
+@_command(
+    "stream-learn",
+    _UPDATES | _MODEL | _STATE | _INTERVAL | {name: _TRAINING[name] for name in ("c", "max-iterations")},
+)
 def _stream_learn(run: Invocation) -> None:
     """Keep the deployed weights learning from newly tagged questions."""
     updates = run.read_stream(run.updates, schemas.QUESTION_UPDATES)
-    learner = OnlineTrainer(*run.lexicon_and_store(), run.state)
+    learner = OnlineTrainer(*run.lexicon_and_store(), run.state, run.c, run.max_iterations)
     learner.start(updates, run.interval).awaitTermination()
 
 

@@ -13,7 +13,6 @@ from tagloom.plans import (
     prediction,
     quality,
     staging,
-    streams,
     tags,
     text,
     training,
@@ -22,7 +21,7 @@ from tagloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (extract, staging, text, tags, features, training, prediction, quality, upkeep, streams)
+_MODULES = (extract, staging, text, tags, features, training, prediction, quality, upkeep)
 
 
 def named_queries() -> dict[str, Query]:

@@ -10,9 +10,9 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from itertools import chain, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.frames import latest_rows, small_table
@@ -22,19 +22,31 @@ from tagloom.sources.folders import Folder, marked_writer
 MAX_PENDING_CHANGES = 16
 
 _NUMBERED = re.compile("([0-9]+)-[0-9a-f]+")
+_NUMBERS_PER_SHELF = 256
+_N_TIERS = 4
+# The base is rewritten only when the changes to it are at least this share of its size.
+_WORTH_FOLDING = 0.25
+_MAX_BUCKETS = 4096
 
 
 class NumberedFolders:
-    """Subfolders named by a number and a random suffix, so that no two writes ever share one."""
+    """Subfolders named by a number and a random suffix, so that no two writes ever share one.
 
-    def __init__(self, parent: Folder, last_table: str = ".") -> None:
+    ``shelved`` ones lie in a further folder per range of numbers. Finding the latest then takes
+    short listings however many there are.
+    """
+
+    def __init__(self, parent: Folder, last_table: str = ".", shelved: bool = False) -> None:
         self._parent = parent
         self._last_table = last_table
+        self._shelved = shelved
 
-    def begun(self) -> list[tuple[int, Folder]]:
+    def begun(self) -> Iterator[tuple[int, Folder]]:
         """All of them with their numbers, highest first."""
-        matches = map(_NUMBERED.fullmatch, reversed(self._parent.names()))
-        return [(int(match[1]), self._parent / match[0]) for match in matches if match]
+        shelves = [self._parent / name for name in self._parent.names()] if self._shelved else [self._parent]
+        for shelf in reversed(shelves):
+            for match in filter(None, map(_NUMBERED.fullmatch, reversed(shelf.names()))):
+                yield int(match[1]), shelf / match[0]
 
     def finished(self, up_to: int | None = None) -> Iterator[tuple[int, Folder]]:
         """Those in which the write of the last table ran to its end."""
@@ -43,7 +55,8 @@ class NumberedFolders:
                 yield number, folder
 
     def new(self, number: int) -> Folder:
-        return self._parent / f"{number:010d}-{secrets.token_hex(4)}"
+        shelf = self._parent / f"{number // _NUMBERS_PER_SHELF:08d}" if self._shelved else self._parent
+        return shelf / f"{number:010d}-{secrets.token_hex(4)}"
 
 
 class Snapshots:
@@ -53,23 +66,26 @@ class Snapshots:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._folders = NumberedFolders(Folder(spark, path))
+        self._folders = NumberedFolders(Folder(spark, path), shelved=True)
 
     def latest(self, up_to: int | None = None) -> int | None:
         """The highest number of a finished snapshot, or the highest that is at most ``up_to``."""
         return next((number for number, _ in self._folders.finished(up_to)), None)
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Store a snapshot, unless one with that number is there already.
+    def write(self, number: int, rows: DataFrame, part: Column | None = None) -> None:
+        """Store a snapshot, in a subfolder per ``part``, unless one with that number is there already.
 
         The rows are computed in either case: a replayed batch of a stream commits its state only
         when it is read to the end.
         """
-        writer = marked_writer(conform(rows, self._schema))
+        rows = conform(rows, self._schema)
         if self.latest(number) == number:
-            writer.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
+        elif part is None:
+            marked_writer(rows).parquet(self._folders.new(number).path)
         else:
-            writer.parquet(self._folders.new(number).path)
+            dealt = rows.withColumn("part", part).repartition("part")
+            marked_writer(dealt).parquet(self._folders.new(number).path, partitionBy="part")
 
     def append(self, rows: DataFrame) -> None:
         """Store a snapshot under the next number."""
@@ -77,24 +93,28 @@ class Snapshots:
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The snapshot that ``latest`` names."""
+        return self.scan([self.folder(up_to)]).drop("_source")
+
+    def folder(self, up_to: int | None = None) -> Folder:
+        """Where the snapshot is that ``latest`` names."""
         for _, folder in self._folders.finished(up_to):
-            return self._scan([folder])
+            return folder
         raise FileNotFoundError(f"{self._path} holds no finished snapshot")
 
-    def between(self, after: int, up_to: int | None = None) -> list[Folder]:
-        """The folders of the snapshots above ``after`` and at most ``up_to``, one per number."""
-        found = takewhile(lambda entry: entry[0] > after, self._folders.finished(up_to))
-        return list(dict(found).values())
+    def between(self, after: int, up_to: int | None = None) -> dict[int, Folder]:
+        """The folders of the snapshots above ``after`` and at most ``up_to``, by number."""
+        return dict(takewhile(lambda entry: entry[0] > after, self._folders.finished(up_to)))
 
-    def read_all(self, after: int = -1, up_to: int | None = None) -> DataFrame:
-        """The rows of those snapshots in one scan. ``_source`` sorts as their numbers do."""
-        if folders := self.between(after, up_to):
-            return self._scan(folders).selectExpr("*", "_metadata.file_path AS _source")
-        return small_table(self._spark, [], {**self._schema, "_source": "string"})
+    def read_all(self) -> DataFrame:
+        """The rows of all snapshots."""
+        return self.scan(list(self.between(-1).values())).drop("_source")
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders]
-        return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
+    def scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some folders in one scan, with the name of their folder as ``_source``."""
+        if not folders:
+            return small_table(self._spark, [], {**self._schema, "_source": "string"})
+        rows = self._spark.read.schema(ddl(self._schema)).parquet(*(folder.path for folder in folders))
+        return rows.select(*self._schema, F.expr("split_part(_metadata.file_path, '/', -2) AS _source"))
 
 
 class KeyedTable:
@@ -102,7 +122,11 @@ class KeyedTable:
 
     Each set of changes is stored by itself and applied when the table is read. Reading joins the
     bulk of the rows only to the changed keys, which Spark broadcasts when they are few enough.
-    Once ``max_pending`` sets have piled up, they are folded into a new base.
+    Every ``max_pending`` sets are merged into one set of the next tier, so few are ever pending.
+    They are folded into a new base only once they are large in proportion to it.
+
+    With ``bucket_rows`` the base is cut by a hash of the key into buckets of about that size, of
+    which ``look_up`` reads only those that it needs.
     """
 
     def __init__(
@@ -112,14 +136,18 @@ class KeyedTable:
         schema: Schema,
         key: Sequence[str] = ("id",),
         max_pending: int = MAX_PENDING_CHANGES,
+        bucket_rows: int | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._key = list(key)
         self._max_pending = max_pending
+        self._bucket_rows = bucket_rows
         self._bases = Snapshots(spark, f"{path}/base", schema)
-        self._changes = Snapshots(spark, f"{path}/changes", {**schema, "is_deleted": "boolean"})
+        changed = {**schema, "is_deleted": "boolean"}
+        self._tiers = [Snapshots(spark, f"{path}/changes-{tier}", changed) for tier in range(_N_TIERS)]
+        self._changes = self._tiers[0]
 
     def exists(self) -> bool:
         return self._bases.latest() is not None
@@ -128,7 +156,7 @@ class KeyedTable:
         """Store the first rows, or none, as state 0. An existing table is left as it is."""
         if not self.exists():
             first = small_table(self._spark, [], self._schema) if rows is None else rows
-            self._bases.write(0, first)
+            self._write_base(0, first)
 
     def state(self) -> int:
         """The number of the last change; 0 for a new table."""
@@ -140,23 +168,28 @@ class KeyedTable:
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
         self._changes.write(number, changes)
-        if len(self._changes.between(self._folded(), number)) >= self._max_pending:
-            self._bases.write(number, self.read(number))
+        self._compact(number)
 
     def read(self, state: int | None = None) -> DataFrame:
         """The rows now, or as they were after the change numbered ``state``."""
-        base, folded = self._bases.read(state), self._folded(state)
-        if not self._changes.between(folded, state):
-            return base
-        keys, upserts = self._net_changes(folded, state)
-        return base.join(keys, self._key, "left_anti").select(*self._schema).union(upserts)
+        return self._with_pending(self._bases.read(state), state)
+
+    def look_up(self, keys: DataFrame, state: int | None = None) -> DataFrame:
+        """The rows of ``read`` that have one of these keys."""
+        keys, base = keys.select(*self._key), self._bases.folder(state)
+        folders = [base]
+        if buckets := {name.removeprefix("part=") for name in base.names() if name.startswith("part=")}:
+            n_buckets = int(min(buckets).partition("of")[2])
+            wanted = {bucket for (bucket,) in keys.select(self._bucket(n_buckets)).distinct().collect()}
+            folders = [base / f"part={bucket}" for bucket in sorted(wanted & buckets)]
+        rows = self._with_pending(self._bases.scan(folders).drop("_source"), state)
+        return rows.join(keys, self._key, "left_semi")
 
     def changes_since(self, state: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The rows untouched since ``state``, and the touched ones as they were and as they are."""
-        old = self.read(state)
-        keys, upserts = self._net_changes(state, None)
-        untouched = old.join(keys, self._key, "left_anti")
-        return untouched, old.join(keys, self._key, "left_semi"), upserts
+        keys, upserts = self._net_changes(list(self._changes.between(state).values()))
+        untouched = self.read(state).join(keys, self._key, "left_anti")
+        return untouched, self.look_up(keys, state), upserts
 
     def _folded(self, state: int | None = None) -> int:
         """The number of the last change that the base of a state includes."""
@@ -165,10 +198,44 @@ class KeyedTable:
             raise FileNotFoundError(f"the table {self._path} has not been created")
         return number
 
-    def _net_changes(self, after: int, up_to: int | None) -> tuple[DataFrame, DataFrame]:
-        """The keys that a range of changes touches, and the rows that it leaves for them."""
-        changes = self._changes.read_all(after, up_to)
-        keys = changes.select(*self._key)
-        if len(self._changes.between(after, up_to)) > 1:
-            changes = latest_rows(changes, self._key, ["_source"])
-        return keys, changes.where("NOT is_deleted").select(*self._schema)
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.format_string(f"%dof{n_buckets}", F.pmod(F.xxhash64(*self._key), F.lit(n_buckets)))
+
+    def _write_base(self, number: int, rows: DataFrame) -> None:
+        n_buckets = min(rows.count() // self._bucket_rows, _MAX_BUCKETS) if self._bucket_rows else 0
+        self._bases.write(number, rows, self._bucket(n_buckets) if n_buckets > 1 else None)
+
+    def _pending(self, state: int | None) -> list[list[Folder]]:
+        """For each tier, the sets that neither the base nor a higher tier includes."""
+        included, pending = self._folded(state), []
+        for tier in reversed(self._tiers):
+            sets = tier.between(included, state)
+            included = max(sets, default=included)
+            pending.insert(0, list(sets.values()))
+        return pending
+
+    def _compact(self, number: int) -> None:
+        for tier in range(_N_TIERS):
+            pending = self._pending(number)
+            if len(pending[tier]) < self._max_pending:
+                return
+            changed_bytes = sum(folder.n_bytes() for folder in chain(*pending))
+            if tier == _N_TIERS - 1 or changed_bytes >= _WORTH_FOLDING * self._bases.folder(number).n_bytes():
+                self._write_base(number, self.read(number))
+            else:
+                self._tiers[tier + 1].write(number, self._merged(pending[tier]))
+
+    def _with_pending(self, base: DataFrame, state: int | None) -> DataFrame:
+        if not (pending := list(chain(*self._pending(state)))):
+            return base
+        keys, upserts = self._net_changes(pending)
+        return base.join(keys, self._key, "left_anti").select(*self._schema).union(upserts)
+
+    def _merged(self, sets: Sequence[Folder]) -> DataFrame:
+        changes = self._changes.scan(sets)
+        return latest_rows(changes, self._key, ["_source"]) if len(sets) > 1 else changes
+
+    def _net_changes(self, sets: Sequence[Folder]) -> tuple[DataFrame, DataFrame]:
+        """The keys that some sets of changes touch, and the rows that they leave for them."""
+        upserts = self._merged(sets).where("NOT is_deleted").select(*self._schema)
+        return self._changes.scan(sets).select(*self._key), upserts

@@ -9,12 +9,15 @@ from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.refit import labelled_terms, nudge, training_set_for
 from tagloom.operators.changes import winning_updates
+from tagloom.settings import TrainingSettings
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.snapshots import Snapshots
+from tagloom.sources.scratch import materialize, temporary_folder
+from tagloom.sources.snapshots import KeyedTable, Snapshots
 from tagloom.streaming import runtime
+from tagloom.streaming.updates import BUCKET_ROWS
 
 _STEP = "+step-"
-_MAX_ITERATIONS_PER_BATCH = 20
+_LESSON = {"id": "bigint", "content": "bigint"}
 _HISTORY = {
     "model_version": "string",
     "tag": "string",
@@ -28,16 +31,27 @@ _HISTORY = {
 class OnlineTrainer:
     """Moves the deployed weights towards each batch of updates and publishes them as a version.
 
-    Batch 7 on top of version ``2024-01-31`` gives ``2024-01-31+step-0000000007``, which sorts
-    after its base and before the next date. So a full refresh takes over as soon as it is
-    published, and learning goes on from there. A store takes one such stream.
+    Steps are numbered on from the store's newest version: ``2024-01-31`` is followed by
+    ``2024-01-31+step-0000000000``, which sorts after its base and before the next date. So a full
+    refresh takes over as soon as it is published, and learning goes on from there. A store takes
+    one such stream at a time. A step that has not converged in ``max_iterations`` logs a warning.
     """
 
-    def __init__(self, lexicon: Lexicon, store: ModelStore, folder: str, c: float = 1.0) -> None:
+    def __init__(
+        self,
+        lexicon: Lexicon,
+        store: ModelStore,
+        folder: str,
+        c: float = TrainingSettings.c,
+        max_iterations: int = TrainingSettings.max_iterations,
+    ) -> None:
         self._lexicon = lexicon
         self._store = store
         self._folder = folder
         self._c = c
+        self._max_iterations = max_iterations
+        self._taught = KeyedTable(store.spark, f"{folder}/taught", _LESSON, list(_LESSON), bucket_rows=BUCKET_ROWS)
+        self._versions = Snapshots(store.spark, f"{folder}/batch_versions", {"model_version": "string"})
         self._history = Snapshots(store.spark, f"{folder}/history", _HISTORY)
 
     def history(self) -> DataFrame:
@@ -45,30 +59,43 @@ class OnlineTrainer:
 
         The loss before is taken on examples that the model has not seen.
         """
-        return self._history.read_all().select(*_HISTORY)
+        return self._history.read_all()
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the updates. A question teaches once per text and tags, not once per vote."""
+        """Follow the updates. A question teaches once per text and tags, not once per vote.
+
+        The state keeps each question's winning update, deletions included, so nothing is learned
+        from an update that was superseded by the time it arrived.
+        """
         self._store.newest_version()
-        tagged = updates.where("NOT is_deleted AND tags != ''")
-        hashed = tagged.selectExpr("*", "xxhash64(title, body, tags) AS content")
-        lessons = runtime.drop_duplicates(hashed, ["question_id", "content"])
-        writer = lessons.writeStream.foreachBatch(self._learn)
+        self._taught.create()
+        winners = winning_updates(updates.drop("answer_count", "score", "creation_date"))
+        writer = winners.writeStream.outputMode("update").foreachBatch(self._take_batch)
         return runtime.start(self._store.spark, writer, f"{self._folder}/checkpoint", interval)
 
-    def _learn(self, lessons: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, winners: DataFrame, batch_id: int) -> None:
+        with temporary_folder(self._store.spark, "lessons") as scratch:
+            tagged = winners.where("NOT is_deleted AND tags != ''")
+            tagged = materialize(tagged.selectExpr("*", "xxhash64(title, body, tags) AS content"), scratch)
+            lessons = tagged.join(self._taught.look_up(tagged, batch_id), list(_LESSON), "left_anti")
+            self._learn(lessons, batch_id, scratch)
+            self._taught.apply(lessons, batch_id + 1)
+
+    def _learn(self, lessons: DataFrame, batch_id: int, scratch: str) -> None:
         """A replayed batch starts from the version before its own again, so it counts once."""
-        base = self._store.newest_version().partition(_STEP)[0]
-        version = f"{base}{_STEP}{batch_id:010d}"
+        spark, version = self._store.spark, self._version_of(batch_id)
         model = self._store.load(before=version)
-        documents = labelled_terms(winning_updates(lessons), self._lexicon, model).persist()
-        try:
-            with training_set_for(documents, model) as data:
-                if data.n_rows == 0:
-                    return
-                model, log = nudge(data, model, version, self._c, _MAX_ITERATIONS_PER_BATCH)
-        finally:
-            documents.unpersist()
+        with training_set_for(materialize(labelled_terms(lessons, self._lexicon, model), scratch), model) as data:
+            if data.n_rows == 0:
+                return
+            model, log = nudge(data, model, version, self._c, self._max_iterations)
+        self._versions.write(batch_id, small_table(spark, [(version,)], {"model_version": "string"}))
         self._store.save(model)
-        rows = small_table(self._store.spark, [(version, *entry) for entry in log], _HISTORY)
-        self._history.write(batch_id, rows.coalesce(1))
+        self._history.write(batch_id, small_table(spark, [(version, *entry) for entry in log], _HISTORY).coalesce(1))
+
+    def _version_of(self, batch_id: int) -> str:
+        """The version that the batch was given before a restart, or else the store's next."""
+        if self._versions.latest(batch_id) == batch_id:
+            return self._versions.read(batch_id).first().model_version
+        base, _, step = self._store.newest_version().partition(_STEP)
+        return f"{base}{_STEP}{int(step or -1) + 1:010d}"

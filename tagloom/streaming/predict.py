@@ -35,13 +35,10 @@ _REQUEST_HEALTH = {
 def _once_per_request(rows: DataFrame, max_delay: str | None) -> DataFrame:
     """Drop the copies of a request, also across batches.
 
-    By default no request is too late, and the state keeps every id. ``max_delay``, such as
-    ``"7 days"``, bounds the state at the price of ignoring requests that are logged later.
+    No request is ever too late. By default the state keeps every id. ``max_delay``, such as
+    ``"7 days"``, lets it forget an id that long after it arrived; a still later copy counts again.
     """
-    if max_delay is None:
-        return runtime.drop_duplicates(rows, ["request_id"])
-    bounded = rows.withWatermark("received_at", max_delay)
-    return runtime.drop_duplicates(bounded, ["request_id"], "received_at")
+    return runtime.drop_duplicates(rows, ["request_id"], max_delay)
 
 
 def start_prediction_stream(

@@ -59,11 +59,17 @@ def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def drop_duplicates(stream: DataFrame, keys: Sequence[str], *event_time: str) -> DataFrame:
+def drop_duplicates(stream: DataFrame, keys: Sequence[str], remember_for: str | None = None) -> DataFrame:
     """Keep the first row with each value of the integer ``keys``, across batches.
 
     On a stream ``dropDuplicates`` does no partial aggregation and would send a flood of copies to
     one task. So copies within an Arrow batch go first; only the keys leave the JVM for that.
+
+    ``remember_for`` bounds the state. It runs on the time of arrival, by which no row can be late.
     """
     is_first = F.arrow_udf(is_first_occurrence, "boolean").asNondeterministic()
-    return stream.where(is_first(*keys)).dropDuplicates([*keys, *event_time])
+    thinned = stream.where(is_first(*keys))
+    if remember_for is None:
+        return thinned.dropDuplicates(list(keys))
+    timed = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", remember_for)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived_at")

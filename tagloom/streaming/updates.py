@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.tags import split_tags
-from tagloom.operators.changes import add_counts, signed_rows, winning_updates
+from tagloom.operators.changes import signed_rows, winning_updates
 from tagloom.operators.extract import is_selected
 from tagloom.operators.labels import tag_counts
 from tagloom.operators.ranking import item_counts, top_k
@@ -23,6 +23,7 @@ from tagloom.sources.snapshots import KeyedTable, Snapshots
 from tagloom.streaming import runtime
 
 _UPDATE_KEYS = ("question_id", "update_id", "updated_at")
+BUCKET_ROWS = 250_000
 
 
 def predictions_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -61,17 +62,21 @@ class TagRanking:
     """The most frequent tags of the selected questions, with what it takes to keep them current.
 
     Beside the ranking it stores the count of every tag, and the tags that each question has
-    contributed, which the question gives back when it changes.
+    contributed, which the question gives back when it changes. A batch reads those from the
+    buckets of its questions only, and writes the counts of the tags that it moved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, selection: Selection, n_labels: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, selection: Selection, n_labels: int, bucket_rows: int = BUCKET_ROWS
+    ) -> None:
+        counted = {"id": "bigint", "tags": "string"}
         counts = {"tag": "string", "n_occurrences": "bigint"}
         self._spark = spark
         self._folder = folder
         self._selection = selection
         self._n_labels = n_labels
-        self._counted = KeyedTable(spark, f"{folder}/counted", {"id": "bigint", "tags": "string"})
-        self._counts = Snapshots(spark, f"{folder}/counts", counts)
+        self._counted = KeyedTable(spark, f"{folder}/counted", counted, bucket_rows=bucket_rows)
+        self._counts = KeyedTable(spark, f"{folder}/counts", counts, ["tag"])
         self._rankings = Snapshots(spark, f"{folder}/ranking", {**counts, "rank": "int"})
 
     def read(self) -> DataFrame:
@@ -84,7 +89,8 @@ class TagRanking:
         """Follow the updates. The first start counts all ``questions``."""
         if self._rankings.latest() is None:
             self._counted.create(questions.where(self._is_counted()))
-            self._publish(0, tag_counts(self._counted.read(0)))
+            self._counts.create(tag_counts(self._counted.read(0)))
+            self._publish(0)
         gone = F.col("is_deleted") | ~F.coalesce(self._is_counted(), F.lit(False))
         winners = winning_updates(updates.select(*_UPDATE_KEYS, gone.alias("is_deleted"), "tags"))
         writer = winners.writeStream.outputMode("update").foreachBatch(self._apply)
@@ -97,10 +103,11 @@ class TagRanking:
         """Go from state ``batch_id`` to the next. A replay starts from the same state again."""
         self._counted.apply(winners, batch_id + 1)
         _, before, after = self._counted.changes_since(batch_id)
-        moved = item_counts(signed_rows(before, after), split_tags("tags"), "tag", F.col("sign"))
-        self._publish(batch_id + 1, add_counts(self._counts.read(batch_id), moved, "tag"))
-
-    def _publish(self, state: int, counts: DataFrame) -> None:
-        self._counts.write(state, counts)
-        stored = self._counts.read(state)
-        self._rankings.write(state, top_k(stored, self._n_labels, "n_occurrences", "tag"))
+        moved = item_counts(signed_rows(before, after), split_tags("tags"), "tag", F.col("sign")).drop("n_rows")
+        counts = self._counts.look_up(moved, batch_id).unionByName(moved).groupBy("tag")
+        counts = counts.agg(F.sum("n_occurrences").alias("n_occurrences"))
+        self._counts.apply(counts.withColumn("is_deleted", F.col("n_occurrences") == 0), batch_id + 1)
+        self._publish(batch_id + 1)
+
+    def _publish(self, state: int) -> None:
+        self._rankings.write(state, top_k(self._counts.read(state), self._n_labels, "n_occurrences", "tag"))

@@ -96,6 +96,10 @@ def test_importing_an_english_lexicon(spark, run, tmp_path):
     assert len(lexicon.stop_words) == 153
     assert {"the", "re", "ll"} <= lexicon.stop_words and "would" not in lexicon.stop_words
 
+    run("import-lexicon --lexicon @plain")
+    plain = load_lexicon(spark, str(tmp_path / "plain"))
+    assert (plain.stop_words, plain.verbs, plain.irregular_verbs) == (lexicon.stop_words, set(), set())
+
 
 def test_a_named_query(spark, run, tmp_path):
     run("query --name top_tags --data @lexicon --output @top")

@@ -41,5 +41,5 @@ def test_query_matches_its_sql(results, duck, name):
 
 def test_only_fits_and_estimates_lack_sql():
     for name, query in named_queries().items():
-        fits = query.__module__.endswith(".training") or name == "train_on_stream"
+        fits = query.__module__.endswith(".training")
         assert (name in STATED) != (fits or name.startswith("approx_")), name

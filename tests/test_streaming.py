@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tagloom import kernels, schemas
 from tagloom.operators.scoring import tag_questions
 from tagloom.sources.model_store import ModelError, ModelStore
+from tagloom.sources.tables import Source
 from tagloom.streaming import predict, runtime, updates
 from tagloom.streaming.extract import start_extract_stream
 from tagloom.streaming.learn import OnlineTrainer
-from tagloom.streaming.replay import Inbox
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import LEXICON, SELECTION, question, request, update, utc
@@ -26,11 +26,11 @@ class Feed:
 
     def __init__(self, spark, folder, schema, job):
         self._spark, self._folder, self._schema, self._job = spark, folder, schema, job
-        self._inbox = Inbox(spark, str(folder / "inbox"), schema)
 
     def deliver(self, *rows):
-        batches = self._inbox.prepare(samples.table(self._spark, rows, self._schema), 1)
-        self._inbox.run(self._job, batches)
+        inbox = str(self._folder / "inbox")
+        samples.table(self._spark, rows, self._schema).write.parquet(inbox, mode="append")
+        self._job(Source(inbox).read_stream(self._spark, self._schema)).awaitTermination()
 
     def forget_last_commit(self):
         """What a crash leaves that comes after a batch was written but before it was recorded."""
@@ -73,11 +73,11 @@ def test_requests_are_answered_once_by_the_model_of_their_run(spark, store, tmp_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_a_delay_limit_ignores_only_later_requests(spark, store, tmp_path):
+def test_a_delay_limit_loses_no_late_request(spark, store, tmp_path):
     feed = prediction_feed(spark, store, tmp_path, max_delay="2 hours")
     feed.deliver(request(1, "join", hour=20))
     feed.deliver(request(1, "join", hour=20), request(2, "jvm", hour=19), request(3, "jvm", hour=0))
-    assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "request_id") == [(1,), (2,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "request_id") == [(1,), (2,), (3,)]
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
@@ -103,7 +103,7 @@ def monitor(spark, store, folder, start):
 
 
 def test_hourly_counts_take_late_requests_and_ignore_copies(spark, store, tmp_path):
-    monitor(spark, store, tmp_path, predict.start_hourly_tags_stream)
+    monitor(spark, store, tmp_path, partial(predict.start_hourly_tags_stream, max_delay="2 hours"))
     counts = predict.hourly_tags_table(spark, str(tmp_path)).read()
     assert rows_of(counts, F.expr(START_HOUR), "tag", "n_requests") == [(0, "sql", 2), (20, "java", 1)]
 
@@ -137,7 +137,7 @@ def test_predictions_follow_the_winning_updates(spark, store, tmp_path):
 
 
 def test_the_ranking_gives_old_occurrences_back(spark, tmp_path):
-    ranking = updates.TagRanking(spark, str(tmp_path), SELECTION, n_labels=5)
+    ranking = updates.TagRanking(spark, str(tmp_path), SELECTION, n_labels=5, bucket_rows=1)
     job = partial(ranking.start, samples.questions(spark, *QUESTIONS))
     feed = Feed(spark, tmp_path, schemas.QUESTION_UPDATES, job)
     feed.deliver(*FIRST)
@@ -172,6 +172,22 @@ def test_online_learning_improves_on_unseen_questions_and_replays_safely(spark,
 
     store.save(samples.model("2024-01-31"))
     feed.deliver(update(1000, 1000, 0, tags="old"))
-    assert store.newest_version() == "2024-01-31+step-0000000002"
+    assert store.newest_version() == "2024-01-31+step-0000000000"
     assert np.isfinite(store.load().intercepts).all()
     assert learner.history().count() == 2 + 3
+
+
+def test_superseded_updates_teach_nothing_and_a_new_stream_numbers_on(spark, store, tmp_path):
+    def learning(name):
+        learner = OnlineTrainer(LEXICON, store, str(tmp_path / name))
+        return learner, Feed(spark, tmp_path / name, schemas.QUESTION_UPDATES, learner.start)
+
+    learner, feed = learning("first")
+    feed.deliver(update(1, 1, 5, tags="java"), update(2, 2, 1, tags="sql"), update(3, 2, 2, is_deleted=True))
+    feed.deliver(update(4, 1, 1, tags="sql"), update(5, 2, 0, body="late", tags="sql"))
+    assert rows_of(learner.history(), "tag", "n_examples", "n_positive") == [("java", 1, 1), ("sql", 1, 0)]
+
+    first = store.load()
+    learning("second")[1].deliver(update(6, 3, 0, body="class", tags="sql"))
+    assert store.versions()[1:] == [first.version, "2023-10-31+step-0000000001"]
+    np.testing.assert_array_equal(store.load(first.version).weights, first.weights)

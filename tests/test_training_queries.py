@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tagloom.plans import features, quality, streams, tags, training
+from tagloom.plans import features, quality, tags, training
 from tagloom.plans.dataset import SELECTION
 from tagloom.plans.dataset_sql import ALL_TEXTS, statement
 from tagloom.plans.staging_sql import READ_EXTRACT_FILES
@@ -235,13 +235,6 @@ def test_warm_start_refit(spark, data_dir, selected):
         assert row.final_objective == near_minimum(brute_force.objective(vectors, actual, best))
 
 
-def test_train_on_stream_publishes_versions_that_fit_their_batch_better(spark, data_dir):
-    rows = streams.train_on_stream(spark, data_dir).collect()
-    versions = {row.model_version for row in rows}
-    assert len(versions) > 1 and min(versions) > ModelStore(spark, data_dir).newest_version()
-    assert all(row.log_loss_after <= row.log_loss_before for row in rows)
-
-
 def check_frequent_items(estimates, counts, k, error):
     assert len(estimates) == min(k, len(counts))
     assert all(item in counts and abs(counts[item] - n) <= error for item, n in estimates.items())

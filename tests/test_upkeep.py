@@ -48,12 +48,27 @@ def test_changes_apply_in_order_across_compactions(spark, tmp_path):
         table.apply(samples.table(spark, step, {**schema, "is_deleted": "boolean"}))
     table.apply(samples.table(spark, [(1, -1)], schema), number=3)
 
-    assert len(list((tmp_path / "base").iterdir())) == 2
+    assert len(list(tmp_path.glob("base/*/*"))) == 2
     assert rows_of(table.read()) == [(1, 3), (3, 1)]
     assert rows_of(table.read(1)) == [(1, 1), (2, 0), (3, 1)]
     assert list(map(rows_of, table.changes_since(1))) == [[(3, 1)], [(1, 1), (2, 0)], [(1, 3)]]
 
 
+def test_small_changes_neither_rewrite_nor_read_a_large_base(spark, tmp_path):
+    schema = {"id": "bigint", "value": "bigint"}
+    table = KeyedTable(spark, str(tmp_path), schema, max_pending=4, bucket_rows=20_000)
+    table.create(spark.range(200_000).withColumn("value", F.xxhash64("id")))
+    for step in range(32):
+        table.apply(spark.sql(f"SELECT {step % 8}L AS id, {step}L AS value, {step == 30} AS is_deleted"))
+
+    assert len(list(tmp_path.glob("base/*/*"))) == 1
+    _, before, after = table.changes_since(31)
+    assert (rows_of(before), rows_of(after)) == ([(7, 23)], [(7, 31)])
+    assert [sum("/base/" in file for file in rows.inputFiles()) for rows in (before, table.read())] == [1, 10]
+    assert len(table.read().inputFiles()) == 12
+    assert rows_of(table.read().where("id < 8")) == [(key, 24 + key) for key in range(8) if key != 6]
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_merging_twice_changes_nothing(spark, tmp_path):
     table = upkeep.question_table(spark, str(tmp_path))
     table.create(samples.questions(spark, *QUESTIONS))
