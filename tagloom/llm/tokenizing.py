@@ -7,6 +7,7 @@ words, so the texts are cut where the tokenizer would cut anyway, and it sees ea
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import cached_property
@@ -24,13 +25,14 @@ BATCH_BYTES = 2 << 20
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_BYTES = 32
-_WORDS_PER_CALL = 4096
 
 _LETTER = byte_set(string.ascii_letters)
 _STOP = byte_set(".,;:!?")
 # Bytes with which no white space begins in UTF-8.
 _SOLID = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
-_PROBE = "It's a  test, isn't it?\n\nYes.\nNo: www.a.com; 12 345\t(x) ÉTÉ  é. \r\n  end!!\nof the "
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
+_PROBE = "It's a  testCase, isn't it?\n\nYes.\nNo: www.a.com; 12 345\t(x) ÉTÉ  é. \r\n  end!!\nof the "
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -63,15 +65,15 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their offsets. Null is empty."""
-        ids, offsets = self._encode(texts.fill_null(""), self.splits_at_words)
+        ids, offsets = (self._encode_by_word if self.splits_at_words else self._encode_whole)(texts.fill_null(""))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     @cached_property
     def splits_at_words(self) -> bool:
         """Whether cutting leaves a trial text's ids unchanged. If not, texts are tokenized whole."""
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([_PROBE + " x ".join(added)])
-        return np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        probe = pa.array([_PROBE + " x ".join([_LATIN_LETTERS, *added])])
+        return np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,9 +84,26 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the steps ahead of the BPE model make of each letter, and of the space before a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+        letters = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        return {**letters, ord(" "): prepared(" a").removesuffix(prepared("a"))}
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
-        bounds = word_bounds(data, offsets) if by_word else np.unique(offsets)
+        bounds = word_bounds(data, offsets)
         words = binary_array(data, bounds).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids, word_offsets = bytes_of(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices))
@@ -94,13 +113,15 @@ class TextEncoder:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             self._remembered.clear()
         ids = list(map(self._remembered.get, words))
-        unknown = [position for position, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            positions = unknown[first : first + _WORDS_PER_CALL]
-            spelled = [words[position].decode(errors="replace") for position in positions]
-            encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-            for position, encoding in zip(positions, encodings, strict=True):
-                ids[position] = array("I", encoding.ids).tobytes()
-                if len(words[position]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[words[position]] = ids[position]
+        for position, word in enumerate(words):
+            if ids[position] is None:
+                ids[position] = array("I", self._tokenize(word.decode(errors="replace"))).tobytes()
+                if len(word) <= _MAX_REMEMBERED_BYTES:
+                    self._remembered[word] = ids[position]
         return ids
+
+    def _tokenize(self, word: str) -> list[int]:
+        """Most words are plain letters, for which normalizing and splitting cost more than the model."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids

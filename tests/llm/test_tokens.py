@@ -15,7 +15,7 @@ from tagloom.llm import queries, simple8b, token_files
 from tagloom.llm.tokenizing import TextEncoder
 from tests.llm.corpus import documents, odd_rows, ordered, prose, tuples
 
-FRAGMENTS = [*"aZé世🙂1.,!?'|\n\t\r\x0b\x1c\x85  ́　Σ", " ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZéÉßµ世🙂1.,!?'|\n\t\r\x0b\x1c\x85  ́　Σ", " ", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
