@@ -59,6 +59,13 @@ class WordTables(NamedTuple):
     irregular_verbs: DataFrame
 
 
+def in_memory(lexicon: Lexicon | WordTables) -> Lexicon:
+    """The lexicon for a step that exists only as a column expression."""
+    if isinstance(lexicon, WordTables):
+        raise ValueError("this step needs a lexicon that is small enough for every task to hold")
+    return lexicon
+
+
 def _shortest_first(words: Iterable[str]) -> list[str]:
     return sorted(words, key=lambda word: (len(word), word))
 

@@ -43,10 +43,10 @@ def prepare_text(
     A ``Lexicon`` needs no shuffle. ``WordTables`` give the same by joins, but not on a stream.
     """
     texts = _texts(columns, clean_markup)
-    if isinstance(lexicon, WordTables):
+    if isinstance(lexicon, WordTables) and not table.isStreaming:
         worded = _words_by_joins(table, texts, lexicon)
     else:
-        words = F.transform(texts, lambda text: normalize(text, lexicon, has_punctuation=not clean_markup))
+        words = F.transform(texts, lambda text: normalize(text, in_memory(lexicon), has_punctuation=not clean_markup))
         worded = table.withColumn("_words", words)
     return (
         worded.drop(*columns)
@@ -62,8 +62,6 @@ def prepare_text(
 
 def _words_by_joins(table: DataFrame, texts: Column, tables: WordTables) -> DataFrame:
     """Add ``_words``: for each of the texts, the array that ``normalize`` would give."""
-    if table.isStreaming:
-        raise ValueError("a stream needs a lexicon that is small enough for every task to hold")
     split = F.transform(texts, lambda text: drop_punct_tokens(tokenize(lower_case(text))))
     with temporary_folder(table.sparkSession, "words") as scratch:
         rows = materialize(table.withColumns({"_words": split, "_row": F.monotonically_increasing_id()}), scratch)

@@ -102,13 +102,14 @@ def compact_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each title and body, replaced by their verb lemmas."""
     data = Dataset(spark, data_dir)
-    return _joined(data.texts("questions"), "id", lemmas.lemmatize(_plain_tokens(), data.lexicon))
+    lemmatized = lemmas.lemmatize(_plain_tokens(), lemmas.in_memory(data.lexicon))
+    return _joined(data.texts("questions"), "id", lemmatized)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each title and body that are not stop words."""
     data = Dataset(spark, data_dir)
-    kept = lemmas.remove_stop_words(_plain_tokens(), data.lexicon.stop_words)
+    kept = lemmas.remove_stop_words(_plain_tokens(), lemmas.in_memory(data.lexicon).stop_words)
     return _joined(data.texts("questions"), "id", kept)
 
 
@@ -146,4 +147,4 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lemmatizing and stop word removal do to each question of the extract."""
     data = Dataset(spark, data_dir)
-    return documents.token_funnel(data.selected_texts(), data.lexicon)
+    return documents.token_funnel(data.selected_texts(), lemmas.in_memory(data.lexicon))

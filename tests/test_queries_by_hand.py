@@ -48,7 +48,7 @@ EXPECTED = {
     "tag_term_profiles": [
         ("java", "join", 2, (1 + JOIN) / 3, (1 + JOIN) / 3 - 1),
         ("java", "jvm", 1, JVM / 3, JVM / 3),
-        ("old", "join", 1, 1, 1 - (1 + JOIN) / 3),
+        ("old", "join", 1, 1.0, 1 - (1 + JOIN) / 3),
         ("old", "jvm", 2, 0, -JVM / 3),
         ("sql", "join", 2, (1 + JOIN) / 3, (1 + JOIN) / 3 - 1),
         ("sql", "jvm", 1, JVM / 3, JVM / 3),
@@ -125,7 +125,8 @@ def folder(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query(spark, folder, name):
-    assert rows_of(named_queries()[name](spark, folder)) == [pytest.approx(row) for row in EXPECTED[name]]
+    expected = [tuple(pytest.approx(x) if isinstance(x, float) else x for x in row) for row in EXPECTED[name]]
+    assert rows_of(named_queries()[name](spark, folder)) == expected
 
 
 def test_the_stable_split_follows_the_hash_up_to_its_boundary(spark, folder, monkeypatch):

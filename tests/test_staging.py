@@ -108,6 +108,7 @@ def test_loading_sets_bad_records_aside(spark, tmp_path, caplog):
     assert load_staged(spark, listing(spark), "query-result", str(tmp_path)).count() == len(GOOD)
     assert rejects_table(spark, str(tmp_path)).read().count() == 6
     assert "6 of 13 staged records are bad" in caplog.text
+    assert load_staged(spark, listing(spark, {})).count() == 0
 
 
 @pytest.mark.parametrize("max_whole_bytes", [100, 10**6])
