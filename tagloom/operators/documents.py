@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.lemmas import (
     Lexicon,
     WordTables,
+    in_memory,
     lemma_candidates_sql,
     lemmatize,
     normalize,

@@ -70,12 +70,24 @@ def test_fit_agrees_with_mllib(noisy_vectors):
 def test_sums_are_the_same_when_added_up_on_the_cluster(noisy_vectors):
     problems, points = [Problem(0)] * 300, list(np.random.default_rng(1).normal(size=(300, 41)))
     gradients = []
-    for limits in ({"max_collected_bytes": 0, "max_weights": 40 * 200}, {}):
-        with TrainingSet(noisy_vectors, ["a"], 40, **limits) as data:
+    for limit in (0, 1 << 30):
+        with TrainingSet(noisy_vectors, ["a"], 40, max_collected_bytes=limit) as data:
             gradients.append([loss.gradient for loss in data.log_losses(problems, points)])
     np.testing.assert_allclose(*gradients, atol=1e-9)
 
 
+def test_problems_beyond_the_broadcast_limit_take_further_passes(noisy_vectors):
+    problems, points = [Problem(0)] * 5, list(np.random.default_rng(1).normal(size=(5, 41)))
+    losses = []
+    for n_at_once in (2, 5):
+        with TrainingSet(noisy_vectors, ["a"], 40, max_weights=40 * n_at_once) as data:
+            losses.append(data.log_losses(problems, points))
+    for in_parts, whole in zip(*losses, strict=True):
+        assert in_parts.value == pytest.approx(whole.value, rel=1e-12)
+        # Gradients are added up in single precision.
+        np.testing.assert_allclose(in_parts.gradient, whole.gradient, atol=1e-4)
+
+
 def test_a_fit_survives_a_bad_start_and_the_loss_of_its_cache(spark, noisy, noisy_vectors):
     def lose_cache(n_passes, _):
         if n_passes == 30:
