@@ -3,7 +3,8 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.llm import queries, queries_sql
+from tagloom.llm import queries_sql
+from tagloom.llm.__main__ import main
 from tagloom.llm.exact_dedup import find_exact_duplicates
 from tests.comparing import assert_same_table
 from tests.llm.corpus import documents, odd_rows, ordered, tuples
@@ -23,9 +24,10 @@ def brute_force(rows):
     return ordered(decisions)
 
 
-def test_query_matches_its_sql(spark, data_dir, corpus_db):
+def test_query_from_the_command_line_matches_its_sql(spark, data_dir, corpus_db, tmp_path):
+    main(["exact_duplicates", "--data", data_dir, "--output", f"{tmp_path}/result"])
     expected = corpus_db.sql(queries_sql.EXACT_DUPLICATES).to_arrow_table()
-    assert_same_table(queries.exact_duplicates(spark, data_dir).toArrow(), expected)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/result").toArrow(), expected)
 
 
 def test_only_a_to_z_lose_their_case(spark):
