@@ -48,19 +48,21 @@ def load_staged(
     ``staged`` is a folder, or a table of ``file_name, file_text``. The number of bad records is
     logged, and they go to the ``rejects_table`` at the path ``rejects``. Only ``columns`` are kept.
     """
-    if isinstance(staged, DataFrame):
-        records = staged_files.listing_records(staged, prefix)
-    else:
-        records = staged_files.folder_records(spark, staged, prefix, scratch=scratch)
+    parsed = staged_files.parse_records(staged_files.staged_records(spark, staged, prefix, scratch))
+    good, _ = sort_out_records(parsed.select("file_name", *columns, "record", "problem"), rejects, scratch)
+    return good
+
+
+def sort_out_records(parsed: DataFrame, rejects: str | None, scratch: str | None) -> tuple[DataFrame, int]:
+    """Store parsed records and set the bad ones aside. Returns the good ones and the number of bad ones."""
     counts = Observation()
-    parsed = staged_files.parse_records(records).select("file_name", *columns, "record", "problem")
     parsed = parsed.observe(counts, F.count("problem").alias("bad"), F.count("*").alias("all"))
     parsed = materialize(parsed, scratch)
     level = logging.WARNING if counts.get["bad"] else logging.INFO
     logger.log(level, "%(bad)d of %(all)d staged records are bad", counts.get)
     if rejects:
-        rejects_table(spark, rejects).append(staged_files.bad_records(parsed))
-    return staged_files.good_records(parsed)
+        rejects_table(parsed.sparkSession, rejects).append(staged_files.bad_records(parsed))
+    return staged_files.good_records(parsed), counts.get["bad"]
 
 
 def run_training(
@@ -89,9 +91,14 @@ def train_on_extract(
     with temporary_folder(store.spark, "examples") as scratch:
         examples = build_examples(extract, lexicon, settings, clean_markup=False, scratch=scratch)
         training = fit_one_vs_rest(examples, settings, version)
+    publish(training, store, settings)
+    return training
+
+
+def publish(training: Training, store: ModelStore, settings: TrainingSettings) -> None:
+    """Save the model with the report of its fits and the settings behind them."""
     as_json = F.lit(json.dumps(asdict(settings)))
     store.save(training.model, training.report(store.spark).withColumn("settings", as_json))
-    return training
 
 
 class Progress:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom import schemas
+from tagloom.jobs.keyless import run_keyless_import
 from tagloom.jobs.train import load_staged
 from tagloom.operators.extract import project_questions
 from tagloom.plans.dataset import STAGING_PREFIX, Dataset
@@ -51,6 +52,12 @@ def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_staged(spark, files, STAGING_PREFIX, scratch_folder(spark, "rejects"))
 
 
+def import_keyless_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged records numbered by file and line, as an extract that needs no id in its source."""
+    files = Dataset(spark, data_dir).table("extract_files")
+    return run_keyless_import(spark, files, STAGING_PREFIX, scratch_folder(spark, "numbered")).extract
+
+
 def audit_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of the staging store: whether it is read, and what is wrong with it."""
     return staged_files.audit_files(Dataset(spark, data_dir).table("extract_files"), STAGING_PREFIX)

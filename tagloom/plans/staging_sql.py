@@ -35,7 +35,8 @@ _CSV_STEPS = {
             try_cast(value[3] AS BIGINT) AS answer_count,
             try_cast(value[4] AS TIMESTAMP) AS creation_date, value[5] AS tags,
             try_cast(value[6] AS BIGINT) AS score, value[7] AS title,
-            id IS NOT NULL AND NOT is_open AND len(fields) = len(header) AS is_good
+            number, NOT is_open AND len(fields) = len(header) AS is_whole,
+            id IS NOT NULL AND is_whole AS is_good
         FROM (SELECT *, [fields[list_position(header, name)] FOR name IN {_NAMES}] AS value
               FROM with_header)""",
 }
@@ -51,6 +52,13 @@ UNION_PARTS = statement(f"SELECT {EXTRACT_COLUMNS} FROM typed_records WHERE is_g
 READ_EXTRACT_FILES = statement(
     f"SELECT file_name, {EXTRACT_COLUMNS} FROM typed_records WHERE is_good", **_CSV_STEPS
 )
+IMPORT_KEYLESS_EXTRACT = statement(
+    """
+    SELECT row_number() OVER (ORDER BY file_name, number) - 1 AS id, file_name AS source_file,
+        body, answer_count, creation_date, tags, score, title
+    FROM typed_records WHERE is_whole""",
+    **_CSV_STEPS,
+)
 
 AUDIT_EXTRACT_FILES = statement(
     f"""

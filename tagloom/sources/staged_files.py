@@ -2,12 +2,14 @@
 
 Spark's CSV reader applies one column order to all files and cannot tell a file that was cut off
 inside a quote, so records and fields are cut out by regular expressions instead. The steps are:
-files to ``file_name, header, record`` rows, and those to typed rows with a ``problem``.
+files to ``file_name, header, record`` rows, and those to typed rows with a ``problem``. Within a file,
+``chunk, position`` sort the records as they were written; their values depend on how it was read.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tagloom import kernels, schemas
 from tagloom.frames import spread
 from tagloom.functions.arrays import ColumnOrName, string_array, transform_sql
 from tagloom.functions.dates import parse_iso_timestamp
+from tagloom.sources.csv_folder import GENERATION, current_generations, generation_of
 from tagloom.sources.folders import Folder
 from tagloom.sources.scratch import materialize, scratch_folder
 
@@ -59,12 +62,12 @@ def header_names(file_text: ColumnOrName) -> Column:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """``file_name, header, record`` for each record of ``file_name, file_text`` rows."""
+    """``file_name, header, record, chunk, position`` for each record of ``file_name, file_text`` rows."""
     return (
         files.select("file_name", "file_text", header_names("file_text").alias("header"))
         .select("*", F.posexplode(_records("file_text")).alias("position", "record"))
         .where("position > 0")
-        .select("file_name", "header", "record")
+        .selectExpr("file_name", "header", "record", "(0L AS block, 0L AS part) AS chunk", "position")
     )
 
 
@@ -88,31 +91,40 @@ def folder_records(
 ) -> DataFrame:
     """The records of the staged files in a real folder, at any depth and of any size.
 
-    Only files in a ``_temporary`` folder, which a writer has not finished, are left out. Spark's
-    readers cannot open names that start with a dot or an underscore, so such files are read from
-    copies under ``scratch``.
+    Left out are only the files in a ``_temporary`` folder, which a writer has not finished, and the
+    generations of ``publish_csv`` other than the current one. Spark's readers cannot open names that
+    start with a dot or an underscore, so such files are read from copies under ``scratch``.
     """
     root = Folder(spark, path)
-    records = _visible_records(root, prefix, max_whole_bytes, scratch)
-    hidden = [
-        name
-        for name in root.hidden_files()
-        if name.startswith(prefix) and name.endswith(".csv") and _UNFINISHED not in name.split("/")
-    ]
+    hidden = list(root.hidden_files())
+    generations = {"", *current_generations(hidden)}
+    records = _visible_records(root, prefix, max_whole_bytes, scratch, generations)
+    hidden = [name for name in hidden if name.startswith(prefix) and name.endswith(".csv")]
+    hidden = [name for name in hidden if _UNFINISHED not in name.split("/") and generation_of(name) in generations]
     if not hidden:
         return records
     copies = Folder(spark, scratch or scratch_folder(spark, "hidden-files")) / uuid.uuid4().hex
     for name in hidden:
         (root / name).copy_to(copies / f"x{name.replace('/', '/x')}")
-    copied = _visible_records(copies, "", max_whole_bytes, scratch)
+    copied = _visible_records(copies, "", max_whole_bytes, scratch, generations)
     return records.unionByName(copied.withColumn("file_name", F.regexp_replace("file_name", "(^|/)x", "$1")))
 
 
-def _visible_records(root: Folder, prefix: str, max_whole_bytes: int, scratch: str | None) -> DataFrame:
-    file_path = F.col("_metadata.file_path")
-    is_staged = file_path.startswith(root.uri(prefix))
+def staged_records(spark: SparkSession, staged: DataFrame | str, prefix: str, scratch: str | None = None) -> DataFrame:
+    """The records of a real folder, or of a ``file_name, file_text`` table."""
+    if isinstance(staged, DataFrame):
+        return listing_records(staged, prefix)
+    return folder_records(spark, staged, prefix, scratch=scratch)
+
+
+def _visible_records(
+    root: Folder, prefix: str, max_whole_bytes: int, scratch: str | None, generations: Collection[str]
+) -> DataFrame:
+    file_path, after_root = F.col("_metadata.file_path"), F.lit(len(root.uri()) + 1)
+    is_current = F.regexp_extract(F.substr(file_path, after_root), GENERATION, 1).isin(*generations)
+    is_staged = file_path.startswith(root.uri(prefix)) & is_current
     is_small = F.col("_metadata.file_size") <= max_whole_bytes
-    relative = F.substr("file_path", F.lit(len(root.uri()) + 1))
+    relative = F.substr("file_path", after_root)
     file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
     def scan(wanted: Column, **options: str) -> DataFrame:
@@ -178,7 +190,7 @@ def _records_from_chunks(chunks: DataFrame, scratch: str | None) -> DataFrame:
         # After a line feed, a byte order mark in the middle of a file is not taken for the file's own.
         .select("*", F.posexplode(_records(F.concat(F.lit("\n"), "text"))).alias("position", "record"))
         .where("position > 0 OR owner != header_chunk")
-        .select("file_name", "header", "record")
+        .selectExpr("file_name", "header", "record", "owner AS chunk", "position")
     )
 
 
@@ -188,11 +200,13 @@ def _typed(text: Column, kind: str) -> Column:
     return parse_iso_timestamp(text) if kind == "timestamp" else text
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, needs_id: bool = True) -> DataFrame:
     """``file_name`` and the extract columns; for a bad record also its text and ``problem``.
 
     Columns match by header name. Empty fields are null, as are unreadable numbers and times.
+    Without ``needs_id`` no record is bad for its id, and each keeps its ``chunk`` and ``position``.
     """
+    place = () if needs_id else ("chunk", "position")
     texts = [
         f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {name}"
         for name in schemas.EXTRACT
@@ -200,14 +214,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     problem = rf"""CASE
         WHEN element_at(raw_fields, -1) RLIKE r'^"{_QUOTED_TEXT}\z' THEN 'open_quote'
         WHEN size(raw_fields) != size(header) THEN 'field_count'
-        WHEN id IS NULL THEN 'bad_id' END AS problem"""
+        WHEN {needs_id} AND id IS NULL THEN 'bad_id' END AS problem"""
     return (
         # As a generator's output, the fields can be filtered on without being cut out again.
         records.select("*", F.explode(F.array(_raw_fields("record"))).alias("raw_fields"))
         .select("*", F.explode(F.array(_unquoted("raw_fields"))).alias("fields"))
         .selectExpr("*", *texts)
         .withColumns({name: _typed(F.col(name), kind) for name, kind in schemas.EXTRACT.items()})
-        .selectExpr("file_name", *schemas.EXTRACT, "record", problem)
+        .selectExpr("file_name", *place, *schemas.EXTRACT, "record", problem)
         .withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
     )
 

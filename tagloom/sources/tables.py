@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
-from tagloom.sources.csv_folder import csv_read_options
+from tagloom.sources.csv_folder import csv_read_options, current_folder
 from tagloom.sources.folders import Folder, marked_writer
 
 _FILE_FORMATS = {"parquet", "orc", "avro", "csv", "json"}
@@ -33,16 +33,16 @@ class Source:
         if self.format == "json":
             reader = reader.schema(schemas.ddl(schema))
         elif self.format == "csv":
-            header = {name: schema.get(name, "string") for name in self._load(spark.read).columns}
+            header = {name: schema.get(name, "string") for name in self._load(spark, spark.read).columns}
             reader = reader.schema(schemas.ddl(header))
-        return schemas.conform(self._load(reader), schema)
+        return schemas.conform(self._load(spark, reader), schema)
 
     def read_stream(self, spark: SparkSession, schema: schemas.Schema) -> DataFrame:
         """The columns of ``schema``, as rows arrive."""
         reader = spark.readStream
         if self.format in _FILE_FORMATS:
             reader = reader.schema(schemas.ddl(schema))
-        return schemas.conform(self._load(reader), schema)
+        return schemas.conform(self._load(spark, reader), schema)
 
     def check_outside(self, spark: SparkSession, output: str) -> None:
         """Refuse an output folder whose replacement would destroy this source."""
@@ -50,12 +50,15 @@ class Source:
             if Folder(spark, output).contains(Folder(spark, self.location)):
                 raise ValueError(f"the output folder {output} holds the input {self.location}")
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, spark: SparkSession, reader) -> DataFrame:
         defaults = csv_read_options() if self.format == "csv" else {}
         reader = reader.options(**{**defaults, **self.options})
         if self.format == _CATALOG:
             return reader.table(self.location)
-        return reader.format(self.format).load(self.location or None)
+        location = self.location or None
+        if location and self.format == "csv":
+            location = current_folder(spark, location)
+        return reader.format(self.format).load(location)
 
 
 def table_path(folder: str, name: str) -> str:

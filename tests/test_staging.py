@@ -50,6 +50,11 @@ def write_files(folder, files):
         (folder / name).write_bytes(content.encode())
 
 
+def as_written(records):
+    placed = rows_of(records, "file_name", "chunk", "position", "header", "record")
+    return [(name, header, record) for name, _, _, header, record in placed]
+
+
 def random_texts(count, seed):
     chance, pieces = random.Random(seed), ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "é"]
     return ["".join(chance.choices(pieces, k=chance.randrange(1, 12))) for _ in range(count)]
@@ -140,8 +145,8 @@ def test_stray_quotes_and_hidden_names_read_alike_at_every_size(spark, tmp_path,
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1 + block_bytes // 500)
-    from_folder = rows_of(staged_files.folder_records(session, str(tmp_path), "q", max_whole_bytes))
-    assert from_folder == rows_of(staged_files.listing_records(listing(spark, files), "q"))
+    from_folder = as_written(staged_files.folder_records(session, str(tmp_path), "q", max_whole_bytes))
+    assert from_folder == as_written(staged_files.listing_records(listing(spark, files), "q"))
     assert sum(name == "q/stray.csv" for name, *_ in from_folder) == 80
 
 
