@@ -89,19 +89,23 @@ def build_examples(
     settings: TrainingSettings,
     clean_markup: bool = True,
     scratch: str | None = None,
+    kept: Sequence[str] = (),
 ) -> Examples:
     """Choose the labels, drop the questions without one, and turn the rest into vectors.
 
     The text is normalized once. Its terms are stored, under the folder ``scratch`` if one is
-    given, and every later pass starts from them.
+    given, and every later pass starts from them. The vectors also carry the ``kept`` columns,
+    which may be ``terms`` or further columns of the questions.
     """
     labels = choose_labels(questions, settings.n_labels)
     documents = prepare_text(keep_top_tags(questions, labels), lexicon, clean_markup=clean_markup)
-    stored = materialize(documents.select("id", "tags", "terms"), scratch)
-    return featurize(stored, labels, settings)
+    stored = materialize(documents.select(*dict.fromkeys(["id", "tags", "terms", *kept])), scratch)
+    return featurize(stored, labels, settings, kept)
 
 
-def featurize(documents: DataFrame, labels: list[str], settings: TrainingSettings) -> Examples:
+def featurize(
+    documents: DataFrame, labels: list[str], settings: TrainingSettings, kept: Sequence[str] = ()
+) -> Examples:
     """Split stored ``id, tags, terms`` rows, fit their vocabulary and vectorize them."""
 
     def split():
@@ -116,7 +120,7 @@ def featurize(documents: DataFrame, labels: list[str], settings: TrainingSetting
         )
     vectors = vectorize(documents, vocabulary)
     return Examples(
-        labels, vocabulary, vectors.select("id", "tags", "features", is_test.alias("is_test"))
+        labels, vocabulary, vectors.select("id", "tags", "features", is_test.alias("is_test"), *kept)
     )
 
 

@@ -257,6 +257,29 @@ def monthly_quality(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def head_to_head(documents: DataFrame, models: Mapping[str, Sequence[Callable[[], TagModel]]]) -> DataFrame:
+    """``role, n_test, n_true, tp, fp, micro_f1`` of each model on rows of raw ``tags`` and ``terms``.
+
+    A model is given under its role, as loaders of its parts. The true tags are the distinct ones
+    that any of the models has as a label, so none looks better for knowing fewer or easier tags.
+    """
+    scored = {role: score_in_parts(documents, parts) for role, parts in models.items()}
+    all_labels = [tag for _, labels in scored.values() for tag in labels]
+    totals = union_parts(
+        _with_label_sets(restrict_tags(rows, all_labels), labels)
+        .selectExpr("*", "size(array_intersect(truth, predicted)) AS hits")
+        .agg(
+            F.lit(role).alias("role"),
+            F.expr("count(*) AS n_test"),
+            F.expr("sum(size(truth)) AS n_true"),
+            F.expr("sum(hits) AS tp"),
+            F.expr("sum(size(predicted) - hits) AS fp"),
+        )
+        for role, (rows, labels) in scored.items()
+    )
+    return totals.fillna(0).selectExpr("*", "coalesce(try_divide(2 * tp, tp + fp + n_true), 0D) AS micro_f1")
+
+
 def compare_quality(
     questions: DataFrame, lexicon: Lexicon, models: Sequence[TagModel]
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagloom.jobs.predict import run_prediction
 from tagloom.jobs.refresh import run_refresh
+from tagloom.jobs.release import run_release
 from tagloom.jobs.train import run_refit, run_training
 from tagloom.learning import experiments, trainer
 from tagloom.learning.training_set import Problem
@@ -105,6 +106,13 @@ def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "model_version", "tags", "top_probability")
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release job: a fresh model against the deployed one, and which of them serves afterwards."""
+    data = Dataset(spark, data_dir)
+    comparison = run_release(spark, data.source("questions"), data.lexicon, data.copy_of_store(), SELECTION, SETTINGS)
+    return comparison.drop("model_version", "has_won")
+
+
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the deployed model on the selected questions, starting from its stored weights."""
     data = Dataset(spark, data_dir)
