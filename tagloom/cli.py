@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
 from tagloom.frames import spread
-from tagloom.jobs import extract, predict, refresh, train, upkeep
+from tagloom.jobs import extract, keyless, predict, refresh, release, train, upkeep
 from tagloom.operators.extract import extract as extract_rows
 from tagloom.operators.extract import is_selected
 from tagloom.plans.catalog import named_queries
 from tagloom.session import build_session
 from tagloom.settings import Selection, TrainingSettings
-from tagloom.sources.lexicons import import_english_lexicon, load_lexicon
+from tagloom.sources.lexicons import import_english_lexicon, load_lexicon, read_wordnet
 from tagloom.sources.model_store import ModelError, ModelStore, version_inventory
 from tagloom.sources.tables import Source, write_table
 from tagloom.streaming import predict as predict_streams, updates as update_streams
@@ -68,6 +68,12 @@ _USE_VERSION = {"version": {"help": "default: the newest complete version"}}
 _CLEAN = {"clean-markup": {"action": "store_true", "help": "clean requests like training text"}}
 _INTERVAL = {"interval": {"help": "such as '30 seconds'; default: work off the backlog and end"}}
 _DELAY = {"max-delay": {"help": "such as '7 days': forget older request ids, to bound the state"}}
+_VERBS = {
+    "wordnet": {"help": "WordNet's dict folder, for the verb tables that are not given"},
+    "verbs": {"help": "where a table of lemma is"},
+    "irregular-verbs": {"help": "where a table of form and lemma is"},
+    **_INPUT,
+}
 _SELECTION = _options_of(Selection())
 _TRAINING = _options_of(TrainingSettings())
 
@@ -110,10 +116,21 @@ def _command(name: str, options: dict[str, dict]):
     return register
 
 
-@_command("import-lexicon", {"wordnet": {"help": "WordNet's dict folder; default: no verbs"}} | _LEXICON)
+@_command("import-lexicon", _VERBS | _LEXICON)
 def _import_lexicon(run: Invocation) -> None:
-    """Make the stop word and verb tables for English."""
-    import_english_lexicon(run.spark, run.wordnet, run.lexicon)
+    """Store the English stop words, and verbs and irregular forms where given."""
+    verbs, irregular_verbs = read_wordnet(run.spark, run.wordnet) if run.wordnet else (None, None)
+    if run.verbs:
+        verbs = run.read(run.verbs, schemas.TABLES["verbs"])
+    if run.irregular_verbs:
+        irregular_verbs = run.read(run.irregular_verbs, schemas.TABLES["irregular_verbs"])
+    import_english_lexicon(run.spark, run.lexicon, verbs, irregular_verbs)
+
+
+@_command("import-keyless", _STAGING | _PREFIX | _OUTPUT | _REJECTS)
+def _import_keyless(run: Invocation) -> None:
+    """Number the records of staged CSV files without ids, and stage them for training."""
+    keyless.run_keyless_import(run.spark, run.staging, run.prefix, run.output, run.rejects)
 
 
 @_command("extract", _QUESTIONS | _OUTPUT | _SELECTION)
@@ -158,6 +175,14 @@ def _refresh(run: Invocation) -> None:
     refresh.run_refresh(run.spark, source, run.staging, *run.lexicon_and_store(), *settings)
 
 
+@_command("promote", _QUESTIONS | _MODEL | _SELECTION | _TRAINING)
+def _promote(run: Invocation) -> None:
+    """Train a model, and publish it only if it beats the deployed one on held-out questions."""
+    settings = run.settings(Selection), run.settings(TrainingSettings)
+    comparison = release.run_release(run.spark, run.source(run.questions), *run.lexicon_and_store(), *settings)
+    comparison.show(truncate=False)
+
+
 @_command("refit", _QUESTIONS | _MODEL | _NEW_VERSION | _STATE | _SELECTION)
 def _refit(run: Invocation) -> None:
     """Refit the deployed model from its stored weights; a stopped run resumes."""

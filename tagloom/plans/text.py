@@ -12,6 +12,14 @@ from tagloom.operators import documents
 from tagloom.operators.extract import TEXT_COLUMNS, map_columns
 from tagloom.operators.requests import drop_copies, request_terms, valid_requests
 from tagloom.plans.dataset import Dataset
+from tagloom.sources.lexicons import import_english_lexicon, lexicon_entries
+from tagloom.sources.scratch import scratch_folder
+
+
+def import_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly stored lexicon: the built-in English stop words with the given verbs and irregular forms."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "lexicon")
+    return lexicon_entries(import_english_lexicon(spark, folder, data.table("verbs"), data.table("irregular_verbs")))
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom import schemas
 from tagloom.frames import small_table
 from tagloom.functions.lemmas import Lexicon, WordTables
-from tagloom.sources.tables import read_table, table_path
+from tagloom.sources.tables import read_table, table_path, write_table
 
 # Several times a full English lexicon. The lists describe a language and do not grow with the data.
 MAX_LEXICON_ROWS = 100_000
@@ -19,6 +19,15 @@ _CONTRACTION_PIECES = """
     mightn mustn needn shan shouldn wasn weren won wouldn""".split()
 
 
+def lexicon_entries(tables: WordTables) -> DataFrame:
+    """The word tables as one: ``kind`` is stop, verb or irregular, and only the last has a ``lemma``."""
+    return (
+        tables.stop_words.selectExpr("'stop' AS kind", "word", "string(NULL) AS lemma")
+        .union(tables.verbs.selectExpr("'verb'", "lemma", "NULL"))
+        .union(tables.irregular_verbs.selectExpr("'irregular'", "form", "lemma"))
+    )
+
+
 def collect_lexicon(
     stop_words: DataFrame,
     verbs: DataFrame,
@@ -29,15 +38,10 @@ def collect_lexicon(
 
     With more than ``max_rows`` distinct rows they stay tables, and text is normalized by joins.
     """
-    entries = (
-        stop_words.selectExpr("'stop' AS kind", "word", "'' AS lemma")
-        .union(verbs.selectExpr("'verb'", "lemma", "''"))
-        .union(irregular_verbs.selectExpr("'irregular'", "form", "lemma"))
-        .distinct()
-        .take(max_rows + 1)
-    )
+    tables = WordTables(stop_words, verbs, irregular_verbs)
+    entries = lexicon_entries(tables).distinct().take(max_rows + 1)
     if len(entries) > max_rows:
-        return WordTables(stop_words, verbs, irregular_verbs)
+        return tables
     return Lexicon(
         stop_words=frozenset(word for kind, word, _ in entries if kind == "stop"),
         verbs=frozenset(word for kind, word, _ in entries if kind == "verb"),
@@ -57,26 +61,32 @@ def english_stop_words() -> list[str]:
     return words[: words.index("now") + 1] + _CONTRACTION_PIECES
 
 
-def import_english_lexicon(spark: SparkSession, wordnet: str | None, folder: str) -> None:
-    """Write the three word tables, with the verbs of WordNet's ``index.verb`` and ``verb.exc``.
-
-    Without ``wordnet`` there are only the stop words, and no token is lemmatized.
-    """
+def read_wordnet(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The verbs and irregular forms in WordNet's ``index.verb`` and ``verb.exc``."""
 
     def entries(file: str) -> DataFrame:
-        if wordnet is None:
-            return small_table(spark, [], {"words": "array<string>"})
         # A line that starts with a space belongs to the licence.
-        lines = spark.read.text(f"{wordnet}/{file}").where("value RLIKE '^[^ ]'")
+        lines = spark.read.text(f"{folder}/{file}").where("value RLIKE '^[^ ]'")
         return lines.selectExpr("split(trim(value), ' +') AS words")
 
-    stop_words = [(word,) for word in english_stop_words()]
-    tables = {
-        "stop_words": small_table(spark, stop_words, schemas.TABLES["stop_words"]),
-        "verbs": entries("index.verb").selectExpr("words[0] AS lemma"),
-        "irregular_verbs": entries("verb.exc").selectExpr(
-            "words[0] AS form", "explode(slice(words, 2, size(words))) AS lemma"
-        ),
-    }
-    for name, table in tables.items():
-        table.coalesce(1).write.parquet(table_path(folder, name))
+    lemmas = "explode(slice(words, 2, size(words))) AS lemma"
+    verbs = entries("index.verb").selectExpr("words[0] AS lemma")
+    return verbs, entries("verb.exc").selectExpr("words[0] AS form", lemmas)
+
+
+def import_english_lexicon(
+    spark: SparkSession, folder: str, verbs: DataFrame | None = None, irregular_verbs: DataFrame | None = None
+) -> WordTables:
+    """Write the English stop words and the given verb tables to a new folder, and return them as stored.
+
+    Each entry is stored once and as it is spelled; one with a null is left out. A table that is
+    not given stays empty, so the stop words alone make a lexicon, which lemmatizes no token.
+    """
+
+    def store(name: str, table: DataFrame | None) -> DataFrame:
+        schema = schemas.TABLES[name]
+        entries = small_table(spark, [], schema) if table is None else schemas.conform(table, schema)
+        return write_table(entries.dropna().distinct(), table_path(folder, name))
+
+    stop_words = small_table(spark, zip(english_stop_words()), schemas.TABLES["stop_words"])
+    return WordTables(*map(store, WordTables._fields, (stop_words, verbs, irregular_verbs)))

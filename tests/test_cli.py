@@ -101,6 +101,21 @@ def test_importing_an_english_lexicon(spark, run, tmp_path):
     assert (plain.stop_words, plain.verbs, plain.irregular_verbs) == (lexicon.stop_words, set(), set())
 
 
+def test_from_files_without_ids_to_a_promoted_model(spark, run, tmp_path):
+    # A made-up extract whose model knows none of the words of the questions.
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.csv").write_text("title,tags\n" + "selecting rows,sql\nspring beans,java\n" * 10)
+    (tmp_path / "verbs.json").write_text('{"lemma": "select"}\n{"lemma": "select"}\n{"lemma": null}\n')
+    run("import-lexicon --verbs @verbs.json --format json --lexicon @english")
+    run("import-keyless --staging @old --output @numbered")
+    run("train --staging @numbered --lexicon @english --models @models --version 2023-01-01")
+    store = ModelStore(spark, str(tmp_path / "models"))
+    assert store.load().vocabulary.terms == ["beans", "rows", "select", "spring"]
+
+    run(f"promote {SELECTED} --lexicon @english --models @models")
+    assert store.versions() == ["2023-01-01", "2024-01-31"]
+
+
 def test_a_named_query(spark, run, tmp_path):
     run("query --name top_tags --data @lexicon --output @top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 50
