@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import ColumnOrName
 from tagloom.functions.lemmas import (
     Lexicon,
     WordTables,
@@ -45,7 +46,8 @@ def prepare_text(
     """
     texts = _texts(columns, clean_markup)
     if isinstance(lexicon, WordTables) and not table.isStreaming:
-        worded = _words_by_joins(table, texts, lexicon)
+        split = F.transform(texts, lambda text: drop_punct_tokens(tokenize(lower_case(text))))
+        worded = _words_by_joins(table, split, lexicon)
     else:
         words = F.transform(texts, lambda text: normalize(text, in_memory(lexicon), has_punctuation=not clean_markup))
         worded = table.withColumn("_words", words)
@@ -61,9 +63,24 @@ def prepare_text(
     )
 
 
-def _words_by_joins(table: DataFrame, texts: Column, tables: WordTables) -> DataFrame:
-    """Add ``_words``: for each of the texts, the array that ``normalize`` would give."""
-    split = F.transform(texts, lambda text: drop_punct_tokens(tokenize(lower_case(text))))
+def add_lemmas(table: DataFrame, tokens: ColumnOrName, lexicon: Lexicon | WordTables) -> DataFrame:
+    """Add ``lemmas``: an array of tokens with each verb in its base form. The lexicon may have any size."""
+    if isinstance(lexicon, Lexicon):
+        return table.withColumn("lemmas", lemmatize(tokens, lexicon))
+    worded = _words_by_joins(table, F.array(tokens), lexicon._replace(stop_words=lexicon.stop_words.limit(0)))
+    return worded.withColumn("lemmas", F.flatten("_words")).drop("_words")
+
+
+def add_content_words(table: DataFrame, tokens: ColumnOrName, lexicon: Lexicon | WordTables) -> DataFrame:
+    """Add ``words``: an array of tokens without its stop words. The lexicon may have any size."""
+    if isinstance(lexicon, Lexicon):
+        return table.withColumn("words", remove_stop_words(tokens, lexicon.stop_words))
+    no_verbs = WordTables(lexicon.stop_words, lexicon.verbs.limit(0), lexicon.irregular_verbs.limit(0))
+    return _words_by_joins(table, F.array(tokens), no_verbs).withColumn("words", F.flatten("_words")).drop("_words")
+
+
+def _words_by_joins(table: DataFrame, split: Column, tables: WordTables) -> DataFrame:
+    """Add ``_words``: for each array of tokens in ``split``, the lemmas that are not stop words."""
     with temporary_folder(table.sparkSession, "words") as scratch:
         rows = materialize(table.withColumns({"_words": split, "_row": F.monotonically_increasing_id()}), scratch)
         tokens = rows.selectExpr("_row", "posexplode(_words) AS (part, tokens)")
@@ -91,12 +108,11 @@ def question_tokens(questions: DataFrame) -> DataFrame:
     return questions.select("id", F.explode(_cleaned_tokens()).alias("token"))
 
 
-def token_funnel(questions: DataFrame, lexicon: Lexicon) -> DataFrame:
+def token_funnel(questions: DataFrame, lexicon: Lexicon | WordTables) -> DataFrame:
     """Per question, how many tokens change, are stop words, are too short, or end up as terms."""
+    tokens = questions.select("id", drop_punct_tokens(_cleaned_tokens()).alias("tokens"))
     return (
-        questions.select("id", drop_punct_tokens(_cleaned_tokens()).alias("tokens"))
-        .withColumn("lemmas", lemmatize("tokens", lexicon))
-        .withColumn("words", remove_stop_words("lemmas", lexicon.stop_words))
+        add_content_words(add_lemmas(tokens, "tokens", lexicon), "lemmas", lexicon)
         .withColumn("n_terms", F.size(keep_terms("words")))
         .selectExpr(
             "id",

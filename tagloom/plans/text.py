@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions import lemmas, markup, text
+from tagloom.functions import markup, text
 from tagloom.operators import documents
 from tagloom.operators.extract import TEXT_COLUMNS, map_columns
 from tagloom.operators.requests import drop_copies, request_terms, valid_requests
@@ -110,15 +110,15 @@ def compact_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each title and body, replaced by their verb lemmas."""
     data = Dataset(spark, data_dir)
-    lemmatized = lemmas.lemmatize(_plain_tokens(), lemmas.in_memory(data.lexicon))
-    return _joined(data.texts("questions"), "id", lemmatized)
+    tokens = data.texts("questions").select("id", _plain_tokens().alias("tokens"))
+    return _joined(documents.add_lemmas(tokens, "tokens", data.lexicon), "id", F.col("lemmas"))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each title and body that are not stop words."""
     data = Dataset(spark, data_dir)
-    kept = lemmas.remove_stop_words(_plain_tokens(), lemmas.in_memory(data.lexicon).stop_words)
-    return _joined(data.texts("questions"), "id", kept)
+    tokens = data.texts("questions").select("id", _plain_tokens().alias("tokens"))
+    return _joined(documents.add_content_words(tokens, "tokens", data.lexicon), "id", F.col("words"))
 
 
 def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +155,4 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lemmatizing and stop word removal do to each question of the extract."""
     data = Dataset(spark, data_dir)
-    return documents.token_funnel(data.selected_texts(), lemmas.in_memory(data.lexicon))
+    return documents.token_funnel(data.selected_texts(), data.lexicon)

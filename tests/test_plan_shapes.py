@@ -8,7 +8,7 @@ import pytest
 from tagloom.frames import spread
 from tagloom.functions.lemmas import WordTables
 from tagloom.operators import changes, evaluation, extract, features, labels, requests, scoring
-from tagloom.operators.documents import prepare_text
+from tagloom.operators.documents import add_content_words, add_lemmas, prepare_text
 from tagloom.sources.folders import Folder
 from tagloom.sources.lexicons import collect_lexicon
 from tagloom.sources.scratch import checkpoint_root, materialize, temporary_folder
@@ -95,6 +95,19 @@ def test_a_lexicon_too_large_to_hold_gives_the_same_words_by_joins(spark, data_d
     assert collect_lexicon(repeated, *tables[1:]).stop_words == {"the"}
 
 
+@pytest.mark.parametrize("max_rows", [0, 100], ids=["joined", "held"])
+def test_the_single_steps_take_a_lexicon_of_any_size(spark, max_rows):
+    lexicon = collect_lexicon(
+        samples.table(spark, [("the",), ("do",)], {"word": "string"}),
+        samples.table(spark, [("do",), ("warn",)], {"lemma": "string"}),
+        samples.table(spark, [("done", "do")], {"form": "string", "lemma": "string"}),
+        max_rows,
+    )
+    tokens = samples.table(spark, [([],), (["the", "warnings", "done", "the"],)], {"tokens": "array<string>"})
+    both = add_content_words(add_lemmas(tokens, "tokens", lexicon), "tokens", lexicon)
+    assert rows_of(both, "lemmas", "words") == [([], []), (["the", "warn", "do", "the"], ["warnings", "done"])]
+
+
 def test_auc_shuffles_the_margins_once(spark, plan_of):
     scored = spark.range(9).selectExpr("array(id / 9) AS margins", "array('sql') AS tags")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(evaluation.tag_auc(scored, ["sql"])))
