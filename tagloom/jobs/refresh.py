@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.jobs.extract import run_extract
-from tagloom.jobs.train import run_training
+from tagloom.jobs.train import train_on_extract
 from tagloom.learning.trainer import Training
 from tagloom.settings import Selection, TrainingSettings
 from tagloom.sources.folders import Folder
@@ -26,10 +26,11 @@ def run_refresh(
     """Publish a model of the trailing days, with the date of the selection as its version.
 
     Prediction uses the old model until the very last write. A run that stops before it can simply
-    be repeated, and a repeated run leaves one version for its date.
+    be repeated, and a repeated run leaves one version for its date. The job wrote the staged files
+    itself, so it reads them as they are, without a stored copy from which bad records are sorted out.
     """
     Source(store.path).check_outside(spark, staging)
-    run_extract(spark, source, staging, selection)
+    extract = run_extract(spark, source, staging, selection)
     if not Folder(spark, staging).is_committed():
         raise RuntimeError(f"the extract in {staging} is unfinished; is another job writing it?")
-    return run_training(staging, "", lexicon, store, selection.as_of.isoformat(), settings)
+    return train_on_extract(extract, lexicon, store, selection.as_of.isoformat(), settings)
