@@ -15,10 +15,13 @@ from tagloom.sources.tables import Source, write_table
 def run_extract(
     spark: SparkSession, source: Source, output: str, selection: Selection
 ) -> DataFrame:
-    """Replace the CSV folder ``output`` with the selected, cleaned questions, and return them."""
+    """Make the selected, cleaned questions the content of the CSV folder ``output``, and return them.
+
+    The rows come from the finished generation of this run, whatever a later run writes meanwhile.
+    """
     source.check_outside(spark, output)
-    write_csv(extract(spread(source.read(spark, schemas.QUESTIONS)), selection), output)
-    return read_csv(spark, output, schemas.EXTRACT)
+    written = write_csv(extract(spread(source.read(spark, schemas.QUESTIONS)), selection), output)
+    return read_csv(spark, written, schemas.EXTRACT)
 
 
 def run_validation(

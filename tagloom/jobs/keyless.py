@@ -42,7 +42,7 @@ def run_keyless_import(
         parsed = staged_files.parse_records(records, needs_id=False)
         good, n_bad = sort_out_records(parsed, rejects or f"{output}/rejects", scratch)
         numbered = number_records(good).withColumnRenamed("file_name", "source_file")
-        written = csv_folder.publish_csv(numbered.select(*NUMBERED_EXTRACT), output)
+        written = csv_folder.write_csv(numbered.select(*NUMBERED_EXTRACT), output)
     return Imported(csv_folder.read_csv(spark, written, NUMBERED_EXTRACT), n_bad)
 
 

@@ -12,6 +12,7 @@ from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel
 from tagloom.operators import requests as request_operators
 from tagloom.operators.scoring import merge_decisions, tag_questions
+from tagloom.sources.generations import new_generation
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import write_table
@@ -54,10 +55,10 @@ def run_tagging(
     output: str,
     version: str | None = None,
 ) -> DataFrame:
-    """Replace the table ``output`` with the predicted tags of every question."""
+    """Replace the table ``output`` by a new generation with the predicted tags of every question."""
     tagged = _decide(store, version, lambda model: tag_questions(questions, lexicon, model, "id"))
     listed = tagged.withColumn("predicted_tags", join_tags("predicted_tags"))
-    return write_table(listed, output, mode="overwrite")
+    return write_table(listed, new_generation(store.spark, output))
 
 
 def run_request_triage(requests: DataFrame, output: str) -> DataFrame:

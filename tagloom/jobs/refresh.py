@@ -9,7 +9,6 @@ from tagloom.jobs.extract import run_extract
 from tagloom.jobs.train import train_on_extract
 from tagloom.learning.trainer import Training
 from tagloom.settings import Selection, TrainingSettings
-from tagloom.sources.folders import Folder
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.tables import Source
 
@@ -29,8 +28,5 @@ def run_refresh(
     be repeated, and a repeated run leaves one version for its date. The job wrote the staged files
     itself, so it reads them as they are, without a stored copy from which bad records are sorted out.
     """
-    Source(store.path).check_outside(spark, staging)
     extract = run_extract(spark, source, staging, selection)
-    if not Folder(spark, staging).is_committed():
-        raise RuntimeError(f"the extract in {staging} is unfinished; is another job writing it?")
     return train_on_extract(extract, lexicon, store, selection.as_of.isoformat(), settings)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.schemas import Schema, ddl
-from tagloom.sources.folders import SUCCESS_MARKER, Folder, marked_writer
-from tagloom.sources.snapshots import NumberedFolders
+from tagloom.sources.folders import marked_writer
+from tagloom.sources.generations import current_folder, new_generation
 
 # RFC 4180, with times in UTC and nothing trimmed. A fixed line separator keeps the parser from
 # rewriting the line breaks inside quoted fields.
@@ -27,54 +25,19 @@ _DIALECT = {
 # A file with quoted line breaks is read by one task, so files are kept small.
 RECORDS_PER_FILE = 25_000
 
-_GENERATIONS = "generations"
-# Finds in a relative path the name of the generation that holds it.
-GENERATION = rf"(?:^|/){_GENERATIONS}/([0-9]{{10}}-[0-9a-f]{{8}})/"
 
+def write_csv(table: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+    """Replace the folder's content by a new generation of CSV files, and return where that is.
 
-def write_csv(table: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Replace the folder with CSV files that each have a header.
-
-    Null is written as an empty field and the empty string as ``""``.
+    Each file has a header. Null is written as an empty field and the empty string as ``""``.
     """
-    marked_writer(table).mode("overwrite").options(
+    folder = new_generation(table.sparkSession, path)
+    marked_writer(table).options(
         **_DIALECT,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=records_per_file,
-    ).csv(path)
-
-
-def publish_csv(table: DataFrame, path: str) -> str:
-    """Write the table as a new generation of the folder, and return where that is.
-
-    Readers of the folder switch to it once it is complete, so a write that stops leaves them the
-    earlier one. Nothing is removed: superseded generations are left for a retention policy.
-    """
-    generations = _generations(table.sparkSession, path)
-    folder = generations.new(1 + max((number for number, _ in generations.begun()), default=0))
-    write_csv(table, folder.path)
-    return folder.path
-
-
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The newest complete generation of a folder, or the folder itself if it has none."""
-    return next((folder.path for _, folder in _generations(spark, path).finished()), path)
-
-
-def generation_of(name: str) -> str:
-    """The generation that holds a relative path; empty if there is none."""
-    match = re.search(GENERATION, name)
-    return match[1] if match else ""
-
-
-def current_generations(names: Iterable[str]) -> set[str]:
-    """The newest generation of each folder, of those whose success marker is among the relative paths."""
-    markers = filter(None, (re.search(f"{GENERATION}{SUCCESS_MARKER}$", name) for name in sorted(names)))
-    return set({marker.string[: marker.start()]: marker[1] for marker in markers}.values())
-
-
-def _generations(spark: SparkSession, path: str) -> NumberedFolders:
-    return NumberedFolders(Folder(spark, path) / _GENERATIONS)
+    ).csv(folder)
+    return folder
 
 
 def csv_read_options() -> dict[str, str]:

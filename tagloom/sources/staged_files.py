@@ -8,8 +8,8 @@ files to ``file_name, header, record`` rows, and those to typed rows with a ``pr
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from tagloom import kernels, schemas
 from tagloom.frames import spread
 from tagloom.functions.arrays import ColumnOrName, string_array, transform_sql
 from tagloom.functions.dates import parse_iso_timestamp
-from tagloom.sources.csv_folder import GENERATION, current_generations, generation_of
 from tagloom.sources.folders import Folder
+from tagloom.sources.generations import current_paths
 from tagloom.sources.scratch import materialize, scratch_folder
 
 # A field may be quoted, and its quote may never close. A record is not a blank line.
@@ -91,22 +91,22 @@ def folder_records(
 ) -> DataFrame:
     """The records of the staged files in a real folder, at any depth and of any size.
 
-    Left out are only the files in a ``_temporary`` folder, which a writer has not finished, and the
-    generations of ``publish_csv`` other than the current one. Spark's readers cannot open names that
+    Left out are only the files in a ``_temporary`` folder, which a writer has not finished, and in a
+    folder of ``write_csv`` all but the current generation. Spark's readers cannot open names that
     start with a dot or an underscore, so such files are read from copies under ``scratch``.
     """
     root = Folder(spark, path)
     hidden = list(root.hidden_files())
-    generations = {"", *current_generations(hidden)}
-    records = _visible_records(root, prefix, max_whole_bytes, scratch, generations)
+    current = current_paths(hidden)
+    records = _visible_records(root, prefix, max_whole_bytes, scratch, current)
     hidden = [name for name in hidden if name.startswith(prefix) and name.endswith(".csv")]
-    hidden = [name for name in hidden if _UNFINISHED not in name.split("/") and generation_of(name) in generations]
+    hidden = [name for name in hidden if _UNFINISHED not in name.split("/") and re.match(current, name)]
     if not hidden:
         return records
     copies = Folder(spark, scratch or scratch_folder(spark, "hidden-files")) / uuid.uuid4().hex
     for name in hidden:
         (root / name).copy_to(copies / f"x{name.replace('/', '/x')}")
-    copied = _visible_records(copies, "", max_whole_bytes, scratch, generations)
+    copied = _visible_records(copies, "", max_whole_bytes, scratch)
     return records.unionByName(copied.withColumn("file_name", F.regexp_replace("file_name", "(^|/)x", "$1")))
 
 
@@ -118,14 +118,14 @@ def staged_records(spark: SparkSession, staged: DataFrame | str, prefix: str, sc
 
 
 def _visible_records(
-    root: Folder, prefix: str, max_whole_bytes: int, scratch: str | None, generations: Collection[str]
+    root: Folder, prefix: str, max_whole_bytes: int, scratch: str | None, pattern: str = "^"
 ) -> DataFrame:
-    file_path, after_root = F.col("_metadata.file_path"), F.lit(len(root.uri()) + 1)
-    is_current = F.regexp_extract(F.substr(file_path, after_root), GENERATION, 1).isin(*generations)
-    is_staged = file_path.startswith(root.uri(prefix)) & is_current
+    def relative(uri: ColumnOrName) -> Column:
+        return F.url_decode(F.replace(F.substr(uri, F.lit(len(root.uri()) + 1)), F.lit("+"), F.lit("%2B")))
+
+    file_path, file_name = F.col("_metadata.file_path"), relative("file_path")
+    is_staged = file_path.startswith(root.uri(prefix)) & relative(file_path).rlike(pattern)
     is_small = F.col("_metadata.file_size") <= max_whole_bytes
-    relative = F.substr("file_path", after_root)
-    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
     def scan(wanted: Column, **options: str) -> DataFrame:
         """Conditions on file metadata prune the files before they are read."""

@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
-from tagloom.sources.csv_folder import csv_read_options, current_folder
+from tagloom.sources.csv_folder import csv_read_options
 from tagloom.sources.folders import Folder, marked_writer
+from tagloom.sources.generations import current_folder
 
 _FILE_FORMATS = {"parquet", "orc", "avro", "csv", "json"}
 _CATALOG = "table"
@@ -45,7 +46,7 @@ class Source:
         return schemas.conform(self._load(spark, reader), schema)
 
     def check_outside(self, spark: SparkSession, output: str) -> None:
-        """Refuse an output folder whose replacement would destroy this source."""
+        """Refuse an output folder whose replacement would supersede this source."""
         if self.format in _FILE_FORMATS:
             if Folder(spark, output).contains(Folder(spark, self.location)):
                 raise ValueError(f"the output folder {output} holds the input {self.location}")
@@ -56,7 +57,7 @@ class Source:
         if self.format == _CATALOG:
             return reader.table(self.location)
         location = self.location or None
-        if location and self.format == "csv":
+        if location and self.format in _FILE_FORMATS:
             location = current_folder(spark, location)
         return reader.format(self.format).load(location)
 
@@ -71,9 +72,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(folder, name))
 
 
-def write_table(
-    table: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None
-) -> DataFrame:
-    """Write a Parquet table, by default only to a new path, and return it as stored."""
-    marked_writer(table).parquet(path, mode=mode, partitionBy=partition_by)
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table to a new path, and return it as stored."""
+    marked_writer(table).parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)

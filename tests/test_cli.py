@@ -4,6 +4,7 @@ import pytest
 
 from tagloom.cli import main
 from tagloom.jobs import upkeep
+from tagloom.sources.generations import current_folder
 from tagloom.sources.lexicons import load_lexicon
 from tagloom.sources.model_store import ModelStore
 from tagloom.streaming import predict, updates
@@ -50,7 +51,7 @@ def test_refresh_and_tag(spark, run, tmp_path):
     run(f"refresh {SELECTED} --staging @staging {MODEL} --n-labels 2 --max-terms 8")
     run(f"tag --questions @questions {MODEL} --output @tagged")
     assert ModelStore(spark, str(tmp_path / "models")).load("2024-01-31").weights.shape == (2, 8)
-    assert spark.read.parquet(str(tmp_path / "tagged")).count() == 60
+    assert spark.read.parquet(current_folder(spark, str(tmp_path / "tagged"))).count() == 60
 
 
 def test_merge_and_advance(spark, run, tmp_path):

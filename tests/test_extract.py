@@ -6,6 +6,7 @@ import pytest
 
 from tagloom import schemas
 from tagloom.jobs.extract import run_extract, run_validation
+from tagloom.jobs.train import load_staged
 from tagloom.operators import extract
 from tagloom.settings import Selection
 from tagloom.sources import csv_folder
@@ -51,11 +52,31 @@ def test_extract_replaces_what_the_folder_held(spark, tmp_path):
     lenient = Selection(date(2024, 1, 31), max_age_days=601, answers_above=-1, score_above=0)
     assert run_extract(spark, source, str(output), lenient).count() == 5
     assert run_extract(spark, source, str(output), SELECTION).count() == 2
-    headers = {part.read_text().partition("\n")[0] for part in output.glob("*.csv")}
+    headers = {part.read_text().partition("\n")[0] for part in output.rglob("*.csv")}
     assert headers == {"id,body,answer_count,creation_date,tags,score,title"}
     assert run_extract(spark, source, str(output), Selection(date(2040, 1, 1))).count() == 0
 
 
+def test_an_extract_supersedes_the_files_of_its_folder_and_removes_none(spark, tmp_path):
+    staging = tmp_path / "staging"
+    output = staging / "run 1+é"
+    earlier = [output / "old.csv", output / "_old.csv", staging / "run 1+é2" / "other.csv"]
+    for number, file in enumerate(earlier, 7):
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"id\n{number}\n")
+    run_extract(spark, stored(spark, tmp_path / "in", question(1)), str(output), SELECTION)
+    assert all(file.exists() for file in earlier)
+    assert rows_of(csv_folder.read_csv(spark, str(output), schemas.EXTRACT), "id") == [(1,)]
+    assert rows_of(load_staged(spark, str(staging)), "id") == [(1,), (9,)]
+
+
+def test_a_write_that_fails_leaves_the_earlier_content(spark, tmp_path):
+    source = stored(spark, tmp_path, question(1), source_format="csv")
+    with pytest.raises(Exception, match="disk is full"):
+        csv_folder.write_csv(spark.range(1).selectExpr("string(raise_error('disk is full'))"), source.location)
+    assert rows_of(source.read(spark, schemas.QUESTIONS), "id") == [(1,)]
+
+
 def test_extract_refuses_to_replace_its_own_source(spark, tmp_path):
     source = stored(spark, tmp_path / "in", question(1))
     with pytest.raises(ValueError, match="holds the input"):

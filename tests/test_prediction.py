@@ -12,6 +12,7 @@ from tagloom.functions.messages import parse_request
 from tagloom.jobs.predict import run_prediction, run_request_triage, run_tagging
 from tagloom.operators import requests, scoring
 from tagloom.sources.model_store import ModelError, ModelStore
+from tagloom.sources.tables import Source
 from tests import brute_force, samples
 from tests.comparing import rows_of
 from tests.samples import LEXICON, question, request, utc
@@ -123,6 +124,7 @@ def test_tagging_again_replaces_the_table(spark, store, tmp_path):
     for rows in ([question(1), question(2)], [question(2, title=None, body="<p>Table!</p>")]):
         tagged = run_tagging(samples.questions(spark, *rows), LEXICON, store, str(tmp_path / "out"))
     assert rows_of(tagged, "id", "predicted_tags") == [(2, "sql")]
+    assert rows_of(Source(str(tmp_path / "out")).read(spark, {"id": "bigint"})) == [(2,)]
 
 
 def test_suggestions_and_explanations_break_ties_by_name(spark):

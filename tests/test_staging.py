@@ -65,8 +65,8 @@ def test_awkward_values_survive_a_write_and_a_read(spark, tmp_path):
     values = AWKWARD + random_texts(500, seed=1)
     rows = [question(i, title=v, body=v, tags=v, creation_date=moment) for i, v in enumerate(values)]
     original = samples.questions(spark, *rows, question(-1, score=None, creation_date=None))
-    csv_folder.write_csv(original, str(tmp_path), records_per_file=100)
-    (tmp_path / "notes.txt").write_text("not a part\n")
+    written = csv_folder.write_csv(original, str(tmp_path), records_per_file=100)
+    (tmp_path / written / "notes.txt").write_text("not a part\n")
 
     stored = csv_folder.read_csv(spark, str(tmp_path), schemas.QUESTIONS)
     assert_same_table(stored.toArrow(), original.toArrow())
