@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from tagloom.frames import union_parts
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel
 from tagloom.operators import requests as request_operators
-from tagloom.operators.scoring import merge_decisions, tag_questions
+from tagloom.operators.scoring import decide_in_parts, tag_questions
 from tagloom.sources.generations import new_generation
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import write_table
 
 
-def _decide(
-    store: ModelStore, version: str | None, decide: Callable[[TagModel], DataFrame]
-) -> DataFrame:
-    """The decisions of a stored model. One too large to broadcast makes a pass per part."""
-    parts = store.load_in_parts(version)
-    if len(parts) == 1:
-        return decide(parts[0]())
-    return merge_decisions(union_parts(materialize(decide(load())) for load in parts))
-
-
 def run_prediction(
     requests: DataFrame,
     lexicon: Lexicon,
@@ -41,10 +27,10 @@ def run_prediction(
     The model is ``version`` or else the newest complete one. Without it nothing is written.
     """
 
-    def decide(model: TagModel) -> DataFrame:
-        return request_operators.tag_requests(requests, lexicon, model, clean_markup)
+    def decide(rows: DataFrame, model: TagModel) -> DataFrame:
+        return request_operators.tag_requests(rows, lexicon, model, clean_markup)
 
-    decisions = request_operators.drop_copies(_decide(store, version, decide))
+    decisions = request_operators.drop_copies(decide_in_parts(requests, store.load_in_parts(version), decide))
     return write_table(request_operators.format_answers(decisions), output)
 
 
@@ -56,7 +42,8 @@ def run_tagging(
     version: str | None = None,
 ) -> DataFrame:
     """Replace the table ``output`` by a new generation with the predicted tags of every question."""
-    tagged = _decide(store, version, lambda model: tag_questions(questions, lexicon, model, "id"))
+    parts = store.load_in_parts(version)
+    tagged = decide_in_parts(questions, parts, lambda rows, model: tag_questions(rows, lexicon, model, "id"))
     listed = tagged.withColumn("predicted_tags", join_tags("predicted_tags"))
     return write_table(listed, new_generation(store.spark, output))
 

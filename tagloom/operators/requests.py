@@ -6,6 +6,8 @@ shrunk to its answer or its vector, so that payloads are not shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tagloom.functions.tags import join_tags
 from tagloom.model import TagModel, Vocabulary
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.ranking import item_counts, top_k
-from tagloom.operators.scoring import add_predictions_of_each, decisions, score_terms
+from tagloom.operators.scoring import add_predictions_of_each, decisions, score_in_parts, score_terms
 
 IS_VALID = f"status = '{OK}'"
 
@@ -54,8 +56,16 @@ def score_requests(
     requests: DataFrame, lexicon: Lexicon, model: TagModel, clean_markup: bool = False
 ) -> DataFrame:
     """Parse and score every row. ``margins`` is null unless the request is valid."""
-    scored = score_terms(request_terms(parse_requests(requests), lexicon, clean_markup), model)
-    return scored.withColumn("margins", F.expr(f"IF({IS_VALID}, margins, NULL)"))
+    scored, _ = score_requests_in_parts(requests, lexicon, [lambda: model], clean_markup)
+    return scored
+
+
+def score_requests_in_parts(
+    requests: DataFrame, lexicon: Lexicon, parts: Sequence[Callable[[], TagModel]], clean_markup: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """The same for a model of any size, given as loaders of its parts. Also returns its labels."""
+    scored, labels = score_in_parts(request_terms(parse_requests(requests), lexicon, clean_markup), parts)
+    return scored.withColumn("margins", F.expr(f"IF({IS_VALID}, margins, NULL)")), labels
 
 
 def tag_requests(

@@ -9,20 +9,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.frames import union_parts
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.scores import best_labels, predicted_tags, probability
 from tagloom.kernels import SparseRows, as_lists
 from tagloom.model import TagModel
 from tagloom.operators.documents import prepare_text
 from tagloom.operators.features import explode_vectors, vector_indices, vector_values, vectorize
-from tagloom.sources.scratch import materialize, temporary_folder
+from tagloom.sources.scratch import materialize, scratch_broadcast, scratch_folder, scratch_scope, temporary_folder
 
 # With a row per weight a model is many times larger than as a matrix. Above this it is shuffled.
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _margins(spark: SparkSession, model: TagModel, features: str) -> Column:
-    shared = spark.sparkContext.broadcast((np.ascontiguousarray(model.weights.T), model.intercepts))
+    shared = scratch_broadcast(spark, (np.ascontiguousarray(model.weights.T), model.intercepts))
 
     def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
         weights, intercepts = shared.value
@@ -60,17 +61,22 @@ def score_terms(documents: DataFrame, model: TagModel) -> DataFrame:
 
 
 def score_in_parts(documents: DataFrame, parts: Sequence[Callable[[], TagModel]]) -> tuple[DataFrame, list[str]]:
-    """Add the ``margins`` of a model that is loaded one part at a time. Also returns its labels."""
+    """Add ``n_known`` and the ``margins`` of a model of which one part is held at a time.
+
+    Also returns its labels. Several parts take a pass each, so they need a table and not a stream.
+    """
     if len(parts) == 1:
         model = parts[0]()
         return score_terms(documents, model), model.labels
     scored, labels = documents.withColumn("margins", F.array().cast("array<double>")), []
+    result = scratch_folder(documents.sparkSession, "margins")
     with temporary_folder(documents.sparkSession, "margins") as scratch:
         for load in parts:
-            model = load()
-            both = score_terms(scored.withColumnRenamed("margins", "_earlier"), model)
-            scored = both.select(*documents.columns, F.concat("_earlier", "margins").alias("margins"))
-            scored = materialize(scored, None if load is parts[-1] else scratch)
+            with scratch_scope():
+                model = load()
+                both = score_terms(scored.withColumnRenamed("margins", "_earlier"), model)
+                scored = both.select(*documents.columns, "n_known", F.concat("_earlier", "margins").alias("margins"))
+                scored = materialize(scored, result if load is parts[-1] else scratch)
             labels += model.labels
     return scored, labels
 
@@ -90,9 +96,18 @@ def decisions(scored: DataFrame, model: TagModel, *kept: str) -> DataFrame:
     )
 
 
-def merge_decisions(parts: DataFrame) -> DataFrame:
-    """Combine the stacked ``decisions`` of models that each had some of the labels."""
-    return parts.groupBy(*parts.drop("predicted_tags", "top_probability").columns).agg(
+def decide_in_parts(
+    rows: DataFrame, parts: Sequence[Callable[[], TagModel]], decide: Callable[[DataFrame, TagModel], DataFrame]
+) -> DataFrame:
+    """The ``decisions`` of a model of which one part is held at a time. Several parts need a table."""
+    if len(parts) == 1:
+        return decide(rows, parts[0]())
+    folder, decided = scratch_folder(rows.sparkSession, "decisions"), []
+    for load in parts:
+        with scratch_scope():
+            decided.append(materialize(decide(rows, load()), folder))
+    stacked = union_parts(decided)
+    return stacked.groupBy(*stacked.drop("predicted_tags", "top_probability").columns).agg(
         F.sort_array(F.flatten(F.collect_set("predicted_tags"))).alias("predicted_tags"),
         F.max("top_probability").alias("top_probability"),
     )

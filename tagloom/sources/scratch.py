@@ -7,7 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.sources.folders import Folder, TemporaryFolder
@@ -15,6 +19,8 @@ from tagloom.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
@@ -38,16 +44,36 @@ def temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(Folder(spark, checkpoint_root(spark)), f"tagloom-{purpose}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block at whose end the scratch folders and broadcasts that this thread made in it go away.
+
+    Outside such a block they may last until the application ends, which for a stream is never.
+    """
+    with ExitStack() as stack:
+        stack.callback(_scope.reset, _scope.set(stack))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return temporary_folder(spark, purpose).path
+    """A new, empty shared folder that lasts as long as the ``scratch_scope`` or the application."""
+    folder, scope = temporary_folder(spark, purpose), _scope.get()
+    return scope.enter_context(folder) if scope else folder.path
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> str:
-    """An unused path for a table that lasts until the application ends."""
+    """An unused path for a table in a ``scratch_folder``."""
     return f"{scratch_folder(spark, purpose)}/rows"
 
 
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast that is destroyed with the ``scratch_scope``, if there is one. The caller bounds its size."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 def materialize(table: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a table once and cut its lineage. Later passes read only the columns they need.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.messages import MALFORMED, NO_QUESTION
 from tagloom.functions.scores import predictions
-from tagloom.operators.requests import format_answers, score_requests, tag_requests
+from tagloom.operators.requests import format_answers, score_requests_in_parts, tag_requests
+from tagloom.operators.scoring import decide_in_parts
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.snapshots import KeyedTable
 from tagloom.streaming import runtime
@@ -54,13 +55,19 @@ def start_prediction_stream(
 ) -> StreamingQuery:
     """Append one answer per request to the Parquet table ``output``.
 
-    The model, ``version`` or else the newest complete one, is loaded once, here. To switch or roll
+    The model, ``version`` or else the newest complete one, is chosen once, here. To switch or roll
     back, stop the query and call this again with the same checkpoint: earlier answers stay.
     """
-    tagged = tag_requests(requests, lexicon, store.load(version), clean_markup)
-    answered = format_answers(_once_per_request(tagged, max_delay))
-    writer = answered.writeStream.format("parquet").option("path", output)
-    return runtime.start(requests.sparkSession, writer, checkpoint, interval)
+    parts = store.load_in_parts(version)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return decide_in_parts(batch, parts, lambda rows, model: tag_requests(rows, lexicon, model, clean_markup))
+
+    def write(tagged: DataFrame) -> DataStreamWriter:
+        answered = format_answers(_once_per_request(tagged, max_delay))
+        return answered.writeStream.format("parquet").option("path", output)
+
+    return runtime.start_scoring(requests, score, write, checkpoint, interval, runtime.fits_in_tasks(lexicon, parts))
 
 
 def hourly_tags_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -76,17 +83,22 @@ def start_hourly_tags_stream(
     max_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep ``hourly_tags_table`` current: per UTC hour, how often each tag was predicted."""
-    model = store.load()
-    predicted = score_requests(requests, lexicon, model).select(
-        "request_id", "received_at", predictions("margins", model.labels).alias("predictions")
-    )
-    counts = (
-        _once_per_request(predicted, max_delay)
-        .select("received_at", F.inline("predictions"))
-        .groupBy(F.window("received_at", "1 hour"), "tag")
-        .agg(F.count("*").alias("n_requests"), F.avg("probability").alias("mean_probability"))
-    )
-    return _upsert_windows(counts, hourly_tags_table(store.spark, folder), folder, interval)
+    parts, checkpoint = store.load_in_parts(), f"{folder}/checkpoint"
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored, labels = score_requests_in_parts(batch, lexicon, parts)
+        return scored.select("request_id", "received_at", predictions("margins", labels).alias("predictions"))
+
+    def write(predicted: DataFrame) -> DataStreamWriter:
+        counts = (
+            _once_per_request(predicted, max_delay)
+            .select("received_at", F.inline("predictions"))
+            .groupBy(F.window("received_at", "1 hour"), "tag")
+            .agg(F.count("*").alias("n_requests"), F.avg("probability").alias("mean_probability"))
+        )
+        return _upsert_windows(counts, hourly_tags_table(store.spark, folder))
+
+    return runtime.start_scoring(requests, score, write, checkpoint, interval, runtime.fits_in_tasks(lexicon, parts))
 
 
 def request_health_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -105,38 +117,43 @@ def start_request_health_stream(
 
     It counts rejected requests, empty answers, and the share of terms that the model knows.
     """
-    judged = score_requests(requests, lexicon, store.load()).selectExpr(
-        "request_id",
-        "received_at",
-        "status",
-        "array_max(margins) <= 0 AS is_empty",
-        "size(terms) AS n_terms",
-        "n_known",
-    )
-    health = (
-        _once_per_request(judged, max_delay)
-        .groupBy(F.window("received_at", "6 hours", "1 hour"))
-        .agg(
-            F.expr("count(*) AS n_requests"),
-            F.expr(f"count_if(status = '{MALFORMED}') AS n_malformed"),
-            F.expr(f"count_if(status = '{NO_QUESTION}') AS n_no_question"),
-            F.expr("count_if(is_empty) AS n_empty"),
-            F.expr("sum(n_terms) AS n_terms"),
-            F.expr("sum(n_known) AS n_known"),
+    parts, checkpoint = store.load_in_parts(), f"{folder}/checkpoint"
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored, _ = score_requests_in_parts(batch, lexicon, parts)
+        return scored.selectExpr(
+            "request_id",
+            "received_at",
+            "status",
+            "array_max(margins) <= 0 AS is_empty",
+            "size(terms) AS n_terms",
+            "n_known",
         )
-        .withColumn("known_share", F.try_divide("n_known", "n_terms"))
-    )
-    return _upsert_windows(health, request_health_table(store.spark, folder), folder, interval)
 
+    def write(judged: DataFrame) -> DataStreamWriter:
+        health = (
+            _once_per_request(judged, max_delay)
+            .groupBy(F.window("received_at", "6 hours", "1 hour"))
+            .agg(
+                F.expr("count(*) AS n_requests"),
+                F.expr(f"count_if(status = '{MALFORMED}') AS n_malformed"),
+                F.expr(f"count_if(status = '{NO_QUESTION}') AS n_no_question"),
+                F.expr("count_if(is_empty) AS n_empty"),
+                F.expr("sum(n_terms) AS n_terms"),
+                F.expr("sum(n_known) AS n_known"),
+            )
+            .withColumn("known_share", F.try_divide("n_known", "n_terms"))
+        )
+        return _upsert_windows(health, request_health_table(store.spark, folder))
+
+    return runtime.start_scoring(requests, score, write, checkpoint, interval, runtime.fits_in_tasks(lexicon, parts))
 
-def _upsert_windows(
-    windows: DataFrame, table: KeyedTable, folder: str, interval: str | None
-) -> StreamingQuery:
+
+def _upsert_windows(windows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """After each batch, store the new totals of the windows that it touched."""
     table.create()
-    writer = (
+    return (
         windows.withColumn("window_start", F.col("window.start"))
         .writeStream.outputMode("update")
         .foreachBatch(lambda touched, batch_id: table.apply(touched, batch_id + 1))
     )
-    return runtime.start(windows.sparkSession, writer, f"{folder}/checkpoint", interval)

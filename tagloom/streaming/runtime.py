@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Sized
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tagloom.functions.lemmas import Lexicon, WordTables
 from tagloom.kernels import is_first_occurrence
-from tagloom.sources.scratch import is_local
+from tagloom.sources.folders import Folder
+from tagloom.sources.model_store import ModelError
+from tagloom.sources.scratch import is_local, scratch_scope
 
 # State grows with the number of requests or updated questions, so it is kept on disk, and a batch
 # uploads only what it changed. A session that has chosen a state store keeps its choice.
@@ -35,6 +38,47 @@ def start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def fits_in_tasks(lexicon: Lexicon | WordTables, model_parts: Sized) -> bool:
+    """Whether every task can hold the lexicon and the whole model, so that scoring is a projection."""
+    return isinstance(lexicon, Lexicon) and len(model_parts) == 1
+
+
+def start_scoring(
+    rows: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame], DataStreamWriter],
+    checkpoint: str,
+    interval: str | None,
+    is_projection: bool,
+) -> StreamingQuery:
+    """Start the query ``write(score(rows))``, in which ``write`` ignores copies of a row.
+
+    Scoring by joins or in several passes cannot be part of a streaming plan. It is then applied to
+    each micro-batch as a table, and the result is relayed through files in the checkpoint to a second
+    query, which has ended before the batch commits. A replayed batch only relays copies.
+
+    The two forms keep different state. A checkpoint that relays goes on doing so with any model,
+    while one that began with a projection cannot take a model or lexicon that needs the relay.
+    """
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, checkpoint)
+    relay = folder / "relay"
+    if not relay.exists():
+        if is_projection:
+            return start(spark, write(score(rows)), checkpoint, interval)
+        if (folder / "offsets").names():
+            raise ModelError(f"the model or lexicon has outgrown the stream in {checkpoint}; start a new one")
+    files = (relay / "rows").create().path
+
+    def pass_on(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            scored = score(batch)
+            scored.write.parquet(files, mode="append")
+        relayed = spark.readStream.schema(scored.schema).parquet(files)
+        start(spark, write(relayed), (relay / "checkpoint").path, None).awaitTermination()
+
+    return start(spark, rows.writeStream.foreachBatch(pass_on), checkpoint, interval)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
     if is_local(spark):

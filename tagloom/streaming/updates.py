@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.functions.tags import split_tags
@@ -16,9 +16,10 @@ from tagloom.operators.changes import signed_rows, winning_updates
 from tagloom.operators.extract import is_selected
 from tagloom.operators.labels import tag_counts
 from tagloom.operators.ranking import item_counts, top_k
-from tagloom.operators.scoring import tag_questions
+from tagloom.operators.scoring import decide_in_parts, tag_questions
 from tagloom.settings import Selection
 from tagloom.sources.model_store import ModelStore
+from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.snapshots import KeyedTable, Snapshots
 from tagloom.streaming import runtime
 
@@ -43,19 +44,23 @@ def start_retagging_stream(
 
     The first start tags all ``questions``. After that only the updates are scored.
     """
-    spark, model = updates.sparkSession, store.load()
-    table = predictions_table(spark, folder)
+    parts, checkpoint = store.load_in_parts(), f"{folder}/checkpoint"
+    table = predictions_table(updates.sparkSession, folder)
+
+    def tag(batch: DataFrame, *kept: str) -> DataFrame:
+        return decide_in_parts(batch, parts, lambda rows, model: tag_questions(rows, lexicon, model, *kept))
+
+    def score(batch: DataFrame) -> DataFrame:
+        return tag(batch, *_UPDATE_KEYS, "is_deleted").drop("model_version", "top_probability")
+
+    def write(scored: DataFrame) -> DataStreamWriter:
+        changed = winning_updates(scored).writeStream.outputMode("update")
+        return changed.foreachBatch(lambda winners, batch_id: table.apply(winners, batch_id + 1))
+
     if not table.exists():
-        tagged = tag_questions(questions, lexicon, model, "id")
-        table.create(tagged.withColumn("update_id", F.lit(None).cast("long")))
-
-    scored = tag_questions(updates, lexicon, model, *_UPDATE_KEYS, "is_deleted")
-    writer = (
-        winning_updates(scored.drop("model_version", "top_probability"))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda winners, batch_id: table.apply(winners, batch_id + 1))
-    )
-    return runtime.start(spark, writer, f"{folder}/checkpoint", interval)
+        with scratch_scope():
+            table.create(tag(questions, "id").withColumn("update_id", F.lit(None).cast("long")))
+    return runtime.start_scoring(updates, score, write, checkpoint, interval, runtime.fits_in_tasks(lexicon, parts))
 
 
 class TagRanking:

@@ -1,6 +1,7 @@
 """Streams with copies and late rows across batches, restarts, and a crash before a commit."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom import kernels, schemas
+from tagloom.functions.lemmas import WordTables
 from tagloom.operators.scoring import tag_questions
 from tagloom.sources.model_store import ModelError, ModelStore
+from tagloom.sources.scratch import checkpoint_root
 from tagloom.sources.tables import Source
 from tagloom.streaming import predict, runtime, updates
 from tagloom.streaming.extract import start_extract_stream
@@ -40,9 +43,15 @@ class Feed:
             file.unlink(missing_ok=True)
 
 
-def prediction_feed(spark, store, folder, **options):
+@pytest.fixture(params=[1000, 8], ids=["whole", "in_parts"])
+def sized_store(request, spark, store):
+    """The sample model of 12 weights, under a limit that it is within or beyond."""
+    return ModelStore(spark, store.path, request.param)
+
+
+def prediction_feed(spark, store, folder, lexicon=LEXICON, **options):
     paths = {"output": str(folder / "answers"), "checkpoint": str(folder / "checkpoint")}
-    job = partial(predict.start_prediction_stream, lexicon=LEXICON, store=store, **paths, **options)
+    job = partial(predict.start_prediction_stream, lexicon=lexicon, store=store, **paths, **options)
     return Feed(spark, folder, schemas.TAG_REQUESTS, job)
 
 
@@ -73,6 +82,28 @@ def test_requests_are_answered_once_by_the_model_of_their_run(spark, store, tmp_
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_model_and_a_lexicon_of_any_size_answer_once_and_leave_no_scratch(spark, store, tmp_path):
+    lists = zip(LEXICON.stop_words), zip(LEXICON.verbs), LEXICON.irregular_verbs
+    words = WordTables(*(samples.table(spark, rows, schemas.TABLES[n]) for rows, n in zip(lists, WordTables._fields)))
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+
+    feed = prediction_feed(spark, ModelStore(spark, store.path, 8), tmp_path, words)
+    feed.deliver(request(1, "JOINS of the JVM"), (2, utc(2024, 1, 20), "{"))
+    feed.forget_last_commit()
+    prediction_feed(spark, store, tmp_path).deliver(request(1, "JOINS of the JVM"), request(3, "table"))
+
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    assert rows_of(answers, "request_id", "tags") == [(1, "java|sql"), (2, None), (3, "sql")]
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_checkpoint_that_cannot_relay_refuses_a_model_in_parts(spark, store, tmp_path):
+    prediction_feed(spark, store, tmp_path).deliver(request(1, "join"))
+    with pytest.raises(ModelError, match="outgrown"):
+        prediction_feed(spark, ModelStore(spark, store.path, 8), tmp_path).deliver(request(2, "jvm"))
+
+
 def test_a_delay_limit_loses_no_late_request(spark, store, tmp_path):
     feed = prediction_feed(spark, store, tmp_path, max_delay="2 hours")
     feed.deliver(request(1, "join", hour=20))
@@ -102,14 +133,14 @@ def monitor(spark, store, folder, start):
     feed.deliver(request(1, "join", hour=0), *late)
 
 
-def test_hourly_counts_take_late_requests_and_ignore_copies(spark, store, tmp_path):
-    monitor(spark, store, tmp_path, partial(predict.start_hourly_tags_stream, max_delay="2 hours"))
+def test_hourly_counts_take_late_requests_and_ignore_copies(spark, sized_store, tmp_path):
+    monitor(spark, sized_store, tmp_path, partial(predict.start_hourly_tags_stream, max_delay="2 hours"))
     counts = predict.hourly_tags_table(spark, str(tmp_path)).read()
     assert rows_of(counts, F.expr(START_HOUR), "tag", "n_requests") == [(0, "sql", 2), (20, "java", 1)]
 
 
-def test_health_windows_take_late_requests_and_ignore_copies(spark, store, tmp_path):
-    monitor(spark, store, tmp_path, predict.start_request_health_stream)
+def test_health_windows_take_late_requests_and_ignore_copies(spark, sized_store, tmp_path):
+    monitor(spark, sized_store, tmp_path, predict.start_request_health_stream)
     health = predict.request_health_table(spark, str(tmp_path)).read()
     assert rows_of(health.withColumn("window_start", F.expr(START_HOUR))) == [
         *((hour, 4, 1, 0, 1, 3, 2, 2 / 3) for hour in range(-5, 1)),
@@ -123,10 +154,10 @@ LATE = [update(3, 1, 1, tags="stale"), update(4, 2, 1, tags="stale"), FIRST[0]]
 NEW = update(5, 4, 1, body="class", tags="java")
 
 
-def test_predictions_follow_the_winning_updates(spark, store, tmp_path):
+def test_predictions_follow_the_winning_updates(spark, sized_store, tmp_path):
     initial = samples.questions(spark, *QUESTIONS)
     job = partial(
-        updates.start_retagging_stream, initial, lexicon=LEXICON, store=store, folder=str(tmp_path)
+        updates.start_retagging_stream, initial, lexicon=LEXICON, store=sized_store, folder=str(tmp_path)
     )
     feed = Feed(spark, tmp_path, schemas.QUESTION_UPDATES, job)
     feed.deliver(*FIRST)
