@@ -151,10 +151,10 @@ def _validate(run: Invocation) -> None:
 def _train(run: Invocation) -> None:
     """Train on staged CSV files and publish the model."""
     settings = run.settings(TrainingSettings)
-    training = train.run_training(
+    report = train.run_training(
         run.staging, run.prefix, *run.lexicon_and_store(), run.version, settings, run.rejects
     )
-    training.report(run.spark).drop("c", "fold").show(settings.n_labels)
+    report.drop("c", "fold").show(settings.n_labels)
 
 
 @_command(

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.lemmas import Lexicon
 from tagloom.jobs.extract import run_extract
 from tagloom.jobs.train import train_on_extract
-from tagloom.learning.trainer import Training
 from tagloom.settings import Selection, TrainingSettings
 from tagloom.sources.model_store import ModelStore
 from tagloom.sources.tables import Source
@@ -21,8 +20,8 @@ def run_refresh(
     store: ModelStore,
     selection: Selection,
     settings: TrainingSettings = TrainingSettings(),
-) -> Training:
-    """Publish a model of the trailing days, with the date of the selection as its version.
+) -> DataFrame:
+    """Publish a model of the trailing days, with the date of the selection as its version. Returns its report.
 
     Prediction uses the old model until the very last write. A run that stops before it can simply
     be repeated, and a repeated run leaves one version for its date. The job wrote the staged files

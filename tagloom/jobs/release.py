@@ -93,4 +93,4 @@ def _challenge(
     decided = [(*new, version, is_better), (*old, deployed, not is_better)]
     comparison_table(store, as_of).append(small_table(store.spark, decided, _COMPARISON).coalesce(1))
     if is_better:
-        publish(training, store, settings)
+        publish([training], store, version, settings)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 from dataclasses import asdict
 
 import numpy as np
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom import schemas
-from tagloom.frames import small_table
+from tagloom.frames import small_table, union_parts
 from tagloom.functions.lemmas import Lexicon
 from tagloom.learning.logistic import Fit, Start
 from tagloom.learning.refit import labelled_terms, refit, training_set_for
-from tagloom.learning.trainer import Training, build_examples, fit_one_vs_rest
+from tagloom.learning.trainer import Training, build_examples, fit_in_parts
 from tagloom.model import TagModel
 from tagloom.settings import TrainingSettings
 from tagloom.sources import staged_files
@@ -73,8 +74,8 @@ def run_training(
     version: str,
     settings: TrainingSettings = TrainingSettings(),
     rejects: str | None = None,
-) -> Training:
-    """Train on the good records of staged CSV files, and publish the model."""
+) -> DataFrame:
+    """Train on the good records of staged CSV files, publish the model, and return its report."""
     with temporary_folder(store.spark, "records") as scratch:
         records = load_staged(store.spark, staged, prefix, rejects, scratch, _LEARNED_FROM)
         return train_on_extract(records, lexicon, store, version, settings)
@@ -86,19 +87,25 @@ def train_on_extract(
     store: ModelStore,
     version: str,
     settings: TrainingSettings = TrainingSettings(),
-) -> Training:
-    """Train on the rows of an extract, which are not filtered or cleaned again, and publish."""
+) -> DataFrame:
+    """Train on the rows of an extract, which are not filtered or cleaned again, and publish.
+
+    A model beyond the store's ``max_weights`` is fitted and saved in parts. Returns the report.
+    """
     with temporary_folder(store.spark, "examples") as scratch:
         examples = build_examples(extract, lexicon, settings, clean_markup=False, scratch=scratch)
-        training = fit_one_vs_rest(examples, settings, version)
-    publish(training, store, settings)
-    return training
+        with closing(fit_in_parts(examples, settings, version, store.max_weights)) as parts:
+            return publish(parts, store, version, settings)
 
 
-def publish(training: Training, store: ModelStore, settings: TrainingSettings) -> None:
-    """Save the model with the report of its fits and the settings behind them."""
-    as_json = F.lit(json.dumps(asdict(settings)))
-    store.save(training.model, training.report(store.spark).withColumn("settings", as_json))
+def publish(parts: Iterable[Training], store: ModelStore, version: str, settings: TrainingSettings) -> DataFrame:
+    """Save the parts as one model, with the report of their fits and the settings. Returns the report."""
+    as_json, reports = F.lit(json.dumps(asdict(settings))), []
+    with store.saving(version) as draft:
+        for part in parts:
+            reports.append(part.report(store.spark, draft.n_labels))
+            draft.add(part.model, reports[-1].withColumn("settings", as_json))
+    return union_parts(reports)
 
 
 class Progress:
@@ -141,15 +148,21 @@ def run_refit(
     A run that was stopped goes on from its saved progress. Returns one row per label, with the
     objective at the stored weights and at the new ones.
     """
-    spark = questions.sparkSession
-    model = store.load(before=version)
-    progress = Progress(spark, f"{progress_folder}/{model.version}/{version}", save_every)
-    with temporary_folder(spark, "refit") as scratch:
-        documents = materialize(labelled_terms(questions, lexicon, model), scratch)
-        with training_set_for(documents, model) as data:
-            resumed = progress.load(model)
-            training, at_start = refit(data, model, version, settings, resumed, progress.save)
-    report = training.report(spark).select(
+    spark, base, reports = questions.sparkSession, store.newest_version(before=version), []
+    with temporary_folder(spark, "refit") as scratch, store.saving(version) as draft:
+        documents = materialize(labelled_terms(questions, lexicon, store.labels(base)), scratch)
+        for load in store.load_in_parts(base):
+            model = load()
+            progress = Progress(spark, f"{progress_folder}/{base}/{version}/from-{draft.n_labels}", save_every)
+            with training_set_for(documents, model) as data:
+                training, at_start = refit(data, model, version, settings, progress.load(model), progress.save)
+            reports.append(_with_start_objectives(training.report(spark), at_start))
+            draft.add(training.model, reports[-1])
+    return union_parts(reports)
+
+
+def _with_start_objectives(report: DataFrame, at_start: list[float]) -> DataFrame:
+    return report.select(
         "tag",
         "n_train",
         "n_positive",
@@ -157,5 +170,3 @@ def run_refit(
         F.col("objective").alias("final_objective"),
         "n_iterations",
     )
-    store.save(training.model, report)
-    return report

@@ -16,6 +16,7 @@ import numpy as np
 
 from tagloom.learning.lbfgs import Preconditioner, Search
 from tagloom.learning.training_set import LogLoss, Problem, TrainingSet
+from tagloom.settings import MAX_WEIGHTS
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +64,8 @@ def fit_logistic(
     ``after_pass`` is called with the number of passes made and the best fits so far, as long as
     there is more to do.
     """
+    if len({problem.label_index for problem in problems}) * data.n_terms > MAX_WEIGHTS:
+        raise ValueError(f"a model of more than {MAX_WEIGHTS} weights can only be trained in parts")
     searches = {}
     for i, problem in enumerate(problems):
         if anchored or 0 < data.n_positive(problem) < data.n_train(problem):

@@ -30,9 +30,9 @@ class Step(NamedTuple):
     log_loss_after: float
 
 
-def labelled_terms(questions: DataFrame, lexicon: Lexicon, model: TagModel) -> DataFrame:
-    """``tags, terms`` of the questions that have one of the model's labels."""
-    return prepare_text(keep_top_tags(questions, model.labels), lexicon).select("tags", "terms")
+def labelled_terms(questions: DataFrame, lexicon: Lexicon, labels: Sequence[str]) -> DataFrame:
+    """``tags, terms`` of the questions that have one of the labels."""
+    return prepare_text(keep_top_tags(questions, labels), lexicon).select("tags", "terms")
 
 
 def training_set_for(documents: DataFrame, model: TagModel) -> TrainingSet:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,12 @@ class Training:
         tags = [labels[fit.problem.label_index] for fit in fits]
         return cls(TagModel(version, vocabulary, tags, parameters[:, :-1], parameters[:, -1]), fits)
 
-    def report(self, spark: SparkSession) -> DataFrame:
+    def report(self, spark: SparkSession, first_label: int = 0) -> DataFrame:
         """One row per fit: its problem, the rows it saw, its objective and its iterations."""
         rows = [
             (index, tag, fit.problem.c, fit.problem.held_out_fold)
             + (fit.n_train, fit.n_positive, fit.objective, fit.n_iterations)
-            for index, (tag, fit) in enumerate(zip(self.model.labels, self.fits))
+            for index, (tag, fit) in enumerate(zip(self.model.labels, self.fits), first_label)
         ]
         return small_table(spark, rows, _REPORT)
 
@@ -136,3 +137,16 @@ def fit_one_vs_rest(
     with TrainingSet(examples.train, examples.labels, len(examples.vocabulary)) as data:
         fits = fit_logistic(data, problems, settings.max_iterations)
     return Training.of(fits, examples.labels, examples.vocabulary, version)
+
+
+def fit_in_parts(examples: Examples, settings: TrainingSettings, version: str, max_weights: int) -> Iterator[Training]:
+    """The fits of ``fit_one_vs_rest`` in label order, with at most ``max_weights`` in each part.
+
+    The vectors are cached once for all parts, until the iterator ends or is closed.
+    """
+    problems = [Problem(index, settings.c) for index in range(len(examples.labels))]
+    n_terms = len(examples.vocabulary)
+    with TrainingSet(examples.train, examples.labels, n_terms) as data:
+        for some in batched(problems, max(1, max_weights // max(1, n_terms))):
+            fits = fit_logistic(data, some, settings.max_iterations)
+            yield Training.of(fits, examples.labels, examples.vocabulary, version)

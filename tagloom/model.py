@@ -81,9 +81,10 @@ class TagModel:
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def to_tables(self, spark: SparkSession) -> ModelTables:
+    def to_tables(self, spark: SparkSession, first_label: int = 0) -> ModelTables:
+        """The rows of this model, or of this part of one whose labels begin at ``first_label``."""
         n_labels, n_terms = self.weights.shape
-        label_index = np.arange(n_labels, dtype=np.int64)
+        label_index = first_label + np.arange(n_labels, dtype=np.int64)
         rows = pa.ListArray.from_arrays(np.arange(n_labels + 1) * n_terms, self.weights.ravel())
         tags = pa.array(self.labels, pa.string())
 

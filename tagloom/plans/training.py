@@ -91,8 +91,8 @@ def train_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     files, store = data.table("extract_files"), data.new_store()
     rejects = scratch_folder(spark, "rejects")
-    training = run_training(files, STAGING_PREFIX, data.lexicon, store, VERSION, SETTINGS, rejects)
-    reloaded = replace(training, model=store.load()).weight_rows(spark)
+    report = run_training(files, STAGING_PREFIX, data.lexicon, store, VERSION, SETTINGS, rejects)
+    reloaded = store.version_tables(VERSION).to_frame().join(F.broadcast(report), ["label_index", "tag"])
     return reloaded.select("tag", "term", "label_index", "term_index", "idf", *_FITTED)
 
 

@@ -61,8 +61,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if min(self.n_labels, self.max_terms, self.max_iterations) < 1:
             raise ValueError("n_labels, max_terms and max_iterations must be at least 1")
-        if self.n_labels * self.max_terms > MAX_WEIGHTS:
-            raise ValueError(f"n_labels times max_terms must be at most {MAX_WEIGHTS}")
+        if self.max_terms > MAX_WEIGHTS:
+            raise ValueError(f"max_terms must be at most {MAX_WEIGHTS}, so that one label's weights can be held")
         if not 0 <= self.min_df <= self.max_df <= 1:
             raise ValueError("min_df and max_df must satisfy 0 <= min_df <= max_df <= 1")
         if not 0 <= self.test_fraction < 1:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -84,13 +85,17 @@ class _TableSet:
         path = table_path(self._path, _REPORT)
         return self._spark.read.parquet(path) if self._has(_REPORT) else None
 
-    def write(self, tables: ModelTables, report: DataFrame | None = None) -> None:
+    def write(self, tables: ModelTables) -> None:
         first = {_VOCABULARY: tables.vocabulary, _WEIGHTS: tables.weights}
-        if report is not None:
-            first[_REPORT] = report
         run_concurrently(self._spark, [partial(self._write, *entry) for entry in first.items()])
+        self.finish(tables.labels)
+
+    def append(self, tables: dict[str, DataFrame]) -> None:
+        run_concurrently(self._spark, [partial(self._write, *entry, "append") for entry in tables.items()])
+
+    def finish(self, labels: DataFrame) -> None:
         # One row per label, as one file, so that the table appears wholly or not at all.
-        self._write(_LABELS, tables.labels.coalesce(1))
+        self._write(_LABELS, labels.coalesce(1))
 
     def load(self, version: str, label_range: range) -> TagModel:
         """The model that consists of a range of the version's labels."""
@@ -123,8 +128,33 @@ class _TableSet:
             return read_table(self._spark, self._path, name)
         return small_table(self._spark, [], schemas.TABLES[name])
 
-    def _write(self, name: str, table: DataFrame) -> None:
-        marked_writer(table).parquet(table_path(self._path, name))
+    def _write(self, name: str, table: DataFrame, mode: str = "errorifexists") -> None:
+        marked_writer(table).parquet(table_path(self._path, name), mode=mode)
+
+
+class Draft:
+    """A version that is being saved a few labels at a time, so that it need never be in memory whole."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.n_labels = 0
+        self._spark = folder.spark
+        self._saved = _TableSet(folder)
+        self._labels: list[DataFrame] = []
+
+    def add(self, part: TagModel, report: DataFrame | None = None) -> None:
+        """Store the next labels, with a ``report`` of how they were trained. All parts share a vocabulary."""
+        if not (part.labels and part.vocabulary.terms):
+            return
+        vocabulary, labels, weights = part.to_tables(self._spark, self.n_labels)
+        new = {_VOCABULARY: None if self._labels else vocabulary, _WEIGHTS: weights, _REPORT: report}
+        self._saved.append({name: table.coalesce(1) for name, table in new.items() if table is not None})
+        self._labels.append(labels)
+        self.n_labels += len(part.labels)
+
+    def finish(self) -> None:
+        if not self._labels:
+            raise ModelError("a model without labels or without terms cannot be saved")
+        self._saved.finish(union_parts(self._labels))
 
 
 class ModelStore:
@@ -133,7 +163,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str, max_weights: int = MAX_WEIGHTS) -> None:
         self.spark = spark
         self.path = path
-        self._max_weights = max_weights
+        self.max_weights = max_weights
         self._saves = Folder(spark, path) / "versions"
         self._imported = _TableSet(Folder(spark, path))
 
@@ -144,19 +174,22 @@ class ModelStore:
 
     def save(self, model: TagModel, report: DataFrame | None = None) -> None:
         """Publish the model under its version, with a ``report`` of how it was trained."""
-        if not (model.labels and model.vocabulary.terms):
-            raise ModelError("a model without labels or without terms cannot be saved")
-        tables = ModelTables(*(table.coalesce(1) for table in model.to_tables(self.spark)))
-        self._publish(model.version, tables, None if report is None else report.coalesce(1))
+        with self.saving(model.version) as draft:
+            draft.add(model, report)
+
+    @contextmanager
+    def saving(self, version: str) -> Iterator[Draft]:
+        """A draft that is published as ``version`` if the block runs to its end."""
+        draft = Draft(self.begin_attempt(version))
+        yield draft
+        draft.finish()
+        logger.info("published version %s in %s", version, self.path)
 
     def copy_version(self, source: ModelStore, version: str | None = None) -> None:
         """Publish a version of another store, by default its newest. Executors copy the tables."""
         version = version or source.newest_version()
-        self._publish(version, source.version_tables(version))
-
-    def _publish(self, version: str, tables: ModelTables, report: DataFrame | None = None) -> None:
-        _TableSet(self.begin_attempt(version)).write(tables, report)
-        logger.info("published version %s in %s", version, self.path)
+        _TableSet(self.begin_attempt(version)).write(source.version_tables(version))
+        logger.info("copied version %s to %s", version, self.path)
 
     def begin_attempt(self, version: str) -> Folder:
         """A new folder for the tables of a save."""
@@ -182,7 +215,7 @@ class ModelStore:
         version = version or self.newest_version(before)
         tables, (labels, *further) = self._parts(version)
         if further:
-            raise ModelError(f"version {version} has more than {self._max_weights} weights")
+            raise ModelError(f"version {version} has more than {self.max_weights} weights")
         return tables.load(version, labels)
 
     def load_in_parts(self, version: str | None = None) -> list[partial[TagModel]]:
@@ -193,14 +226,14 @@ class ModelStore:
 
     def load_in_groups(self) -> list[partial[list[TagModel]]]:
         """Loaders for all complete versions: each gives as many models or parts as fit the limit."""
-        groups, room = [[]], self._max_weights
+        groups, room = [[]], self.max_weights
         for version in self.versions():
             tables, ranges = self._parts(version)
             for labels in ranges:
                 n_weights = len(labels) * tables.complete[version].n_terms
                 if n_weights > room or len(groups[-1]) == _MAX_MODELS_AT_ONCE:
                     groups.append([])
-                    room = self._max_weights
+                    room = self.max_weights
                 groups[-1].append(partial(tables.load, version, labels))
                 room -= n_weights
         return [partial(run_concurrently, self.spark, loaders) for loaders in groups]
@@ -210,6 +243,10 @@ class ModelStore:
         version = version or self.newest_version()
         return self._holding(version).tables.only(version)
 
+    def labels(self, version: str) -> list[str]:
+        """The tags of a complete version of any size, in label order."""
+        return self.version_tables(version).labels.toArrow().sort_by("label_index")["tag"].to_pylist()
+
     def report(self, version: str) -> DataFrame | None:
         """The training report that was saved with a version, if any."""
         saved = self._finished_save(version)
@@ -251,8 +288,8 @@ class ModelStore:
         """Where a version is, and its labels in ranges whose weights fit the limit."""
         tables = self._holding(version)
         size = tables.complete[version]
-        step = self._max_weights // size.n_terms
+        step = self.max_weights // size.n_terms
         if step == 0:
-            raise ModelError(f"version {version} has more than {self._max_weights} terms")
+            raise ModelError(f"version {version} has more than {self.max_weights} terms")
         labels = range(size.n_labels)
         return tables, [labels[first : first + step] for first in labels[::step]]

@@ -11,7 +11,7 @@ from tagloom.learning.refit import labelled_terms, nudge, training_set_for
 from tagloom.operators.changes import winning_updates
 from tagloom.settings import TrainingSettings
 from tagloom.sources.model_store import ModelStore
-from tagloom.sources.scratch import materialize, temporary_folder
+from tagloom.sources.scratch import materialize, scratch_scope
 from tagloom.sources.snapshots import KeyedTable, Snapshots
 from tagloom.streaming import runtime
 from tagloom.streaming.updates import BUCKET_ROWS
@@ -74,23 +74,28 @@ class OnlineTrainer:
         return runtime.start(self._store.spark, writer, f"{self._folder}/checkpoint", interval)
 
     def _take_batch(self, winners: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self._store.spark, "lessons") as scratch:
+        with scratch_scope():
             tagged = winners.where("NOT is_deleted AND tags != ''")
-            tagged = materialize(tagged.selectExpr("*", "xxhash64(title, body, tags) AS content"), scratch)
+            tagged = materialize(tagged.selectExpr("*", "xxhash64(title, body, tags) AS content"))
             lessons = tagged.join(self._taught.look_up(tagged, batch_id), list(_LESSON), "left_anti")
-            self._learn(lessons, batch_id, scratch)
+            self._learn(lessons, batch_id)
             self._taught.apply(lessons, batch_id + 1)
 
-    def _learn(self, lessons: DataFrame, batch_id: int, scratch: str) -> None:
+    def _learn(self, lessons: DataFrame, batch_id: int) -> None:
         """A replayed batch starts from the version before its own again, so it counts once."""
-        spark, version = self._store.spark, self._version_of(batch_id)
-        model = self._store.load(before=version)
-        with training_set_for(materialize(labelled_terms(lessons, self._lexicon, model), scratch), model) as data:
-            if data.n_rows == 0:
-                return
-            model, log = nudge(data, model, version, self._c, self._max_iterations)
+        spark, version, log = self._store.spark, self._version_of(batch_id), []
+        base = self._store.newest_version(before=version)
+        documents = materialize(labelled_terms(lessons, self._lexicon, self._store.labels(base)))
+        if documents.isEmpty():
+            return
         self._versions.write(batch_id, small_table(spark, [(version,)], {"model_version": "string"}))
-        self._store.save(model)
+        with self._store.saving(version) as draft:
+            for load in self._store.load_in_parts(base):
+                model = load()
+                with training_set_for(documents, model) as data:
+                    model, steps = nudge(data, model, version, self._c, self._max_iterations)
+                draft.add(model)
+                log += steps
         self._history.write(batch_id, small_table(spark, [(version, *entry) for entry in log], _HISTORY).coalesce(1))
 
     def _version_of(self, batch_id: int) -> str:

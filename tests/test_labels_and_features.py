@@ -179,7 +179,7 @@ def test_frequent_items_with_empty_partitions(spark, texts, expected):
 
 
 @pytest.mark.parametrize(
-    "bad", [{"n_labels": 0}, {"max_terms": 10**7}, {"min_df": 0.6, "max_df": 0.5}, {"c": 0}]
+    "bad", [{"n_labels": 0}, {"max_terms": 10**8}, {"min_df": 0.6, "max_df": 0.5}, {"c": 0}]
 )
 def test_senseless_settings_are_refused(bad):
     with pytest.raises(ValueError):

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tagloom import schemas
 from tagloom.jobs import train
 from tagloom.jobs.predict import run_tagging
 from tagloom.jobs.refresh import run_refresh
+from tagloom.settings import TrainingSettings
 from tagloom.sources.model_store import ModelError, ModelStore, version_inventory
 from tagloom.sources.tables import Source
+from tagloom.streaming.learn import OnlineTrainer
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import LEXICON, SELECTION
@@ -95,7 +98,7 @@ def test_a_stopped_refresh_leaves_the_old_model_and_a_rerun_finishes(
         refresh()
     assert store.load().version == "2023-10-31"
 
-    assert {fit.n_train for fit in refresh().fits} == {160}
+    assert set(rows_of(refresh(), "n_train")) == {(160,)}
     assert store.versions() == ["2023-10-31", "2024-01-31"]
     assert rows_of(store.report("2024-01-31"), "tag") == [("c#",), ("java",), ("sql",)]
 
@@ -134,3 +137,32 @@ def test_a_stopped_refit_resumes_from_its_progress(spark, store, tmp_path, monke
         assert one[4] < one[3]
     assert [row[4:] for row in resumed if row[0] == "old"] == [(0.0, 0)]
     assert store.load("2023-10-31").weights.max() == 5.0
+
+
+def test_training_refitting_and_learning_in_parts_give_the_same_model(spark, tmp_path):
+    extract, fresh = (samples.questions(spark, *samples.corpus(60, seed)) for seed in (0, 1))
+    feed = Source(str(tmp_path / "updates"))
+    lessons = samples.update(1, 1, 0, body="jvm", tags="java"), samples.update(2, 2, 0, body="join", tags="sql")
+    samples.updates(spark, *lessons).write.parquet(feed.location)
+    settings, versions = TrainingSettings(max_terms=8), ["a", "b", "b+step-0000000000"]
+
+    def trained(max_weights):
+        store = ModelStore(spark, str(tmp_path / f"models-{max_weights}"), max_weights)
+        report = train.train_on_extract(extract, LEXICON, store, "a", settings)
+        assert rows_of(report, "label_index", "tag") == [(0, "c#"), (1, "java"), (2, "sql")]
+        train.run_refit(fresh, LEXICON, store, "b", f"{store.path}-progress", settings)
+        learner = OnlineTrainer(LEXICON, store, f"{store.path}-state")
+        learner.start(feed.read_stream(spark, schemas.QUESTION_UPDATES)).awaitTermination()
+        return map(ModelStore(spark, store.path).load, versions)
+
+    for whole, in_parts in zip(trained(24), trained(16), strict=True):
+        assert (whole.labels, whole.vocabulary.terms) == (in_parts.labels, in_parts.vocabulary.terms)
+        np.testing.assert_allclose(in_parts.weights, whole.weights, atol=1e-6)
+        np.testing.assert_allclose(in_parts.intercepts, whole.intercepts, atol=1e-6)
+
+
+def test_a_save_that_stops_between_parts_publishes_nothing(store):
+    with pytest.raises(Stopped), store.saving("2024-01-31") as draft:
+        draft.add(samples.model("2024-01-31"))
+        raise Stopped
+    assert store.versions() == ["2023-10-31"]
