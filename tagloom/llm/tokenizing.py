@@ -35,10 +35,12 @@ _PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
 _PROBE = "It's a  testCase, isn't it?\n\nYes.\nNo: www.a.com; 12 345\t(x) ÉTÉ  é. \r\n  end!!\nof the "
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where to cut: between texts, before the last space of a gap, and before a word's punctuation."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, word_starts: bytes) -> np.ndarray:
+    """Where to cut: between texts, before a space that one of ``word_starts`` follows, and before punctuation."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = is_in(data, SPACE)[:-1] & is_in(data, _SOLID)[1:]
+    cuts[:-2] = is_in(data, SPACE)[:-1] & is_in(data, word_starts)[1:]
+    # White space at the end of a text stays in one piece, however the next text begins.
+    cuts[offsets - 1] = False
     cuts[1:-1] |= is_in(data, _LETTER)[:-1] & is_in(data, _STOP)[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
@@ -84,6 +86,12 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_starts(self) -> bytes:
+        """Not the first byte of an added token, before which white space is encoded as at a text's end."""
+        added = {token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()}
+        return bytes(is_solid and byte not in added for byte, is_solid in enumerate(_SOLID))
+
     @cached_property
     def _spelling(self) -> dict[int, str]:
         """What the steps ahead of the BPE model make of each letter, and of the space before a word."""
@@ -103,7 +111,7 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
-        bounds = word_bounds(data, offsets)
+        bounds = word_bounds(data, offsets, self._word_starts)
         words = binary_array(data, bounds).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids, word_offsets = bytes_of(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices))

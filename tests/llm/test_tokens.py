@@ -2,6 +2,7 @@
 
 import zlib
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,13 @@ def test_encoding_by_word_equals_encoding_whole(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(t, encoder(name)) for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_is_encoded_alike_before_another_text_or_an_added_token(name):
+    texts = list(map("".join, product(["", "\n", "\n\n", " ", "a", ".", "<", "<|endoftext|>"], repeat=4)))
+    ids, offsets = encoder(name).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(t, encoder(name)) for t in texts]
+
+
 def test_a_tokenizer_that_needs_context_sees_whole_texts():
     definition = _tokenizer(encoder()).to_str().replace('"add_prefix_space":false', '"add_prefix_space":true')
     prefixing = TextEncoder(definition, 2)
